@@ -1,5 +1,7 @@
 """Reading the JSON documents in which the provider's web service describes a track."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,14 +12,17 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Images come largest first; the second is the size that suits a playlist.
 COVER_POSITION = 1
 
+# Random, so that no payload can contain it.
+_END_MARK = uuid.uuid4().hex
+
 
 def parse_document(payload: Column) -> Column:
     """Struct of `id`, `title` and `cover_url`; null unless the payload is one JSON object with a text id.
 
-    The JSON reader stops after the first value. Reading the payload as the first of two array elements
-    makes it notice whatever trails that value.
+    The JSON reader stops after the first value. Reading the payload as an array element, with an end
+    mark as the next one, makes it notice whatever trails that value.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"name":"{_END_MARK}"}}]'))
     values = F.from_json(wrapped, f"array<{DOCUMENT_SCHEMA}>", STRICT_JSON)
     # Passing the parsed values through a lambda has the payload parsed once for all three fields.
     return F.get(F.transform(F.array(values), _document_fields), 0)
@@ -31,4 +36,4 @@ def _document_fields(values: Column) -> Column:
         document["name"].alias("title"),
         F.get(document["album"]["images"], COVER_POSITION)["url"].alias("cover_url"),
     )
-    return F.when((F.array_size(values) == 2) & (track_id != ""), fields)
+    return F.when((F.get(values, 1)["name"] == _END_MARK) & (track_id != ""), fields)

@@ -35,7 +35,7 @@ def top_artists_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_ARTISTS_BY_POPULARITY_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY popularity DESC NULLS LAST, artists) - 1 AS INTEGER) AS rank, *
-FROM (SELECT nullif(artists, '') AS artists, nullif(popularity, 'NaN'::DOUBLE) AS popularity FROM artist_stats)
+FROM (SELECT nullif(artists, '') AS artists, if(isnan(popularity), NULL, popularity) AS popularity FROM artist_stats)
 QUALIFY rank < 10
 """
 

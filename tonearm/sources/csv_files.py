@@ -33,11 +33,12 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_
     While fields may hold line breaks, a file is read by one task. For an export without them, switch
     `multi_line` off and large files are split.
     """
-    layouts = _files_by_header(spark, path, columns)
+    layouts = _files_by_layout(spark, path, columns)
     scans = []
-    for header, file_paths in (layouts or {tuple(columns): []}).items():
-        reader = spark.read.options(**DIALECT, multiLine=multi_line).schema(_text_schema(header, columns))
-        scan = reader.csv(path)
+    for (header, line_end), file_paths in (layouts or {(tuple(columns), "\n"): []}).items():
+        # Left to detect the line end, Spark would also rewrite it inside quoted fields.
+        reader = spark.read.options(**DIALECT, multiLine=multi_line, lineSep=line_end)
+        scan = reader.schema(_text_schema(header, columns)).csv(path)
         if len(layouts) > 1:
             scan = scan.where(F.col("_metadata.file_path").isin(file_paths))
         scans.append(scan.select(*columns))
@@ -59,10 +60,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
-def _files_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files below `path`, grouped by the fields of their first line. One row per file is collected."""
+def _files_by_layout(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[tuple, list[str]]:
+    """The files below `path`, grouped by header fields and line end. One row per file is collected."""
     telltale = max(columns, key=len)
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0 AND value NOT IN ('', '\r')")
     # Only lines that could be a header keep their text, so the rest of a file folds into one row.
     folded = lines.select(
         "_metadata.file_path",
@@ -70,14 +71,15 @@ def _files_by_header(spark: SparkSession, path: str, columns: Sequence[str]) ->
         F.monotonically_increasing_id().alias("position"),
     )
     firsts = folded.groupBy("file_path", "line").agg(F.min("position").alias("position"))
-    headers = firsts.groupBy("file_path").agg(split_fields(F.min_by("line", "position")))
+    line = F.min_by("line", "position")
+    headers = firsts.groupBy("file_path").agg(split_fields(F.rtrim(line, F.lit("\r"))), line.endswith("\r"))
 
     layouts = defaultdict(list)
-    for file_path, header in sorted(headers.collect()):
+    for file_path, header, has_return in sorted(headers.collect()):
         if header is None:
             raise ValueError(f"{file_path} does not start with a header that names the column {telltale}")
         require_columns(header, columns, file_path)
-        layouts[tuple(header)].append(file_path)
+        layouts[tuple(header), "\r\n" if has_return else "\n"].append(file_path)
     return layouts
 
 
