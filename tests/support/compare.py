@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.support.datasets import SCHEMAS
 
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 @cache

@@ -7,16 +7,28 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tonearm.schema import ARTIST_STATS
+from tonearm.sources import csv_files
 from tonearm.sources.csv_files import read_csv_inferred, read_csv_text, read_csv_typed, write_csv
 from tonearm.sources.literals import small_table
 
 AWKWARD_TEXTS = ["".join(chars) for size in (1, 2, 3) for chars in itertools.product('a ,"\\\n\r\t#', repeat=size)]
-AWKWARD_TEXTS += ["NULL", "\\N", 'Suite "Sol", Pt. 1', "Ночь 🎷", "\ufeffa", "a\u2028b", "a\x00b", "x" * 200_000]
+AWKWARD_TEXTS += ["NULL", "\\N", 'Suite "Sol", Pt. 1', "Ночь 🎷", "\ufeffa", "a\u2028b", "a\x00b", "x" * 20_000, "y\n" * 2000]
 AWKWARD_ROWS = [(text, str(number), text) for number, text in enumerate(AWKWARD_TEXTS)]
 AWKWARD_ROWS += [(None, None, None), ("first", "number", "last")]
 COLUMNS = ["first", "number", "last"]
 
 
+@pytest.fixture(params=["whole files", "split files"], autouse=True)
+def file_handling(request, spark, monkeypatch):
+    """Runs each test a second time with every file of over a few kilobytes taken to be outsized."""
+    if request.param == "split files":
+        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_files, "OUTSIZED_FACTOR", 0)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    yield request.param
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_round_trip_is_exact(spark, tmp_path):
     write_csv(small_table(spark, AWKWARD_ROWS, "first string, number string, last string"), f"{tmp_path}/out")
     assert_same_rows(read_csv_text(spark, f"{tmp_path}/out", COLUMNS), AWKWARD_ROWS)
@@ -24,10 +36,18 @@ def test_round_trip_is_exact(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
-def test_files_from_other_writers(spark, tmp_path, line_end, encoding):
+def test_files_from_other_writers(spark, tmp_path, file_handling, line_end, encoding):
     with open(tmp_path / "a.csv", "w", newline="", encoding=encoding) as file:
         csv.writer(file, lineterminator=line_end).writerows([COLUMNS, *AWKWARD_ROWS])
-    assert_same_rows(read_csv_text(spark, str(tmp_path / "a.csv"), COLUMNS), AWKWARD_ROWS)
+    rows = read_csv_text(spark, str(tmp_path / "a.csv"), COLUMNS)
+    assert_same_rows(rows, AWKWARD_ROWS)
+    assert any(name.endswith(".csv") for name in rows.inputFiles()) == (file_handling == "whole files")
+
+
+def test_a_stray_quote_swallows_no_rows(spark, tmp_path):
+    rows = [(str(number), '12" single' if number % 100 == 7 else "album") for number in range(500)]
+    (tmp_path / "a.csv").write_text("".join(f"{number},{name}\n" for number, name in [("id", "name"), *rows]))
+    assert_same_rows(read_csv_text(spark, str(tmp_path), ["id", "name"]), rows)
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):

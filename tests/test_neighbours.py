@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.support.brute_force import distances
 from tests.support.compare import assert_same_rows, rows_of
-from tonearm.operators.neighbours import AnyCandidate, NeighbourIndex, NotBarred, OtherKinds, cells, index
+from tonearm.operators.neighbours import AnyCandidate, NeighbourIndex, NotBarred, OtherKinds, cells, index, parts
 from tonearm.operators.neighbours.scan import NO_ROW, CellScan, Precision, Screen
 from tonearm.sources.literals import small_table
 
@@ -59,7 +59,7 @@ def test_within_groups(spark):
 def test_beyond_every_size_cap(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(cells, "LEVELS_PER_STEP", 2)
     monkeypatch.setattr(index, "MAX_CUT_GROUPS", 1)
-    monkeypatch.setattr(index, "MAX_BROADCAST_BLOCKS", 0)
+    monkeypatch.setattr(parts, "MAX_BROADCAST_KEYS", 0)
     test_within_groups(spark)
 
 

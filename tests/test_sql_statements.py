@@ -1,7 +1,6 @@
 """Every query that has a SQL statement returns what that statement does."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
@@ -10,12 +9,9 @@ from tonearm import queries
 
 
 def stated_queries():
-    for module_info in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{module_info.name}")
-        for name, statement in vars(module).items():
-            if name.endswith("_SQL"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, statement, id=query.__name__)
+    for name, query in queries.by_name().items():
+        if statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)

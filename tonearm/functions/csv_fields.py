@@ -17,11 +17,16 @@ _WHOLE_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _CONTENT_BEFORE_COMMA = rf'"?+((?<="){_QUOTED_CONTENT}|[^",]*+)"?+,'
 
 
+def is_well_quoted(line: Column) -> Column:
+    """True if each field is either free of quotes or wholly quoted, with inner quotes doubled."""
+    return line.rlike(_WHOLE_LINE)
+
+
 def split_fields(line: Column) -> Column:
-    """The fields of a line, unquoted; null unless each is free of quotes or wholly quoted."""
+    """The fields of a well-quoted line, unquoted; null for any other line."""
     contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA), 1)
     unescaped = F.transform(contents, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    return F.when(line.rlike(_WHOLE_LINE), F.when(line.contains('""'), unescaped).otherwise(contents))
+    return F.when(is_well_quoted(line), F.when(line.contains('""'), unescaped).otherwise(contents))
 
 
 def type_width(field: Column) -> Column:

@@ -1,6 +1,6 @@
 """Lenient number parsing and tests for unusable values.
 
-These helpers take column names and are written as SQL text, because they are applied to dozens of
+Most helpers here take column names and are written as SQL text, because they are applied to dozens of
 columns at a time and one expression costs one call into the JVM instead of ten.
 """
 
@@ -15,6 +15,7 @@ NUMBER_PATTERN = r"(?i)^ *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf
 DIGITS_PATTERN = r"^ *+[+-]?+\d++ *+\z"
 
 _LONG_MAX = 2**63 - 1
+_FRACTION_BITS = 52
 
 
 def quoted(name: str) -> str:
@@ -50,6 +51,11 @@ def finite_or_null(name: str) -> Column:
     return F.expr(f"if({_is_finite(name)}, double({quoted(name)}), NULL)")
 
 
+def hash_fraction(*values: Column | str) -> Column:
+    """A number from 0 to below 1 that looks random but depends on `values` alone."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 64 - _FRACTION_BITS) / 2**_FRACTION_BITS
+
+
 def _is_finite(name: str) -> str:
     # Spark orders NaN above infinity, so one comparison rules out both.
     return f"abs(double({quoted(name)})) < double('Infinity')"

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tonearm.jobs.catalog import clean_catalog
 from tonearm.jobs.index import build_index, load_index
 from tonearm.jobs.stages import Stages, fingerprint
-from tonearm.operators.layout import spread
 from tonearm.plans.metadata import current_metadata, parse_documents
 from tonearm.plans.model import DEFAULT_MODEL, ModelSettings
 from tonearm.plans.recommendations import request_playlists, track_search
 from tonearm.sources.csv_files import csv_path
-from tonearm.sources.parquet import save_table, table_path
+from tonearm.sources.parquet import read_spread, save_table, table_path
 
 
 def run_playlists(
@@ -32,7 +31,7 @@ def run_playlists(
 
     def write_playlists(path: str) -> None:
         index = load_index(spark, index_dir).tracks()
-        metadata = current_metadata(parse_documents(spread(spark.read.parquet(documents_path))))
+        metadata = current_metadata(parse_documents(read_spread(spark, data_dir, "track_documents")))
         save_table(request_playlists(index, track_search(index), metadata, spark.read.parquet(requests_path)), path)
 
     all_inputs = (track_files, settings, fingerprint(spark, requests_path, documents_path))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.layout import estimated_bytes
+from tonearm.operators.layout import fits_broadcast
 
 HOT_KEY_SHARE = 0.01
 MAX_SALTS = 1024
@@ -19,7 +19,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     their table rows are copied. Milder skew is left to adaptive execution. `rows` may thus be read
     twice, so pass something cheap. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table, key, how)
 
     key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
@@ -31,8 +31,3 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     salted = rows.withColumn(_SALT, F.spark_partition_id() % copies)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold

@@ -1,54 +1,46 @@
 """Euclidean k-means whose result depends on the rows alone.
 
 MLlib's estimator takes no given start, and its random start changes with the partitioning, so the same
-catalogue would cluster differently from one cluster or file layout to the next. Here each iteration is
-one pass without a shuffle, in which every task returns a count and a sum per centroid.
+table would cluster differently from one cluster or file layout to the next. Here each iteration is one
+pass over cached points, in which every task returns a count and a sum per centroid.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.vectors import euclidean_distance
-from tonearm.operators.matrices import MatrixSums, as_matrix, lengths
-from tonearm.operators.pca import column_moments
+from tonearm.operators.matrices import as_matrix, block_matrices, cached_blocks, columns_as_matrix, lengths, reduce_batches
 
 # Centroids travel with every task, so their number times their width is capped (32 MB).
 MAX_CENTROID_VALUES = 1 << 22
 
-CORESET_POINTS_PER_CLUSTER = 150
-_CORESET_ITERATIONS = 25
-_SEEDING_TRIALS = 6
-_SCORES_PER_CHUNK = 1 << 18
-_TICKETS = 1 << 52
+_SCORES_PER_CHUNK = 1 << 16
+_CLOSE_CALL = 1e-9
 
 
-def fit_from_starts(points: DataFrame, starts: Sequence[np.ndarray], iterations: int) -> list[np.ndarray]:
-    """Run Lloyd's algorithm from each given start; all of them share the same passes over `points`.
+def fit(points: DataFrame, starts: Sequence[np.ndarray], iterations: int, min_gain: float = 0.0) -> list[np.ndarray]:
+    """Run Lloyd's algorithm from each start; all of them share the same passes over `points`.
 
-    Rows go to their nearest centroid, ties to the lowest number. A centroid without rows stays put.
+    Rows go to their nearest centroid, ties to the lowest number, and a centroid without rows stays put.
+    The passes end early once moving the centroids lowers the cost by no more than the share `min_gain`.
     """
-    with _cached(points):
-        return _iterate(points, list(starts), iterations, min_gain=0.0)
-
-
-def fit_seeded(points: DataFrame, k: int, seed: int, max_iterations: int, min_gain: float = 1e-3) -> np.ndarray:
-    """Up to `k` centroids, iterating until a pass lowers the cost by less than the share `min_gain`.
-
-    The start is fitted on a small weighted summary of `points`, so few full passes are needed.
-    """
-    with _cached(points):
-        summary, weights = _coreset(points, CORESET_POINTS_PER_CLUSTER * k, seed)
-        if not len(summary):
-            return summary
-        start = _spread_out_start(summary, weights, k, np.random.default_rng(seed))
-        for _ in range(_CORESET_ITERATIONS):
-            start = _moved(start, _cluster_sums(summary, start, weights))
-        return _iterate(points, [start], max_iterations, min_gain)[0]
+    fits, centroids = list(starts), np.vstack(starts)
+    _check_size(centroids)
+    borders = np.cumsum([len(start) for start in starts])[:-1]
+    zero = np.zeros((len(centroids), centroids.shape[1] + 2))
+    with cached_blocks(points) as blocks:
+        for _ in range(iterations):
+            sums = reduce_batches(blocks, partial(_block_sums, fits), zero)
+            previous, centroids = centroids, moved(centroids, sums)
+            fits = np.split(centroids, borders)
+            counts, costs = sums[:, 0], sums[:, 1]
+            if counts @ np.square(centroids - previous).sum(axis=1) <= min_gain * costs.sum():
+                break
+    return fits
 
 
 def assign(rows: DataFrame, vector: Column, centroids: np.ndarray, cluster: str) -> DataFrame:
@@ -70,27 +62,33 @@ def assign(rows: DataFrame, vector: Column, centroids: np.ndarray, cluster: str)
 def measure(points: DataFrame, fits: Sequence[np.ndarray]) -> DataFrame:
     """Size `n` and summed squared distance `cost` of each `cluster` of each `fit`, in one pass."""
     _check_size(np.vstack(fits))
-    fit_numbers = np.repeat(np.arange(len(fits), dtype=np.int32), [len(fit) for fit in fits])
-    clusters = np.concatenate([np.arange(len(fit), dtype=np.int32) for fit in fits])
+    sizes = [len(centroids) for centroids in fits]
+    keys = {
+        "fit": np.repeat(np.arange(len(fits), dtype=np.int32), sizes),
+        "cluster": np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]),
+    }
+
+    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in map(columns_as_matrix, batches):
+            sums = np.vstack([cluster_sums(matrix, centroids) for centroids in fits])
+            yield pa.record_batch(keys | {"n": sums[:, 0].astype(np.int64), "cost": sums[:, 1]})
+
+    partials = points.mapInArrow(measure_batches, "fit int, cluster int, n bigint, cost double")
+    return partials.groupBy("fit", "cluster").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
 
-    def partial_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = _stacked_sums(np.array(batch.columns, dtype=np.float64).T, fits)
-            yield pa.record_batch(
-                {"fit": fit_numbers, "cluster": clusters, "n": sums[:, 0].astype(np.int64), "cost": sums[:, 1]}
-            )
 
-    partials = points.mapInArrow(partial_sizes, "fit int, cluster int, n bigint, cost double")
-    return partials.groupBy("fit", "cluster").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
+def cluster_sums(points: np.ndarray, centroids: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """One row per centroid: the count of its points, their cost, and their summed offsets from it."""
+    nearest = _nearest(points, centroids)
+    offsets = points.T - centroids.T.take(nearest, axis=1)
+    terms = [np.ones(len(points)), np.square(offsets).sum(axis=0), *offsets]
+    return np.column_stack([np.bincount(nearest, term * weights, len(centroids)) for term in terms])
 
 
-@contextmanager
-def _cached(points: DataFrame) -> Iterator[None]:
-    points.persist()
-    try:
-        yield
-    finally:
-        points.unpersist()
+def moved(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Each centroid at the mean of its points, given the result of `cluster_sums`."""
+    counts = sums[:, :1]
+    return centroids + sums[:, 2:] / np.where(counts > 0, counts, 1)
 
 
 def _check_size(centroids: np.ndarray) -> None:
@@ -98,91 +96,27 @@ def _check_size(centroids: np.ndarray) -> None:
         raise ValueError(f"{len(centroids)} centroids are too many to send to every task")
 
 
-def _iterate(points: DataFrame, fits: list[np.ndarray], iterations: int, min_gain: float) -> list[np.ndarray]:
-    centroids = np.vstack(fits)
-    _check_size(centroids)
-    borders = np.cumsum([len(fit) for fit in fits])[:-1]
-    passes = MatrixSums(points)
-    for _ in range(iterations):
-        sums = passes.total(lambda batch: _stacked_sums(batch, fits), (len(centroids), centroids.shape[1] + 2))
-        previous, centroids = centroids, _moved(centroids, sums)
-        fits = np.split(centroids, borders)
-        gain = sums[:, 0] @ np.square(centroids - previous).sum(axis=1)
-        if gain <= min_gain * sums[:, 1].sum():
-            break
-    return fits
+def _block_sums(fits: Sequence[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
+    matrices = block_matrices(batch, width=fits[0].shape[1])
+    return sum(np.vstack([cluster_sums(matrix, centroids) for centroids in fits]) for matrix in matrices)
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Each point's nearest centroid. A matrix product decides the clear cases, exact distances the rest."""
     centre = centroids.mean(axis=0)
     centred = centroids - centre
-    squares = np.square(centred).sum(axis=1)
+    squares = np.square(centred).sum(axis=1, keepdims=True)
+    count_and_number = np.vstack([np.ones(len(centroids)), np.arange(len(centroids))])
     nearest = np.empty(len(points), dtype=np.intp)
     step = max(1, _SCORES_PER_CHUNK // len(centroids))
     for first in range(0, len(points), step):
         chunk = points[first : first + step]
-        scores = (chunk - centre) @ (-2 * centred.T)
+        scores = centred @ (2 * (centre - chunk)).T
         scores += squares
-        best = scores.argmin(axis=1)
-        lowest = np.take_along_axis(scores, best[:, None], axis=1)
-        close_calls = scores <= lowest + 1e-9 * (squares.max() + np.abs(lowest))
-        if np.count_nonzero(close_calls) > len(chunk):
-            unclear = close_calls.sum(axis=1) > 1
+        lowest = scores.min(axis=0)
+        contenders, best = count_and_number @ (scores <= lowest + _CLOSE_CALL * (squares.max() + np.abs(lowest)))
+        unclear = contenders != 1
+        if unclear.any():
             best[unclear] = lengths(chunk[unclear, None] - centroids).argmin(axis=1)
         nearest[first : first + step] = best
     return nearest
-
-
-def _cluster_sums(points: np.ndarray, centroids: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
-    """One row per centroid: the count of its points, their cost, and their summed offsets from it."""
-    nearest = _nearest(points, centroids)
-    offsets = points.T - centroids.T[:, nearest]
-    terms = [np.ones(len(points)), np.square(offsets).sum(axis=0), *offsets]
-    return np.column_stack([np.bincount(nearest, term * weights, len(centroids)) for term in terms])
-
-
-def _stacked_sums(points: np.ndarray, fits: Sequence[np.ndarray]) -> np.ndarray:
-    return np.vstack([_cluster_sums(points, centroids) for centroids in fits])
-
-
-def _moved(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    counts = sums[:, :1]
-    return centroids + sums[:, 2:] / np.where(counts > 0, counts, 1)
-
-
-def _coreset(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Between `size` and four times as many distinct points, or all there are, with their weights.
-
-    This is the lightweight coreset of Bachem, Lucic and Krause (KDD 2018), which favours outliers.
-    Points are drawn by a hash of their coordinates, so the draw is the same under any partitioning.
-    """
-    width = len(points.columns)
-    moments = column_moments(points, points.columns)
-    if not moments.count:
-        return np.empty((0, width)), np.empty(0)
-    placed = points.select(F.array(*points.columns).alias("point"), F.lit(moments.means.tolist()).alias("mean"))
-    importance = 1 + euclidean_distance("point", "mean", width) ** 2 / float(np.trace(moments.covariance) or 1)
-    ticketed = placed.withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), "point"), F.lit(_TICKETS)) / _TICKETS)
-
-    rate = size / moments.count
-    while True:
-        winners = ticketed.withColumn("chance", F.least(F.lit(1.0), importance * rate)).where("ticket < chance")
-        drawn = winners.groupBy("ticket", "point", "chance").count().orderBy("ticket").limit(4 * size).toArrow()
-        if drawn.num_rows >= size or rate >= 1:
-            return as_matrix(drawn["point"]), drawn["count"].to_numpy() / drawn["chance"].to_numpy()
-        # Copies of a point share one ticket, so a table of many copies needs a higher rate.
-        rate *= 2 * size / max(drawn.num_rows, 1)
-
-
-def _spread_out_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: add, one by one, the best of a few points drawn far from those already chosen."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    costs = weights * np.square(points - points[chosen[0]]).sum(axis=1)
-    while len(chosen) < k and costs.any():
-        trials = random.choice(len(points), _SEEDING_TRIALS, p=costs / costs.sum())
-        outcomes = np.minimum(costs, weights * np.square(lengths(points - points[trials, None])))
-        winner = outcomes.sum(axis=1).argmin()
-        chosen.append(trials[winner])
-        costs = outcomes[winner]
-    return points[chosen]

@@ -1,27 +1,18 @@
-"""Where and how often per-row work runs. Nothing here changes a result."""
+"""Asking and steering the optimizer. Nothing here changes a result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below the first size one task is quicker than a shuffle; from the second, per core, a scan splits by itself.
-SPREAD_FROM_BYTES = 1 << 20
-SPLIT_BYTES = 128 << 20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which costs no job. For a scan it follows the size of the files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly parsing; a large one is left alone.
-
-    A Parquet row group is read by one task, so a table of a few row groups would leave most cores idle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if SPREAD_FROM_BYTES <= estimated_bytes(scan) < cores * SPLIT_BYTES and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
-    return scan
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by its estimate and the session's threshold, would broadcast `rows` in a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
 
 
 def evaluate_once(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Numeric columns as NumPy matrices inside tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With more partitions than this, their partial sums are added up on the executors first.
-MAX_COLLECTED_PARTIALS = 256
+from tonearm.operators.layout import estimated_bytes
+
+MAX_COLLECTED_SUMMARIES = 256
+
+# A table of this size deserves more tasks than that, so their summaries are merged on the executors first.
+TWO_LEVEL_BYTES = 4 << 30
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -17,6 +23,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def columns_as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """A batch of non-null numeric columns as a matrix of doubles."""
+    return np.array([column.to_numpy() for column in batch.columns], dtype=np.float64).T
+
+
 def lengths(offsets: np.ndarray) -> np.ndarray:
     """Euclidean lengths along the last axis, added in axis order so that equal input gives equal bits."""
     total = np.zeros(offsets.shape[:-1])
@@ -25,36 +36,45 @@ def lengths(offsets: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
-class MatrixSums:
-    """Adds up a function of row batches over a table of non-null numbers.
+def reduce_batches(
+    rows: DataFrame,
+    summarize: Callable[[pa.RecordBatch], np.ndarray],
+    zero: np.ndarray,
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+) -> np.ndarray:
+    """Merge the summaries of all row batches, in one pass. Each is a small array shaped like `zero`."""
 
-    The function must give a small array of one fixed shape, such as a model's sufficient statistics.
-    """
+    def merged(summaries: Iterable[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"summary": [reduce(merge, summaries, zero).tobytes()]})
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
-        self._partitions = rows.rdd.getNumPartitions()
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(item).reshape(zero.shape) for batch in batches for item in batch[0].to_pylist())
 
-    def total(self, summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of `summarize(batch)` over all batches, in one pass."""
+    partials = rows.mapInArrow(lambda batches: [merged(map(summarize, batches))], "summary binary")
+    if estimated_bytes(rows) >= TWO_LEVEL_BYTES:
+        dealt = partials.repartition(MAX_COLLECTED_SUMMARIES, F.spark_partition_id())
+        partials = dealt.mapInArrow(lambda batches: [merged(unpacked(batches))], "summary binary")
+    return reduce(merge, unpacked(partials.coalesce(MAX_COLLECTED_SUMMARIES).toArrow().to_batches()), zero)
 
-        def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrices = (np.array(batch.columns, dtype=np.float64).T for batch in batches)
-            yield _packed(sum(map(summarize, matrices), np.zeros(shape)))
 
-        def sum_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _packed(_unpacked_sum((item for batch in batches for item in batch[0].to_pylist()), shape))
+@contextmanager
+def cached_blocks(numbers: DataFrame) -> Iterator[DataFrame]:
+    """Cache numeric columns with one row per batch, so that repeated passes do no work per row in the JVM.
 
-        partials = self._rows.mapInArrow(sum_batches, "partial binary")
-        if self._partitions > MAX_COLLECTED_PARTIALS:
-            dealt = partials.repartition(MAX_COLLECTED_PARTIALS, F.spark_partition_id())
-            partials = dealt.mapInArrow(sum_partials, "partial binary")
-        return _unpacked_sum((row.partial for row in partials.collect()), shape)
+    The cache keeps its lineage: blocks that are lost with an executor are computed again.
+    """
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [columns_as_matrix(batch).tobytes(order="F")]})
 
-def _packed(total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"partial": [total.tobytes()]})
+    blocks = numbers.mapInArrow(pack, "block binary").persist()
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
 
 
-def _unpacked_sum(partials: Iterator[bytes], shape: tuple[int, ...]) -> np.ndarray:
-    return sum((np.frombuffer(partial).reshape(shape) for partial in partials), np.zeros(shape))
+def block_matrices(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    """The matrices in a batch of `cached_blocks`."""
+    return (np.frombuffer(block.as_buffer()).reshape(width, -1).T for block in batch["block"])

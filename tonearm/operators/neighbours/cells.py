@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.functions.numbers import hash_fraction
 from tonearm.operators.matrices import as_matrix
 from tonearm.operators.neighbours.tree import KdTree
 
@@ -21,8 +22,6 @@ MAX_CELLS = 1 << 22
 LEVELS_PER_STEP = 11
 SAMPLE_ROWS_PER_CELL = 64
 
-_TICKETS = 1 << 52
-
 
 @dataclass(frozen=True)
 class CellMap:
@@ -45,9 +44,14 @@ class CellMap:
             cell_map = cell_map._deepened(rows, levels, group_sizes)
         return cell_map
 
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any group has more than one cell."""
+        return any(tree.depth for tree in self.trees.values())
+
     def home_cell(self) -> Column:
         """The cell that holds each row's vector."""
-        if not self.trees:
+        if not self.has_cuts:
             return F.lit(0)
 
         @F.arrow_udf("int")
@@ -61,7 +65,7 @@ class CellMap:
 
     def cells_within(self, radius: Column) -> Column:
         """The array of cells that come within `radius` of each row's vector, its own included."""
-        if not self.trees:
+        if not self.has_cuts:
             return F.array(F.lit(0))
 
         @F.arrow_udf("array<int>")
@@ -94,9 +98,9 @@ class CellMap:
         cells = {group: 2 ** (self.trees[group].depth + added) for group, added in levels.items()}
         rates = [SAMPLE_ROWS_PER_CELL * cells[group] / sizes[group] for group in levels]
         rate = F.map_from_arrays(F.lit(list(levels)), F.lit(rates))[F.col(GROUP)]
-        # Copies of a vector share one ticket and count once, as no cut could part them.
-        ticket = F.pmod(F.xxhash64(VECTOR), F.lit(_TICKETS)) / _TICKETS
-        sample = rows.where(ticket < rate).select(GROUP, VECTOR).distinct().withColumn(CELL, self.home_cell())
+        # Copies of a vector count once, as no cut could part them.
+        drawn = rows.where(hash_fraction(VECTOR) < rate).select(GROUP, VECTOR).distinct()
+        sample = drawn.withColumn(CELL, self.home_cell())
         schema = f"{sample.select(GROUP, CELL).schema.toDDL()}, axes array<smallint>, cuts array<double>"
         subtrees = {
             (group, cell): KdTree(np.array(axes, dtype=np.int16), np.array(cuts))

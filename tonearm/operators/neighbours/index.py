@@ -10,25 +10,27 @@ work and shuffle grow linearly. In many dimensions little can be ruled out, and
 blocked matrix product of which only k finds per visit leave a task.
 
 No task grows with a hot spot. A cell crowded by copies of one vector is first thinned to the copies
-that a list could hold; what still is too large is split into shards, all of which are visited. A cell
-with too many visitors is copied, and each copy serves a slice of them.
+that a list could hold; if it still is too large it is split into shards, all of which are visited. A
+block, meaning one shard of a cell, with too many visitors is copied, and each copy serves a slice of them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tonearm.operators.matrices import as_matrix
 from tonearm.operators.neighbours.cells import CELL, GROUP, VECTOR, CellMap
+from tonearm.operators.neighbours.parts import PARTS, count_parts, every_part, one_part, with_parts
 from tonearm.operators.neighbours.rules import AnyCandidate, ScreenMaker
 from tonearm.operators.neighbours.scan import NO_ROW, CellScan, Precision
-from tonearm.operators.ranking import RANK, top_n_per_group
+from tonearm.operators.ranking import RANK
+from tonearm.sources.literals import empty_table
 from tonearm.sources.scratch import materialize
 
 MIN_CELL_ROWS = 8192
@@ -37,11 +39,11 @@ CELLS_PER_CORE = 2
 
 # Only the largest groups are cut, which bounds what is collected. Further large groups are sharded.
 MAX_CUT_GROUPS = 4096
-MAX_BROADCAST_BLOCKS = 1 << 20
 
-_SHARD, _SLICE, _PARTS, _RADIUS, _FOUND = "_shard", "_slice", "_parts", "_radius", "_found"
+_SHARD, _SLICE, _RADIUS, _FOUND = "_shard", "_slice", "_radius", "_found"
 _CELL_KEY = [GROUP, CELL]
 _BLOCK_KEY = [GROUP, CELL, _SHARD]
+_TASK_KEY = [GROUP, CELL, _SHARD, _SLICE]
 
 
 class NeighbourIndex:
@@ -50,7 +52,7 @@ class NeighbourIndex:
     `candidates` has a `vector` of `dimensions` finite doubles. It is read several times, so pass a scan.
     `columns` are returned for each neighbour and, in ascending order, break ties in distance. With
     `within`, a seed takes only candidates that have its value in that non-null column. `rule` narrows
-    the choice further. `cell_rows` overrides the cell size that is derived from the cluster's.
+    the choice further. `cell_rows` overrides the cell size, which otherwise follows the number of cores.
     """
 
     def __init__(
@@ -72,15 +74,17 @@ class NeighbourIndex:
 
         large = grouped.groupBy(GROUP).count().where(F.col("count") > (cell_rows or MIN_CELL_ROWS))
         sizes = dict(large.orderBy(F.desc("count")).limit(MAX_CUT_GROUPS).collect())
-        cells = CELLS_PER_CORE * candidates.sparkSession.sparkContext.defaultParallelism
-        fair_share = min(sum(sizes.values()) // cells, MAX_CELL_VALUES // dimensions)
-        cell_rows = cell_rows or max(MIN_CELL_ROWS, fair_share)
+        cores = candidates.sparkSession.sparkContext.defaultParallelism
+        fair_share = sum(sizes.values()) // (CELLS_PER_CORE * cores)
+        cell_rows = cell_rows or max(MIN_CELL_ROWS, min(fair_share, MAX_CELL_VALUES // dimensions))
         self._task_rows = 2 * cell_rows
 
         oversized = {group: size for group, size in sizes.items() if size > self._task_rows}
         self._cells = CellMap.fit(grouped, oversized, cell_rows)
         self._candidates = grouped.withColumns({CELL: self._cells.home_cell(), _SHARD: F.lit(0)})
         self._shards: DataFrame | None = None
+        # Cells are few and heavy, so they get about a partition each instead of the session's number.
+        self._partitions = max(cores, 2 * sum(sizes.values()) // cell_rows) if oversized else None
         if oversized:
             self._relieve_crowded_cells()
 
@@ -95,34 +99,25 @@ class NeighbourIndex:
         seed = [name for name in seeds.columns if name != VECTOR]
         home = {CELL: self._cells.home_cell(), _SHARD: F.lit(0), _RADIUS: F.lit(math.inf)}
         visits = seeds.withColumn(GROUP, self._group).withColumns(home)
-        if not self._cells.trees and self._shards is None:
+        if not self._cells.has_cuts and self._shards is None:
             return _found_rows(self._visit(visits, seed, seed, precision), seed)
 
         at_home = materialize(self._visit(visits, seed, [*seed, *_CELL_KEY, VECTOR], precision), "finds")
         elsewhere = self._visit(self._further_visits(at_home, precision), seed, seed, precision)
-        found = _found_rows(at_home, seed).unionByName(_found_rows(elsewhere, seed)).drop(RANK)
-        return self._best(found, seed, tie_tolerance)
+        pooled = at_home.select(elsewhere.columns).union(elsewhere).where(F.array_size(_FOUND) > 0)
+        return self._best(_found_rows(pooled.repartition(*seed), seed).drop(RANK), seed, tie_tolerance)
 
     def _relieve_crowded_cells(self) -> None:
         self._candidates = materialize(self._candidates, "candidates")
-        crowded = self._parts_needed(self._candidates, _CELL_KEY)
+        crowded = count_parts(self._candidates, _CELL_KEY, self._task_rows, at_least=2)
         if crowded is None:
             return
         copies = self._candidates.join(crowded, _CELL_KEY, "left_semi")
         others = self._candidates.join(crowded, _CELL_KEY, "left_anti")
         thinned = materialize(self._rule.thin(copies, [GROUP, VECTOR], self._columns, self._k), "thinned")
-        self._shards = self._parts_needed(thinned, _CELL_KEY)
-        sharded = _with_parts(thinned, self._shards).withColumn(_SHARD, _one_part([VECTOR, *self._columns]))
-        self._candidates = others.unionByName(sharded.drop(_PARTS))
-
-    def _parts_needed(self, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-        """The keys with too many rows for one task, and into how many parts each must be split."""
-        counts = rows.groupBy(*key).agg(F.ceil(F.count("*") / self._task_rows).cast("int").alias(_PARTS))
-        oversized = counts.where(F.col(_PARTS) > 1)
-        listed = oversized.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
-        if listed.num_rows > MAX_BROADCAST_BLOCKS:
-            return materialize(oversized, "parts")
-        return F.broadcast(rows.sparkSession.createDataFrame(listed)) if listed.num_rows else None
+        self._shards = count_parts(thinned, _CELL_KEY, self._task_rows, at_least=2)
+        sharded = with_parts(thinned, self._shards).withColumn(_SHARD, one_part([VECTOR, *self._columns]))
+        self._candidates = others.unionByName(sharded.drop(PARTS))
 
     def _further_visits(self, at_home: DataFrame, precision: Precision) -> DataFrame:
         """A visit for each block, other than the one already seen, that could improve a seed's list."""
@@ -130,60 +125,51 @@ class NeighbourIndex:
         bounded = at_home.withColumn(_RADIUS, F.coalesce(last_dist, F.lit(math.inf))).drop(_FOUND)
         in_reach = self._cells.cells_within(F.col(_RADIUS) / (1 + precision.slack))
         cells = bounded.withColumnRenamed(CELL, "_home").withColumn(CELL, F.explode(in_reach))
-        blocks = _with_parts(cells, self._shards).withColumn(_SHARD, _every_part())
-        return blocks.where((F.col(CELL) != F.col("_home")) | (F.col(_SHARD) > 0)).drop("_home", _PARTS)
+        blocks = with_parts(cells, self._shards).withColumn(_SHARD, every_part())
+        return blocks.where((F.col(CELL) != F.col("_home")) | (F.col(_SHARD) > 0)).drop("_home", PARTS)
 
     def _visit(self, visits: DataFrame, seed: Sequence[str], keep: Sequence[str], precision: Precision) -> DataFrame:
         """One row per visit, with its `keep` columns and the array of what it found in its block."""
-        visits = materialize(visits, "visits")
-        slices = self._parts_needed(visits, _BLOCK_KEY)
-        prepared = self._rule.prepare(visits, self._candidates, _BLOCK_KEY)
-        sliced = _with_parts(prepared, slices).withColumn(_SLICE, _one_part(seed))
-        copied = _with_parts(self._candidates, slices).withColumn(_SLICE, _every_part())
-
         neighbour = StructType([self._candidates.schema[name] for name in self._columns]).add("dist", DoubleType())
         schema = StructType([visits.schema[name] for name in keep]).add(_FOUND, ArrayType(neighbour)).toNullable()
-        search_block = _block_search(to_arrow_schema(schema), self._columns, self._k, precision, self._rule.screen_maker())
-        task = [*_BLOCK_KEY, _SLICE]
-        return sliced.groupBy(*task).cogroup(copied.groupBy(*task)).applyInArrow(search_block, schema)
+        visits = materialize(visits, "visits")
+        visited = count_parts(visits, _BLOCK_KEY, self._task_rows, at_least=1)
+        if visited is None:
+            return empty_table(visits.sparkSession, schema)
+
+        prepared = self._rule.prepare(visits, self._candidates, _BLOCK_KEY)
+        sides = [
+            prepared.join(visited, _BLOCK_KEY).withColumn(_SLICE, one_part(seed)).drop(PARTS),
+            self._candidates.join(visited, _BLOCK_KEY).withColumn(_SLICE, every_part()).drop(PARTS),
+        ]
+        sliced, copied = (side.repartition(self._partitions, *_TASK_KEY) if self._partitions else side for side in sides)
+        search = _block_search(to_arrow_schema(schema), self._columns, self._k, precision, self._rule.screen_maker())
+        return sliced.groupBy(*_TASK_KEY).cogroup(copied.groupBy(*_TASK_KEY)).applyInArrow(search, schema)
 
     def _best(self, found: DataFrame, seed: Sequence[str], tie_tolerance: float) -> DataFrame:
+        """Rank each seed's finds, which are at most `k` for every block that it visited."""
         pooled = self._rule.reconcile(found, seed, ["dist", *self._columns])
-        nearness = F.col("dist")
+        per_seed, nearness = Window.partitionBy(*seed), F.col("dist")
         if tie_tolerance:
-            by_dist = Window.partitionBy(*seed).orderBy("dist")
+            by_dist = per_seed.orderBy("dist")
             nearness = F.count_if(nearness > F.lag("dist").over(by_dist) + tie_tolerance).over(by_dist)
-        ranked = top_n_per_group(pooled.withColumn("_nearness", nearness), seed, ["_nearness", *self._columns], self._k)
-        return ranked.select(*seed, RANK, *self._columns, "dist")
-
-
-def _with_parts(rows: DataFrame, parts: DataFrame | None) -> DataFrame:
-    if parts is None:
-        return rows.withColumn(_PARTS, F.lit(1))
-    key = [name for name in parts.columns if name != _PARTS]
-    return rows.join(parts, key, "left").fillna(1, [_PARTS])
-
-
-def _one_part(identity: Sequence[str]) -> Column:
-    return F.pmod(F.hash(*identity), F.col(_PARTS))
-
-
-def _every_part() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1))
+        rank = F.row_number().over(per_seed.orderBy("_nearness", *self._columns)) - 1
+        ranked = pooled.withColumn("_nearness", nearness).select(*seed, rank.alias(RANK), *self._columns, "dist")
+        return ranked.where(F.col(RANK) < self._k)
 
 
 def _found_rows(visited: DataFrame, seed: Sequence[str]) -> DataFrame:
     return visited.select(*seed, F.posexplode(_FOUND).alias(RANK, _FOUND)).select(*seed, RANK, f"{_FOUND}.*")
 
 
-def _block_search(schema: pa.Schema, columns: list[str], k: int, precision: Precision, make_screen: ScreenMaker | None):
+def _block_search(
+    schema: pa.Schema, columns: list[str], k: int, precision: Precision, make_screen: ScreenMaker | None
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The function that a task runs on the visits and the candidates of one block."""
 
     def search_block(visits: pa.Table, candidates: pa.Table) -> pa.Table:
-        if not visits.num_rows:
-            return schema.empty_table()
         found = pa.nulls(visits.num_rows, schema.field(_FOUND).type)
-        if candidates.num_rows:
+        if visits.num_rows and candidates.num_rows:
             candidates = candidates.sort_by([(name, "ascending") for name in columns])
             screen = make_screen(visits, candidates) if make_screen else None
             scan = CellScan(as_matrix(candidates[VECTOR]), k, precision, screen)

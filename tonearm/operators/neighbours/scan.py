@@ -9,8 +9,9 @@ import numpy as np
 from tonearm.operators.matrices import lengths
 from tonearm.operators.neighbours.tree import KdTree
 
-LEAF_ROWS = 384
+LEAF_ROWS = 512
 SEEDS_PER_CHUNK = 1 << 14
+SEEDS_PER_PRODUCT = 192
 
 NO_ROW = np.iinfo(np.int32).max
 _ROUNDING_ALLOWANCE = 1e-12
@@ -36,6 +37,16 @@ class Screen:
     kinds: np.ndarray | None = None
 
 
+@dataclass(frozen=True)
+class _Chunk:
+    """Some seeds and their lists so far. An open place holds `NO_ROW` at the seed's radius."""
+
+    numbers: np.ndarray
+    homes: np.ndarray
+    rows: np.ndarray
+    dists: np.ndarray
+
+
 class CellScan:
     """Finds, for each seed, the `k` nearest `points` within its radius; ties go to the earlier point."""
 
@@ -43,83 +54,91 @@ class CellScan:
         self._points, self._k, self._precision, self._screen = points, k, precision, screen
         depth = max(0, math.ceil(math.log2(len(points) / LEAF_ROWS)))
         self._tree, self._leaves = KdTree.build(points, depth)
-        self._low = _fold_upward(np.minimum, [points[rows].min(axis=0) for rows in self._leaves])
-        self._high = _fold_upward(np.maximum, [points[rows].max(axis=0) for rows in self._leaves])
+        self._low = _fold_upward(np.minimum, [points[rows].min(axis=0)[:, None] for rows in self._leaves])
+        self._high = _fold_upward(np.maximum, [points[rows].max(axis=0)[:, None] for rows in self._leaves])
         self._first_row = _fold_upward(np.minimum, [rows.min() for rows in self._leaves])
 
     def search(self, seeds: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Two matrices of seeds by `k`, nearest first: point numbers, padded with `NO_ROW`, and distances."""
-        self._seeds = seeds
-        self._best_rows = np.full((len(seeds), self._k), NO_ROW)
-        self._best_dists = np.repeat(radii[:, None], self._k, axis=1)
+        rows, dists = np.full((len(seeds), self._k), NO_ROW), np.repeat(radii[:, None], self._k, axis=1)
         homes = self._tree.locate(seeds)
-        by_home = np.argsort(homes, kind="stable")
-        for chunk in np.array_split(by_home, math.ceil(len(seeds) / SEEDS_PER_CHUNK)):
+        for numbers in np.array_split(np.argsort(homes), math.ceil(len(seeds) / SEEDS_PER_CHUNK)):
+            chunk = _Chunk(numbers, homes[numbers], rows[numbers], dists[numbers])
+            everyone, positions = np.arange(len(numbers)), np.ascontiguousarray(seeds[numbers].T)
             # A seed's own leaf goes first, because what it finds there rules out most other leaves.
-            for residents in np.split(chunk, np.flatnonzero(np.diff(homes[chunk])) + 1):
-                self._scan_leaf(homes[residents[0]], residents)
-            self._descend(0, chunk, homes)
-        return self._best_rows, self._best_dists
-
-    def _descend(self, node: int, seeds: np.ndarray, homes: np.ndarray) -> None:
-        positions = self._seeds[seeds]
-        closest = lengths(positions - positions.clip(self._low[node], self._high[node]))
-        margin = self._best_dists[seeds, -1] - closest * (1 + self._precision.slack)
-        wins_tie = self._first_row[node] < self._best_rows[seeds, -1]
+            for residents in np.split(everyone, np.flatnonzero(np.diff(chunk.homes)) + 1):
+                self._scan_leaf(chunk.homes[residents[0]], chunk, residents, positions[:, residents])
+            self._descend(0, chunk, everyone, positions)
+            rows[numbers], dists[numbers] = chunk.rows, chunk.dists
+        return rows, dists
+
+    def _descend(self, node: int, chunk: _Chunk, seeds: np.ndarray, positions: np.ndarray) -> None:
+        """Take the seeds whose lists the node could improve down to its leaves. Positions are columns."""
+        closest = lengths((positions - positions.clip(self._low[node], self._high[node])).T)
+        margin = chunk.dists[:, -1][seeds] - closest * (1 + self._precision.slack)
+        wins_tie = self._first_row[node] < chunk.rows[:, -1][seeds]
         tolerance = self._precision.tie_tolerance
-        seeds = seeds[(margin > tolerance) | (wins_tie & (margin >= -tolerance))]
+        hopeful = (margin > tolerance) | (wins_tie & (margin >= -tolerance))
         leaf = node - len(self._tree.cuts)
+        hopeful &= chunk.homes[seeds] != leaf
+        if not hopeful.any():
+            return
+        seeds, positions = seeds[hopeful], positions.compress(hopeful, axis=1)
         if leaf >= 0:
-            self._scan_leaf(leaf, seeds[homes[seeds] != leaf])
-        elif len(seeds):
-            self._descend(2 * node + 1, seeds, homes)
-            self._descend(2 * node + 2, seeds, homes)
+            self._scan_leaf(leaf, chunk, seeds, positions)
+        else:
+            self._descend(2 * node + 1, chunk, seeds, positions)
+            self._descend(2 * node + 2, chunk, seeds, positions)
 
-    def _scan_leaf(self, leaf: int, seeds: np.ndarray) -> None:
-        """Shortlist pairs with a matrix product, then measure only those exactly."""
+    def _scan_leaf(self, leaf: int, chunk: _Chunk, seeds: np.ndarray, positions: np.ndarray) -> None:
         rows = self._leaves[leaf]
-        origin = self._points[rows[0]]
-        points, positions = self._points[rows] - origin, self._seeds[seeds] - origin
-        point_squares, seed_squares = np.square(points).sum(axis=1), np.square(positions).sum(axis=1)
-        scores = positions @ (-2 * points.T)
-        scores += point_squares
-
-        reach = self._best_dists[seeds, -1]
-        if self._screen is None and len(rows) >= self._k and np.isinf(reach).any():
-            kth_scores = np.partition(scores, self._k - 1, axis=1)[:, self._k - 1]
-            reach = np.minimum(reach, np.sqrt((kth_scores + seed_squares).clip(min=0)))
-        limits = np.square(reach + self._precision.tie_tolerance) - seed_squares
-        limits += _ROUNDING_ALLOWANCE * (seed_squares + point_squares.max())
-
-        seed_at, row_at = np.divmod(np.flatnonzero(scores <= limits[:, None]), len(rows))
-        seeds, rows = seeds[seed_at], rows[row_at]
+        points = self._points[rows].T
+        seed_at, row_at = self._shortlist(positions - points[:, :1], points - points[:, :1], chunk.dists[:, -1][seeds])
         if self._screen:
-            admitted = self._screen.admits(seeds, rows)
-            seeds, rows = seeds[admitted], rows[admitted]
-        if len(seeds):
-            self._merge(seeds, rows, lengths(self._seeds[seeds] - self._points[rows]))
-
-    def _merge(self, seeds: np.ndarray, rows: np.ndarray, dists: np.ndarray) -> None:
-        """Fold new pairs into the lists of their seeds."""
-        touched = np.unique(seeds)
+            admitted = self._screen.admits(chunk.numbers[seeds[seed_at]], rows[row_at])
+            seed_at, row_at = seed_at[admitted], row_at[admitted]
+        if len(seed_at):
+            dists = lengths((positions.take(seed_at, axis=1) - points.take(row_at, axis=1)).T)
+            self._merge(chunk, seeds[seed_at], rows[row_at], dists)
+
+    def _shortlist(self, positions: np.ndarray, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that may be within reach, found by cache-sized matrix products that err on the safe side."""
+        seed_squares, point_squares = np.square(positions).sum(axis=0), np.square(points).sum(axis=0)
+        left = np.vstack([positions, seed_squares, np.ones_like(seed_squares)]).T
+        right = np.vstack([-2 * points, np.ones_like(point_squares), point_squares])
+        allowance = _ROUNDING_ALLOWANCE * (seed_squares + point_squares.max())
+        fills_lists = self._screen is None and len(point_squares) >= self._k and np.isinf(reach).any()
+        pairs = []
+        for first in range(0, len(left), SEEDS_PER_PRODUCT):
+            block = slice(first, first + SEEDS_PER_PRODUCT)
+            squares, radii = left[block] @ right, reach[block]
+            if fills_lists:
+                radii = np.minimum(radii, np.sqrt(np.abs(np.partition(squares, self._k - 1)[:, self._k - 1])))
+            limits = np.square(radii + self._precision.tie_tolerance) + allowance[block]
+            pairs.append(np.flatnonzero(squares <= limits[:, None]) + first * len(point_squares))
+        return np.divmod(np.concatenate(pairs), len(point_squares))
+
+    def _merge(self, chunk: _Chunk, seeds: np.ndarray, rows: np.ndarray, dists: np.ndarray) -> None:
+        """Fold new pairs, which come ordered by seed, into the lists."""
+        touched = seeds[np.diff(seeds, prepend=-1) > 0]
         seeds = np.concatenate([np.repeat(touched, self._k), seeds])
-        rows = np.concatenate([self._best_rows[touched].ravel(), rows])
-        dists = np.concatenate([self._best_dists[touched].ravel(), dists])
+        rows = np.concatenate([chunk.rows[touched].ravel(), rows])
+        dists = np.concatenate([chunk.dists[touched].ravel(), dists])
 
         order = np.argsort(dists)
-        order = order[np.argsort(seeds[order], kind="stable")]
-        later, earlier = order[1:], order[:-1]
-        ends_tie = (seeds[later] != seeds[earlier]) | (dists[later] > dists[earlier] + self._precision.tie_tolerance)
+        order = order[np.argsort(seeds[order].astype(np.uint16), kind="stable")]
+        by_seed, by_dist = seeds[order], dists[order]
+        ends_tie = (by_seed[1:] != by_seed[:-1]) | (by_dist[1:] > by_dist[:-1] + self._precision.tie_tolerance)
         ties = np.concatenate([[0], np.cumsum(ends_tie)])
         order = order[np.argsort((ties << 32) | rows[order], kind="stable")]
         if self._screen and self._screen.kinds is not None:
             kinds = self._screen.kinds.take(rows[order], mode="clip")
             keep = rows[order] == NO_ROW
-            keep[np.unique((seeds[order] << 32) | kinds, return_index=True)[1]] = True
-            order = order[keep]
+            keep[np.unique((by_seed << 32) | kinds, return_index=True)[1]] = True
+            order, by_seed = order[keep], by_seed[keep]
 
-        best = order[np.searchsorted(seeds[order], touched)[:, None] + np.arange(self._k)]
-        self._best_rows[touched], self._best_dists[touched] = rows[best], dists[best]
+        best = order[np.searchsorted(by_seed, touched)[:, None] + np.arange(self._k)]
+        chunk.rows[touched], chunk.dists[touched] = rows[best], dists[best]
 
 
 def _fold_upward(combine: np.ufunc, leaf_values: list[np.ndarray]) -> np.ndarray:

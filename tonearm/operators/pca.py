@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tonearm.functions.vectors import weighted_sum
-from tonearm.operators.matrices import MatrixSums
+from tonearm.operators.matrices import columns_as_matrix, reduce_batches
 
 SCORE_PREFIX = "pc"
 
@@ -41,20 +42,10 @@ class Moments:
 
 def column_moments(rows: DataFrame, names: Sequence[str]) -> Moments:
     """The moments of columns that hold finite numbers only."""
-    numbers = rows.select(*names)
-    width = len(names)
-    # Measuring from a row of the table keeps large means from swamping small variances.
-    origin = np.array(numbers.first() or np.zeros(width), dtype=np.float64)
-
-    def gram_matrix(batch: np.ndarray) -> np.ndarray:
-        padded = np.column_stack([np.ones(len(batch)), batch - origin])
-        return padded.T @ padded
-
-    gram = MatrixSums(numbers).total(gram_matrix, (width + 1, width + 1))
-    count = int(gram[0, 0])
-    shift = gram[0, 1:] / max(count, 1)
-    covariance = (gram[1:, 1:] - count * np.outer(shift, shift)) / max(count - 1, 1)
-    return Moments(tuple(names), count, origin + shift, covariance)
+    nothing = np.zeros((len(names) + 2, len(names)))
+    summary = reduce_batches(rows.select(*names), _summarize, nothing, _merge_summaries)
+    count = int(summary[0, 0])
+    return Moments(tuple(names), count, summary[1], summary[2:] / max(count - 1, 1))
 
 
 def scale_columns(rows: DataFrame, moments: Moments) -> DataFrame:
@@ -105,20 +96,44 @@ class Projection:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the uncentred scores. An undefined projection places no row."""
-        weights = self.loadings * _inverse(self.deviations)
-        scores = {name: weighted_sum(self.features, row) for name, row in zip(self.score_names, weights)}
-        scored = rows.withColumns(scores)
+        scores = zip(self.score_names, self._weights, strict=True)
+        scored = rows.withColumns({name: weighted_sum(self.features, weights) for name, weights in scores})
         return scored if self.is_defined else scored.where("false")
 
     def points(self, rows: DataFrame) -> DataFrame:
         """Nothing but the scores of `rows`."""
         return self.transform(rows).select(self.score_names)
 
+    def score_moments(self, moments: Moments) -> Moments:
+        """The moments of the scores, given those of the features."""
+        covariance = self._weights @ moments.covariance @ self._weights.T
+        return Moments(tuple(self.score_names), moments.count, self._weights @ moments.means, covariance)
+
+    @property
+    def _weights(self) -> np.ndarray:
+        return self.loadings * _inverse(self.deviations)
+
 
 def score_names(rows: DataFrame) -> list[str]:
     """The score columns that a projection added to `rows`."""
     return [name for name in rows.columns if name.startswith(SCORE_PREFIX) and name[len(SCORE_PREFIX) :].isdigit()]
 
 
+def _summarize(batch: pa.RecordBatch) -> np.ndarray:
+    """A row of counts, a row of means, and below them the sums of products of deviations from the means."""
+    values = columns_as_matrix(batch)
+    # Measuring from the first row gives a constant column its exact mean, and so no variance at all.
+    means = values[0] + (values - values[0]).mean(axis=0)
+    centred = values - means
+    return np.vstack([np.full_like(means, len(values)), means, centred.T @ centred])
+
+
+def _merge_summaries(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The pairwise update of Chan, Golub and LeVeque, which large means cannot swamp."""
+    counts, gap = one[0] + other[0], other[1] - one[1]
+    share = other[0] / np.maximum(counts, 1)
+    return np.vstack([counts, one[1] + share * gap, one[2:] + other[2:] + np.outer(one[0] * share * gap, gap)])
+
+
 def _inverse(deviations: np.ndarray) -> np.ndarray:
     return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tonearm.functions.numbers import finite_or_null, quoted
 
@@ -20,19 +21,13 @@ def distinct_count(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(name).distinct().agg(F.count("*").alias("n"))
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Type, row count and filled count of each column. NaN counts as unfilled."""
-    filled = [
-        f"count(nanvl({quoted(name)}, NULL))" if dtype in ("float", "double") else f"count({quoted(name)})"
-        for name, dtype in rows.dtypes
-    ]
-    columns = F.arrays_zip(
-        F.lit(rows.columns).alias("column_name"),
-        F.lit([dtype for _, dtype in rows.dtypes]).alias("dtype"),
-        "non_null",
-    )
-    totals = rows.selectExpr("count(*) AS n_rows", f"array({', '.join(filled)}) AS non_null")
-    return totals.select("n_rows", F.inline(columns)).select("column_name", "dtype", "n_rows", "non_null")
+def column_profile(stages: DataFrame) -> DataFrame:
+    """Type, row count and filled count of each column of each stage of a table. NaN counts as unfilled.
+
+    `stages` has one struct column per stage, which is null where the stage has dropped the row.
+    """
+    profiles = [_field_profile(stage.name, field) for stage in stages.schema for field in stage.dataType]
+    return stages.selectExpr(f"array({', '.join(profiles)}) AS profiles").select(F.inline("profiles"))
 
 
 def finite_values(rows: DataFrame, names: Sequence[str], by: Sequence[str], variable: str) -> DataFrame:
@@ -68,6 +63,15 @@ def quartiles_by(rows: DataFrame, key: str, names: Sequence[str], rank_error: fl
     return values.groupBy(key, "feature").agg(F.count("value").alias("n"), *_quartiles(rank_error))
 
 
+def _field_profile(stage: str, field: StructField) -> str:
+    value = f"{quoted(stage)}.{quoted(field.name)}"
+    filled = f"nanvl({value}, NULL)" if isinstance(field.dataType, DoubleType | FloatType) else value
+    return (
+        f"struct({stage!r} AS stage, {field.name!r} AS column_name, {field.dataType.simpleString()!r} AS dtype, "
+        f"count({quoted(stage)}) AS n_rows, count({filled}) AS non_null)"
+    )
+
+
 def _quartiles(rank_error: float) -> list[Column]:
     sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
     return [sketch[position].alias(name) for position, name in enumerate(QUARTILES)]

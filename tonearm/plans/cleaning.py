@@ -1,7 +1,6 @@
 """From raw text fields to the cleaned catalogue, and on to the complete tracks that models use."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,15 +60,12 @@ def rejected_tracks(raw: DataFrame) -> DataFrame:
 
 
 def profile_stages(raw: DataFrame) -> DataFrame:
-    """The column profile of the tracks as read, once cleaned and once prepared."""
-    fields = raw.select(*TRACK_COLUMNS)
-    stages = {
-        "raw": type_columns(fields, RAW_TRACKS),
-        "cleaned": evaluate_once(clean_tracks(fields)),
-        "prepared": prepare_raw_tracks(fields),
-    }
-    profiles = [column_profile(rows).select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items()]
-    return reduce(DataFrame.union, profiles)
+    """The column profile of the tracks as read, once cleaned and once prepared, from a single pass."""
+    as_read = type_columns(raw, RAW_TRACKS).withColumn("raw", F.struct(*TRACK_COLUMNS))
+    prepared = F.when(is_complete(), F.struct(*TRACK_COLUMNS, track_label("artists", "name").alias(LABEL)))
+    tracks = evaluate_once(clean_tracks(as_read))
+    stages = tracks.select("raw", F.struct(*TRACK_COLUMNS).alias("cleaned"), prepared.alias("prepared"))
+    return column_profile(evaluate_once(stages))
 
 
 def preview_artist_cleanup(raw: DataFrame, n: int = 9) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonearm.operators import kmeans
 from tonearm.operators.pca import score_names
 from tonearm.operators.silhouette import silhouette_by_cluster
-from tonearm.plans.model import REPEATABLE_MODEL, TrackModel, fit_projection, fixed_start
+from tonearm.plans.model import REPEATABLE_MODEL, TrackModel, fit_track_models
 from tonearm.schema import CLUSTER, FEATURES, LABEL
 from tonearm.sources.literals import small_table
 
@@ -29,11 +29,9 @@ def cluster_count_sweep(prepared: DataFrame, counts: Sequence[int] = SWEPT_CLUST
 
     `candidate_pairs` is the sum of the squared cluster sizes. All fits share their passes over the tracks.
     """
-    projection = fit_projection(prepared, REPEATABLE_MODEL.components)
-    points = projection.points(prepared)
-    start = fixed_start(prepared, projection, max(counts))
-    fits = kmeans.fit_from_starts(points, [start[:k] for k in counts], REPEATABLE_MODEL.iterations)
-    return kmeans.measure(points, fits).groupBy(F.get(F.lit(list(counts)), "fit").alias("k")).agg(
+    models = fit_track_models(prepared, REPEATABLE_MODEL, counts)
+    sizes = kmeans.measure(models[0].projection.points(prepared), [model.centroids for model in models])
+    return sizes.groupBy(F.get(F.lit(list(counts)), "fit").alias("k")).agg(
         F.count_if(F.col("n") > 0).cast("int").alias("clusters"),
         F.max("n").alias("largest"),
         F.sum("cost").alias("cost"),

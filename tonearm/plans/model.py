@@ -1,6 +1,7 @@
 """The track model: scaling, principal components and the centroids of clusters in component space."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators import kmeans
-from tonearm.operators.pca import Projection, column_moments
-from tonearm.operators.ranking import first_per_group
+from tonearm.operators.kmeans_start import digest_start, seeded_start
+from tonearm.operators.pca import Moments, Projection, column_moments
 from tonearm.plans.features import VARIANCE_THRESHOLD, shares_within
 from tonearm.schema import CLUSTER, FEATURES, TRACK_ORDER
 
-_MD5_VALUES = 1 << 128
+# A seeded fit has settled once a pass lowers its cost by less than this share.
+SETTLED_GAIN = 1e-3
 
 
 class Start(StrEnum):
@@ -76,31 +78,30 @@ class TrackModel:
 
 def fit_projection(prepared: DataFrame, components: int | None = DEFAULT_MODEL.components) -> Projection:
     """Fit scaling and principal components in one pass over the prepared tracks."""
-    moments = column_moments(prepared, FEATURES)
-    if components is None:
-        components = max(1, len(shares_within(moments, VARIANCE_THRESHOLD)))
-    return Projection.from_moments(moments, components)
+    return _projection(column_moments(prepared, FEATURES), components)
 
 
 def fit_track_model(prepared: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> TrackModel:
-    """Fit the whole model. `prepared` is read several times, so pass a scan. Few tracks give fewer clusters."""
-    projection = fit_projection(prepared, settings.components)
-    points = projection.points(prepared)
+    """Fit the whole model. `prepared` is read three times, so pass a scan. Few tracks give fewer clusters."""
+    return fit_track_models(prepared, settings, [settings.clusters])[0]
+
+
+def fit_track_models(prepared: DataFrame, settings: ModelSettings, cluster_counts: Sequence[int]) -> list[TrackModel]:
+    """One model for each cluster count. They share their projection and their passes over the tracks."""
+    feature_moments = column_moments(prepared, FEATURES)
+    projection = _projection(feature_moments, settings.components)
+    scored, moments = projection.transform(prepared), projection.score_moments(feature_moments)
     if settings.start == Start.SEEDED:
-        return TrackModel(projection, kmeans.fit_seeded(points, settings.clusters, settings.seed, settings.iterations))
-    start = fixed_start(prepared, projection, settings.clusters)
-    return TrackModel(projection, kmeans.fit_from_starts(points, [start], settings.iterations)[0])
-
-
-def fixed_start(prepared: DataFrame, projection: Projection, k: int) -> np.ndarray:
-    """The scores of the first track of each of the `k` ids with the lowest MD5 digests, in that order."""
-    digested = projection.transform(prepared).withColumn("digest", F.md5("id"))
-    # Digests are spread evenly, so a low ceiling spares the shuffle nearly all rows. It rises until it suffices.
-    ceiling = 4 * k * _MD5_VALUES // max(projection.fitted_rows, 1)
-    while True:
-        lowest = digested.where(F.col("digest") <= f"{min(ceiling, _MD5_VALUES - 1):032x}")
-        firsts = first_per_group(lowest, ["id"], TRACK_ORDER).orderBy("digest", "id").limit(k)
-        scores = firsts.select(projection.score_names).collect()
-        if len(scores) == k or ceiling >= _MD5_VALUES:
-            return np.array(scores, dtype=np.float64).reshape(-1, len(projection.loadings))
-        ceiling *= 64
+        starts = [seeded_start(scored, moments, FEATURES, k, settings.seed) for k in cluster_counts]
+        min_gain = SETTLED_GAIN
+    else:
+        longest = digest_start(scored, moments, "id", TRACK_ORDER, max(cluster_counts))
+        starts, min_gain = [longest[:k] for k in cluster_counts], 0.0
+    fits = kmeans.fit(scored.select(*moments.names), starts, settings.iterations, min_gain)
+    return [TrackModel(projection, centroids) for centroids in fits]
+
+
+def _projection(moments: Moments, components: int | None) -> Projection:
+    if components is None:
+        components = max(1, len(shares_within(moments, VARIANCE_THRESHOLD)))
+    return Projection.from_moments(moments, components)

@@ -5,6 +5,8 @@ cluster. Both are read more than once, so pass scans. Lists are ranked from 0 by
 and label.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def recommend(
 
 def playlist(index: DataFrame, metadata: DataFrame, label: str | None, k: int = LIST_LENGTH) -> DataFrame:
     """One song's recommendations in order, each with `has_document`, its `title` and its `cover_url`."""
-    tracks = recommend(index, label, k)
+    tracks = materialize(recommend(index, label, k), "list")
     listed = metadata.join(F.broadcast(tracks.select("id")), "id", "left_semi")
     joined = tracks.join(listed, "id", "left").withColumn("has_document", F.col("fetch_id").isNotNull())
     return joined.select(*tracks.columns, "has_document", "title", "cover_url").orderBy(RANK).limit(k)
@@ -58,12 +60,17 @@ def count_documented(playlists: DataFrame) -> DataFrame:
 
 
 def track_search(
-    scored: DataFrame, k: int = LIST_LENGTH, *, within: str | None = CLUSTER, rule: AnyCandidate | None = None
+    scored: DataFrame,
+    k: int = LIST_LENGTH,
+    *,
+    columns: Sequence[str] = ("id", LABEL),
+    within: str | None = CLUSTER,
+    rule: AnyCandidate | None = None,
 ) -> NeighbourIndex:
     """The tracks laid out for searches with many seeds; `within=None` ignores cluster borders."""
     scores = score_names(scored)
     candidates = scored.withColumn(VECTOR, F.array(*scores))
-    return NeighbourIndex(candidates, ["id", LABEL], len(scores), k, within=within, rule=rule)
+    return NeighbourIndex(candidates, columns, len(scores), k, within=within, rule=rule)
 
 
 def recommend_requested(index: DataFrame, requests: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -84,12 +91,13 @@ def recommend_other_songs(index: DataFrame, requests: DataFrame, k: int = LIST_L
 
 def recommend_all_tracks(index: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """One in-cluster list for every distinct track id."""
-    return track_search(index, k).search(track_seeds(index)).select(SEED_ID, RANK, CLUSTER, "id", "dist")
+    found = track_search(index, k, columns=["id"]).search(track_seeds(index))
+    return found.select(SEED_ID, RANK, CLUSTER, "id", "dist")
 
 
 def recommend_approximate(scored: DataFrame, k: int = LIST_LENGTH, slack: float = APPROXIMATION_SLACK) -> DataFrame:
     """For every distinct track id, `k` tracks from anywhere, none over `1 + slack` times too far for its rank."""
-    found = track_search(scored, k, within=None).search(track_seeds(scored), slack=slack)
+    found = track_search(scored, k, columns=["id"], within=None).search(track_seeds(scored), slack=slack)
     return found.select(SEED_ID, RANK, "id", "dist")
 
 

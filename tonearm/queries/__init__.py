@@ -6,3 +6,37 @@ to keep the output, call the job behind it with a folder of your own.
 Where plain SQL can say what a query returns, a `..._SQL` constant beside it does, in DuckDB's dialect
 and over views named like the tables. The tests hold each query to its statement.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "artists",
+    "catalog",
+    "clusters",
+    "features",
+    "genres",
+    "metadata",
+    "recommendations",
+    "similarity",
+    "streams",
+    "track_files",
+    "trends",
+    "updates",
+)
+
+
+def by_name() -> dict[str, Query]:
+    """Every query, which is every public function that a topic's module defines."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.jobs.index import build_index, save_model
-from tonearm.operators.layout import spread
 from tonearm.plans.cleaning import clean_tracks, prepare_raw_tracks, with_artist_list
 from tonearm.plans.metadata import current_metadata, parse_documents
 from tonearm.plans.model import DEFAULT_MODEL, ModelSettings, fit_projection, fit_track_model
 from tonearm.schema import TRACK_ORDER
-from tonearm.sources.parquet import read_table, save_table
+from tonearm.sources.parquet import read_spread, read_table, save_table
 from tonearm.sources.scratch import materialize, scratch_path
 
 
 def raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tracks, dealt out for parsing all their fields."""
-    return spread(read_table(spark, data_dir, "tracks_raw"))
+    return read_spread(spark, data_dir, "tracks_raw")
 
 
 def release_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +48,11 @@ def placed_tracks(spark: SparkSession, data_dir: str, settings: ModelSettings, *
     return fit_track_model(prepared, settings).place(prepared)
 
 
+def track_index(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFrame:
+    """The placed tracks as a scratch table, for searches, which read them several times."""
+    return materialize(placed_tracks(spark, data_dir, settings).drop("dist"), "index")
+
+
 def saved_model_dir(spark: SparkSession, data_dir: str, settings: ModelSettings) -> str:
     """Fit a model, save it in scratch space and give its folder."""
     folder = scratch_path(spark, "model")
@@ -66,4 +70,4 @@ def built_index_dir(spark: SparkSession, data_dir: str, settings: ModelSettings
 
 def track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current title and cover address of every track that has a usable document."""
-    return current_metadata(parse_documents(spread(read_table(spark, data_dir, "track_documents"))))
+    return current_metadata(parse_documents(read_spread(spark, data_dir, "track_documents")))

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.jobs.documents import scan_documents
-from tonearm.operators.layout import spread
 from tonearm.plans import metadata
 from tonearm.plans.cleaning import clean_tracks
 from tonearm.plans.seeds import track_cards
 from tonearm.queries.inputs import prepared_tracks, track_metadata
 from tonearm.queries.sql_views import CLEANED, METADATA, PREPARED
-from tonearm.sources.parquet import read_table
+from tonearm.sources.parquet import read_spread, read_table
 from tonearm.sources.scratch import scratch_path
 
 
 def metadata_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One title and cover address per documented track. Unusable documents go to a quarantine."""
-    documents = spread(read_table(spark, data_dir, "track_documents"))
+    documents = read_spread(spark, data_dir, "track_documents")
     return scan_documents(documents, scratch_path(spark, "documents")).drop("fetched_at")
 
 

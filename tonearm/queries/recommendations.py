@@ -8,14 +8,14 @@ from tonearm.plans.model import DEFAULT_MODEL, REPEATABLE_MODEL, fit_track_model
 from tonearm.queries.inputs import (
     built_index_dir,
     model_input,
-    placed_tracks,
     prepared_tracks,
     scored_tracks,
+    track_index,
     track_metadata,
 )
 from tonearm.queries.sql_views import PREPARED
 from tonearm.sources.parquet import read_table
-from tonearm.sources.scratch import scratch_path
+from tonearm.sources.scratch import materialize, scratch_path
 
 
 def seed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,19 +54,19 @@ def recommend_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """An in-cluster list for every requested song."""
-    index = placed_tracks(spark, data_dir, DEFAULT_MODEL)
+    index = track_index(spark, data_dir, DEFAULT_MODEL)
     return recommendations.recommend_requested(index, _requests(spark, data_dir))
 
 
 def recommend_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
     """A list for every requested song from within its repeatable cluster."""
-    index = placed_tracks(spark, data_dir, REPEATABLE_MODEL)
+    index = track_index(spark, data_dir, REPEATABLE_MODEL)
     return recommendations.recommend_requested(index, _requests(spark, data_dir))
 
 
 def recommend_other_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable lists without the requested song and without two releases of one song."""
-    index = placed_tracks(spark, data_dir, REPEATABLE_MODEL)
+    index = track_index(spark, data_dir, REPEATABLE_MODEL)
     return recommendations.recommend_other_songs(index, _requests(spark, data_dir))
 
 
@@ -77,7 +77,7 @@ def recommend_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_all_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-cluster list of every track, as read back from the saved table."""
-    return precompute_recommendations(placed_tracks(spark, data_dir, DEFAULT_MODEL), scratch_path(spark, "lists"))
+    return precompute_recommendations(track_index(spark, data_dir, DEFAULT_MODEL), scratch_path(spark, "lists"))
 
 
 def recommend_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,19 +89,20 @@ def listener_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable personal list for every listener."""
     prepared = model_input(spark, data_dir)
     model = fit_track_model(prepared, REPEATABLE_MODEL)
-    return recommendations.listener_playlists(model.place(prepared), model, _requests(spark, data_dir))
+    index = materialize(model.place(prepared), "index")
+    return recommendations.listener_playlists(index, model, _requests(spark, data_dir))
 
 
 def cluster_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every requested song, how many of its true nearest tracks its repeatable list finds."""
-    index, requests = placed_tracks(spark, data_dir, REPEATABLE_MODEL), _requests(spark, data_dir)
+    index, requests = track_index(spark, data_dir, REPEATABLE_MODEL), _requests(spark, data_dir)
     exact = recommendations.recommend_exact(index, requests)
     return evaluation.search_recall(exact, recommendations.recommend_requested(index, requests))
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each track would be shown if every request got its repeatable list."""
-    index, requests = placed_tracks(spark, data_dir, REPEATABLE_MODEL), _requests(spark, data_dir)
+    index, requests = track_index(spark, data_dir, REPEATABLE_MODEL), _requests(spark, data_dir)
     return evaluation.exposure(index, recommendations.recommend_requested(index, requests), requests)
 
 
@@ -110,6 +111,6 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _favourite_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = placed_tracks(spark, data_dir, DEFAULT_MODEL)
+    index = track_index(spark, data_dir, DEFAULT_MODEL)
     label = seeds.most_requested_label(index, _requests(spark, data_dir))
     return recommendations.playlist(index, track_metadata(spark, data_dir), label)

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.operators.layout import spread
 from tonearm.plans import similarity
 from tonearm.queries.inputs import scored_tracks
 from tonearm.schema import ARTIST_LIST
-from tonearm.sources.parquet import read_table
+from tonearm.sources.parquet import read_spread, read_table
 
 EMBEDDING_DIMENSIONS = 64
 
@@ -41,7 +40,7 @@ FROM measured QUALIFY rank < 10
 
 def assign_to_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplied vector's nearest cluster centroid, and whether that is another cluster than its own."""
-    return similarity.assign_to_centroids(spread(read_table(spark, data_dir, "embeddings")), EMBEDDING_DIMENSIONS)
+    return similarity.assign_to_centroids(read_spread(spark, data_dir, "embeddings"), EMBEDDING_DIMENSIONS)
 
 
 ASSIGN_TO_CENTROIDS_SQL = f"""

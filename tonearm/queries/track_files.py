@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.jobs import track_files as jobs
-from tonearm.operators.layout import spread
 from tonearm.plans import track_files as plans
 from tonearm.queries.sql_views import CLEANED_FIELDS, IS_COMPLETE, each, is_number
 from tonearm.schema import TRACK_COLUMNS
-from tonearm.sources.parquet import read_table
+from tonearm.sources.parquet import read_spread
 from tonearm.sources.scratch import scratch_path
 
 _FIELD_AND_COMMA = '("([^"]|"")*"|[^",]*),'
@@ -81,4 +80,4 @@ FROM cells GROUP BY file_name, position, column_name
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "track_lines"))
+    return read_spread(spark, data_dir, "track_lines")

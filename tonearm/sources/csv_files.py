@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,24 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tonearm.functions.csv_fields import split_fields
 from tonearm.operators.casting import type_columns
+from tonearm.sources import csv_records
+from tonearm.sources.literals import empty_table
 from tonearm.sources.parquet import require_columns
 
 # Spark's default escape is the backslash, which splits a field like "Suite ""Sol"", Pt. 1" in two.
-DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_RECORD_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {"header": "true", **_RECORD_DIALECT}
+
+# A file is outsized if it exceeds both this size and this multiple of one core's share of all files.
+WHOLE_FILE_BYTES = 256 << 20
+OUTSIZED_FACTOR = 2
+
+
+class _CsvFile(NamedTuple):
+    path: str
+    size: int
+    is_splittable: bool
+    layout: tuple[tuple[str, ...], str]
 
 
 def csv_path(csv_dir: str, name: str) -> str:
@@ -30,19 +40,26 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_
     """The named columns as text, bound by each file's own header. Empty fields are null.
 
     Files may order their columns differently and have further ones; a file that lacks one is an error.
-    While fields may hold line breaks, a file is read by one task. For an export without them, switch
-    `multi_line` off and large files are split.
+    A file that one task would take too long over is split, at the cost of a shuffle. If no field holds
+    a line break, switch `multi_line` off and every file is split for free.
     """
-    layouts = _files_by_layout(spark, path, columns)
-    scans = []
-    for (header, line_end), file_paths in (layouts or {(tuple(columns), "\n"): []}).items():
+    files = _describe_files(spark, path, columns)
+    fair_share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
+    whole_file_bytes = max(WHOLE_FILE_BYTES, OUTSIZED_FACTOR * fair_share)
+    groups = defaultdict(list)
+    for file in files:
+        groups[file.layout, multi_line and file.is_splittable and file.size > whole_file_bytes].append(file.path)
+
+    scans = [empty_table(spark, _text_schema(columns, columns))]
+    for ((header, line_end), is_outsized), file_paths in groups.items():
+        schema = _text_schema(header, columns)
+        if is_outsized:
+            records, file_paths = csv_records.split_into_records(spark, path, file_paths)
+            scans.append(records.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), _RECORD_DIALECT)))))
         # Left to detect the line end, Spark would also rewrite it inside quoted fields.
-        reader = spark.read.options(**DIALECT, multiLine=multi_line, lineSep=line_end)
-        scan = reader.schema(_text_schema(header, columns)).csv(path)
-        if len(layouts) > 1:
-            scan = scan.where(F.col("_metadata.file_path").isin(file_paths))
-        scans.append(scan.select(*columns))
-    return reduce(DataFrame.union, scans)
+        scan = spark.read.options(**DIALECT, multiLine=multi_line, lineSep=line_end).schema(schema).csv(path)
+        scans.append(scan if len(file_paths) == len(files) else scan.where(F.col("_metadata.file_path").isin(file_paths)))
+    return reduce(DataFrame.union, (scan.select(*columns) for scan in scans))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
@@ -60,27 +77,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
-def _files_by_layout(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[tuple, list[str]]:
-    """The files below `path`, grouped by header fields and line end. One row per file is collected."""
+def _describe_files(spark: SparkSession, path: str, columns: Sequence[str]) -> list[_CsvFile]:
+    """Every non-empty file below `path`, checked for `columns`. One row per file is collected."""
     telltale = max(columns, key=len)
-    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0 AND value NOT IN ('', '\r')")
+    file = ["file_path", "file_size", "is_splittable"]
+    lines = csv_records.read_lines(spark, path).where(f"block = 0 AND NOT {csv_records.IS_BLANK}")
     # Only lines that could be a header keep their text, so the rest of a file folds into one row.
-    folded = lines.select(
-        "_metadata.file_path",
-        F.when(F.col("value").contains(telltale), F.col("value")).alias("line"),
-        F.monotonically_increasing_id().alias("position"),
+    folded = lines.withColumns(
+        {"line": F.when(F.col("value").contains(telltale), F.col("value")), "position": F.monotonically_increasing_id()}
     )
-    firsts = folded.groupBy("file_path", "line").agg(F.min("position").alias("position"))
+    firsts = folded.groupBy(*file, "line").agg(F.min("position").alias("position"))
     line = F.min_by("line", "position")
-    headers = firsts.groupBy("file_path").agg(split_fields(F.rtrim(line, F.lit("\r"))), line.endswith("\r"))
+    headers = firsts.groupBy(*file).agg(split_fields(F.rtrim(line, F.lit("\r"))), line.endswith("\r"))
 
-    layouts = defaultdict(list)
-    for file_path, header, has_return in sorted(headers.collect()):
+    described = []
+    for file_path, size, is_splittable, header, has_return in sorted(headers.collect()):
         if header is None:
             raise ValueError(f"{file_path} does not start with a header that names the column {telltale}")
         require_columns(header, columns, file_path)
-        layouts[tuple(header), "\r\n" if has_return else "\n"].append(file_path)
-    return layouts
+        described.append(_CsvFile(file_path, size, is_splittable, (tuple(header), "\r\n" if has_return else "\n")))
+    return described
 
 
 def _text_schema(header: Sequence[str], columns: Sequence[str]) -> StructType:

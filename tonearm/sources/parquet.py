@@ -2,14 +2,22 @@
 
 from collections.abc import Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonearm.operators.layout import estimated_bytes
+from tonearm.sources.files import hadoop_path
+
 STATUS = "status"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+# Below this size one task is quicker than a shuffle.
+SPREAD_FROM_BYTES = 1 << 20
+_MAX_FOOTERS_READ = 16
+
 
 class Screened(NamedTuple):
     """Rows that passed a check and rows that were set aside."""
@@ -28,6 +36,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, ahead of costly parsing: a table of few row groups is dealt out to all cores.
+
+    A row group is read by one task. A table that has enough of them, as any large one does, is not shuffled.
+    """
+    scan = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(scan) < SPREAD_FROM_BYTES or len(file_paths := scan.inputFiles()) > _MAX_FOOTERS_READ:
+        return scan
+    if 2 * sum(_row_groups(spark, file_path) for file_path in file_paths) >= cores:
+        return scan
+    return scan.repartition(cores, "_metadata.row_index")
+
+
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
     """Raise a `ValueError` that names every required column which `source` lacks."""
     known = set(present)
@@ -52,3 +74,9 @@ def save_screened(rows: DataFrame, is_accepted: Column, path: str) -> Screened:
 def split_by_status(saved: DataFrame) -> Screened:
     """The two halves of a table that `save_screened` wrote."""
     return Screened(*(saved.where(F.col(STATUS) == status).drop(STATUS) for status in (ACCEPTED, QUARANTINED)))
+
+
+def _row_groups(spark: SparkSession, file_uri: str) -> int:
+    file_system, location = hadoop_path(spark, unquote(file_uri))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(file_system.getConf(), location).getBlocks().size()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tonearm.operators.layout import spread
 from tonearm.plans.metadata import parse_documents, usable_documents
 from tonearm.schema import DOCUMENT_VERSION, TRACK_METADATA
 from tonearm.sources.tables import MergeTable
@@ -18,8 +17,11 @@ def metadata_cache(spark: SparkSession, folder: str) -> MergeTable:
 def start_metadata_cache(documents: DataFrame, folder: str, poll_interval: str | None = None) -> StreamingQuery:
     """Merge arriving documents into the cache. Unusable ones are passed over."""
     cache = metadata_cache(documents.sparkSession, folder)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
 
     def merge_batch(batch: DataFrame) -> None:
-        cache.merge(usable_documents(parse_documents(spread(batch))))
+        # Parsing is the costly part, so a batch of few files is dealt out to all cores first.
+        dealt = batch.repartition(cores, "fetch_id") if 2 * batch.rdd.getNumPartitions() < cores else batch
+        cache.merge(usable_documents(parse_documents(dealt)))
 
     return start_merging(documents, merge_batch, folder, poll_interval)
