@@ -35,7 +35,8 @@ class Catalog:
 
     def __init__(self, data_dir: str):
         self.sql = duck(data_dir).sql
-        rows = self.sql(f"WITH {PREPARED} SELECT {', '.join(TRACK_ORDER)}, credits FROM prepared ORDER BY ALL").fetchall()
+        columns = ", ".join([*TRACK_ORDER, "credits"])
+        rows = self.sql(f"WITH {PREPARED} SELECT {columns} FROM prepared ORDER BY ALL").fetchall()
         self.ids = [row[0] for row in rows]
         self.labels = [row[1] for row in rows]
         self.credits = [set(row[-1]) for row in rows]
@@ -83,13 +84,16 @@ class Catalog:
     def scored(self, statement: str, *columns: str) -> tuple[list[tuple], np.ndarray]:
         """The `columns` of the prepared rows that `statement` selects, and their scores."""
         rows = self.sql(f"SELECT {', '.join([*columns, *FEATURES])} FROM ({statement})").fetchall()
-        return [row[: len(columns)] for row in rows], self.project(np.array([row[len(columns) :] for row in rows], float))
+        features = np.array([row[len(columns) :] for row in rows], dtype=float)
+        return [row[: len(columns)] for row in rows], self.project(features)
 
     def by_distance(self, target: np.ndarray, among: np.ndarray | None = None) -> Iterable[tuple[str, str, float]]:
         """Id, label and distance of the tracks in the mask `among`, nearest first."""
         rows = np.arange(len(self.ids)) if among is None else np.flatnonzero(among)
         found = distances(self.scores[rows], target)
-        return ((self.ids[rows[at]], self.labels[rows[at]], float(found[at])) for at in np.argsort(found, kind="stable"))
+        return (
+            (self.ids[rows[at]], self.labels[rows[at]], float(found[at])) for at in np.argsort(found, kind="stable")
+        )
 
     def top_ten(self, seed: int, clusters: np.ndarray | None = None) -> list[tuple[int, str, str, float]]:
         """Rank, id, label and distance of a track's neighbours, within its cluster if `clusters` are given."""
@@ -97,7 +101,11 @@ class Catalog:
 
     def requested_lists(self, clusters: np.ndarray | None) -> list[tuple]:
         seeds = [self.seed_of_label[label] for label in self.requested]
-        return [(self.labels[seed], rank, self.ids[seed], *rest) for seed in seeds for rank, *rest in self.top_ten(seed, clusters)]
+        return [
+            (self.labels[seed], rank, self.ids[seed], *rest)
+            for seed in seeds
+            for rank, *rest in self.top_ten(seed, clusters)
+        ]
 
     def playlists(self, clusters: np.ndarray) -> list[tuple]:
         """Request, rank, seed id, id, label, distance, title and cover."""

@@ -89,7 +89,9 @@ def csv_line(fields: list[str | None]) -> str:
 
 def file_lines(files: dict[str, list[str | None]], first_id: int = 0) -> Rows:
     named = [(name, line) for name, lines in files.items() for line in lines]
-    return [{"line_id": number, "file_name": name, "csv_line": line} for number, (name, line) in enumerate(named, first_id)]
+    return [
+        {"line_id": number, "file_name": name, "csv_line": line} for number, (name, line) in enumerate(named, first_id)
+    ]
 
 
 def csv_file(tracks: Rows, header: tuple[str, ...] = TRACK_COLUMNS) -> list[str]:
@@ -122,7 +124,9 @@ def awkward_tables() -> dict[str, Rows]:
         "track_documents": _awkward_documents(draw, tracks),
         "song_requests": _awkward_requests(draw, tracks),
         "artist_stats": [
-            {"artists": name, "count": draw.choice([None, 1, 5, 5, 9]), "popularity": draw.choice([None, NAN, 3.0, 70.5])}
+            {
+                "artists": name, "count": draw.choice([None, 1, 5, 5, 9]), "popularity": draw.choice([None, NAN, 3.0, 70.5])
+            }
             for name in [*ARTISTS[:25], *ARTISTS[:8], None, "", "Nobody"]
         ],
         "artist_genres": [
@@ -130,7 +134,8 @@ def awkward_tables() -> dict[str, Rows]:
             for name in [*ARTISTS, *ARTISTS[:15], None, ""]
         ],
         "year_stats": [
-            {"year": year} | {name: draw.choice([None, NAN, INF, 0.25, 0.5]) for name in ("duration_ms", *UNIT_MEASURES)}
+            {name: draw.choice([None, NAN, INF, 0.25, 0.5]) for name in ("duration_ms", *UNIT_MEASURES)}
+            | {"year": year}
             for year in [None, None, 1800, 1990, 1990, *range(1985, 2000)]
         ],
         "embeddings": _awkward_embeddings(draw),
@@ -169,7 +174,8 @@ def _awkward_updates(draw: random.Random, tracks: Rows) -> Rows:
 
 def _awkward_lines(tracks: Rows) -> Rows:
     regular = csv_file(tracks[:60])
-    faults = [None, "", regular[0], regular[1], regular[2][:30], regular[3] + ",1,2", 'a"b' + regular[4], '"a"b,c', '"open']
+    faults = [None, "", regular[0], regular[1], regular[2][:30], regular[3] + ",1,2"]
+    faults += ['a"b' + regular[4], '"a"b,c', '"open']
     return file_lines(
         {
             "regular.csv": regular + faults,
@@ -191,18 +197,23 @@ def _awkward_documents(draw: random.Random, tracks: Rows) -> Rows:
         document(number, draw.randint(0, 5), draw.choice(ids), draw.choice([None, "", *TITLES[:8]]), draw.randint(0, 3))
         for number in range(700)
     ]
-    payloads = [None, "", " ", "null", "<html>", '{"id":"t1"', '{"id":"t1"} junk', '{"id":"t1"}{"id":"t2"}', '{"id":"t1"}]']
-    payloads += ['[{"id":"t1"}]', "{'id':'t1'}", '{"error":{"id":"t1"}}', '{"ID":"t1"}', '"t1"', '{"id":"t1"},{"id":"t2"}']
+    payloads = [None, "", " ", "null", "<html>", '{"id":"t1"', '{"id":"t1"} junk']
+    payloads += ['{"id":"t1"}{"id":"t2"}', '{"id":"t1"}]', '{"id":"t1"},{"id":"t2"}']
+    payloads += ['[{"id":"t1"}]', "{'id':'t1'}", '{"error":{"id":"t1"}}', '{"ID":"t1"}', '"t1"']
     payloads += [' {"id":"bare"}\n', '{"id":"a1","album":null}', '{"id":"a2","album":{"images":[null,{"url":null}]}}']
     return documents + [
-        {"fetch_id": number, "fetched_at": minute(9), "payload": payload} for number, payload in enumerate(payloads, 1000)
+        {"fetch_id": number, "fetched_at": minute(9), "payload": payload} for number, payload in enumerate(
+            payloads, 1000
+        )
     ]
 
 
 def _awkward_requests(draw: random.Random, tracks: Rows) -> Rows:
     labels = [label_of(raw) for raw in tracks] + [None, "", "ana - hit", "Ana - Hit ", "Unknown - Song"] * 10
     listeners = [None, *[1] * 30, *range(2, 60)]
-    requests = [request(number, draw.choice(labels), draw.choice(listeners), 30 * draw.randint(0, 9)) for number in range(300)]
+    requests = [
+        request(number, draw.choice(labels), draw.choice(listeners), 30 * draw.randint(0, 9)) for number in range(300)
+    ]
     return [*requests, *requests[:30], request(999, "Unknown - Song", listener=99)]
 
 
@@ -210,5 +221,7 @@ def _awkward_embeddings(draw: random.Random) -> Rows:
     vectors = [[draw.gauss(0, 1) for _ in range(64)] for _ in range(80)]
     vectors += [vectors[0]] * 40 + [None, [], vectors[1][:63], *([odd, *vectors[2][1:]] for odd in (None, NAN, -INF))]
     labels = [None, 0, 0, 0, 3, 3, 7]
-    rows = [{"vec_id": number, "embedding": vector, "label": draw.choice(labels)} for number, vector in enumerate(vectors)]
+    rows = [
+        {"vec_id": number, "embedding": vector, "label": draw.choice(labels)} for number, vector in enumerate(vectors)
+    ]
     return [*rows, {"vec_id": 500, "embedding": vectors[5], "label": -1}]

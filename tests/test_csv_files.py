@@ -12,7 +12,8 @@ from tonearm.sources.csv_files import read_csv_inferred, read_csv_text, read_csv
 from tonearm.sources.literals import small_table
 
 AWKWARD_TEXTS = ["".join(chars) for size in (1, 2, 3) for chars in itertools.product('a ,"\\\n\r\t#', repeat=size)]
-AWKWARD_TEXTS += ["NULL", "\\N", 'Suite "Sol", Pt. 1', "Ночь 🎷", "\ufeffa", "a\u2028b", "a\x00b", "x" * 20_000, "y\n" * 2000]
+AWKWARD_TEXTS += ["NULL", "\\N", 'Suite "Sol", Pt. 1', "Ночь 🎷", "\ufeffa", "a\u2028b", "a\x00b"]
+AWKWARD_TEXTS += ["x" * 20_000, "y\n" * 2000]
 AWKWARD_ROWS = [(text, str(number), text) for number, text in enumerate(AWKWARD_TEXTS)]
 AWKWARD_ROWS += [(None, None, None), ("first", "number", "last")]
 COLUMNS = ["first", "number", "last"]

@@ -41,11 +41,15 @@ def called(calls):
 
 def test_only_missing_documents_are_fetched_and_a_stopped_run_resumes(spark, tmp_path, calls):
     tracks = frame(spark, "tracks_raw", [track(track_id) for track_id in ["known", *"aabcde", "", None]])
-    documents = frame(spark, "track_documents", [document(7, 0, "known"), document(9, 0, "a") | {"payload": '{"id":"a'}])
+    documents = frame(
+        spark, "track_documents", [document(7, 0, "known"), document(9, 0, "a") | {"payload": '{"id":"a'}]
+    )
 
     def fetch(**statuses):
         calls.write_text("")
-        return fetch_missing_documents(tracks, documents, f"{tmp_path}/answers", service(calls, **statuses), FAST, wave_size=3)
+        return fetch_missing_documents(
+            tracks, documents, f"{tmp_path}/answers", service(calls, **statuses), FAST, wave_size=3
+        )
 
     with stopped_before_marking("from-13"):
         fetch(b=404, c=503)

@@ -96,7 +96,9 @@ def test_a_stopped_report_run_resumes(spark, awkward_dir, csv_dir, tmp_path):
     for name, statement in REPORT_STATEMENTS.items():
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_dir, statement)
     assert spark.read.parquet(f"{tmp_path}/describe_numeric").count() == 15
-    stacked = " UNION ALL BY NAME ".join(f"SELECT '{name}' AS report, * FROM ({REPORT_STATEMENTS[name]})" for name in OVERVIEW_REPORTS)
+    stacked = " UNION ALL BY NAME ".join(
+        f"SELECT '{name}' AS report, * FROM ({REPORT_STATEMENTS[name]})" for name in OVERVIEW_REPORTS
+    )
     columns = "report, rank, coalesce(year::VARCHAR, decade) AS period, artists, genres, coalesce(n, count) AS n"
     assert_matches_sql(read_overview(spark, str(tmp_path)), awkward_dir, f"SELECT {columns} FROM ({stacked})")
 
@@ -119,7 +121,9 @@ def test_updates_can_come_in_any_batches(spark, awkward_dir, tmp_path):
         catalog.start_from(clean_tracks(read_table(spark, awkward_dir, "tracks_raw")))
         catalog.apply(frame(spark, "track_updates", batch))
     assert_matches_sql(catalog.read(), awkward_dir, updates.UPSERT_CATALOG_SQL)
-    assert_matches_sql(catalog.quarantine.read(), awkward_dir, "SELECT DISTINCT * FROM track_updates WHERE coalesce(id, '') = ''")
+    assert_matches_sql(
+        catalog.quarantine.read(), awkward_dir, "SELECT DISTINCT * FROM track_updates WHERE coalesce(id, '') = ''"
+    )
 
 
 def test_index_life_cycle(spark, tmp_path):
@@ -144,7 +148,9 @@ def test_index_life_cycle(spark, tmp_path):
     index.refresh(moves.union(frame(spark, "track_updates", [update(3, 0, "c")])))
     expected = [(name, cluster_of["b" if name == "a" else name]) for name in "abdefgh"]
     assert_same_rows(index.tracks().select("id", "cluster_pca"), expected)
-    assert_same_rows(recommend(index.tracks(), "Ana - Song b").select("rank", "id", "dist"), [(0, "a", 0.0), (1, "b", 0.0)])
+    assert_same_rows(
+        recommend(index.tracks(), "Ana - Song b").select("rank", "id", "dist"), [(0, "a", 0.0), (1, "b", 0.0)]
+    )
 
 
 def test_malformed_lines_are_saved_unchanged(spark, tmp_path):
@@ -173,4 +179,5 @@ def test_each_file_is_loaded_once(spark, awkward_dir, tmp_path, without_broadcas
 def test_unusable_documents_are_saved_apart(spark, tmp_path):
     documents = frame(spark, "track_documents", [document(1, 0, "a"), document(2, 1, "a") | {"payload": "<html>"}])
     assert rows_of(scan_documents(documents, str(tmp_path)).select("id", "fetch_id")) == [("a", 1)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/status=quarantined").select("fetch_id", "payload")) == [(2, "<html>")]
+    quarantine = spark.read.parquet(f"{tmp_path}/status=quarantined")
+    assert rows_of(quarantine.select("fetch_id", "payload")) == [(2, "<html>")]

@@ -40,6 +40,11 @@ def test_moments_survive_huge_means_and_many_partitions(spark, monkeypatch, two_
     assert moments.covariance == pytest.approx(np.cov(values.T), rel=1e-6)
 
 
+def test_a_variance_that_overflows_is_named(spark):
+    with pytest.raises(OverflowError, match="variance of y"):
+        column_moments(points(spark, [(0, 1e300), (1, -1e300)]).coalesce(1), ["x", "y"])
+
+
 def test_known_components(spark):
     rows = points(spark, [(1, 2), (2, 1), (3, 4), (4, 3)])
     moments = column_moments(rows, ["x", "y"])
@@ -47,7 +52,9 @@ def test_known_components(spark):
     assert features.variance_shares(moments) == pytest.approx([0.8, 0.2])
     assert len(features.shares_within(moments, 0.7)) == 0
     assert projection.loadings == pytest.approx(np.array([[1, 1], [1, -1]]) / np.sqrt(2))
-    assert [row[0] for row in rows_of(projection.points(rows))] == pytest.approx([1.6432, 1.6432, 3.8341, 3.8341], abs=1e-4)
+    assert [row[0] for row in rows_of(projection.points(rows))] == pytest.approx(
+        [1.6432, 1.6432, 3.8341, 3.8341], abs=1e-4
+    )
     with pytest.raises(ValueError, match="between 1 and 2"):
         Projection.from_moments(moments, 3)
 

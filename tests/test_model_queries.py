@@ -49,7 +49,9 @@ def favourite(catalog, index_clusters):
 
 
 def test_loadings(spark, data_dir, catalog):
-    expected = [(number, *pair) for number, row in enumerate(catalog.loadings, 1) for pair in zip(FEATURES, row, strict=True)]
+    expected = [
+        (number, *pair) for number, row in enumerate(catalog.loadings, 1) for pair in zip(FEATURES, row, strict=True)
+    ]
     assert_same_rows(features.pca_loadings(spark, data_dir), expected)
 
 
@@ -64,7 +66,15 @@ def test_variance_rule(spark, data_dir, catalog):
 
 
 def test_scores(spark, data_dir, catalog):
-    assert_same_rows(features.pca_project(spark, data_dir), zip(catalog.ids, catalog.labels, *catalog.scores.T, strict=True))
+    assert_same_rows(
+        features.pca_project(spark, data_dir), zip(catalog.ids, catalog.labels, *catalog.scores.T, strict=True)
+    )
+
+
+def test_feature_vectors(spark, data_dir, catalog):
+    found = [(*row[:2], *row[2], *row[3], *row[4]) for row in rows_of(features.feature_vectors(spark, data_dir))]
+    values = np.hstack([catalog.features, catalog.features / catalog.deviations, catalog.scores])
+    assert_same_rows(found, zip(catalog.ids, catalog.labels, *values.T, strict=True))
 
 
 def test_map_density(spark, data_dir, catalog):
@@ -74,7 +84,9 @@ def test_map_density(spark, data_dir, catalog):
 
 def test_index_centroids_are_settled_and_tight(spark, data_dir, catalog, index_centroids, index_clusters):
     costs = distances(catalog.scores, index_centroids[index_clusters]) ** 2
-    expected = [(number, int((index_clusters == number).sum()), costs[index_clusters == number].sum()) for number in range(50)]
+    expected = [
+        (number, int((index_clusters == number).sum()), costs[index_clusters == number].sum()) for number in range(50)
+    ]
     assert_same_rows([(row[0], *row[7:]) for row in centroid_report(spark, data_dir)], expected)
 
     assert costs.sum() <= 1.02 * (distances(catalog.scores, catalog.centroids[catalog.clusters]) ** 2).sum()
@@ -136,7 +148,9 @@ def test_cluster_top_genres(spark, data_dir, catalog):
         members = np.flatnonzero(catalog.clusters == cluster)
         counts = Counter(genre for row in members for genre in catalog.genres[row])
         leaders = sorted(counts, key=lambda genre, counts=counts: (-counts[genre], genre))[:3]
-        expected += [(cluster, rank, genre, counts[genre], counts[genre] / len(members)) for rank, genre in enumerate(leaders)]
+        expected += [
+            (cluster, rank, genre, counts[genre], counts[genre] / len(members)) for rank, genre in enumerate(leaders)
+        ]
     assert_same_rows(clusters.cluster_top_genres(spark, data_dir), expected)
 
 
@@ -158,9 +172,19 @@ def test_one_song(spark, data_dir, favourite):
     assert_same_rows(recommendations.recommend(spark, data_dir), expected)
 
 
+def test_candidates_of_one_song(spark, data_dir, catalog, index_clusters, favourite):
+    song, cluster, _ = favourite
+    seed = catalog.seed_of_label[song]
+    members = catalog.by_distance(catalog.scores[seed], index_clusters == cluster)
+    expected = [(song, catalog.ids[seed], label, track_id, dist, cluster) for track_id, label, dist in members]
+    assert_same_rows(recommendations.cluster_candidates(spark, data_dir), expected)
+
+
 def test_one_playlist(spark, data_dir, catalog, favourite):
     song, _, tracks = favourite
-    expected = [(song, rank, track_id, dist, *catalog.covers.get(track_id, (None, None))) for rank, track_id, _, dist in tracks]
+    expected = [
+        (song, rank, track_id, dist, *catalog.covers.get(track_id, (None, None))) for rank, track_id, _, dist in tracks
+    ]
     assert_same_rows(recommendations.recommend_playlist(spark, data_dir), expected)
 
 
@@ -186,7 +210,9 @@ def test_lists_of_other_songs(spark, data_dir, catalog):
     expected = []
     for song in catalog.requested:
         seed, firsts = catalog.seed_of_label[song], {}
-        for track_id, label, dist in catalog.by_distance(catalog.scores[seed], catalog.clusters == catalog.clusters[seed]):
+        for track_id, label, dist in catalog.by_distance(
+            catalog.scores[seed], catalog.clusters == catalog.clusters[seed]
+        ):
             if track_id != catalog.ids[seed] and label != song:
                 firsts.setdefault(label, (track_id, label, dist))
         expected += [(song, rank, catalog.ids[seed], *rest) for rank, *rest in first_ten(firsts.values())]
@@ -242,12 +268,28 @@ def test_exposure(spark, data_dir, catalog):
         if track_id != seed_id:
             shown[track_id].append((request_id, label_of_request[request_id], rank))
     expected = [
-        (track_id, len({row[0] for row in rows}), len({row[1] for row in rows}), min((row[2] for row in rows), default=None))
+        (
+            track_id, len({row[0]
+            for row in rows}), len({row[1]
+            for row in rows}), min((row[2]
+            for row in rows), default=None)
+        )
         for track_id, rows in shown.items()
     ]
     assert_same_rows(recommendations.recommendation_exposure(spark, data_dir), expected)
 
 
+def test_genre_agreement(spark, data_dir, catalog):
+    genres, verdicts = defaultdict(set), defaultdict(list)
+    for track_id, names in zip(catalog.ids, catalog.genres, strict=True):
+        genres[track_id] |= names
+    for _, rank, seed_id, track_id, *_ in catalog.requested_lists(catalog.clusters):
+        if track_id != seed_id and genres[seed_id] and genres[track_id]:
+            verdicts[rank].append(bool(genres[seed_id] & genres[track_id]))
+    expected = [(rank, len(shared), sum(shared), np.mean(shared)) for rank, shared in verdicts.items()]
+    assert_same_rows(recommendations.recommendation_genre_agreement(spark, data_dir), expected)
+
+
 def test_similar_artists(spark, data_dir, catalog):
     tracks = defaultdict(list)
     for row, artists in enumerate(catalog.credits):
@@ -276,10 +318,15 @@ def test_refreshed_index(spark, data_dir, catalog, index_centroids):
 def test_streamed_assignments(spark, data_dir, catalog):
     rows, scores = catalog.scored(COMPLETE_UPDATES, "update_id", "id", SONG)
     nearest = nearest_centroid(scores, catalog.centroids)
-    expected = zip(*zip(*rows, strict=True), nearest.tolist(), distances(scores, catalog.centroids[nearest]), strict=True)
+    expected = zip(
+        *zip(*rows, strict=True), nearest.tolist(), distances(scores, catalog.centroids[nearest]), strict=True
+    )
     assert_same_rows(streams.stream_score_tracks(spark, data_dir), expected)
 
 
 def test_streamed_playlists(spark, data_dir, catalog):
-    expected = [(request_id, rank, track_id, *rest) for request_id, rank, _, track_id, _, *rest in catalog.playlists(catalog.clusters)]
+    expected = [
+        (request_id, rank, track_id, *rest)
+        for request_id, rank, _, track_id, _, *rest in catalog.playlists(catalog.clusters)
+    ]
     assert_same_rows(streams.stream_recommend_requests(spark, data_dir), expected)

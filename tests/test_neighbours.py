@@ -24,7 +24,10 @@ def scattered(count, dimensions=3, seed=0):
     vectors[-count // 3 :] = vectors[-count // 3 :].round()
     names, kinds = random.integers(1 + count // 2, size=(2, count)) * (random.random((2, count)) > 1 / 3)
     parts = random.choice(4, size=count, p=[0.8, 0.15, 0.048, 0.002])
-    return [(f"n{name}", f"k{kind}", int(part), vector.tolist()) for name, kind, part, vector in zip(names, kinds, parts, vectors)]
+    return [
+        (f"n{name}", f"k{kind}", int(part), vector.tolist())
+        for name, kind, part, vector in zip(names, kinds, parts, vectors)
+    ]
 
 
 def search(spark, candidates, seeds, **options):
@@ -75,7 +78,9 @@ def test_barred_values(spark, without_broadcasts):
     candidates, seeds = scattered(1200), scattered(90, seed=1)
     random = np.random.default_rng(2)
     shares = random.choice([0, 0.1, 0.9, 0.995, 1], size=len(seeds))
-    barred = {(number, f"k{kind}") for number, share in enumerate(shares) for kind in range(601) if random.random() < share}
+    barred = {
+        (number, f"k{kind}") for number, share in enumerate(shares) for kind in range(601) if random.random() < share
+    }
     rule = NotBarred(small_table(spark, barred, "seed int, kind string"), seed_key="seed", column="kind")
     expected = brute_force(candidates, seeds, lambda number, _, candidate: (number, candidate[1]) not in barred)
     assert_same_rows(search(spark, candidates, seeds, rule=rule), expected)
@@ -95,8 +100,12 @@ def test_no_task_grows_with_a_hot_spot(spark):
 
 def test_near_ties_go_by_name(spark):
     ring = [(f"n{number:03}", [np.cos(number), np.sin(number)]) for number in range(300)]
-    neighbours = NeighbourIndex(small_table(spark, ring, "name string, vector array<double>"), ["name"], 2, K, cell_rows=20)
-    found = neighbours.search(small_table(spark, [(0, [0.0, 0.0])], "seed int, vector array<double>"), tie_tolerance=1e-12)
+    neighbours = NeighbourIndex(
+        small_table(spark, ring, "name string, vector array<double>"), ["name"], 2, K, cell_rows=20
+    )
+    found = neighbours.search(
+        small_table(spark, [(0, [0.0, 0.0])], "seed int, vector array<double>"), tie_tolerance=1e-12
+    )
     assert sorted(rows_of(found.select("rank", "name"))) == [(rank, f"n{rank:03}") for rank in range(K)]
 
 
@@ -113,6 +122,9 @@ def test_scan_of_one_cell(count, dimensions, k, radius, screened):
     rows, dists = CellScan(points, k, Precision(), screen).search(seeds, np.full(len(seeds), radius))
     for number, seed in enumerate(seeds):
         true = distances(points, seed)
-        order = [row for row in np.argsort(true, kind="stable") if true[row] <= radius and (not screened or (number + row) % 3)]
+        order = [
+            row
+            for row in np.argsort(true, kind="stable") if true[row] <= radius and (not screened or (number + row) % 3)
+        ]
         assert rows[number].tolist() == (order + [NO_ROW] * k)[:k]
         assert dists[number, : len(order)].tolist() == true[order[:k]].tolist()

@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.support.compare import rows_of
-from tests.support.datasets import document, frame
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.datasets import document, frame, request, track
+from tonearm.plans.cleaning import prepare_raw_tracks
 from tonearm.plans.metadata import current_metadata, parse_documents
 from tonearm.plans.recommendations import count_documented, playlist, recommend
+from tonearm.plans.seeds import label_suggestions
 from tonearm.schema import FEATURES
 from tonearm.sources.literals import small_table
 
@@ -42,7 +44,9 @@ def test_starting_from_an_id_and_leaving_it_out(index):
 
 
 def test_tracks_without_a_cover_keep_their_place(spark, index):
-    documents = [document(1, 5, "a", "New"), document(2, 0, "a", "Old"), document(3, 0, "b", images=1), document(4, 0, "C")]
+    documents = [
+        document(1, 5, "a", "New"), document(2, 0, "a", "Old"), document(3, 0, "b", images=1), document(4, 0, "C")
+    ]
     metadata = current_metadata(parse_documents(frame(spark, "track_documents", documents)))
     tracks = playlist(index, metadata, "Ana - One")
     assert rows_of(tracks.select("id", "title", "cover_url")) == [
@@ -52,3 +56,20 @@ def test_tracks_without_a_cover_keep_their_place(spark, index):
         ("c", None, None),
     ]
     assert rows_of(count_documented(tracks)) == [("Ana - One", 4, 2)]
+
+
+def test_misspelt_labels_get_a_suggestion(spark):
+    tracks = [
+        track("a", name="Café"), track("b", name="CAFÉ"), track("c", name="Ночь"), track("d", name="Gone", key="")
+    ]
+    # The mistyped labels are made up for the test.
+    labels = ["Ana - Café", "ana-cafe ", "ana-cafe ", "Ana - Cafe\u0301", "ANA\u00a0- НОЧЬ", "Ana - Gone", None]
+    requests = [request(number, label) for number, label in enumerate(labels)] * 2
+    prepared = prepare_raw_tracks(frame(spark, "tracks_raw", tracks))
+    expected = [
+        ("ana-cafe ", 2, "Ana - CAFÉ"),
+        ("Ana - Cafe\u0301", 1, "Ana - CAFÉ"),
+        ("ANA\u00a0- НОЧЬ", 1, "Ana - Ночь"),
+        ("Ana - Gone", 1, None),
+    ]
+    assert_same_rows(label_suggestions(prepared, frame(spark, "song_requests", requests)), expected)

@@ -39,7 +39,9 @@ def test_top_rows_per_group(spark):
 
 
 def test_a_null_version_is_the_oldest(spark):
-    rows = small_table(spark, [("a", None, 9), ("a", 1, 1), ("a", 1, 2), ("b", None, None)], "key string, major int, minor int")
+    rows = small_table(
+        spark, [("a", None, 9), ("a", 1, 1), ("a", 1, 2), ("b", None, None)], "key string, major int, minor int"
+    )
     assert_same_rows(latest_per_key(rows, "key", ["major", "minor"]), [("a", 1, 2), ("b", None, None)])
 
 
@@ -72,7 +74,9 @@ def test_null_is_a_distinct_value_but_gets_no_count(spark):
 
 
 def test_summaries_leave_out_what_is_not_finite(spark):
-    rows = small_table(spark, zip([1.0, 2.0, 3.0, 4.0, NAN, INF, None], [7, *[None] * 6], strict=True), "a double, b bigint")
+    rows = small_table(
+        spark, zip([1.0, 2.0, 3.0, 4.0, NAN, INF, None], [7, *[None] * 6], strict=True), "a double, b bigint"
+    )
     expected = [("a", 4, 2.5, np.sqrt(5 / 3), 1.0, 1.0, 2.0, 3.0, 4.0), ("b", 1, 7.0, None, *[7.0] * 5)]
     assert_same_rows(describe_numeric(rows, ["a", "b"]), expected)
     assert_same_rows(describe_numeric(rows.where("false"), ["a"]), [("a", 0, *[None] * 7)])

@@ -78,7 +78,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)) == "hdfs:///x"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///x"
 
 
 @pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(1000, True), (1, False)])

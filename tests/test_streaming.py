@@ -112,8 +112,12 @@ def test_metadata_cache(spark, awkward_dir, folder, run_roughly):
 
 def test_playlists(spark, awkward_dir, index_dir, folder, run_roughly):
     index, metadata = load_index(spark, index_dir).tracks(), track_metadata(spark, awkward_dir)
-    run_roughly("song_requests", lambda stream: requests.start_playlists(stream, index_dir, metadata, folder), "batch-1")
-    in_one_batch = request_playlists(index, track_search(index), metadata, read_table(spark, awkward_dir, "song_requests"))
+    run_roughly(
+        "song_requests", lambda stream: requests.start_playlists(stream, index_dir, metadata, folder), "batch-1"
+    )
+    in_one_batch = request_playlists(
+        index, track_search(index), metadata, read_table(spark, awkward_dir, "song_requests")
+    )
     assert_same_rows(requests.read_playlists(spark, folder), rows_of(in_one_batch.select(requests.PLAYLISTS.names)))
 
 

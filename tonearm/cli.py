@@ -114,8 +114,8 @@ def refresh(spark: SparkSession, updates: str, index_dir: str) -> None:
 @_command
 def fetch(spark: SparkSession, catalog: str, documents: str, answers: str, url: str, rate: float = 10.0) -> None:
     """Fetch missing documents at `rate` calls a second, with the token in TONEARM_PROVIDER_TOKEN."""
-    provider = HttpProvider(url, os.environ[TOKEN_VARIABLE])
-    fetch_missing_documents(read_catalog(spark, catalog), spark.read.parquet(documents), answers, provider, RateLimit(rate))
+    provider, limit = HttpProvider(url, os.environ[TOKEN_VARIABLE]), RateLimit(rate)
+    fetch_missing_documents(read_catalog(spark, catalog), spark.read.parquet(documents), answers, provider, limit)
 
 
 @_command
@@ -151,7 +151,9 @@ def stream_metadata(spark: SparkSession, documents: str, folder: str, every: str
 
 
 @_command
-def stream_playlists(spark: SparkSession, requests: str, index_dir: str, documents: str, folder: str, every: str = "") -> None:
+def stream_playlists(
+    spark: SparkSession, requests: str, index_dir: str, documents: str, folder: str, every: str = ""
+) -> None:
     """Answer arriving requests with playlists."""
     stream = read_stream(spark, requests, SONG_REQUESTS)
     start_playlists(stream, index_dir, _metadata(spark, documents), folder, every).awaitTermination()
@@ -192,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for function in _commands:
-        command = subparsers.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        name = function.__name__.replace("_", "-")
+        command = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.set_defaults(run=function)
         _session, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:

@@ -17,6 +17,11 @@ _WHOLE_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _CONTENT_BEFORE_COMMA = rf'"?+((?<="){_QUOTED_CONTENT}|[^",]*+)"?+,'
 
 
+def without_return(line: Column | str) -> Column:
+    """A line without the carriage return that ends it in a file with Windows line ends."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def is_well_quoted(line: Column) -> Column:
     """True if each field is either free of quotes or wholly quoted, with inner quotes doubled."""
     return line.rlike(_WHOLE_LINE)

@@ -51,6 +51,11 @@ def finite_or_null(name: str) -> Column:
     return F.expr(f"if({_is_finite(name)}, double({quoted(name)}), NULL)")
 
 
+def double_or_nan(name: str) -> Column:
+    """A numeric column as a double that is never null."""
+    return F.expr(f"coalesce(double({quoted(name)}), double('NaN'))")
+
+
 def hash_fraction(*values: Column | str) -> Column:
     """A number from 0 to below 1 that looks random but depends on `values` alone."""
     return F.shiftrightunsigned(F.xxhash64(*values), 64 - _FRACTION_BITS) / 2**_FRACTION_BITS

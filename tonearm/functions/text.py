@@ -33,6 +33,11 @@ def track_label(artists: Column | str, name: Column | str) -> Column:
     return F.concat(artists, F.lit(LABEL_SEPARATOR), name)
 
 
+def loose_spelling(text: Column | str) -> Column:
+    """A join key under which texts are equal if they differ only in case, accents, Unicode form or spacing."""
+    return F.collate(F.regexp_replace(text, r"(?U)\s+", ""), "UNICODE_CI_AI")
+
+
 def decade_start(year: Column) -> Column:
     """The year rounded down to a multiple of ten."""
     return F.floor(year / 10) * 10

@@ -45,7 +45,9 @@ def load_model(spark: SparkSession, folder: str) -> TrackModel:
     return TrackModel.from_json(files.read_text(spark, f"{folder}/{MODEL_FILE}"))
 
 
-def build_index(spark: SparkSession, catalog_path: str, index_dir: str, settings: ModelSettings = DEFAULT_MODEL) -> SavedIndex:
+def build_index(
+    spark: SparkSession, catalog_path: str, index_dir: str, settings: ModelSettings = DEFAULT_MODEL
+) -> SavedIndex:
     """Fit a model on the complete tracks of a cleaned catalogue and save it with their index.
 
     Model and index replace the earlier pair in one step, so a reader never sees them out of step.

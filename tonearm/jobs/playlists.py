@@ -27,12 +27,13 @@ def run_playlists(
 
     track_files = fingerprint(spark, tracks_csv)
     catalog_path = stages.run("catalog", track_files, lambda path: clean_catalog(spark, tracks_csv, path))
-    index_dir = stages.run("index", (track_files, settings), lambda path: build_index(spark, catalog_path, path, settings))
+    fit_inputs = (track_files, settings)
+    index_dir = stages.run("index", fit_inputs, lambda path: build_index(spark, catalog_path, path, settings))
 
     def write_playlists(path: str) -> None:
         index = load_index(spark, index_dir).tracks()
         metadata = current_metadata(parse_documents(read_spread(spark, data_dir, "track_documents")))
         save_table(request_playlists(index, track_search(index), metadata, spark.read.parquet(requests_path)), path)
 
-    all_inputs = (track_files, settings, fingerprint(spark, requests_path, documents_path))
+    all_inputs = (fit_inputs, fingerprint(spark, requests_path, documents_path))
     return spark.read.parquet(stages.run("playlists", all_inputs, write_playlists))

@@ -44,8 +44,9 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     track_files = fingerprint(spark, tracks_csv)
     catalog_path = stages.run("catalog", track_files, lambda path: clean_catalog(spark, tracks_csv, path))
 
-    supplied = {name: read_csv_typed(spark, csv_path(input_dir, name), schema) for name, schema in PROVIDER_TABLES.items()}
-    all_files = (track_files, fingerprint(spark, *(csv_path(input_dir, name) for name in PROVIDER_TABLES)))
+    paths = {name: csv_path(input_dir, name) for name in PROVIDER_TABLES}
+    supplied = {name: read_csv_typed(spark, paths[name], schema) for name, schema in PROVIDER_TABLES.items()}
+    all_files = (track_files, fingerprint(spark, *paths.values()))
     reports = _reports(read_catalog(spark, catalog_path), **supplied)
 
     def write_report(name: str) -> str:

@@ -11,7 +11,7 @@ MAX_SALTS = 1024
 _SALT = "_salt"
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which any key may be very frequent, to a `table` with few rows per key.
 
     A table within the session's broadcast threshold is left for Spark to broadcast. Otherwise the keys
@@ -19,10 +19,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     their table rows are copied. Milder skew is left to adaptive execution. `rows` may thus be read
     twice, so pass something cheap. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
+    keys = [on] if isinstance(on, str) else on
     if fits_broadcast(table):
-        return rows.join(table, key, how)
+        return rows.join(table, keys, how)
 
-    key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
     hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
     salts = min(MAX_SALTS, 4 * rows.sparkSession.sparkContext.defaultParallelism)
     copies = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
@@ -30,4 +31,4 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     # The input partition tells equal rows apart and, unlike a random number, is the same in a retried task.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % copies)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [key, _SALT], how).drop(_SALT)
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.matrices import as_matrix, block_matrices, cached_blocks, columns_as_matrix, lengths, reduce_batches
+from tonearm.operators.matrices import (
+    as_matrix,
+    block_matrices,
+    cached_blocks,
+    columns_as_matrix,
+    lengths,
+    reduce_batches,
+)
 
 # Centroids travel with every task, so their number times their width is capped (32 MB).
 MAX_CENTROID_VALUES = 1 << 22

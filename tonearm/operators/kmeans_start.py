@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.numbers import hash_fraction
 from tonearm.functions.vectors import euclidean_distance
 from tonearm.operators.kmeans import cluster_sums, moved
+from tonearm.operators.layout import evaluate_once
 from tonearm.operators.matrices import as_matrix, lengths
 from tonearm.operators.pca import Moments
 from tonearm.operators.ranking import Order, first_per_group
@@ -53,16 +54,15 @@ def seeded_start(rows: DataFrame, moments: Moments, identity: Sequence[str], k:
     return centroids
 
 
-def _coreset(rows: DataFrame, moments: Moments, identity: Sequence[str], size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _coreset(
+    rows: DataFrame, moments: Moments, identity: Sequence[str], size: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Between `size` and four times as many distinct points, or all there are, with their weights.
 
     This is the lightweight coreset of Bachem, Lucic and Krause (KDD 2018), which favours outliers.
     """
-    ticketed = rows.select(
-        hash_fraction(F.lit(seed), *identity).alias("ticket"),
-        F.array(*moments.names).alias("point"),
-        F.lit(moments.means).alias("mean"),
-    )
+    points = rows.select(hash_fraction(F.lit(seed), *identity).alias("ticket"), F.array(*moments.names).alias("point"))
+    ticketed = evaluate_once(points).withColumn("mean", F.lit(moments.means.tolist()))
     variance = float(np.trace(moments.covariance)) or 1.0
     importance = 1 + euclidean_distance("point", "mean", len(moments.names)) ** 2 / variance
     rate = size / max(moments.count, 1)

@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonearm.functions.numbers import hash_fraction
 from tonearm.operators.matrices import as_matrix
 from tonearm.operators.neighbours.tree import KdTree
+from tonearm.sources.literals import small_table
 
 VECTOR = "vector"
 GROUP = "_group"
@@ -40,7 +42,8 @@ class CellMap:
         depths = {group: math.ceil(math.log2(size / cell_rows)) for group, size in group_sizes.items()}
         cell_map = cls({group: KdTree.uncut() for group, depth in depths.items() if depth > 0})
         for reached in range(0, max(depths.values(), default=0), LEVELS_PER_STEP):
-            levels = {group: min(LEVELS_PER_STEP, depth - reached) for group, depth in depths.items() if depth > reached}
+            remaining = {group: depth - reached for group, depth in depths.items() if depth > reached}
+            levels = {group: min(count, LEVELS_PER_STEP) for group, count in remaining.items()}
             cell_map = cell_map._deepened(rows, levels, group_sizes)
         return cell_map
 
@@ -96,10 +99,11 @@ class CellMap:
             return names.append_column("axes", [[tree.axes]]).append_column("cuts", [[tree.cuts]])
 
         cells = {group: 2 ** (self.trees[group].depth + added) for group, added in levels.items()}
-        rates = [SAMPLE_ROWS_PER_CELL * cells[group] / sizes[group] for group in levels]
-        rate = F.map_from_arrays(F.lit(list(levels)), F.lit(rates))[F.col(GROUP)]
+        rates = [(group, SAMPLE_ROWS_PER_CELL * cells[group] / sizes[group]) for group in levels]
+        rate_table = small_table(rows.sparkSession, rates, StructType([rows.schema[GROUP]]).add("_rate", "double"))
+        rated = rows.join(F.broadcast(rate_table), GROUP)
         # Copies of a vector count once, as no cut could part them.
-        drawn = rows.where(hash_fraction(VECTOR) < rate).select(GROUP, VECTOR).distinct()
+        drawn = rated.where(hash_fraction(VECTOR) < F.col("_rate")).select(GROUP, VECTOR).distinct()
         sample = drawn.withColumn(CELL, self.home_cell())
         schema = f"{sample.select(GROUP, CELL).schema.toDDL()}, axes array<smallint>, cuts array<double>"
         subtrees = {

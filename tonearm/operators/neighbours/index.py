@@ -34,7 +34,8 @@ from tonearm.sources.literals import empty_table
 from tonearm.sources.scratch import materialize
 
 MIN_CELL_ROWS = 8192
-MAX_CELL_VALUES = 1 << 20
+MAX_CELL_ROWS = 200_000
+MAX_CELL_VALUES = 1 << 23
 CELLS_PER_CORE = 2
 
 # Only the largest groups are cut, which bounds what is collected. Further large groups are sharded.
@@ -76,7 +77,7 @@ class NeighbourIndex:
         sizes = dict(large.orderBy(F.desc("count")).limit(MAX_CUT_GROUPS).collect())
         cores = candidates.sparkSession.sparkContext.defaultParallelism
         fair_share = sum(sizes.values()) // (CELLS_PER_CORE * cores)
-        cell_rows = cell_rows or max(MIN_CELL_ROWS, min(fair_share, MAX_CELL_VALUES // dimensions))
+        cell_rows = cell_rows or max(MIN_CELL_ROWS, min(fair_share, MAX_CELL_ROWS, MAX_CELL_VALUES // dimensions))
         self._task_rows = 2 * cell_rows
 
         oversized = {group: size for group, size in sizes.items() if size > self._task_rows}
@@ -138,11 +139,10 @@ class NeighbourIndex:
             return empty_table(visits.sparkSession, schema)
 
         prepared = self._rule.prepare(visits, self._candidates, _BLOCK_KEY)
-        sides = [
-            prepared.join(visited, _BLOCK_KEY).withColumn(_SLICE, one_part(seed)).drop(PARTS),
-            self._candidates.join(visited, _BLOCK_KEY).withColumn(_SLICE, every_part()).drop(PARTS),
-        ]
-        sliced, copied = (side.repartition(self._partitions, *_TASK_KEY) if self._partitions else side for side in sides)
+        sliced = prepared.join(visited, _BLOCK_KEY).withColumn(_SLICE, one_part(seed)).drop(PARTS)
+        copied = self._candidates.join(visited, _BLOCK_KEY).withColumn(_SLICE, every_part()).drop(PARTS)
+        if self._partitions:
+            sliced, copied = (side.repartition(self._partitions, *_TASK_KEY) for side in (sliced, copied))
         search = _block_search(to_arrow_schema(schema), self._columns, self._k, precision, self._rule.screen_maker())
         return sliced.groupBy(*_TASK_KEY).cogroup(copied.groupBy(*_TASK_KEY)).applyInArrow(search, schema)
 

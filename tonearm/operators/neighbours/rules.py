@@ -95,7 +95,7 @@ class NotBarred(AnyCandidate):
         visit = [self.seed_key, *block]
         at_block = lookup_join(self.barred, visits.select(*visit), self.seed_key)
         present = candidates.select(*block, self.column).distinct()
-        relevant = at_block.join(present, [*block, self.column], "left_semi")
+        relevant = lookup_join(at_block, present, [*block, self.column], "left_semi")
         return visits.join(relevant.groupBy(*visit).agg(F.collect_set(self.column).alias(_BARRED)), visit, "left")
 
     def screen_maker(self) -> ScreenMaker:

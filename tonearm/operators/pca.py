@@ -5,11 +5,13 @@ MLlib's scaler and PCA take four passes for the same figures and leave the signs
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tonearm.functions.numbers import double_or_nan
 from tonearm.functions.vectors import weighted_sum
 from tonearm.operators.matrices import columns_as_matrix, reduce_batches
 
@@ -44,6 +46,8 @@ def column_moments(rows: DataFrame, names: Sequence[str]) -> Moments:
     """The moments of columns that hold finite numbers only."""
     nothing = np.zeros((len(names) + 2, len(names)))
     summary = reduce_batches(rows.select(*names), _summarize, nothing, _merge_summaries)
+    if overflowed := list(compress(names, ~np.isfinite(np.diag(summary[2:])))):
+        raise OverflowError(f"the variance of {', '.join(overflowed)} is too large for a double")
     count = int(summary[0, 0])
     return Moments(tuple(names), count, summary[1], summary[2:] / max(count - 1, 1))
 
@@ -96,8 +100,11 @@ class Projection:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the uncentred scores. An undefined projection places no row."""
-        scores = zip(self.score_names, self._weights, strict=True)
-        scored = rows.withColumns({name: weighted_sum(self.features, weights) for name, weights in scores})
+        # Inputs that cannot be null halve the generated code, which keeps it small enough for the JIT compiler.
+        inputs = {f"_{name}": double_or_nan(name) for name in self.features}
+        components = zip(self.score_names, self._weights, strict=True)
+        scores = {name: weighted_sum(list(inputs), weights) for name, weights in components}
+        scored = rows.withColumns(inputs).withColumns(scores).drop(*inputs)
         return scored if self.is_defined else scored.where("false")
 
     def points(self, rows: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Top-k and ranking, none of which gathers a table or a hot group in one task. Ranks count from 0."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonearm.sources.literals import small_table
 from tonearm.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -60,8 +62,9 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
         ),
         "numbered",
     )
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     # One row per shuffle partition, whatever the size of the table.
-    offsets = numbered.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
+    sizes = sorted(numbered.groupBy("_range").count().collect())
+    starts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=0), strict=False)
+    offsets = small_table(rows.sparkSession, starts, "_range int, _offset bigint")
     position = F.col("_offset") + F.col("_row")
     return numbered.join(F.broadcast(offsets), "_range").select(position.alias(RANK), *rows.columns)

@@ -47,7 +47,7 @@ def artist_summary(prepared: DataFrame) -> DataFrame:
 
 def reconcile_artist_counts(raw: DataFrame, artist_stats: DataFrame) -> DataFrame:
     """The provider's track count per artist beside the number of distinct ids credited in the catalogue."""
-    supplied = supplied_counts(artist_stats).select("artist", F.col("count").alias("supplied"), F.lit(True).alias("listed"))
+    supplied = supplied_counts(artist_stats).withColumnRenamed("count", "supplied").withColumn("listed", F.lit(True))
     computed = track_artist_credits(raw).groupBy("artist").agg(F.count_distinct("id").alias("computed"))
     status = (
         F.when(F.col("computed").isNull(), "only_supplied")

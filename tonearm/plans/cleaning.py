@@ -52,7 +52,7 @@ def rejected_tracks(raw: DataFrame) -> DataFrame:
     column's type.
     """
     cleaned = evaluate_once(clean_tracks(raw.withColumn("_raw", F.struct("*"))))
-    return cleaned.where(~is_complete()).select(
+    return evaluate_once(cleaned.where(~is_complete())).select(
         "_raw.*",
         _names_where(TRACK_COLUMNS, lambda name: ~_has_raw_text(name)).alias("missing"),
         _names_where(FEATURES, lambda name: _has_raw_text(name) & ~all_finite([name])).alias("unusable"),

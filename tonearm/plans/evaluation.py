@@ -1,11 +1,15 @@
-"""Judging recommendation lists: what they miss, and which tracks they favour."""
+"""Judging recommendation lists: what they miss, whether they fit, and which tracks they favour."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.operators.joins import lookup_join
 from tonearm.operators.ranking import RANK
+from tonearm.plans.artists import per_credited_artist
+from tonearm.plans.genres import artist_genre_pairs
 from tonearm.plans.seeds import SEED_ID, SEED_LABEL, request_counts
-from tonearm.schema import LABEL
+from tonearm.schema import ARTIST_LIST, LABEL
+from tonearm.sources.scratch import materialize
 
 TIE_MARGIN = 1e-9
 
@@ -20,6 +24,31 @@ def search_recall(exact: DataFrame, found: DataFrame) -> DataFrame:
     return counted.withColumn("recall", F.col("hits") / F.col("wanted"))
 
 
+def genre_agreement(prepared: DataFrame, lists: DataFrame, artist_genres: DataFrame) -> DataFrame:
+    """Per rank, how often a recommended track shares a genre with its seed.
+
+    The model never sees genres, so this tests it against independent evidence. A row is `judged` if it is
+    not the seed and both tracks have a genre. `prepared` must carry the artist lists.
+    """
+    credits = materialize(per_credited_artist(prepared.select("id", ARTIST_LIST)).distinct(), "credits")
+    tagged = lookup_join(credits, artist_genre_pairs(artist_genres), "artist").select("id", "genre").distinct()
+    genres = materialize(tagged, "genres")
+    others = materialize(lists.where(F.col("id") != F.col(SEED_ID)).select(SEED_LABEL, RANK, SEED_ID, "id"), "lists")
+
+    ends = lookup_join(others.unpivot([SEED_LABEL, RANK], [SEED_ID, "id"], "end", "id"), genres, "id")
+    is_seed = F.col("end") == SEED_ID
+    by_genre = ends.groupBy(SEED_LABEL, RANK, "genre").agg(
+        F.bool_or(is_seed).alias("of_seed"), F.bool_or(~is_seed).alias("of_track")
+    )
+    by_row = by_genre.groupBy(SEED_LABEL, RANK).agg(
+        (F.bool_or("of_seed") & F.bool_or("of_track")).alias("judged"),
+        F.bool_or(F.col("of_seed") & F.col("of_track")).alias("agreeing"),
+    )
+    counts = [F.count_if(name).alias(name) for name in ("judged", "agreeing")]
+    totals = by_row.where("judged").groupBy(RANK).agg(*counts)
+    return totals.withColumn("share", F.col("agreeing") / F.col("judged"))
+
+
 def exposure(prepared: DataFrame, lists: DataFrame, requests: DataFrame) -> DataFrame:
     """For every track id, how many requests and labels would show it, and its best rank; seeds aside.
 

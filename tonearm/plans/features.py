@@ -4,14 +4,29 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tonearm.operators.pca import Moments, Projection, column_moments, principal_axes
-from tonearm.schema import FEATURES
+from tonearm.operators.pca import Moments, Projection, column_moments, principal_axes, scale_columns
+from tonearm.schema import FEATURES, LABEL
 from tonearm.sources.literals import small_table
 
 VARIANCE_THRESHOLD = 0.7
 
 
+def feature_vectors(prepared: DataFrame, components: int) -> DataFrame:
+    """Each track's plain, scaled and projected features as arrays, ready for MLlib's `array_to_vector`."""
+    moments = column_moments(prepared, FEATURES)
+    projection = Projection.from_moments(moments, components)
+    scored = projection.transform(prepared).withColumn("features", F.array(*FEATURES).cast("array<double>"))
+    return scale_columns(scored, moments).select(
+        "id",
+        LABEL,
+        "features",
+        F.array(*FEATURES).alias("features_scaled"),
+        F.array(*projection.score_names).alias("pca_features"),
+    )
+
+
 def feature_correlations(prepared: DataFrame) -> DataFrame:
     """Pearson's coefficient for every pair of features; null where one of them is constant."""
     moments = column_moments(prepared, FEATURES)
@@ -46,7 +61,8 @@ def explained_variance(prepared: DataFrame) -> DataFrame:
 def choose_components(prepared: DataFrame, threshold: float = VARIANCE_THRESHOLD) -> DataFrame:
     """One row with the number of components, `k`, that the variance rule advises and the share they explain."""
     kept = shares_within(column_moments(prepared, FEATURES), threshold)
-    return small_table(prepared.sparkSession, [(threshold, len(kept), kept.sum())], "threshold double, k int, cumulative double")
+    advice = (threshold, len(kept), kept.sum())
+    return small_table(prepared.sparkSession, [advice], "threshold double, k int, cumulative double")
 
 
 def feature_drift(prepared: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -59,7 +75,10 @@ def feature_drift(prepared: DataFrame, delivered: DataFrame) -> DataFrame:
         delivered_mean = arrivals.means[position] if arrivals.count else None
         shift = (delivered_mean - mean) / deviation if deviation and arrivals.count else None
         rows.append((feature, mean, deviation, arrivals.count, delivered_mean, shift))
-    schema = "feature string, catalog_mean double, catalog_std double, n_delivered bigint, delivered_mean double, shift double"
+    schema = (
+        "feature string, catalog_mean double, catalog_std double, "
+        "n_delivered bigint, delivered_mean double, shift double"
+    )
     return small_table(prepared.sparkSession, rows, schema)
 
 

@@ -17,7 +17,8 @@ from tonearm.sources.scratch import materialize
 def top_artist_genres(artist_stats: DataFrame, artist_genres: DataFrame, n: int = 10) -> DataFrame:
     """The unsplit genre lists of the `n` leading artists."""
     leaders = F.broadcast(top_artists(artist_stats, n).select("artists"))
-    return artist_genres.join(leaders, "artists", "left_semi").select(empty_to_null("genres").alias("genres"), "artists")
+    listed = artist_genres.join(leaders, "artists", "left_semi")
+    return listed.select(empty_to_null("genres").alias("genres"), "artists")
 
 
 def top_genre_lists(artist_genres: DataFrame, first: int = 0, last: int = 10) -> DataFrame:
@@ -50,7 +51,9 @@ def genres_of_top_artists(artist_stats: DataFrame, artist_genres: DataFrame, n:
     return ranked.withColumn(RANK, F.col(RANK).cast("int"))
 
 
-def leading_artists_per_genre(artist_stats: DataFrame, artist_genres: DataFrame, genres: int = 10, n: int = 10) -> DataFrame:
+def leading_artists_per_genre(
+    artist_stats: DataFrame, artist_genres: DataFrame, genres: int = 10, n: int = 10
+) -> DataFrame:
     """The `n` artists with most tracks within each of the most common `genres`."""
     common = top_single_genres(artist_genres, genres).select(F.col(RANK).alias("genre_rank"), "genre")
     members = artist_genre_pairs(artist_genres).join(F.broadcast(common), "genre")

@@ -20,6 +20,7 @@ from tonearm.plans.metadata import with_covers
 from tonearm.plans.model import TrackModel
 from tonearm.plans.seeds import SEED_ID, SEED_LABEL, as_seeds, distinct_requests, requested_seeds, track_seeds
 from tonearm.schema import CLUSTER, LABEL, TRACK_ORDER
+from tonearm.sources.literals import small_table
 from tonearm.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -30,28 +31,35 @@ APPROXIMATION_SLACK = 0.5
 _LIST_COLUMNS = [SEED_LABEL, RANK, SEED_ID, "id", LABEL, "dist"]
 
 
-def recommend(
-    index: DataFrame, song: str | None, k: int = LIST_LENGTH, *, by: str = LABEL, include_seed: bool = True
-) -> DataFrame:
-    """The `k` tracks nearest to one song within its cluster; no rows if the song is unknown.
+def cluster_candidates(index: DataFrame, song: str | None, by: str = LABEL) -> DataFrame:
+    """Every track in the cluster of one song, with its `dist` from it; no rows if the song is unknown.
 
-    `song` is a label, or a track id with `by="id"`. Of a saved index, only the seed's cluster is searched.
+    `song` is a label, or a track id with `by="id"`. Of a saved index, only that cluster is searched.
     """
     seed = as_seeds(index.where(F.col(by) == F.lit(song)).orderBy(*TRACK_ORDER).limit(1))
     scores = score_names(index)
-    candidates = index.select("id", LABEL, CLUSTER, F.array(*scores).alias("scores")).join(F.broadcast(seed), CLUSTER)
+    members = index.select("id", LABEL, CLUSTER, F.array(*scores).alias("scores")).join(F.broadcast(seed), CLUSTER)
+    dist = euclidean_distance("scores", VECTOR, len(scores))
+    return members.select(SEED_LABEL, SEED_ID, LABEL, "id", dist.alias("dist"), CLUSTER)
+
+
+def recommend(
+    index: DataFrame, song: str | None, k: int = LIST_LENGTH, *, by: str = LABEL, include_seed: bool = True
+) -> DataFrame:
+    """The `k` nearest of a song's `cluster_candidates`."""
+    candidates = cluster_candidates(index, song, by)
     if not include_seed:
         candidates = candidates.where(F.col("id") != F.col(SEED_ID))
-    measured = candidates.withColumn("dist", euclidean_distance("scores", VECTOR, len(scores)))
-    return top_n(measured, ["dist", "id", LABEL], k).select(SEED_LABEL, RANK, LABEL, "id", "dist", CLUSTER)
+    return top_n(candidates, ["dist", "id", LABEL], k).select(SEED_LABEL, RANK, LABEL, "id", "dist", CLUSTER)
 
 
 def playlist(index: DataFrame, metadata: DataFrame, label: str | None, k: int = LIST_LENGTH) -> DataFrame:
     """One song's recommendations in order, each with `has_document`, its `title` and its `cover_url`."""
-    tracks = materialize(recommend(index, label, k), "list")
-    listed = metadata.join(F.broadcast(tracks.select("id")), "id", "left_semi")
-    joined = tracks.join(listed, "id", "left").withColumn("has_document", F.col("fetch_id").isNotNull())
-    return joined.select(*tracks.columns, "has_document", "title", "cover_url").orderBy(RANK).limit(k)
+    nearest = recommend(index, label, k)
+    tracks = nearest.collect()
+    # As a list of at most k values, the ids are pushed down into the scan of the metadata.
+    listed = metadata.where(F.col("id").isin([track.id for track in tracks]))
+    return with_covers(small_table(index.sparkSession, tracks, nearest.schema), listed.limit(k)).orderBy(RANK).limit(k)
 
 
 def count_documented(playlists: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Labels match exactly. Several tracks can share one; its seed is the first of the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.functions.text import loose_spelling
 from tonearm.functions.vectors import euclidean_distance
 from tonearm.operators.joins import lookup_join
 from tonearm.operators.neighbours import VECTOR
@@ -47,11 +48,24 @@ def resolve_requests(prepared: DataFrame, requests: DataFrame) -> DataFrame:
 
 def most_requested_label(prepared: DataFrame, requests: DataFrame) -> str | None:
     """The label with most requests among those that have a seed, if there is any."""
-    resolvable = request_counts(requests).join(prepared.select(LABEL).distinct(), LABEL)
+    resolvable = lookup_join(prepared.select(LABEL), request_counts(requests), LABEL)
     leader = resolvable.orderBy(F.desc("requests"), LABEL).first()
     return leader[LABEL] if leader else None
 
 
+def label_suggestions(prepared: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each requested label that has no seed, its number of `requests`, and what may have been meant.
+
+    The `suggestion` is the lowest catalogue label that differs only in case, accents, Unicode form or
+    spacing, and null if there is none.
+    """
+    labels = materialize(prepared.select(LABEL).distinct(), "labels")
+    unknown = request_counts(requests.dropna(subset=[LABEL])).join(labels, LABEL, "left_anti")
+    spelling = loose_spelling(LABEL).alias("spelling")
+    suggestions = labels.groupBy(spelling).agg(F.min(LABEL).alias("suggestion"))
+    return unknown.select("*", spelling).join(suggestions, "spelling", "left").drop("spelling")
+
+
 def track_cards(prepared: DataFrame, requests: DataFrame, metadata: DataFrame) -> DataFrame:
     """Title and cover address of the seed of every requested label."""
     seeds = known_labels(prepared).join(requested_labels(requests), LABEL).select(LABEL, F.col(SEED_ID).alias("id"))
@@ -65,7 +79,8 @@ def hourly_coverage(requests: DataFrame, labels: DataFrame) -> DataFrame:
     counts = requests.groupBy(*hour, LABEL).agg(F.count("*").alias("n"))
     asked = counts.select("day", "hour", F.col("n").alias("requests"), F.lit(0).alias("resolved"))
     found = counts.join(labels, LABEL).select("day", "hour", F.lit(0), "n")
-    totals = asked.union(found).groupBy("day", "hour").agg(*(F.sum(name).alias(name) for name in ("requests", "resolved")))
+    sums = [F.sum(name).alias(name) for name in ("requests", "resolved")]
+    totals = asked.union(found).groupBy("day", "hour").agg(*sums)
     return totals.withColumn("unresolved", F.col("requests") - F.col("resolved"))
 
 

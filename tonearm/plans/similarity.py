@@ -55,7 +55,8 @@ def assign_to_centroids(embeddings: DataFrame, dimensions: int, max_shipped: int
         nearest = NeighbourIndex(materialize(centroids, "centroids"), ["cluster"], dimensions, k=1).search(vectors)
     else:
         numbered = kmeans.assign(vectors, F.col(VECTOR), np.array([row[VECTOR] for row in listed]), "number")
-        labels = small_table(embeddings.sparkSession, enumerate(row.cluster for row in listed), "number int, cluster int")
+        numbering = enumerate(row.cluster for row in listed)
+        labels = small_table(embeddings.sparkSession, numbering, "number int, cluster int")
         nearest = numbered.join(F.broadcast(labels), "number", "left")
     moved = ~F.col("label").eqNullSafe(F.col("cluster"))
     return nearest.select("vec_id", "label", "cluster", "dist", moved.alias("moved"))

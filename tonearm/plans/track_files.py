@@ -25,9 +25,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Headers, their copies and blank lines are skipped. A line whose quoting is broken, or whose field
     count is not its header's, is quarantined; only such a line keeps its `csv_line`.
     """
-    fields = [f"nullif(get(fields, slots[{slot}]), '') AS {name}" for slot, name in enumerate(TRACK_COLUMNS)]
+    in_track_order = F.transform("slots", lambda slot: F.when((field := F.get("fields", slot)) != "", field))
+    bound = _classified(lines, _file_layouts(lines)).withColumn("fields", in_track_order)
+    fields = [f"fields[{position}] AS {name}" for position, name in enumerate(TRACK_COLUMNS)]
     malformed_text = f"if({STATUS} = '{QUARANTINED}', csv_line, NULL) AS csv_line"
-    return _classified(lines, _file_layouts(lines)).selectExpr("line_id", "file_name", *fields, malformed_text, STATUS)
+    return bound.selectExpr("line_id", "file_name", *fields, malformed_text, STATUS)
 
 
 def load_record(cleaned_lines: DataFrame) -> DataFrame:

@@ -72,9 +72,8 @@ def approx_distinct_per_decade(tracks: DataFrame) -> DataFrame:
         track_label("artists", "name").alias("song"),
         F.posexplode_outer(list_elements(F.col(ARTIST_LIST))).alias("position", "artist"),
     )
-    estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias(f"{name}s") for name in ("id", "song", "artist")
-    ]
+    sketches = {f"{name}s": F.hll_sketch_agg(name, SKETCH_BITS) for name in ("id", "song", "artist")}
+    estimates = [F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()]
     is_first_credit = F.coalesce("position", F.lit(0)) == 0
     return credits.groupBy("decade").agg(F.count_if(is_first_credit).alias("n"), *estimates)
 

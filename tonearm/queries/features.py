@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.operators.pca import column_moments, scale_columns
 from tonearm.plans import features
-from tonearm.plans.model import fit_projection
+from tonearm.plans.model import DEFAULT_MODEL, fit_projection
 from tonearm.plans.updates import delivered_tracks
 from tonearm.queries.inputs import model_input, prepared_tracks, scored_tracks
 from tonearm.queries.sql_views import IS_COMPLETE, PREPARED, UPDATES, each
@@ -58,6 +58,11 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_tracks(spark, data_dir).drop(*FEATURES)
 
 
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete track's plain, scaled and projected features, each as one array."""
+    return features.feature_vectors(model_input(spark, data_dir), DEFAULT_MODEL.components)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the delivered tracks have moved from the catalogue, feature by feature."""
     delivered = delivered_tracks(read_table(spark, data_dir, "track_updates"))

@@ -48,9 +48,9 @@ def placed_tracks(spark: SparkSession, data_dir: str, settings: ModelSettings, *
     return fit_track_model(prepared, settings).place(prepared)
 
 
-def track_index(spark: SparkSession, data_dir: str, settings: ModelSettings) -> DataFrame:
+def track_index(spark: SparkSession, data_dir: str, settings: ModelSettings, *also: str) -> DataFrame:
     """The placed tracks as a scratch table, for searches, which read them several times."""
-    return materialize(placed_tracks(spark, data_dir, settings).drop("dist"), "index")
+    return materialize(placed_tracks(spark, data_dir, settings, *also).drop("dist"), "index")
 
 
 def saved_model_dir(spark: SparkSession, data_dir: str, settings: ModelSettings) -> str:

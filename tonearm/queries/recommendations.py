@@ -8,12 +8,14 @@ from tonearm.plans.model import DEFAULT_MODEL, REPEATABLE_MODEL, fit_track_model
 from tonearm.queries.inputs import (
     built_index_dir,
     model_input,
+    placed_tracks,
     prepared_tracks,
     scored_tracks,
     track_index,
     track_metadata,
 )
 from tonearm.queries.sql_views import PREPARED
+from tonearm.schema import ARTIST_LIST
 from tonearm.sources.parquet import read_table
 from tonearm.sources.scratch import materialize, scratch_path
 
@@ -31,11 +33,21 @@ GROUP BY request_id, artists_song
 """
 
 
+def label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested labels that match no track, each with the label that was probably meant."""
+    return seeds.label_suggestions(prepared_tracks(spark, data_dir), _requests(spark, data_dir))
+
+
 def ambiguous_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that several tracks share, and how far apart those tracks lie."""
     return seeds.ambiguous_labels(scored_tracks(spark, data_dir))
 
 
+def cluster_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every track in the cluster of the most requested song, with its distance from it."""
+    return recommendations.cluster_candidates(*_index_and_favourite(spark, data_dir))
+
+
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tracks nearest to the most requested song within its cluster, served from a saved index."""
     index = load_index(spark, built_index_dir(spark, data_dir)).tracks()
@@ -106,11 +118,22 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.exposure(index, recommendations.recommend_requested(index, requests), requests)
 
 
+def recommendation_genre_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rank, how often the repeatable lists of the requested songs stay within the song's genres."""
+    index = track_index(spark, data_dir, REPEATABLE_MODEL, ARTIST_LIST)
+    lists = recommendations.recommend_requested(index, _requests(spark, data_dir))
+    return evaluation.genre_agreement(index, lists, read_table(spark, data_dir, "artist_genres"))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_requests")
 
 
+def _index_and_favourite(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str | None]:
+    index = placed_tracks(spark, data_dir, DEFAULT_MODEL)
+    return index, seeds.most_requested_label(index, _requests(spark, data_dir))
+
+
 def _favourite_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = track_index(spark, data_dir, DEFAULT_MODEL)
-    label = seeds.most_requested_label(index, _requests(spark, data_dir))
+    index, label = _index_and_favourite(spark, data_dir)
     return recommendations.playlist(index, track_metadata(spark, data_dir), label)

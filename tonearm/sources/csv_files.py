@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tonearm.functions.csv_fields import split_fields
+from tonearm.functions.csv_fields import split_fields, without_return
 from tonearm.operators.casting import type_columns
 from tonearm.sources import csv_records
 from tonearm.sources.literals import empty_table
@@ -58,7 +58,9 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_
             scans.append(records.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), _RECORD_DIALECT)))))
         # Left to detect the line end, Spark would also rewrite it inside quoted fields.
         scan = spark.read.options(**DIALECT, multiLine=multi_line, lineSep=line_end).schema(schema).csv(path)
-        scans.append(scan if len(file_paths) == len(files) else scan.where(F.col("_metadata.file_path").isin(file_paths)))
+        if len(file_paths) < len(files):
+            scan = scan.where(F.col("_metadata.file_path").isin(file_paths))
+        scans.append(scan)
     return reduce(DataFrame.union, (scan.select(*columns) for scan in scans))
 
 
@@ -88,7 +90,7 @@ def _describe_files(spark: SparkSession, path: str, columns: Sequence[str]) -> l
     )
     firsts = folded.groupBy(*file, "line").agg(F.min("position").alias("position"))
     line = F.min_by("line", "position")
-    headers = firsts.groupBy(*file).agg(split_fields(F.rtrim(line, F.lit("\r"))), line.endswith("\r"))
+    headers = firsts.groupBy(*file).agg(split_fields(without_return(line)), line.endswith("\r"))
 
     described = []
     for file_path, size, is_splittable, header, has_return in sorted(headers.collect()):

@@ -7,7 +7,7 @@ is inside a quoted field. The number of quotes before a line tells, and that is
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonearm.functions.csv_fields import is_well_quoted
+from tonearm.functions.csv_fields import is_well_quoted, without_return
 from tonearm.sources.scratch import materialize
 
 IS_BLANK = r"value IN ('', '\r')"
@@ -53,7 +53,7 @@ def _count_flips(lines: DataFrame) -> DataFrame:
 
 def _files_with_stray_quotes(counted: DataFrame) -> list[str]:
     closed_off = F.expr("""concat(if(before % 2 = 1, '"', ''), value, if(through % 2 = 1, '"', ''))""")
-    broken = counted.where(~is_well_quoted(F.rtrim(closed_off, F.lit("\r"))))
+    broken = counted.where(~is_well_quoted(without_return(closed_off)))
     return [row.file_path for row in broken.select("file_path").distinct().collect()]
 
 
@@ -61,6 +61,7 @@ def _whole_records(counted: DataFrame) -> DataFrame:
     """Lines that are a record by themselves, and the others joined with those of the same record."""
     stands_alone = F.expr("before = through AND before % 2 = 0")
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", "value")))["value"]
-    joined = counted.where(~stands_alone).groupBy("file_path", F.expr("before DIV 2")).agg(F.array_join(in_order, "\n").alias("value"))
+    by_record = counted.where(~stands_alone).groupBy("file_path", F.expr("before DIV 2"))
+    joined = by_record.agg(F.array_join(in_order, "\n").alias("value"))
     records = counted.where(stands_alone & ~F.expr(IS_BLANK)).select("value").union(joined.select("value"))
-    return records.select(F.rtrim("value", F.lit("\r")).alias("record"))
+    return records.select(without_return("value").alias("record"))

@@ -60,8 +60,8 @@ class HttpProvider:
             with urlopen(request, timeout=self.timeout_seconds) as response:
                 return Answer(response.status, response.read().decode(errors="replace"))
         except HTTPError as refusal:
-            wait = refusal.headers.get("Retry-After", "")
-            return Answer(refusal.code, refusal.read().decode(errors="replace"), float(wait) if wait.isdigit() else None)
+            body, wait = refusal.read().decode(errors="replace"), refusal.headers.get("Retry-After", "")
+            return Answer(refusal.code, body, float(wait) if wait.isdigit() else None)
         except (OSError, HTTPException):
             return Answer(None)
 

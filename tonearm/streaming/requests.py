@@ -47,7 +47,9 @@ def read_playlists(spark: SparkSession, folder: str) -> DataFrame:
     return _playlists(spark, folder).read()
 
 
-def start_coverage(requests: DataFrame, prepared: DataFrame, folder: str, poll_interval: str | None = None) -> StreamingQuery:
+def start_coverage(
+    requests: DataFrame, prepared: DataFrame, folder: str, poll_interval: str | None = None
+) -> StreamingQuery:
     """Count, per hour, the distinct requests and those that name a prepared track. No hour ever closes."""
     labels = materialize(prepared.select(LABEL).distinct(), "labels")
     coverage = _coverage(requests.sparkSession, folder)

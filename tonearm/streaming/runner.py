@@ -83,7 +83,8 @@ def start_merging(
     stream: DataFrame, merge: Callable[[DataFrame], None], folder: str, poll_interval: str | None
 ) -> StreamingQuery:
     """Call `merge`, which must be safe to repeat, with each batch of a stream that keeps no state."""
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(lambda batch, _: merge(batch)), folder, poll_interval)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
+    return _start(stream.sparkSession, writer, folder, poll_interval)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, poll_interval: str | None) -> StreamingQuery:

@@ -37,7 +37,9 @@ def start_catalog_upsert(updates: DataFrame, catalog_dir: str, poll_interval: st
     return start_merging(updates, LiveCatalog(updates.sparkSession, catalog_dir).apply, catalog_dir, poll_interval)
 
 
-def start_assigning(updates: DataFrame, model: TrackModel, folder: str, poll_interval: str | None = None) -> StreamingQuery:
+def start_assigning(
+    updates: DataFrame, model: TrackModel, folder: str, poll_interval: str | None = None
+) -> StreamingQuery:
     """Append each distinct complete update once, with its cluster under a model that stays as it is."""
     assigned = score_updates(first_deliveries(updates, "update_id"), model)
     return start_appending(assigned.select(ASSIGNED_TRACKS.names), folder, poll_interval)
