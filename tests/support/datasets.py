@@ -125,7 +125,9 @@ def awkward_tables() -> dict[str, Rows]:
         "song_requests": _awkward_requests(draw, tracks),
         "artist_stats": [
             {
-                "artists": name, "count": draw.choice([None, 1, 5, 5, 9]), "popularity": draw.choice([None, NAN, 3.0, 70.5])
+                "artists": name,
+                "count": draw.choice([None, 1, 5, 5, 9]),
+                "popularity": draw.choice([None, NAN, 3.0, 70.5]),
             }
             for name in [*ARTISTS[:25], *ARTISTS[:8], None, "", "Nobody"]
         ],

@@ -85,7 +85,7 @@ class NeighbourIndex:
         self._candidates = grouped.withColumns({CELL: self._cells.home_cell(), _SHARD: F.lit(0)})
         self._shards: DataFrame | None = None
         # Cells are few and heavy, so they get about a partition each instead of the session's number.
-        self._partitions = max(cores, 2 * sum(sizes.values()) // cell_rows) if oversized else None
+        self._partitions = max(cores, 2 * sum(sizes.values()) // cell_rows) if sizes else None
         if oversized:
             self._relieve_crowded_cells()
 
