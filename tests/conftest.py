@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -23,11 +23,20 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, str], None]:
+    """Changes a session setting for one test."""
+
+    def set_until_the_end(name: str, value: str) -> None:
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return set_until_the_end
+
+
+@pytest.fixture
+def without_broadcasts(configure: Callable[[str, str], None]) -> None:
     """Has joins take the path of tables that are too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(scope="session")

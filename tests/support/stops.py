@@ -15,7 +15,7 @@ def stopped_before_marking(*path_parts: str) -> Iterator[None]:
     write_text = files.write_text
 
     def write_or_stop(spark, path, text):
-        if all(part in path for part in path_parts) and text != "started":
+        if all(part in path for part in path_parts):
             raise InterruptedError("stopped on purpose")
         write_text(spark, path, text)
 

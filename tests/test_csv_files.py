@@ -20,14 +20,13 @@ COLUMNS = ["first", "number", "last"]
 
 
 @pytest.fixture(params=["whole files", "split files"], autouse=True)
-def file_handling(request, spark, monkeypatch):
-    """Runs each test a second time with every file of over a few kilobytes taken to be outsized."""
+def file_handling(request, configure, monkeypatch):
+    """Runs each test a second time with every file of over a kilobyte taken to be outsized."""
     if request.param == "split files":
         monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
         monkeypatch.setattr(csv_files, "OUTSIZED_FACTOR", 0)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
-    yield request.param
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        configure("spark.sql.files.maxPartitionBytes", "997")
+    return request.param
 
 
 def test_round_trip_is_exact(spark, tmp_path):

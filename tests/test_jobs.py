@@ -10,7 +10,7 @@ from tests.support.brute_force import Catalog, nearest_centroid
 from tests.support.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 from tests.support.datasets import awkward_tables, csv_file, document, file_lines, frame, track, update
 from tests.support.stops import stopped_before_marking
-from tonearm.jobs.catalog import LiveCatalog, clean_catalog, validate_catalog
+from tonearm.jobs.catalog import LiveCatalog, clean_catalog, read_catalog, validate_catalog
 from tonearm.jobs.documents import scan_documents
 from tonearm.jobs.index import build_index, load_index
 from tonearm.jobs.playlists import run_playlists
@@ -23,7 +23,7 @@ from tonearm.plans.recommendations import recommend
 from tonearm.queries import artists, genres, track_files, trends, updates
 from tonearm.queries.sql_views import CLEANED_FIELDS
 from tonearm.sources.csv_files import csv_path, write_csv
-from tonearm.sources.parquet import read_table, save_table
+from tonearm.sources.parquet import load_table, read_table, save_table
 
 REPORT_STATEMENTS = {
     "tracks_per_year": trends.TRACKS_PER_YEAR_SQL,
@@ -51,9 +51,12 @@ def data_files(folder):
 
 
 def test_cleaning_replaces_the_earlier_catalogue(spark, awkward_dir, csv_dir, tmp_path):
-    spark.range(5).write.parquet(f"{tmp_path}/catalog")
-    catalog = clean_catalog(spark, csv_path(csv_dir, "tracks_raw"), f"{tmp_path}/catalog")
-    assert_matches_sql(catalog, awkward_dir, f"SELECT {CLEANED_FIELDS} FROM tracks_raw")
+    save_table(spark.range(5), str(tmp_path))
+    with stopped_before_marking("_COMMITTED"):
+        clean_catalog(spark, csv_path(csv_dir, "tracks_raw"), str(tmp_path))
+    assert load_table(spark, str(tmp_path)).count() == 5
+    clean_catalog(spark, csv_path(csv_dir, "tracks_raw"), str(tmp_path))
+    assert_matches_sql(read_catalog(spark, str(tmp_path)), awkward_dir, f"SELECT {CLEANED_FIELDS} FROM tracks_raw")
 
 
 def test_rejected_rows_are_saved_unchanged(spark, tmp_path):
@@ -72,7 +75,7 @@ def test_a_stage_runs_again_only_if_unfinished_or_its_inputs_changed(spark, tmp_
     stages, runs = Stages(spark, f"{tmp_path}/out"), []
 
     def write(folder):
-        Path(folder).mkdir(parents=True, exist_ok=True)
+        save_table(spark.range(1), folder)
         runs.append(folder)
 
     first = fingerprint(spark, str(source))
@@ -80,22 +83,22 @@ def test_a_stage_runs_again_only_if_unfinished_or_its_inputs_changed(spark, tmp_
     stages.run("stage", first, write)
     stages.run("stage", first, write)
     assert len(runs) == 1
-    with stopped_before_marking("_stages"):
+    with stopped_before_marking("_INPUTS"):
         stages.run("stage", fingerprint(spark, str(source)), write)
     stages.run("stage", first, write)
     assert len(runs) == 3
 
 
 def test_a_stopped_report_run_resumes(spark, awkward_dir, csv_dir, tmp_path):
-    with stopped_before_marking("_stages/top_artists"):
+    with stopped_before_marking("/top_artists/", "_COMMITTED"):
         run_reports(spark, csv_dir, str(tmp_path))
     before = data_files(tmp_path)
     run_reports(spark, csv_dir, str(tmp_path))
-    assert data_files(tmp_path) - before == data_files(tmp_path / "top_artists")
+    assert data_files(tmp_path) - before == data_files(tmp_path / "top_artists" / "000000001-table")
 
     for name, statement in REPORT_STATEMENTS.items():
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_dir, statement)
-    assert spark.read.parquet(f"{tmp_path}/describe_numeric").count() == 15
+        assert_matches_sql(load_table(spark, f"{tmp_path}/{name}"), awkward_dir, statement)
+    assert load_table(spark, f"{tmp_path}/describe_numeric").count() == 15
     stacked = " UNION ALL BY NAME ".join(
         f"SELECT '{name}' AS report, * FROM ({REPORT_STATEMENTS[name]})" for name in OVERVIEW_REPORTS
     )
@@ -105,11 +108,11 @@ def test_a_stopped_report_run_resumes(spark, awkward_dir, csv_dir, tmp_path):
 
 def test_playlists_survive_a_stop_in_every_stage(spark, awkward_dir, csv_dir, tmp_path):
     for stage in ("catalog", "index", "playlists"):
-        with stopped_before_marking(f"_stages/{stage}"):
+        with stopped_before_marking(f"/{stage}/", "_COMMITTED"):
             run_playlists(spark, csv_dir, awkward_dir, str(tmp_path))
     before = data_files(tmp_path)
     playlists = run_playlists(spark, csv_dir, awkward_dir, str(tmp_path))
-    assert data_files(tmp_path) - before == data_files(tmp_path / "playlists")
+    assert data_files(tmp_path) - before == data_files(tmp_path / "playlists" / "000000001-table")
 
     catalog, centroids = Catalog(awkward_dir), load_index(spark, f"{tmp_path}/index").model.centroids
     assert_same_rows(playlists, catalog.playlists(nearest_centroid(catalog.scores, centroids)))
@@ -128,7 +131,7 @@ def test_updates_can_come_in_any_batches(spark, awkward_dir, tmp_path):
 
 def test_index_life_cycle(spark, tmp_path):
     catalog_path, index_dir = f"{tmp_path}/catalog", f"{tmp_path}/index"
-    save_table(clean_tracks(frame(spark, "tracks_raw", [track(name) for name in "abcdefgh"])), catalog_path)
+    clean_tracks(frame(spark, "tracks_raw", [track(name) for name in "abcdefgh"])).write.parquet(catalog_path)
     with pytest.raises(FileNotFoundError):
         load_index(spark, index_dir)
 
@@ -179,5 +182,5 @@ def test_each_file_is_loaded_once(spark, awkward_dir, tmp_path, without_broadcas
 def test_unusable_documents_are_saved_apart(spark, tmp_path):
     documents = frame(spark, "track_documents", [document(1, 0, "a"), document(2, 1, "a") | {"payload": "<html>"}])
     assert rows_of(scan_documents(documents, str(tmp_path)).select("id", "fetch_id")) == [("a", 1)]
-    quarantine = spark.read.parquet(f"{tmp_path}/status=quarantined")
+    quarantine = load_table(spark, str(tmp_path)).where("status = 'quarantined'")
     assert rows_of(quarantine.select("fetch_id", "payload")) == [(2, "<html>")]

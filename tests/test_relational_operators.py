@@ -17,11 +17,9 @@ from tonearm.sources.literals import empty_table, small_table
 
 
 @pytest.fixture
-def uncoalesced(spark):
+def uncoalesced(configure):
     """Keeps small shuffle partitions apart, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 def skewed(spark):

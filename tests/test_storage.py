@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.stops import stopped_before_marking
 from tonearm.schema import schema_of
 from tonearm.sources import files, parquet, tables
+from tonearm.sources.commits import CommitLog
 from tonearm.sources.literals import small_table
 from tonearm.sources.scratch import materialize, scratch_scope, shared_folder
 from tonearm.sources.tables import AppendTable, MergeTable, TotalsTable
@@ -28,6 +29,16 @@ def table(spark, tmp_path):
     return table
 
 
+def test_commits_are_listed_newest_first_and_only_if_complete(spark, tmp_path):
+    log = CommitLog(spark, f"{tmp_path}/odd [name]")
+    for number in range(12):
+        with log.commit(f"batch-{number}"):
+            pass
+    for name in ("000000012-unfinished", "notes"):
+        Path(log.path, name).mkdir()
+    assert [commit.tag for commit in log.newest_first()] == [f"batch-{number}" for number in reversed(range(12))]
+
+
 def test_the_latest_version_wins_across_compactions(spark, table, without_broadcasts):
     table.merge(small_table(spark, [("a", None, 5), ("a", "old", 4), ("c", "x", 1)], VERSIONED))
     table.compact()
@@ -54,6 +65,16 @@ def test_changes_are_compacted_when_they_weigh_enough(spark, table, monkeypatch)
     assert_same_rows(table.read(), [("a", "x", 1), ("b", "x", 2), BASE[-1]])
 
 
+def test_a_hot_key_of_the_base_is_split_when_changes_are_laid_over_it(spark, table, without_broadcasts, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    table.replace(spark.range(40_000).selectExpr("'hot' AS key", "string(id % 8) AS part", "id AS version"))
+    table.merge(small_table(spark, [("a", "x", 1)], VERSIONED))
+    content = table.read()
+    assert len(content.collect()) == 40_001
+    assert "skew=true" in content._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     appended, totals = AppendTable(spark, f"{tmp_path}/a", COUNTS), TotalsTable(spark, f"{tmp_path}/t", COUNTS, ["key"])
     assert appended.read().isEmpty() and totals.read().isEmpty()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tonearm.operators.ranking import RANK, rank_all
 from tonearm.plans.metadata import current_metadata, parse_documents
-from tonearm.sources.parquet import save_screened
+from tonearm.schema import ACCEPTED, QUARANTINED, STATUS
+from tonearm.sources.parquet import save_table
 from tonearm.sources.provider import ANSWERS, Provider, RateLimit, fetch_answers
 from tonearm.sources.scratch import materialize
 from tonearm.sources.tables import AppendTable
@@ -15,9 +16,10 @@ SECONDS_PER_WAVE = 600
 
 
 def scan_documents(documents: DataFrame, output_path: str) -> DataFrame:
-    """Parse the documents once, saving the unusable ones apart, and give the current metadata per track."""
-    screened = save_screened(parse_documents(documents), F.col("id").isNotNull(), output_path)
-    return current_metadata(screened.accepted)
+    """Parse the documents once, quarantining the unusable ones, and give the current metadata per track."""
+    status = F.when(F.col("id").isNotNull(), ACCEPTED).otherwise(QUARANTINED)
+    saved = save_table(parse_documents(documents).withColumn(STATUS, status), output_path, partition_by=[STATUS])
+    return current_metadata(saved.where(F.col(STATUS) == ACCEPTED))
 
 
 def fetch_missing_documents(

@@ -9,7 +9,7 @@ from tonearm.plans.metadata import current_metadata, parse_documents
 from tonearm.plans.model import DEFAULT_MODEL, ModelSettings
 from tonearm.plans.recommendations import request_playlists, track_search
 from tonearm.sources.csv_files import csv_path
-from tonearm.sources.parquet import read_spread, save_table, table_path
+from tonearm.sources.parquet import load_table, read_spread, save_table, table_path
 
 
 def run_playlists(
@@ -36,4 +36,4 @@ def run_playlists(
         save_table(request_playlists(index, track_search(index), metadata, spark.read.parquet(requests_path)), path)
 
     all_inputs = (fit_inputs, fingerprint(spark, requests_path, documents_path))
-    return spark.read.parquet(stages.run("playlists", all_inputs, write_playlists))
+    return load_table(spark, stages.run("playlists", all_inputs, write_playlists))

@@ -14,7 +14,7 @@ from tonearm.plans import artists, genres, trends
 from tonearm.schema import ARTIST_GENRES, ARTIST_STATS, FEATURES, YEAR_STATS
 from tonearm.sources.csv_files import csv_path, read_csv_typed
 from tonearm.sources.literals import empty_table
-from tonearm.sources.parquet import save_table
+from tonearm.sources.parquet import load_table, save_table
 
 PROVIDER_TABLES = {"year_stats": YEAR_STATS, "artist_stats": ARTIST_STATS, "artist_genres": ARTIST_GENRES}
 
@@ -62,7 +62,7 @@ def read_overview(spark: SparkSession, output_dir: str) -> DataFrame:
     """The saved count reports stacked in one table; a column that a report lacks is null."""
     overview = empty_table(spark, OVERVIEW_SCHEMA)
     for name, renamed in OVERVIEW_REPORTS.items():
-        report = spark.read.parquet(f"{output_dir}/{name}").withColumnsRenamed(renamed)
+        report = load_table(spark, f"{output_dir}/{name}").withColumnsRenamed(renamed)
         overview = overview.union(report.withColumn("report", F.lit(name)).to(overview.schema))
     return overview
 

@@ -1,5 +1,6 @@
 """Skipping, on a restart, the stages of a job that already finished on the same inputs."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.sources import files
+from tonearm.sources.commits import CommitLog
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -24,16 +26,14 @@ class Stages:
     output_dir: str
 
     def run(self, name: str, inputs: object, write: Callable[[str], object]) -> str:
-        """Have `write` fill the stage's folder, unless it did so for equal `inputs`. Gives that folder.
+        """Have `write` commit to the stage's folder, unless its last commit stems from equal `inputs`.
 
-        The stage's receipt is voided first and issued last, so a half-written folder is never reused.
+        Gives that folder. The receipt is issued after the commit, so nothing half-written is ever reused.
         """
-        folder, receipt_path = f"{self.output_dir}/{name}", f"{self.output_dir}/_stages/{name}"
-        receipt = f"finished on {inputs!r}"
-        if files.exists(self.spark, receipt_path):
-            if files.read_text(self.spark, receipt_path) == receipt and files.exists(self.spark, folder):
-                return folder
-            files.write_text(self.spark, receipt_path, "started")
-        write(folder)
-        files.write_text(self.spark, receipt_path, receipt)
-        return folder
+        log = CommitLog(self.spark, f"{self.output_dir}/{name}")
+        receipt = f"_INPUTS-{hashlib.sha256(repr(inputs).encode()).hexdigest()}"
+        newest = log.newest()
+        if newest is None or not files.exists(self.spark, f"{newest.path}/{receipt}"):
+            write(log.path)
+            files.write_text(self.spark, f"{log.newest().path}/{receipt}", repr(inputs))
+        return log.path

@@ -1,22 +1,34 @@
 """Parsing and loading track CSV files that arrive as a table of lines."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonearm.operators.joins import lookup_join
+from tonearm.operators.layout import evaluate_once
 from tonearm.plans.cleaning import clean_tracks
-from tonearm.plans.track_files import SKIPPED, load_record, parse_lines
-from tonearm.schema import LINE_SOURCE, LOAD_RECORD, TRACK_LINES, TRACKS
+from tonearm.plans.track_files import load_record, parse_lines
+from tonearm.schema import ACCEPTED, LINE_SOURCE, LOAD_RECORD, QUARANTINED, SKIPPED, STATUS, TRACK_LINES, TRACKS
 from tonearm.sources.commits import CommitLog
-from tonearm.sources.parquet import ACCEPTED, QUARANTINED, STATUS, Screened, save_table, split_by_status
+from tonearm.sources.parquet import save_table
+
+
+class ParsedFiles(NamedTuple):
+    """The well-formed lines as text columns, and the malformed ones as they came."""
+
+    tracks: DataFrame
+    quarantine: DataFrame
 
 
-def parse_track_files(lines: DataFrame, output_path: str) -> Screened:
-    """Save the files as one text table of tracks, with the malformed lines unchanged in a quarantine."""
-    parsed = parse_lines(lines).where(F.col(STATUS) != SKIPPED)
-    tracks, malformed = split_by_status(save_table(parsed, output_path, partition_by=[STATUS]))
-    return Screened(tracks.drop("csv_line"), malformed.select(TRACK_LINES.names))
+def parse_track_files(lines: DataFrame, output_path: str) -> ParsedFiles:
+    """Save the files as one text table of tracks, with the malformed lines in a quarantine beside it."""
+    saved = save_table(parse_lines(lines).where(F.col(STATUS) != SKIPPED), output_path, partition_by=[STATUS])
+    return ParsedFiles(
+        tracks=saved.where(F.col(STATUS) == ACCEPTED).drop("csv_line", STATUS),
+        quarantine=saved.where(F.col(STATUS) == QUARANTINED).select(TRACK_LINES.names),
+    )
 
 
 class FileLoader:
@@ -34,9 +46,11 @@ class FileLoader:
         new_lines = lookup_join(lines, self.record().select("file_name"), "file_name", "left_anti")
         if new_lines.isEmpty():
             return
+        cleaned = clean_tracks(evaluate_once(parse_lines(new_lines)))
         with self._log.commit("load") as folder:
-            saved = save_table(clean_tracks(parse_lines(new_lines)), f"{folder}/lines", partition_by=[STATUS])
-            save_table(load_record(saved), f"{folder}/record")
+            cleaned.write.partitionBy(STATUS).parquet(f"{folder}/lines")
+            written = lines.sparkSession.read.schema(cleaned.schema).parquet(f"{folder}/lines")
+            load_record(written).write.parquet(f"{folder}/record")
 
     def tracks(self) -> DataFrame:
         """The cleaned rows of all loaded files, with their `line_id` and `file_name`."""

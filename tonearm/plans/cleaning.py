@@ -11,8 +11,16 @@ from tonearm.operators.casting import type_columns
 from tonearm.operators.layout import evaluate_once
 from tonearm.operators.profiling import column_profile
 from tonearm.operators.ranking import top_n
-from tonearm.schema import ARTIST_LIST, FEATURES, LABEL, RAW_TRACKS, TEXT_COLUMNS, TRACK_COLUMNS, TRACKS
-from tonearm.sources.parquet import require_columns
+from tonearm.schema import (
+    ARTIST_LIST,
+    FEATURES,
+    LABEL,
+    RAW_TRACKS,
+    TEXT_COLUMNS,
+    TRACK_COLUMNS,
+    TRACKS,
+    require_columns,
+)
 
 
 def clean_tracks(raw: DataFrame) -> DataFrame:

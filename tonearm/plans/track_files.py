@@ -12,12 +12,9 @@ from tonearm.operators.joins import lookup_join
 from tonearm.operators.layout import evaluate_once
 from tonearm.operators.ranking import first_per_group
 from tonearm.plans.cleaning import is_complete
-from tonearm.schema import TRACK_COLUMNS
-from tonearm.sources.parquet import ACCEPTED, QUARANTINED, STATUS
+from tonearm.schema import ACCEPTED, QUARANTINED, SKIPPED, STATUS, TRACK_COLUMNS
 from tonearm.sources.scratch import materialize
 
-SKIPPED = "skipped"
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its `status` and, if accepted, its 19 track columns as text.

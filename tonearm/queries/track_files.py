@@ -29,7 +29,7 @@ _BOUND_FIELDS = each("nullif(fields[list_position(names, '{0}')], '') AS {0}", T
 
 def parse_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of all files as one text table, whatever each file's column order."""
-    return jobs.parse_track_files(_lines(spark, data_dir), scratch_path(spark, "parsed")).accepted
+    return jobs.parse_track_files(_lines(spark, data_dir), scratch_path(spark, "parsed")).tracks
 
 
 PARSE_TRACK_FILES_SQL = f"""

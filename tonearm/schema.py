@@ -1,5 +1,7 @@
 """Column names and declared schemas of the catalogue's tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -39,6 +41,10 @@ LABEL = "artists_song"
 CLUSTER = "cluster_pca"
 ARTIST_LIST = "artist_list"
 
+# What became of an input line or document. Tables are partitioned by it, so one pass also fills the quarantine.
+STATUS = "status"
+ACCEPTED, QUARANTINED, SKIPPED = "accepted", "quarantined", "skipped"
+
 # Breaks every tie between tracks, so that no result depends on how rows are stored.
 TRACK_ORDER = ("id", LABEL, *FEATURES)
 
@@ -47,6 +53,14 @@ UPDATE_VERSION = ("sent_at", "update_id")
 DOCUMENT_VERSION = ("fetched_at", "fetch_id")
 
 
+def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
+    """Raise a `ValueError` that names every required column which `source` lacks."""
+    known = set(present)
+    absent = [name for name in required if name not in known]
+    if absent:
+        raise ValueError(f"{source} lacks the column(s) {', '.join(absent)}")
+
+
 def schema_of(**types: DataType) -> StructType:
     """A schema of nullable columns. Unlike a DDL string, it can be made before there is a session."""
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

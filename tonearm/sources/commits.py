@@ -17,6 +17,8 @@ from tonearm.sources.literals import empty_table
 
 MARKER = "_COMMITTED"
 
+_DIGITS = 9
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -36,14 +38,15 @@ class CommitLog:
     @contextmanager
     def commit(self, tag: str) -> Iterator[str]:
         """Give the block a new folder to write, and publish it if the block finishes."""
-        number = max((int(name.partition("-")[0]) for name in self._names()), default=-1) + 1
-        folder = f"{self.path}/{number:09d}-{tag}"
+        last = next(self._names_last_first(), None)
+        number = int(last.partition("-")[0]) + 1 if last else 0
+        folder = f"{self.path}/{number:0{_DIGITS}d}-{tag}"
         yield folder
         files.write_text(self.spark, f"{folder}/{MARKER}", "")
 
     def newest_first(self) -> Iterator[Commit]:
         """The complete folders, checked only as far back as the caller reads."""
-        for name in reversed(self._names()):
+        for name in self._names_last_first():
             if files.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
                 yield Commit(f"{self.path}/{name}", name.partition("-")[2])
 
@@ -53,7 +56,7 @@ class CommitLog:
 
     def older_than(self, commit: Commit) -> list[str]:
         """Paths of all folders before `commit`, complete or not."""
-        return [path for name in self._names() if (path := f"{self.path}/{name}") < commit.path]
+        return [path for name in self._names_last_first() if (path := f"{self.path}/{name}") < commit.path]
 
     def read(self, commits: Iterable[Commit], schema: StructType, part: str = "") -> DataFrame:
         """The Parquet rows of `commits`, or of their sub-folder `part` wherever there is one."""
@@ -61,5 +64,5 @@ class CommitLog:
         written = [path for path in paths if not part or files.exists(self.spark, path)]
         return self.spark.read.schema(schema).parquet(*written) if written else empty_table(self.spark, schema)
 
-    def _names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name.partition("-")[0].isdigit()]
+    def _names_last_first(self) -> Iterator[str]:
+        return files.names_last_first(self.spark, self.path, "[0-9]" * _DIGITS + "-*")

@@ -11,9 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tonearm.functions.csv_fields import split_fields, without_return
 from tonearm.operators.casting import type_columns
+from tonearm.schema import require_columns
 from tonearm.sources import csv_records
 from tonearm.sources.literals import empty_table
-from tonearm.sources.parquet import require_columns
 
 # Spark's default escape is the backslash, which splits a field like "Suite ""Sol"", Pt. 1" in two.
 _RECORD_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

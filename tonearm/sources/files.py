@@ -1,11 +1,20 @@
 """Small file operations on whatever file system the session can reach."""
 
+import re
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class in the session's JVM."""
+    return getattr(spark._jvm, name)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path as it expects it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,12 +30,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it is missing."""
-    file_system, location = hadoop_path(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_last_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, in descending order; none if the folder is missing.
+
+    They are fetched from the JVM one by one, so looking at the last few of a long listing is cheap.
+    """
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = hadoop_path(spark, f"{literal_folder}/{pattern}")
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(location) or []))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -36,9 +47,9 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, such as a marker or a model."""
+    """Write a new, small UTF-8 file, such as a marker or a model."""
     file_system, location = hadoop_path(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:

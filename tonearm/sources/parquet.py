@@ -1,31 +1,19 @@
-"""Plain Parquet tables."""
+"""Parquet tables: the inputs in a data folder, and outputs that are replaced as a whole."""
 
 from collections.abc import Iterable
-from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.operators.layout import estimated_bytes
-from tonearm.sources.files import hadoop_path
-
-STATUS = "status"
-ACCEPTED = "accepted"
-QUARANTINED = "quarantined"
+from tonearm.sources.commits import CommitLog
+from tonearm.sources.files import hadoop_path, java_class
 
 # Below this size one task is quicker than a shuffle.
 SPREAD_FROM_BYTES = 1 << 20
 _MAX_FOOTERS_READ = 16
 
 
-class Screened(NamedTuple):
-    """Rows that passed a check and rows that were set aside."""
-
-    accepted: DataFrame
-    quarantined: DataFrame
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: `<name>.parquet`, as one file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
@@ -43,40 +31,30 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     scan = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(scan) < SPREAD_FROM_BYTES or len(file_paths := scan.inputFiles()) > _MAX_FOOTERS_READ:
+    if estimated_bytes(scan) < SPREAD_FROM_BYTES or len(file_uris := scan.inputFiles()) > _MAX_FOOTERS_READ:
         return scan
-    if 2 * sum(_row_groups(spark, file_path) for file_path in file_paths) >= cores:
+    if 2 * sum(_row_groups(spark, file_uri) for file_uri in file_uris) >= cores:
         return scan
     return scan.repartition(cores, "_metadata.row_index")
 
 
-def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
-    """Raise a `ValueError` that names every required column which `source` lacks."""
-    known = set(present)
-    absent = [name for name in required if name not in known]
-    if absent:
-        raise ValueError(f"{source} lacks the column(s) {', '.join(absent)}")
-
-
 def save_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Write `rows` in place of any earlier output and return a scan of the written copy."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace the table at `path` with `rows`, and return a scan of the written copy.
 
-
-def save_screened(rows: DataFrame, is_accepted: Column, path: str) -> Screened:
-    """Write good rows to `status=accepted` and the others to `status=quarantined`, in one pass."""
-    status = F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED)
-    return split_by_status(save_table(rows.withColumn(STATUS, status), path, partition_by=[STATUS]))
+    The rows go into a new sub-folder, so the earlier version stays readable until this one is complete.
+    """
+    with CommitLog(rows.sparkSession, path).commit("table") as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def split_by_status(saved: DataFrame) -> Screened:
-    """The two halves of a table that `save_screened` wrote."""
-    return Screened(*(saved.where(F.col(STATUS) == status).drop(STATUS) for status in (ACCEPTED, QUARANTINED)))
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """Scan what `save_table` last wrote to `path`, or a plain Parquet table that lies there."""
+    newest = CommitLog(spark, path).newest()
+    return spark.read.parquet(newest.path if newest else path)
 
 
 def _row_groups(spark: SparkSession, file_uri: str) -> int:
     file_system, location = hadoop_path(spark, unquote(file_uri))
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    reader = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     return reader.readFooter(file_system.getConf(), location).getBlocks().size()

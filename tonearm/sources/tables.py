@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonearm.operators.joins import lookup_join
 from tonearm.operators.ranking import latest_per_key
 from tonearm.sources import files
 from tonearm.sources.commits import Commit, CommitLog
@@ -72,8 +71,10 @@ class MergeTable:
         if not change_commits:
             return base
         changes = self._log.read(change_commits, self._schema)
-        keys = changes.select(self._key).distinct()
-        untouched = lookup_join(base, keys, self._key, "left_anti")
+        # The keys stay a plain scan: Spark broadcasts them while they are few, and otherwise adaptive execution
+        # can split a hot key of the base, which it cannot opposite an aggregate.
+        keys = changes.select(self._key)
+        untouched = base.join(keys, self._key, "left_anti")
         rivals = base.where(F.col(self._version[-1]).isNotNull()).join(keys, self._key, "left_semi")
         winners = latest_per_key(changes.unionByName(rivals), self._key, self._version)
         return untouched.unionByName(winners).select(self._schema.names)
