@@ -11,6 +11,7 @@ from tests.support.datasets import INF, NAN
 from tonearm.operators.joins import lookup_join
 from tonearm.operators.profiling import describe_numeric, distinct_count, value_counts
 from tonearm.operators.ranking import latest_per_key, rank_all, rank_slice, top_n_per_group
+from tonearm.plans.trends import approx_distinct_per_decade
 from tonearm.queries import catalog, trends
 from tonearm.queries.sql_views import CLEANED, DECADE
 from tonearm.sources.literals import empty_table, small_table
@@ -126,6 +127,16 @@ def test_distinct_estimates_per_decade(spark, data_dir):
         assert estimates[2:] == pytest.approx(counts[2:], rel=0.03)
 
 
+def test_estimates_ignore_repeats_and_row_order(spark):
+    def estimate(rows):
+        columns = ["string(id) AS id", "1999 AS year", "'' AS artists", "string(id) AS name", "'[]' AS artist_list"]
+        return rows_of(approx_distinct_per_decade(rows.selectExpr(*columns)).drop("decade", "n"))
+
+    once = spark.range(0, 50_000, 1, 1)
+    assert estimate(once) == estimate(spark.range(49_999, -1, -1, 1)) == estimate(once.union(once).repartition(7))
+    assert estimate(once)[0] == pytest.approx((50_000, 50_000, 0), rel=0.03)
+
+
 def test_trends_come_in_time_order(spark, awkward_dir):
     expected = duck(awkward_dir).sql(trends.TRACKS_PER_DECADE_SQL).fetchall()
     assert rows_of(trends.tracks_per_decade(spark, awkward_dir)) == expected

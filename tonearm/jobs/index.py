@@ -14,6 +14,7 @@ from tonearm.schema import CLUSTER, FEATURES, LABEL, TRACKS, UPDATE_STAMP, UPDAT
 from tonearm.sources import files
 from tonearm.sources.commits import CommitLog
 from tonearm.sources.parquet import save_table
+from tonearm.sources.scratch import scratch_scope
 from tonearm.sources.tables import MergeTable
 
 MODEL_FILE = "model.json"
@@ -32,7 +33,8 @@ class SavedIndex:
 
     def refresh(self, updates: DataFrame) -> None:
         """Merge raw updates under the unchanged model. A track whose latest version is incomplete leaves."""
-        self.table.merge(index_changes(updates, self.model))
+        with scratch_scope(updates.sparkSession):
+            self.table.merge(index_changes(updates, self.model))
 
 
 def save_model(spark: SparkSession, model: TrackModel, folder: str) -> None:
@@ -71,7 +73,8 @@ def load_index(spark: SparkSession, index_dir: str) -> SavedIndex:
 
 def precompute_recommendations(index: DataFrame, path: str) -> DataFrame:
     """Save every track's in-cluster list, in place of any earlier output, and give a scan of them."""
-    return save_table(recommend_all_tracks(index), path)
+    with scratch_scope(index.sparkSession):
+        return save_table(recommend_all_tracks(index), path)
 
 
 def _index_table(spark: SparkSession, folder: str, model: TrackModel) -> MergeTable:

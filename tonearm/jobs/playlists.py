@@ -10,6 +10,7 @@ from tonearm.plans.model import DEFAULT_MODEL, ModelSettings
 from tonearm.plans.recommendations import request_playlists, track_search
 from tonearm.sources.csv_files import csv_path
 from tonearm.sources.parquet import load_table, read_spread, save_table, table_path
+from tonearm.sources.scratch import scratch_scope
 
 
 def run_playlists(
@@ -33,7 +34,8 @@ def run_playlists(
     def write_playlists(path: str) -> None:
         index = load_index(spark, index_dir).tracks()
         metadata = current_metadata(parse_documents(read_spread(spark, data_dir, "track_documents")))
-        save_table(request_playlists(index, track_search(index), metadata, spark.read.parquet(requests_path)), path)
+        with scratch_scope(spark):
+            save_table(request_playlists(index, track_search(index), metadata, spark.read.parquet(requests_path)), path)
 
     all_inputs = (fit_inputs, fingerprint(spark, requests_path, documents_path))
     return load_table(spark, stages.run("playlists", all_inputs, write_playlists))

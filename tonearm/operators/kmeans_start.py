@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.numbers import hash_fraction
+from tonearm.functions.hashes import hash_fraction
 from tonearm.functions.vectors import euclidean_distance
 from tonearm.operators.kmeans import cluster_sums, moved
 from tonearm.operators.layout import evaluate_once

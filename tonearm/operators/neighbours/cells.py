@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonearm.functions.numbers import hash_fraction
+from tonearm.functions.hashes import hash_fraction
 from tonearm.operators.matrices import as_matrix
 from tonearm.operators.neighbours.tree import KdTree
 from tonearm.sources.literals import small_table

@@ -10,6 +10,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonearm.functions.numbers import double_or_nan
 from tonearm.functions.vectors import weighted_sum
@@ -54,8 +55,8 @@ def column_moments(rows: DataFrame, names: Sequence[str]) -> Moments:
 
 def scale_columns(rows: DataFrame, moments: Moments) -> DataFrame:
     """Divide each column by its deviation, without centring. A constant column becomes 0."""
-    factors = zip(moments.names, _inverse(moments.deviations), strict=True)
-    return rows.withColumns({name: weighted_sum([name], [factor]) for name, factor in factors})
+    deviations = zip(moments.names, moments.deviations.tolist(), strict=True)
+    return rows.withColumns({name: F.col(name) / spread if spread else F.lit(0.0) for name, spread in deviations})
 
 
 def principal_axes(moments: Moments) -> tuple[np.ndarray, np.ndarray]:

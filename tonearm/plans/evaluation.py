@@ -1,4 +1,4 @@
-"""Judging recommendation lists: what they miss, whether they fit, and which tracks they favour."""
+"""Evaluating recommendation lists: what they miss, whether they fit, and which tracks they favour."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def search_recall(exact: DataFrame, found: DataFrame) -> DataFrame:
 def genre_agreement(prepared: DataFrame, lists: DataFrame, artist_genres: DataFrame) -> DataFrame:
     """Per rank, how often a recommended track shares a genre with its seed.
 
-    The model never sees genres, so this tests it against independent evidence. A row is `judged` if it is
+    The model never sees genres, so this tests it against independent evidence. A row is `compared` if it is
     not the seed and both tracks have a genre. `prepared` must carry the artist lists.
     """
     credits = materialize(per_credited_artist(prepared.select("id", ARTIST_LIST)).distinct(), "credits")
@@ -41,12 +41,12 @@ def genre_agreement(prepared: DataFrame, lists: DataFrame, artist_genres: DataFr
         F.bool_or(is_seed).alias("of_seed"), F.bool_or(~is_seed).alias("of_track")
     )
     by_row = by_genre.groupBy(SEED_LABEL, RANK).agg(
-        (F.bool_or("of_seed") & F.bool_or("of_track")).alias("judged"),
+        (F.bool_or("of_seed") & F.bool_or("of_track")).alias("compared"),
         F.bool_or(F.col("of_seed") & F.col("of_track")).alias("agreeing"),
     )
-    counts = [F.count_if(name).alias(name) for name in ("judged", "agreeing")]
-    totals = by_row.where("judged").groupBy(RANK).agg(*counts)
-    return totals.withColumn("share", F.col("agreeing") / F.col("judged"))
+    counts = [F.count_if(name).alias(name) for name in ("compared", "agreeing")]
+    totals = by_row.where("compared").groupBy(RANK).agg(*counts)
+    return totals.withColumn("share", F.col("agreeing") / F.col("compared"))
 
 
 def exposure(prepared: DataFrame, lists: DataFrame, requests: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.functions.hashes import set_digest
 from tonearm.functions.vectors import euclidean_distance, mean_vector
 from tonearm.operators import kmeans
 from tonearm.operators.joins import lookup_join
 from tonearm.operators.neighbours import VECTOR, AnyCandidate, NeighbourIndex, NotBarred, OtherKinds
 from tonearm.operators.pca import score_names
-from tonearm.operators.ranking import RANK, top_n
+from tonearm.operators.ranking import RANK, first_per_group, top_n
 from tonearm.plans.metadata import with_covers
 from tonearm.plans.model import TrackModel
 from tonearm.plans.seeds import SEED_ID, SEED_LABEL, as_seeds, distinct_requests, requested_seeds, track_seeds
@@ -58,8 +59,8 @@ def playlist(index: DataFrame, metadata: DataFrame, label: str | None, k: int =
     nearest = recommend(index, label, k)
     tracks = nearest.collect()
     # As a list of at most k values, the ids are pushed down into the scan of the metadata.
-    listed = metadata.where(F.col("id").isin([track.id for track in tracks]))
-    return with_covers(small_table(index.sparkSession, tracks, nearest.schema), listed.limit(k)).orderBy(RANK).limit(k)
+    listed = metadata.where(F.col("id").isin([track.id for track in tracks])).limit(k)
+    return with_covers(small_table(index.sparkSession, tracks, nearest.schema), listed).orderBy(RANK).limit(k)
 
 
 def count_documented(playlists: DataFrame) -> DataFrame:
@@ -121,11 +122,15 @@ def listener_playlists(index: DataFrame, model: TrackModel, requests: DataFrame,
     """For each listener, the tracks nearest to their taste that they have not asked for.
 
     The taste is the mean of the seeds of their distinct requests, and the search stays in its cluster.
+    Listeners who asked for the very same songs, as many do for a hit, share one search.
     """
     asked = materialize(requests.select("listener_id", LABEL).dropna().distinct(), "asked")
     seeds = requested_seeds(index, asked).select(F.col(SEED_LABEL).alias(LABEL), VECTOR)
-    mean = mean_vector(VECTOR, len(model.projection.score_names))
-    tastes = lookup_join(asked, seeds, LABEL).groupBy("listener_id").agg(mean.alias(VECTOR))
-    placed = kmeans.assign(tastes, F.col(VECTOR), model.centroids, CLUSTER).drop("dist")
+    taste = [mean_vector(VECTOR, len(model.projection.score_names)).alias(VECTOR), set_digest(LABEL).alias("songs")]
+    tastes = materialize(lookup_join(asked, seeds, LABEL).groupBy("listener_id").agg(*taste), "tastes")
+
+    distinct_tastes = first_per_group(tastes, ["songs"], ["listener_id"])
+    placed = kmeans.assign(distinct_tastes, F.col(VECTOR), model.centroids, CLUSTER).drop("dist")
     found = track_search(index, k, rule=NotBarred(asked, seed_key="listener_id", column=LABEL)).search(placed)
-    return found.select("listener_id", RANK, CLUSTER, "id", LABEL, "dist")
+    lists = lookup_join(tastes.select("listener_id", "songs"), found.drop("listener_id"), "songs")
+    return lists.select("listener_id", RANK, CLUSTER, "id", LABEL, "dist")

@@ -73,7 +73,8 @@ def approx_distinct_per_decade(tracks: DataFrame) -> DataFrame:
         F.posexplode_outer(list_elements(F.col(ARTIST_LIST))).alias("position", "artist"),
     )
     sketches = {f"{name}s": F.hll_sketch_agg(name, SKETCH_BITS) for name in ("id", "song", "artist")}
-    estimates = [F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()]
+    # After a union, the estimate rests on the sketch's buckets alone and no longer on the order of the rows.
+    estimates = [F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name) for name, sketch in sketches.items()]
     is_first_credit = F.coalesce("position", F.lit(0)) == 0
     return credits.groupBy("decade").agg(F.count_if(is_first_credit).alias("n"), *estimates)
 

@@ -59,7 +59,7 @@ def metadata_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 METADATA_REFETCH_LIST_SQL = f"""
 WITH {METADATA},
 ids AS (SELECT id FROM tracks_raw UNION SELECT id FROM track_updates),
-judged AS (
+reasons AS (
     SELECT id,
            CASE WHEN fetch_id IS NULL THEN 'no_document'
                 WHEN EXISTS (FROM track_updates u WHERE u.id = ids.id AND sent_at > fetched_at) THEN 'stale'
@@ -67,5 +67,5 @@ judged AS (
            fetch_id
     FROM ids LEFT JOIN metadata USING (id)
 )
-SELECT * FROM judged WHERE id <> '' AND reason IS NOT NULL
+SELECT * FROM reasons WHERE id <> '' AND reason IS NOT NULL
 """

@@ -59,7 +59,7 @@ GROUP BY file_name
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every file, judged by all its values."""
+    """The type of every column of every file, inferred from all its values."""
     return plans.infer_file_schemas(_lines(spark, data_dir))
 
 

@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out under `spark-submit`.
 

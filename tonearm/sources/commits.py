@@ -25,6 +25,7 @@ class Commit:
     """One complete folder, with the tag that its writer gave it."""
 
     path: str
+    number: int
     tag: str
 
 
@@ -48,7 +49,8 @@ class CommitLog:
         """The complete folders, checked only as far back as the caller reads."""
         for name in self._names_last_first():
             if files.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
-                yield Commit(f"{self.path}/{name}", name.partition("-")[2])
+                number, _, tag = name.partition("-")
+                yield Commit(f"{self.path}/{name}", int(number), tag)
 
     def newest(self) -> Commit | None:
         """The last complete folder, if there is one."""

@@ -24,11 +24,16 @@ WHOLE_FILE_BYTES = 256 << 20
 OUTSIZED_FACTOR = 2
 
 
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    line_end: str
+
+
 class _CsvFile(NamedTuple):
     path: str
     size: int
     is_splittable: bool
-    layout: tuple[tuple[str, ...], str]
+    layout: _Layout
 
 
 def csv_path(csv_dir: str, name: str) -> str:
@@ -46,18 +51,21 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_
     files = _describe_files(spark, path, columns)
     fair_share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
     whole_file_bytes = max(WHOLE_FILE_BYTES, OUTSIZED_FACTOR * fair_share)
-    groups = defaultdict(list)
+    whole, outsized = defaultdict(list), defaultdict(list)
     for file in files:
-        groups[file.layout, multi_line and file.is_splittable and file.size > whole_file_bytes].append(file.path)
+        is_outsized = multi_line and file.is_splittable and file.size > whole_file_bytes
+        (outsized if is_outsized else whole)[file.layout].append(file.path)
 
     scans = [empty_table(spark, _text_schema(columns, columns))]
-    for ((header, line_end), is_outsized), file_paths in groups.items():
-        schema = _text_schema(header, columns)
-        if is_outsized:
-            records, file_paths = csv_records.split_into_records(spark, path, file_paths)
-            scans.append(records.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), _RECORD_DIALECT)))))
+    for layout, file_paths in outsized.items():
+        records, left_out = csv_records.split_into_records(spark, path, file_paths)
+        fields = F.from_csv("record", _text_schema(layout.header, columns).toDDL(), _RECORD_DIALECT)
+        scans.append(records.select(F.inline(F.array(fields))))
+        whole[layout] += left_out
+    for layout, file_paths in whole.items():
         # Left to detect the line end, Spark would also rewrite it inside quoted fields.
-        scan = spark.read.options(**DIALECT, multiLine=multi_line, lineSep=line_end).schema(schema).csv(path)
+        reader = spark.read.options(**DIALECT, multiLine=multi_line, lineSep=layout.line_end)
+        scan = reader.schema(_text_schema(layout.header, columns)).csv(path)
         if len(file_paths) < len(files):
             scan = scan.where(F.col("_metadata.file_path").isin(file_paths))
         scans.append(scan)
@@ -97,7 +105,8 @@ def _describe_files(spark: SparkSession, path: str, columns: Sequence[str]) -> l
         if header is None:
             raise ValueError(f"{file_path} does not start with a header that names the column {telltale}")
         require_columns(header, columns, file_path)
-        described.append(_CsvFile(file_path, size, is_splittable, (tuple(header), "\r\n" if has_return else "\n")))
+        layout = _Layout(tuple(header), "\r\n" if has_return else "\n")
+        described.append(_CsvFile(file_path, size, is_splittable, layout))
     return described
 
 

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonearm.session import is_local
 from tonearm.sources.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tonearm-"))
     return context.getCheckpointDir()
@@ -50,7 +51,7 @@ def materialize(rows: DataFrame, name: str = "rows") -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block when it ends, as an endless stream has to."""
+    """Free the scratch tables made inside the block when it ends. No DataFrame on them may outlive it."""
     folder = scratch_path(spark, "scope")
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)

@@ -16,6 +16,7 @@ CHANGES = "changes"
 
 COMPACTION_CHECK_INTERVAL = 16
 COMPACTION_SHARE = 0.25
+MAX_CHANGE_SETS = 2048
 
 
 class MergeTable:
@@ -56,8 +57,7 @@ class MergeTable:
         """Take in versions of non-null keys, and compact once they add up to a good share of the table."""
         with self._log.commit(CHANGES) as folder:
             latest_per_key(rows.select(self._schema.names), self._key, self._version).write.parquet(folder)
-        base, changes = self._current()
-        if len(changes) % COMPACTION_CHECK_INTERVAL == 0 and self._size(changes) >= COMPACTION_SHARE * self._size(base):
+        if self._log.newest().number % COMPACTION_CHECK_INTERVAL == 0 and self._is_worth_compacting():
             self.compact()
 
     def compact(self) -> None:
@@ -79,6 +79,12 @@ class MergeTable:
         winners = latest_per_key(changes.unionByName(rivals), self._key, self._version)
         return untouched.unionByName(winners).select(self._schema.names)
 
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The latest row of each key that occurs in `rows`. While those are few, no other row is shuffled."""
+        base, changes = (self._log.read(commits, self._schema) for commits in self._current())
+        wanted = base.unionByName(changes).join(rows.select(self._key), self._key, "left_semi")
+        return latest_per_key(wanted, self._key, self._version)
+
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. They are never removed here; hand them to a retention job."""
         base, _ = self._current()
@@ -93,6 +99,10 @@ class MergeTable:
             changes.append(commit)
         return [], changes
 
+    def _is_worth_compacting(self) -> bool:
+        base, changes = self._current()
+        return len(changes) >= MAX_CHANGE_SETS or self._size(changes) >= COMPACTION_SHARE * self._size(base)
+
     def _size(self, commits: Sequence[Commit]) -> int:
         return sum(files.size_in_bytes(self._log.spark, commit.path) for commit in commits)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tonearm.session import is_local
 from tonearm.sources import files
 from tonearm.sources.scratch import scratch_path, scratch_scope
 
@@ -89,10 +90,14 @@ def start_merging(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, poll_interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and Spark's default of 200 is meant for clusters.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts, so the session can be put back at once.
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     finally:

@@ -10,6 +10,7 @@ from tonearm.plans.cleaning import clean_tracks
 from tonearm.plans.model import TrackModel
 from tonearm.plans.updates import decade_moves, latest_decades, score_updates
 from tonearm.schema import TRACKS, UPDATE_STAMP, UPDATE_VERSION, schema_of
+from tonearm.sources.scratch import materialize
 from tonearm.sources.tables import MergeTable, TotalsTable
 from tonearm.streaming.runner import first_deliveries, read_appended, start_appending, start_batches, start_merging
 
@@ -57,9 +58,9 @@ def start_decade_counts(updates: DataFrame, folder: str, poll_interval: str | No
     known = MergeTable(spark, f"{folder}/tracks", TRACK_DECADES, "id", UPDATE_VERSION)
 
     def count_batch(batch: DataFrame, name: str) -> None:
-        arrived = latest_decades(batch)
+        arrived = materialize(latest_decades(batch), "arrived")
         # The counts go first, as they depend on what was known before. Each step is safe to repeat.
-        counts.add(decade_moves(known.read(), arrived), name)
+        counts.add(decade_moves(known.read_keys(arrived), arrived), name)
         known.merge(arrived)
 
     return start_batches(updates, count_batch, folder, poll_interval)
