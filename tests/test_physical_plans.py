@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tonearm.functions.numbers import NUMBER_PATTERN
 from tonearm.jobs.index import load_index
 from tonearm.plans.recommendations import recommend, recommend_requested
 from tonearm.queries import artists, catalog, genres, metadata, trends
@@ -29,7 +30,8 @@ def test_decade_counts_read_one_column_and_aggregate_before_the_shuffle(spark, a
 
 def test_preparing_parses_each_number_once_without_a_shuffle_or_python(spark, awkward_dir):
     plan = plan_of(catalog.prepare_tracks(spark, awkward_dir))
-    assert plan.count("RLIKE") == len(FEATURES)
+    assert plan.count(NUMBER_PATTERN) == len(FEATURES)
+    assert plan.count("concat_ws") == 1
     assert not re.search("Exchange|Python", plan)
 
 

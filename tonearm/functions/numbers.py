@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType
 NUMBER_PATTERN = r"(?i)^ *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+|nan) *+\z"
 DIGITS_PATTERN = r"^ *+[+-]?+\d++ *+\z"
 
+_PLAIN_FIELDS = r"^[-.0-9e]++(?:\|[-.0-9e]++)*+\z"
 _LONG_MAX = 2**63 - 1
 
 
@@ -22,15 +23,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def parse_number(name: str, data_type: DataType) -> Column:
+def parse_number(name: str, data_type: DataType, is_plain: str | None = None) -> Column:
     """Read a text column as `data_type`, giving null instead of failing on junk.
 
     Decimal and exponent forms, infinities and NaN are numbers; case and surrounding spaces do not
     matter. For a whole-number type the value is cut toward zero, and is null if it does not fit.
+    `is_plain` may name a column holding `all_plain`, which spares most rows the pattern match.
     """
     text = quoted(name)
     # A signed NaN is the only text that matches the pattern and fails the cast.
     value = f"if({text} RLIKE r'{NUMBER_PATTERN}', coalesce(try_cast({text} AS double), double('NaN')), NULL)"
+    if is_plain:
+        value = f"if({quoted(is_plain)}, try_cast({text} AS double), {value})"
     if isinstance(data_type, DoubleType):
         return F.expr(value)
     if isinstance(data_type, IntegralType):
@@ -39,6 +43,11 @@ def parse_number(name: str, data_type: DataType) -> Column:
     raise TypeError(f"cannot parse column {name!r} as {data_type.simpleString()}")
 
 
+def all_plain(names: Sequence[str]) -> Column:
+    """True where the text columns use no character that could lead Spark's cast to take junk for a number."""
+    return F.concat_ws("|", *names).rlike(_PLAIN_FIELDS)
+
+
 def all_finite(names: Sequence[str]) -> Column:
     """True where none of the numeric columns is null, NaN or infinite; never null."""
     tests = " AND ".join(_is_finite(name) for name in names)

@@ -30,7 +30,9 @@ def clean_tracks(raw: DataFrame) -> DataFrame:
     form; use `with_artist_list` first wherever true names are needed.
     """
     require_columns(raw.columns, TRACK_COLUMNS, "the track table")
-    return type_columns(raw, TRACKS).withColumn("artists", replace_separator(strip_list_syntax("artists")))
+    # The year is screened by itself, because many reports need no other number.
+    typed = type_columns(raw, TRACKS, screened_together=[name for name in FEATURES if name != "year"])
+    return typed.withColumn("artists", replace_separator(strip_list_syntax("artists")))
 
 
 def with_artist_list(raw: DataFrame) -> DataFrame:

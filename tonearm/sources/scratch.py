@@ -45,7 +45,8 @@ def materialize(rows: DataFrame, name: str = "rows") -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    # Dictionaries cost more time than they save on ids and measures, which are mostly distinct.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
