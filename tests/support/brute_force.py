@@ -40,6 +40,7 @@ class Catalog:
         self.ids = [row[0] for row in rows]
         self.labels = [row[1] for row in rows]
         self.credits = [set(row[-1]) for row in rows]
+        self.leads = [row[-1][:1] for row in rows]
         self.features = np.array([row[2:-1] for row in rows], dtype=float)
         self.deviations = self.features.std(axis=0, ddof=1)
 
@@ -75,11 +76,15 @@ class Catalog:
         return {track_id: (title, cover_url) for track_id, title, cover_url in documents}
 
     @cached_property
-    def genres(self) -> list[set[str]]:
+    def genres_of_artist(self) -> dict[str, set[str]]:
         by_artist = defaultdict(set)
         for artist, genre in self.sql(f"WITH {GENRE_PAIRS} FROM pairs").fetchall():
             by_artist[artist].add(genre)
-        return [{genre for artist in artists for genre in by_artist[artist]} for artists in self.credits]
+        return by_artist
+
+    @cached_property
+    def genres(self) -> list[set[str]]:
+        return [{genre for artist in artists for genre in self.genres_of_artist[artist]} for artists in self.credits]
 
     def scored(self, statement: str, *columns: str) -> tuple[list[tuple], np.ndarray]:
         """The `columns` of the prepared rows that `statement` selects, and their scores."""

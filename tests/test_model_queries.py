@@ -280,13 +280,14 @@ def test_exposure(spark, data_dir, catalog):
 
 
 def test_genre_agreement(spark, data_dir, catalog):
-    genres, verdicts = defaultdict(set), defaultdict(list)
-    for track_id, names in zip(catalog.ids, catalog.genres, strict=True):
-        genres[track_id] |= names
+    leads, outcomes = defaultdict(list), defaultdict(list)
+    for track_id, lead in zip(catalog.ids, catalog.leads, strict=True):
+        leads[track_id] += lead
+    genres = {track_id: catalog.genres_of_artist[min(names, default=None)] for track_id, names in leads.items()}
     for _, rank, seed_id, track_id, *_ in catalog.requested_lists(catalog.clusters):
         if track_id != seed_id and genres[seed_id] and genres[track_id]:
-            verdicts[rank].append(bool(genres[seed_id] & genres[track_id]))
-    expected = [(rank, len(shared), sum(shared), np.mean(shared)) for rank, shared in verdicts.items()]
+            outcomes[rank].append(bool(genres[seed_id] & genres[track_id]))
+    expected = [(rank, len(shared), sum(shared), np.mean(shared)) for rank, shared in outcomes.items()]
     assert_same_rows(recommendations.recommendation_genre_agreement(spark, data_dir), expected)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.functions.text import list_elements
 from tonearm.operators.joins import lookup_join
+from tonearm.operators.profiling import value_counts
 from tonearm.operators.ranking import RANK
-from tonearm.plans.artists import per_credited_artist
 from tonearm.plans.genres import artist_genre_pairs
 from tonearm.plans.seeds import SEED_ID, SEED_LABEL, request_counts
 from tonearm.schema import ARTIST_LIST, LABEL
@@ -25,27 +26,18 @@ def search_recall(exact: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def genre_agreement(prepared: DataFrame, lists: DataFrame, artist_genres: DataFrame) -> DataFrame:
-    """Per rank, how often a recommended track shares a genre with its seed.
+    """Per rank, how often the lead artists of a recommended track and of its seed share a genre.
 
-    The model never sees genres, so this tests it against independent evidence. A row is `compared` if it is
-    not the seed and both tracks have a genre. `prepared` must carry the artist lists.
+    The model never sees genres, so this tests it against independent evidence. A row is `compared` if it
+    is not the seed and both leads, the first names in the artist lists of `prepared`, have a genre.
     """
-    credits = materialize(per_credited_artist(prepared.select("id", ARTIST_LIST)).distinct(), "credits")
-    tagged = lookup_join(credits, artist_genre_pairs(artist_genres), "artist").select("id", "genre").distinct()
-    genres = materialize(tagged, "genres")
-    others = materialize(lists.where(F.col("id") != F.col(SEED_ID)).select(SEED_LABEL, RANK, SEED_ID, "id"), "lists")
-
-    ends = lookup_join(others.unpivot([SEED_LABEL, RANK], [SEED_ID, "id"], "end", "id"), genres, "id")
-    is_seed = F.col("end") == SEED_ID
-    by_genre = ends.groupBy(SEED_LABEL, RANK, "genre").agg(
-        F.bool_or(is_seed).alias("of_seed"), F.bool_or(~is_seed).alias("of_track")
-    )
-    by_row = by_genre.groupBy(SEED_LABEL, RANK).agg(
-        (F.bool_or("of_seed") & F.bool_or("of_track")).alias("compared"),
-        F.bool_or(F.col("of_seed") & F.col("of_track")).alias("agreeing"),
-    )
-    counts = [F.count_if(name).alias(name) for name in ("compared", "agreeing")]
-    totals = by_row.where("compared").groupBy(RANK).agg(*counts)
+    pairs = materialize(artist_genre_pairs(artist_genres), "pairs")
+    couples = materialize(_lead_couples(prepared, lists, pairs), "couples")
+    # Only the artist with fewer genres is expanded, so one who has hundreds costs no more than the other.
+    genres = lookup_join(couples, pairs.withColumnRenamed("artist", "narrow"), "narrow")
+    shared = lookup_join(genres, pairs.withColumnRenamed("artist", "broad"), ["broad", "genre"], "left_semi")
+    agreeing = shared.drop("genre").distinct().groupBy(RANK).agg(F.sum("count").alias("agreeing"))
+    totals = couples.groupBy(RANK).agg(F.sum("count").alias("compared")).join(agreeing, RANK, "left").fillna(0)
     return totals.withColumn("share", F.col("agreeing") / F.col("compared"))
 
 
@@ -61,3 +53,18 @@ def exposure(prepared: DataFrame, lists: DataFrame, requests: DataFrame) -> Data
         F.sum("requests").alias("requests"), F.count("*").alias("labels"), F.min(RANK).alias("best_rank")
     )
     return prepared.select("id").distinct().join(shown, "id", "left").fillna(0, ["requests", "labels"])
+
+
+def _lead_couples(prepared: DataFrame, lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The `count` of list rows per rank and couple of lead artists, of whom `narrow` has the fewer genres."""
+    first_name = F.get(list_elements(F.col(ARTIST_LIST)), 0)
+    names = materialize(prepared.groupBy("id").agg(F.min(first_name).alias("artist")), "leads")
+    with_genres = lookup_join(names, value_counts(pairs, "artist"), "artist")
+    leads = with_genres.select("id", F.struct("n", "artist").alias("lead"))
+
+    others = lists.where(F.col("id") != F.col(SEED_ID))
+    ends = materialize(others.select(SEED_LABEL, RANK, F.explode(F.array(SEED_ID, "id")).alias("id")), "ends")
+    rows = lookup_join(ends, leads, "id").groupBy(SEED_LABEL, RANK).agg(
+        F.min("lead")["artist"].alias("narrow"), F.max("lead")["artist"].alias("broad"), F.count("*").alias("leads")
+    )
+    return rows.where(F.col("leads") == 2).groupBy(RANK, "narrow", "broad").count()

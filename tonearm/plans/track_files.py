@@ -68,10 +68,11 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
 def _classified(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Lines with their layout and `status`; `fields` is null unless the line is accepted."""
     line = F.col("csv_line")
-    split = evaluate_once(lookup_join(lines, layouts, "file_name").withColumn("fields", split_fields(line)))
+    needed = layouts.select("file_name", "header", "slots", F.array_size("names").alias("field_count"))
+    split = evaluate_once(lookup_join(lines, needed, "file_name").withColumn("fields", split_fields(line)))
     status = (
         F.when(line.isNull() | (line == "") | (line == F.col("header")), SKIPPED)
-        .when(F.array_size("fields") == F.array_size("names"), ACCEPTED)
+        .when(F.array_size("fields") == F.col("field_count"), ACCEPTED)
         .otherwise(QUARANTINED)
     )
     return split.withColumn(STATUS, status).withColumn("fields", F.when(_has_status(ACCEPTED), F.col("fields")))

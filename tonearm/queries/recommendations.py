@@ -119,7 +119,7 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_genre_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rank, how often the repeatable lists of the requested songs stay within the song's genres."""
+    """Per rank, how often the repeatable lists of the requested songs keep to a genre of the song's lead artist."""
     index = track_index(spark, data_dir, REPEATABLE_MODEL, ARTIST_LIST)
     lists = recommendations.recommend_requested(index, _requests(spark, data_dir))
     return evaluation.genre_agreement(index, lists, read_table(spark, data_dir, "artist_genres"))

@@ -25,15 +25,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, ahead of costly parsing: a table of few row groups is dealt out to all cores.
+    """Like `read_table`, ahead of costly parsing: a scan that would leave most cores idle is dealt out to all.
 
-    A row group is read by one task. A table that has enough of them, as any large one does, is not shuffled.
+    A row group is read by one task. A table with enough row groups and splits, as any large one has, is
+    not shuffled.
     """
     scan = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if estimated_bytes(scan) < SPREAD_FROM_BYTES or len(file_uris := scan.inputFiles()) > _MAX_FOOTERS_READ:
         return scan
-    if 2 * sum(_row_groups(spark, file_uri) for file_uri in file_uris) >= cores:
+    row_groups = sum(_row_groups(spark, file_uri) for file_uri in file_uris)
+    if 2 * row_groups >= cores and 2 * scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, "_metadata.row_index")
 
