@@ -21,6 +21,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text, with no list of fields cut short."""
+    return result._jdf.queryExecution().executedPlan().treeString(True, False, 1000, False, False)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support.compare import plan_of
 from tonearm.functions.numbers import NUMBER_PATTERN
 from tonearm.jobs.index import load_index
 from tonearm.plans.recommendations import recommend, recommend_requested
@@ -13,10 +14,6 @@ from tonearm.schema import FEATURES
 from tonearm.sources.parquet import read_table
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().treeString(True, False, 1000, False, False)
-
-
 @pytest.fixture(scope="module")
 def saved_index(spark, awkward_dir):
     return load_index(spark, built_index_dir(spark, awkward_dir)).tracks()

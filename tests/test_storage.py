@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.stops import stopped_before_marking
 from tonearm.schema import schema_of
 from tonearm.sources import files, parquet, tables
@@ -72,7 +73,7 @@ def test_a_hot_key_of_the_base_is_split_when_changes_are_laid_over_it(spark, tab
     table.merge(small_table(spark, [("a", "x", 1)], VERSIONED))
     content = table.read()
     assert len(content.collect()) == 40_001
-    assert "skew=true" in content._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(content)
 
 
 def test_a_replayed_batch_counts_once(spark, tmp_path):
@@ -103,11 +104,18 @@ def test_a_cluster_must_name_its_shared_folder(master):
     assert shared_folder(configured) == "hdfs:///x"
 
 
-@pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(1000, True), (1, False)])
-def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path, monkeypatch, row_group_size, is_shuffled):
+@pytest.mark.parametrize(
+    ("row_group_size", "split_size", "is_shuffled"), [(1000, "128m", True), (1, "128m", True), (1, "1k", False)]
+)
+def test_only_a_scan_that_would_leave_cores_idle_is_dealt_out(
+    spark, tmp_path, monkeypatch, configure, row_group_size, split_size, is_shuffled
+):
     monkeypatch.setattr(parquet, "SPREAD_FROM_BYTES", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    configure("spark.sql.files.maxPartitionBytes", split_size)
     (folder := tmp_path / "with space").mkdir()
     pq.write_table(pa.table({"x": [1] * 1000}), folder / "t.parquet", row_group_size=row_group_size)
-    sizes = parquet.read_spread(spark, str(folder), "t").rdd.glom().map(len).collect()
-    assert sum(sizes) == 1000
-    assert (max(sizes) < 1000) == (is_shuffled and spark.sparkContext.defaultParallelism > 2)
+    scan = parquet.read_spread(spark, str(folder), "t")
+    sizes = [row["count"] for row in scan.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 250
+    assert ("Exchange" in plan_of(scan)) == is_shuffled
