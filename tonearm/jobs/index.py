@@ -37,14 +37,15 @@ class SavedIndex:
             self.table.merge(index_changes(updates, self.model))
 
 
-def save_model(spark: SparkSession, model: TrackModel, folder: str) -> None:
-    """Write feature order, deviations, loadings and centroids as JSON."""
-    files.write_text(spark, f"{folder}/{MODEL_FILE}", model.to_json())
+def save_model(spark: SparkSession, model: TrackModel, model_dir: str) -> None:
+    """Save feature order, deviations, loadings and centroids as JSON, in place of any earlier model."""
+    with CommitLog(spark, model_dir).commit("model") as folder:
+        files.write_text(spark, f"{folder}/{MODEL_FILE}", model.to_json())
 
 
-def load_model(spark: SparkSession, folder: str) -> TrackModel:
-    """Read a model that `save_model` wrote."""
-    return TrackModel.from_json(files.read_text(spark, f"{folder}/{MODEL_FILE}"))
+def load_model(spark: SparkSession, model_dir: str) -> TrackModel:
+    """The model that was last saved in `model_dir`."""
+    return TrackModel.from_json(files.read_text(spark, f"{_newest_folder(spark, model_dir)}/{MODEL_FILE}"))
 
 
 def build_index(
@@ -57,18 +58,16 @@ def build_index(
     prepared = prepare_tracks(read_catalog(spark, catalog_path))
     model = fit_track_model(prepared, settings)
     with CommitLog(spark, index_dir).commit("fit") as folder:
-        save_model(spark, model, folder)
+        save_model(spark, model, f"{folder}/model")
         _index_table(spark, folder, model).replace(model.place(prepared))
     return load_index(spark, index_dir)
 
 
 def load_index(spark: SparkSession, index_dir: str) -> SavedIndex:
     """The index that was last built in `index_dir`."""
-    fit = CommitLog(spark, index_dir).newest()
-    if fit is None:
-        raise FileNotFoundError(f"no index has been built in {index_dir}")
-    model = load_model(spark, fit.path)
-    return SavedIndex(model, _index_table(spark, fit.path, model))
+    folder = _newest_folder(spark, index_dir)
+    model = load_model(spark, f"{folder}/model")
+    return SavedIndex(model, _index_table(spark, folder, model))
 
 
 def precompute_recommendations(index: DataFrame, path: str) -> DataFrame:
@@ -77,6 +76,13 @@ def precompute_recommendations(index: DataFrame, path: str) -> DataFrame:
         return save_table(recommend_all_tracks(index), path)
 
 
+def _newest_folder(spark: SparkSession, path: str) -> str:
+    newest = CommitLog(spark, path).newest()
+    if newest is None:
+        raise FileNotFoundError(f"nothing has been saved in {path}")
+    return newest.path
+
+
 def _index_table(spark: SparkSession, folder: str, model: TrackModel) -> MergeTable:
     fields = [
         TRACKS["id"],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonearm.operators.layout import fits_broadcast
 
 HOT_KEY_SHARE = 0.01
-MAX_SALTS = 1024
+SALTS_PER_CORE = 4
 
 _SALT = "_salt"
 
@@ -25,7 +25,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str
 
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
     hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
-    salts = min(MAX_SALTS, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    salts = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     copies = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
 
     # The input partition tells equal rows apart and, unlike a random number, is the same in a retried task.

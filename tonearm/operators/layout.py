@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_SKETCH_TASKS = 1 << 15
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which costs no job. For a scan it follows the size of the files."""
@@ -15,6 +17,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Cap the number of tasks that build sketches, because one task has to merge all sketches of a group."""
+    return rows.coalesce(MAX_SKETCH_TASKS)
+
+
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed below `rows`.
 

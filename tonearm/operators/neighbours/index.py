@@ -37,6 +37,7 @@ MIN_CELL_ROWS = 8192
 MAX_CELL_ROWS = 200_000
 MAX_CELL_VALUES = 1 << 23
 CELLS_PER_CORE = 2
+MAX_PARTITIONS = 1 << 16
 
 # Only the largest groups are cut, which bounds what is collected. Further large groups are sharded.
 MAX_CUT_GROUPS = 4096
@@ -85,7 +86,7 @@ class NeighbourIndex:
         self._candidates = grouped.withColumns({CELL: self._cells.home_cell(), _SHARD: F.lit(0)})
         self._shards: DataFrame | None = None
         # Cells are few and heavy, so they get about a partition each instead of the session's number.
-        self._partitions = max(cores, 2 * sum(sizes.values()) // cell_rows) if sizes else None
+        self._partitions = max(cores, min(2 * sum(sizes.values()) // cell_rows, MAX_PARTITIONS)) if sizes else None
         if oversized:
             self._relieve_crowded_cells()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tonearm.functions.numbers import finite_or_null, quoted
+from tonearm.operators.layout import for_sketching
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -46,7 +47,7 @@ def describe_numeric(rows: DataFrame, names: Sequence[str], rank_error: float =
     placeholders = rows.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit(list(names))).alias("column_name"), F.lit(None).cast("double").alias("value")
     )
-    values = finite_values(rows, names, [], "column_name").unionByName(placeholders)
+    values = finite_values(for_sketching(rows), names, [], "column_name").unionByName(placeholders)
     return values.groupBy("column_name").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
@@ -59,7 +60,7 @@ def describe_numeric(rows: DataFrame, names: Sequence[str], rank_error: float =
 
 def quartiles_by(rows: DataFrame, key: str, names: Sequence[str], rank_error: float = 0.004) -> DataFrame:
     """Count and approximate quartiles of each column's finite values, per `key` and `feature`."""
-    values = finite_values(rows, names, [key], "feature")
+    values = finite_values(for_sketching(rows), names, [key], "feature")
     return values.groupBy(key, "feature").agg(F.count("value").alias("n"), *_quartiles(rank_error))
 
 

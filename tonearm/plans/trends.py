@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import decade_label, decade_start, list_elements, track_label
+from tonearm.operators.layout import for_sketching
 from tonearm.operators.profiling import distinct_count, finite_values, quartiles_by, value_counts
 from tonearm.schema import ARTIST_LIST, AUDIO_MEASURES, SUMMARY_MEASURES, UNIT_MEASURES
 
@@ -66,7 +67,7 @@ def approx_distinct_per_decade(tracks: DataFrame) -> DataFrame:
     `tracks` are cleaned and carry their artist list. One pass builds fixed-size sketches, so the shuffle
     does not grow with the number of distinct values.
     """
-    credits = with_decade(tracks).select(
+    credits = with_decade(for_sketching(tracks)).select(
         "decade",
         "id",
         track_label("artists", "name").alias("song"),

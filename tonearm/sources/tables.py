@@ -71,8 +71,8 @@ class MergeTable:
         if not change_commits:
             return base
         changes = self._log.read(change_commits, self._schema)
-        # The keys stay a plain scan: Spark broadcasts them while they are few, and otherwise adaptive execution
-        # can split a hot key of the base, which it cannot opposite an aggregate.
+        # Spark broadcasts the keys while they are few. Beyond that, adaptive execution splits a hot key of the
+        # base, but only as long as the other side is a plain scan, so the keys are not made distinct.
         keys = changes.select(self._key)
         untouched = base.join(keys, self._key, "left_anti")
         rivals = base.where(F.col(self._version[-1]).isNotNull()).join(keys, self._key, "left_semi")
