@@ -15,6 +15,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, so start-up costs matter more than peak speed.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.buffer.pageSize": "1m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -27,8 +32,9 @@ def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[
     """Changes a session setting for one test."""
 
     def set_until_the_end(name: str, value: str) -> None:
+        before = spark.conf.get(name, None)
         spark.conf.set(name, value)
-        request.addfinalizer(lambda: spark.conf.unset(name))
+        request.addfinalizer(lambda: spark.conf.unset(name) if before is None else spark.conf.set(name, before))
 
     return set_until_the_end
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.datasets import csv_file, document, request, track, update, write_tables
-from tonearm.cli import main
+from tonearm.cli import TOKEN_VARIABLE, main
 from tonearm.jobs.catalog import LiveCatalog
 from tonearm.streaming.requests import read_playlists
 
@@ -41,3 +41,9 @@ def test_named_queries(folder, capsys):
     assert "Twin Title" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="choose from.*tracks_per_decade"):
         main(["query", "nothing", folder])
+
+
+def test_fetching_needs_a_token(spark, monkeypatch):
+    monkeypatch.delenv(TOKEN_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match=TOKEN_VARIABLE):
+        main(["fetch", "catalog", "documents", "answers", "https://tracks.example"])

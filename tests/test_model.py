@@ -72,6 +72,18 @@ def test_the_variance_rule_can_pick_the_components(spark):
     assert len(fit_projection(tracks.where("id IN ('t1', 't2')"), None).loadings) == 1
 
 
+def test_a_model_can_leave_features_out(spark):
+    tracks = prepared(spark, [track(f"t{number}", sound=number % 2, popularity=str(number)) for number in range(20)])
+    model = fit_track_model(tracks, replace(DEFAULT_MODEL, components=1, features=("energy", "tempo")))
+    assert_same_rows(model.place(tracks).groupBy("cluster_pca", "dist").count(), [(0, 0.0, 10), (1, 0.0, 10)])
+
+
+@pytest.mark.parametrize("wrong", [{"clusters": 0}, {"features": ("energy", "mood")}], ids=str)
+def test_impossible_settings_are_refused(wrong):
+    with pytest.raises(ValueError, match="at least 1|mood"):
+        replace(DEFAULT_MODEL, **wrong)
+
+
 def test_ties_go_to_the_lowest_centroid_and_an_idle_one_stays(spark):
     rows = np.array([[0.1, 0.7]] * 7 + [[5, 5], [7, 5], [6, 9]])
     start = np.array([[0.1, 0.7], [0.1, 0.7], [5, 5], [7, 5], [99, 99]])

@@ -121,7 +121,8 @@ def test_playlists(spark, awkward_dir, index_dir, folder, run_roughly):
     assert_same_rows(requests.read_playlists(spark, folder), rows_of(in_one_batch.select(requests.PLAYLISTS.names)))
 
 
-def test_coverage(spark, awkward_dir, folder, run_roughly):
+def test_coverage_in_any_session_time_zone(spark, awkward_dir, folder, run_roughly, configure):
+    configure("spark.sql.session.timeZone", "Asia/Kolkata")
     prepared = prepared_tracks(spark, awkward_dir)
     run_roughly("song_requests", lambda stream: requests.start_coverage(stream, prepared, folder), "batch-2")
     assert_matches_sql(requests.read_coverage(spark, folder), awkward_dir, streams.STREAM_REQUEST_COVERAGE_SQL)

@@ -66,9 +66,11 @@ def index(
     clusters: int = DEFAULT_MODEL.clusters,
     seed: int = DEFAULT_MODEL.seed,
     start: Start = DEFAULT_MODEL.start,
+    features: str = ",".join(DEFAULT_MODEL.features),
 ) -> None:
     """Fit the model and save the search index. With 0 components, the variance rule picks their number."""
-    build_index(spark, catalog, index_dir, ModelSettings(components or None, clusters, seed=seed, start=start))
+    settings = ModelSettings(components or None, clusters, seed=seed, start=start, features=tuple(features.split(",")))
+    build_index(spark, catalog, index_dir, settings)
 
 
 @_command
@@ -114,6 +116,8 @@ def refresh(spark: SparkSession, updates: str, index_dir: str) -> None:
 @_command
 def fetch(spark: SparkSession, catalog: str, documents: str, answers: str, url: str, rate: float = 10.0) -> None:
     """Fetch missing documents at `rate` calls a second, with the token in TONEARM_PROVIDER_TOKEN."""
+    if TOKEN_VARIABLE not in os.environ:
+        raise SystemExit(f"set {TOKEN_VARIABLE} to the provider's access token")
     provider, limit = HttpProvider(url, os.environ[TOKEN_VARIABLE]), RateLimit(rate)
     fetch_missing_documents(read_catalog(spark, catalog), spark.read.parquet(documents), answers, provider, limit)
 

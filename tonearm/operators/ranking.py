@@ -18,7 +18,10 @@ _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
 def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
-    """The first `n` rows in `order`, behind a `rank` column. Each task hands on at most `n` rows."""
+    """The first `n` rows in `order`, behind a `rank` column.
+
+    Each task hands on at most `n` rows, and the unpartitioned window that Spark warns of sees only `n`.
+    """
     position = F.row_number().over(Window.orderBy(*order)) - 1
     return rows.orderBy(*order).limit(n).select(position.alias(RANK), "*")
 

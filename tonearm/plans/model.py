@@ -13,7 +13,7 @@ from tonearm.operators import kmeans
 from tonearm.operators.kmeans_start import digest_start, seeded_start
 from tonearm.operators.pca import Moments, Projection, column_moments
 from tonearm.plans.features import VARIANCE_THRESHOLD, shares_within
-from tonearm.schema import CLUSTER, FEATURES, TRACK_ORDER
+from tonearm.schema import CLUSTER, FEATURES, TRACK_ORDER, require_columns
 
 # A seeded fit has settled once a pass lowers its cost by less than this share.
 SETTLED_GAIN = 1e-3
@@ -38,6 +38,12 @@ class ModelSettings:
     iterations: int = 20
     seed: int = 1224
     start: Start = Start.SEEDED
+    features: tuple[str, ...] = FEATURES
+
+    def __post_init__(self) -> None:
+        if self.clusters < 1:
+            raise ValueError(f"clusters must be at least 1, not {self.clusters}")
+        require_columns(FEATURES, self.features, "the list of track features")
 
 
 DEFAULT_MODEL = ModelSettings()
@@ -88,7 +94,7 @@ def fit_track_model(prepared: DataFrame, settings: ModelSettings = DEFAULT_MODEL
 
 def fit_track_models(prepared: DataFrame, settings: ModelSettings, cluster_counts: Sequence[int]) -> list[TrackModel]:
     """One model for each cluster count. They share their projection and their passes over the tracks."""
-    feature_moments = column_moments(prepared, FEATURES)
+    feature_moments = column_moments(prepared, settings.features)
     projection = _projection(feature_moments, settings.components)
     scored, moments = projection.transform(prepared), projection.score_moments(feature_moments)
     if settings.start == Start.SEEDED:
