@@ -10,6 +10,7 @@ from tests.support.brute_force import Catalog, nearest_centroid
 from tests.support.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 from tests.support.datasets import awkward_tables, csv_file, document, file_lines, frame, track, update
 from tests.support.stops import stopped_before_marking
+from tonearm.jobs import index as index_job
 from tonearm.jobs.catalog import LiveCatalog, clean_catalog, read_catalog, validate_catalog
 from tonearm.jobs.documents import scan_documents
 from tonearm.jobs.index import build_index, load_index
@@ -156,6 +157,16 @@ def test_index_life_cycle(spark, tmp_path):
     )
 
 
+def test_a_huge_cluster_is_written_by_several_tasks(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(index_job, "MIN_ROWS_PER_WRITER", 1)
+    configure("spark.sql.adaptive.enabled", "false")
+    raw = frame(spark, "tracks_raw", [track("a"), track("b"), *[track("hit")] * 2000])
+    save_table(clean_tracks(raw).repartition(8), f"{tmp_path}/catalog")
+    tracks = build_index(spark, f"{tmp_path}/catalog", f"{tmp_path}/index").tracks()
+    rows_per_file = [row["count"] for row in tracks.groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows_per_file) == 2002 and max(rows_per_file) < 2000
+
+
 def test_malformed_lines_are_saved_unchanged(spark, tmp_path):
     lines = file_lines({"a.csv": [*csv_file([track("a")]), "", ' cut,"off ']})
     tracks, quarantine = parse_track_files(frame(spark, "track_lines", lines), str(tmp_path))

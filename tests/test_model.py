@@ -87,7 +87,8 @@ def test_impossible_settings_are_refused(wrong):
 def test_ties_go_to_the_lowest_centroid_and_an_idle_one_stays(spark):
     rows = np.array([[0.1, 0.7]] * 7 + [[5, 5], [7, 5], [6, 9]])
     start = np.array([[0.1, 0.7], [0.1, 0.7], [5, 5], [7, 5], [99, 99]])
-    [centroids] = kmeans.fit(points(spark, rows), [start], 20)
+    [(centroids, sizes)] = kmeans.fit(points(spark, rows), [start], 20)
+    assert sizes.tolist() == [7, 0, 1, 2, 0]
     assert centroids.tolist() == lloyd(rows, start).tolist()
     assert centroids[[0, 1, 4]].tolist() == start[[0, 1, 4]].tolist()
 

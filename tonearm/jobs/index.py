@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from tonearm.jobs.catalog import read_catalog
@@ -18,6 +20,7 @@ from tonearm.sources.scratch import scratch_scope
 from tonearm.sources.tables import MergeTable
 
 MODEL_FILE = "model.json"
+MIN_ROWS_PER_WRITER = 8192
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,8 @@ def build_index(
     model = fit_track_model(prepared, settings)
     with CommitLog(spark, index_dir).commit("fit") as folder:
         save_model(spark, model, f"{folder}/model")
-        _index_table(spark, folder, model).replace(model.place(prepared))
+        placed = model.place(prepared).withColumn("writer", _writer_number(spark, model))
+        _index_table(spark, folder, model).replace(placed, split_by=["writer"])
     return load_index(spark, index_dir)
 
 
@@ -76,6 +80,13 @@ def precompute_recommendations(index: DataFrame, path: str) -> DataFrame:
         return save_table(recommend_all_tracks(index), path)
 
 
+def _writer_number(spark: SparkSession, model: TrackModel) -> Column:
+    """Shares each cluster out among writers in proportion to its size, so that a huge one holds nothing up."""
+    fair_share = model.projection.fitted_rows / (2 * spark.sparkContext.defaultParallelism)
+    writers = 1 + model.cluster_sizes // max(fair_share, MIN_ROWS_PER_WRITER)
+    return F.spark_partition_id() % F.get(F.lit(writers.astype(np.int32)), CLUSTER)
+
+
 def _newest_folder(spark: SparkSession, path: str) -> str:
     newest = CommitLog(spark, path).newest()
     if newest is None:

@@ -7,6 +7,7 @@ pass over cached points, in which every task returns a count and a sum per centr
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,14 @@ _SCORES_PER_CHUNK = 1 << 16
 _CLOSE_CALL = 1e-9
 
 
-def fit(points: DataFrame, starts: Sequence[np.ndarray], iterations: int, min_gain: float = 0.0) -> list[np.ndarray]:
+class Clustering(NamedTuple):
+    """Fitted centroids, and how many rows each had in the last pass."""
+
+    centroids: np.ndarray
+    sizes: np.ndarray
+
+
+def fit(points: DataFrame, starts: Sequence[np.ndarray], iterations: int, min_gain: float = 0.0) -> list[Clustering]:
     """Run Lloyd's algorithm from each start; all of them share the same passes over `points`.
 
     Rows go to their nearest centroid, ties to the lowest number, and a centroid without rows stays put.
@@ -39,6 +47,7 @@ def fit(points: DataFrame, starts: Sequence[np.ndarray], iterations: int, min_ga
     _check_size(centroids)
     borders = np.cumsum([len(start) for start in starts])[:-1]
     zero = np.zeros((len(centroids), centroids.shape[1] + 2))
+    counts = np.zeros(len(centroids))
     with cached_blocks(points) as blocks:
         for _ in range(iterations):
             sums = reduce_batches(blocks, partial(_block_sums, fits), zero)
@@ -47,7 +56,7 @@ def fit(points: DataFrame, starts: Sequence[np.ndarray], iterations: int, min_ga
             counts, costs = sums[:, 0], sums[:, 1]
             if counts @ np.square(centroids - previous).sum(axis=1) <= min_gain * costs.sum():
                 break
-    return fits
+    return list(map(Clustering, fits, np.split(counts.astype(np.int64), borders)))
 
 
 def assign(rows: DataFrame, vector: Column, centroids: np.ndarray, cluster: str) -> DataFrame:

@@ -52,10 +52,14 @@ REPEATABLE_MODEL = ModelSettings(start=Start.FIXED)
 
 @dataclass(frozen=True)
 class TrackModel:
-    """Everything needed to place a track: a few kilobytes, whatever the size of the catalogue."""
+    """Everything needed to place a track: a few kilobytes, whatever the size of the catalogue.
+
+    `cluster_sizes` are those of the last pass of the fit, which is close enough to plan storage by.
+    """
 
     projection: Projection
     centroids: np.ndarray
+    cluster_sizes: np.ndarray
 
     def place(self, prepared: DataFrame) -> DataFrame:
         """Add each track's scores, its nearest cluster, and its `dist` from that cluster's centroid."""
@@ -70,6 +74,7 @@ class TrackModel:
             "loadings": self.projection.loadings.tolist(),
             "fitted_rows": self.projection.fitted_rows,
             "centroids": self.centroids.tolist(),
+            "cluster_sizes": self.cluster_sizes.tolist(),
         }
         return json.dumps(fields, indent=1)
 
@@ -79,7 +84,8 @@ class TrackModel:
         fields = json.loads(text)
         deviations, loadings = np.array(fields["deviations"]), np.array(fields["loadings"])
         projection = Projection(tuple(fields["features"]), deviations, loadings, fields["fitted_rows"])
-        return cls(projection, np.array(fields["centroids"]).reshape(-1, len(loadings)))
+        centroids = np.array(fields["centroids"]).reshape(-1, len(loadings))
+        return cls(projection, centroids, np.array(fields["cluster_sizes"], dtype=np.int64))
 
 
 def fit_projection(prepared: DataFrame, components: int | None = DEFAULT_MODEL.components) -> Projection:
@@ -104,7 +110,7 @@ def fit_track_models(prepared: DataFrame, settings: ModelSettings, cluster_count
         longest = digest_start(scored, moments, "id", TRACK_ORDER, max(cluster_counts))
         starts, min_gain = [longest[:k] for k in cluster_counts], 0.0
     fits = kmeans.fit(scored.select(*moments.names), starts, settings.iterations, min_gain)
-    return [TrackModel(projection, centroids) for centroids in fits]
+    return [TrackModel(projection, fit.centroids, fit.sizes) for fit in fits]
 
 
 def _projection(moments: Moments, components: int | None) -> Projection:

@@ -43,13 +43,16 @@ class MergeTable:
         """Whether anything has been committed."""
         return self._log.newest() is not None
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content. Version columns that they lack are null."""
+    def replace(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
+        """Make `rows` the whole content. Version columns that they lack are null.
+
+        `split_by` names helper columns by which a partition is shared out among several writers.
+        """
         absent = [name for name in self._version if name not in rows.columns]
         filled = rows.withColumns({name: F.lit(None).cast(self._schema[name].dataType) for name in absent})
         if self._partition_by:
             # Rebalancing gathers each partition into few files, yet splits one that is very large.
-            filled = filled.hint("rebalance", *self._partition_by)
+            filled = filled.hint("rebalance", *self._partition_by, *split_by)
         with self._log.commit(BASE) as folder:
             filled.select(self._schema.names).write.partitionBy(*self._partition_by).parquet(folder)
 
