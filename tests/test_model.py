@@ -8,6 +8,7 @@ import pytest
 from tests.support.brute_force import lloyd
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.datasets import awkward_tables, frame, request, track, write_tables
+from tests.support.results import results_over
 from tonearm.operators import kmeans, matrices
 from tonearm.operators.pca import Projection, column_moments, scale_columns
 from tonearm.operators.silhouette import silhouette_by_cluster
@@ -146,5 +147,5 @@ def one_track_dir(tmp_path_factory):
         streams.stream_recommend_requests,
     ],
 )
-def test_under_two_tracks_give_no_rows(spark, data_dir, query):
-    assert rows_of(query(spark, data_dir)) == []
+def test_under_two_tracks_give_no_rows(spark, empty_dir, one_track_dir, data_dir, query):
+    assert rows_of(results_over(spark, query, empty_dir, one_track_dir)[data_dir].result()) == []

@@ -1,13 +1,13 @@
 """The queries that rest on a fitted model, against brute force."""
 
 from collections import Counter, defaultdict
-from functools import cache
 
 import numpy as np
 import pytest
 
 from tests.support.brute_force import Catalog, distances, first_ten, nearest_centroid
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.results import results_over
 from tonearm.queries import clusters, features, recommendations, similarity, streams, updates
 from tonearm.queries.sql_views import IS_COMPLETE
 from tonearm.schema import FEATURES
@@ -23,15 +23,16 @@ def catalog(data_dir):
     return Catalog(data_dir)
 
 
-@cache
-def centroid_report(spark, data_dir):
-    return sorted(rows_of(clusters.kmeans_fit(spark, data_dir)))
+@pytest.fixture
+def run(spark, awkward_dir, sample_dir, data_dir):
+    """Gives the result of a query over the test's data folder."""
+    return lambda query: results_over(spark, query, awkward_dir, sample_dir)[data_dir].result()
 
 
 @pytest.fixture
-def index_centroids(spark, data_dir):
+def index_centroids(run):
     """The centroids of the search index. Every query on that index must arrive at the same ones."""
-    return np.array([row[1:7] for row in centroid_report(spark, data_dir)])
+    return np.array([row[1:7] for row in sorted(rows_of(run(clusters.kmeans_fit)))])
 
 
 @pytest.fixture
@@ -48,69 +49,69 @@ def favourite(catalog, index_clusters):
     return label, int(index_clusters[seed]), catalog.top_ten(seed, index_clusters)
 
 
-def test_loadings(spark, data_dir, catalog):
+def test_loadings(run, catalog):
     expected = [
         (number, *pair) for number, row in enumerate(catalog.loadings, 1) for pair in zip(FEATURES, row, strict=True)
     ]
-    assert_same_rows(features.pca_loadings(spark, data_dir), expected)
+    assert_same_rows(run(features.pca_loadings), expected)
 
 
-def test_explained_variance(spark, data_dir, catalog):
+def test_explained_variance(run, catalog):
     expected = zip(range(1, 16), catalog.shares, catalog.shares.cumsum(), [100.0] * 15, strict=True)
-    assert_same_rows(features.explained_variance(spark, data_dir), expected)
+    assert_same_rows(run(features.explained_variance), expected)
 
 
-def test_variance_rule(spark, data_dir, catalog):
+def test_variance_rule(run, catalog):
     within = [running for running in catalog.shares.cumsum() if running <= 0.7]
-    assert_same_rows(features.choose_components(spark, data_dir), [(0.7, len(within), within[-1])])
+    assert_same_rows(run(features.choose_components), [(0.7, len(within), within[-1])])
 
 
-def test_scores(spark, data_dir, catalog):
+def test_scores(run, catalog):
     assert_same_rows(
-        features.pca_project(spark, data_dir), zip(catalog.ids, catalog.labels, *catalog.scores.T, strict=True)
+        run(features.pca_project), zip(catalog.ids, catalog.labels, *catalog.scores.T, strict=True)
     )
 
 
-def test_feature_vectors(spark, data_dir, catalog):
-    found = [(*row[:2], *row[2], *row[3], *row[4]) for row in rows_of(features.feature_vectors(spark, data_dir))]
+def test_feature_vectors(run, catalog):
+    found = [(*row[:2], *row[2], *row[3], *row[4]) for row in rows_of(run(features.feature_vectors))]
     values = np.hstack([catalog.features, catalog.features / catalog.deviations, catalog.scores])
     assert_same_rows(found, zip(catalog.ids, catalog.labels, *values.T, strict=True))
 
 
-def test_map_density(spark, data_dir, catalog):
+def test_map_density(run, catalog):
     cells = Counter(map(tuple, np.floor(catalog.scores[:, :2] / 0.25).astype(int).tolist()))
-    assert_same_rows(clusters.cluster_map_density(spark, data_dir), [(*cell, n) for cell, n in cells.items()])
+    assert_same_rows(run(clusters.cluster_map_density), [(*cell, n) for cell, n in cells.items()])
 
 
-def test_index_centroids_are_settled_and_tight(spark, data_dir, catalog, index_centroids, index_clusters):
+def test_index_centroids_are_settled_and_tight(run, catalog, index_centroids, index_clusters):
     costs = distances(catalog.scores, index_centroids[index_clusters]) ** 2
     expected = [
         (number, int((index_clusters == number).sum()), costs[index_clusters == number].sum()) for number in range(50)
     ]
-    assert_same_rows([(row[0], *row[7:]) for row in centroid_report(spark, data_dir)], expected)
+    assert_same_rows([(row[0], *row[7:]) for row in sorted(rows_of(run(clusters.kmeans_fit)))], expected)
 
     assert costs.sum() <= 1.02 * (distances(catalog.scores, catalog.centroids[catalog.clusters]) ** 2).sum()
     means = np.array([catalog.scores[index_clusters == number].mean(axis=0) for number in range(50)])
     assert (nearest_centroid(catalog.scores, means) == index_clusters).mean() >= 0.97
 
 
-def test_saved_index(spark, data_dir, catalog, index_clusters):
+def test_saved_index(run, catalog, index_clusters):
     expected = zip(catalog.ids, catalog.labels, *catalog.scores.T, index_clusters.tolist(), strict=True)
-    assert_same_rows(clusters.build_track_index(spark, data_dir), expected)
+    assert_same_rows(run(clusters.build_track_index), expected)
 
 
-def test_cluster_map(spark, data_dir, catalog, index_clusters):
+def test_cluster_map(run, catalog, index_clusters):
     expected = zip(catalog.ids, catalog.labels, *catalog.scores.T[:2], index_clusters.tolist(), strict=True)
-    assert_same_rows(clusters.cluster_map(spark, data_dir), expected)
+    assert_same_rows(run(clusters.cluster_map), expected)
 
 
-def test_repeatable_clusters(spark, data_dir, catalog):
+def test_repeatable_clusters(run, catalog):
     dists = distances(catalog.scores, catalog.centroids[catalog.clusters])
     expected = zip(catalog.ids, catalog.labels, catalog.clusters.tolist(), dists, strict=True)
-    assert_same_rows(clusters.reproducible_clusters(spark, data_dir), expected)
+    assert_same_rows(run(clusters.reproducible_clusters), expected)
 
 
-def test_cluster_count_sweep(spark, data_dir, catalog):
+def test_cluster_count_sweep(run, catalog):
     expected = []
     for k in (10, 25, 50, 100):
         centroids = catalog.fixed_centroids(k)
@@ -118,19 +119,19 @@ def test_cluster_count_sweep(spark, data_dir, catalog):
         sizes = list(Counter(nearest).values())
         cost = (distances(catalog.scores, centroids[nearest]) ** 2).sum()
         expected.append((k, len(sizes), max(sizes), cost, sum(size * size for size in sizes)))
-    assert_same_rows(clusters.cluster_count_sweep(spark, data_dir), expected)
+    assert_same_rows(run(clusters.cluster_count_sweep), expected)
 
 
-def test_cluster_profile(spark, data_dir, catalog):
+def test_cluster_profile(run, catalog):
     expected = []
     for cluster in set(catalog.clusters.tolist()):
         members = catalog.clusters == cluster
         dists = distances(catalog.scores[members], catalog.centroids[cluster])
         expected.append((cluster, len(dists), dists.mean(), dists.max(), *catalog.features[members].mean(axis=0)))
-    assert_same_rows(clusters.cluster_profile(spark, data_dir), expected)
+    assert_same_rows(run(clusters.cluster_profile), expected)
 
 
-def test_silhouettes_equal_those_from_all_pairs(spark, data_dir, catalog):
+def test_silhouettes_equal_those_from_all_pairs(run, catalog):
     sizes = np.bincount(catalog.clusters)
     scores = defaultdict(list)
     for point, own in zip(catalog.scores, catalog.clusters.tolist(), strict=True):
@@ -139,10 +140,10 @@ def test_silhouettes_equal_those_from_all_pairs(spark, data_dir, catalog):
         outside = min(sums[other] / sizes[other] for other in np.flatnonzero(sizes) if other != own)
         scores[own].append((outside - inside) / max(inside, outside) if sizes[own] > 1 else 0.0)
     expected = [(cluster, len(values), np.mean(values)) for cluster, values in scores.items()]
-    assert_same_rows(clusters.cluster_silhouette(spark, data_dir), expected)
+    assert_same_rows(run(clusters.cluster_silhouette), expected)
 
 
-def test_cluster_top_genres(spark, data_dir, catalog):
+def test_cluster_top_genres(run, catalog):
     expected = []
     for cluster in set(catalog.clusters.tolist()):
         members = np.flatnonzero(catalog.clusters == cluster)
@@ -151,10 +152,10 @@ def test_cluster_top_genres(spark, data_dir, catalog):
         expected += [
             (cluster, rank, genre, counts[genre], counts[genre] / len(members)) for rank, genre in enumerate(leaders)
         ]
-    assert_same_rows(clusters.cluster_top_genres(spark, data_dir), expected)
+    assert_same_rows(run(clusters.cluster_top_genres), expected)
 
 
-def test_ambiguous_labels(spark, data_dir, catalog):
+def test_ambiguous_labels(run, catalog):
     by_label = defaultdict(list)
     for row, label in enumerate(catalog.labels):
         by_label[label].append(row)
@@ -163,50 +164,50 @@ def test_ambiguous_labels(spark, data_dir, catalog):
         for label, rows in by_label.items()
         if len(ids := {catalog.ids[row] for row in rows}) > 1
     ]
-    assert_same_rows(recommendations.ambiguous_labels(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.ambiguous_labels), expected)
 
 
-def test_one_song(spark, data_dir, favourite):
+def test_one_song(run, favourite):
     song, cluster, tracks = favourite
     expected = [(song, rank, label, track_id, dist, cluster) for rank, track_id, label, dist in tracks]
-    assert_same_rows(recommendations.recommend(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.recommend), expected)
 
 
-def test_candidates_of_one_song(spark, data_dir, catalog, index_clusters, favourite):
+def test_candidates_of_one_song(run, catalog, index_clusters, favourite):
     song, cluster, _ = favourite
     seed = catalog.seed_of_label[song]
     members = catalog.by_distance(catalog.scores[seed], index_clusters == cluster)
     expected = [(song, catalog.ids[seed], label, track_id, dist, cluster) for track_id, label, dist in members]
-    assert_same_rows(recommendations.cluster_candidates(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.cluster_candidates), expected)
 
 
-def test_one_playlist(spark, data_dir, catalog, favourite):
+def test_one_playlist(run, catalog, favourite):
     song, _, tracks = favourite
     expected = [
         (song, rank, track_id, dist, *catalog.covers.get(track_id, (None, None))) for rank, track_id, _, dist in tracks
     ]
-    assert_same_rows(recommendations.recommend_playlist(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.recommend_playlist), expected)
 
 
-def test_documented_count(spark, data_dir, catalog, favourite):
+def test_documented_count(run, catalog, favourite):
     song, _, tracks = favourite
     documented = sum(track_id in catalog.covers for _, track_id, _, _ in tracks)
-    assert_same_rows(recommendations.recommend_count(spark, data_dir), [(song, len(tracks), documented)])
+    assert_same_rows(run(recommendations.recommend_count), [(song, len(tracks), documented)])
 
 
-def test_lists_from_the_index(spark, data_dir, catalog, index_clusters):
-    assert_same_rows(recommendations.recommend_batch(spark, data_dir), catalog.requested_lists(index_clusters))
+def test_lists_from_the_index(run, catalog, index_clusters):
+    assert_same_rows(run(recommendations.recommend_batch), catalog.requested_lists(index_clusters))
 
 
-def test_repeatable_lists(spark, data_dir, catalog):
-    assert_same_rows(recommendations.recommend_reproducible(spark, data_dir), catalog.requested_lists(catalog.clusters))
+def test_repeatable_lists(run, catalog):
+    assert_same_rows(run(recommendations.recommend_reproducible), catalog.requested_lists(catalog.clusters))
 
 
-def test_exact_lists(spark, data_dir, catalog):
-    assert_same_rows(recommendations.recommend_exact(spark, data_dir), catalog.requested_lists(None))
+def test_exact_lists(run, catalog):
+    assert_same_rows(run(recommendations.recommend_exact), catalog.requested_lists(None))
 
 
-def test_lists_of_other_songs(spark, data_dir, catalog):
+def test_lists_of_other_songs(run, catalog):
     expected = []
     for song in catalog.requested:
         seed, firsts = catalog.seed_of_label[song], {}
@@ -216,20 +217,20 @@ def test_lists_of_other_songs(spark, data_dir, catalog):
             if track_id != catalog.ids[seed] and label != song:
                 firsts.setdefault(label, (track_id, label, dist))
         expected += [(song, rank, catalog.ids[seed], *rest) for rank, *rest in first_ten(firsts.values())]
-    assert_same_rows(recommendations.recommend_other_songs(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.recommend_other_songs), expected)
 
 
-def test_lists_of_all_tracks(spark, data_dir, catalog, index_clusters):
+def test_lists_of_all_tracks(run, catalog, index_clusters):
     expected = [
         (seed_id, rank, int(index_clusters[seed]), track_id, dist)
         for seed_id, seed in catalog.seed_of_id.items()
         for rank, track_id, _, dist in catalog.top_ten(seed, index_clusters)
     ]
-    assert_same_rows(recommendations.recommend_all_tracks(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.recommend_all_tracks), expected)
 
 
-def test_approximate_lists_keep_their_error_bound_and_recall(spark, data_dir, catalog):
-    found = np.array([row[3] for row in sorted(rows_of(recommendations.recommend_approximate(spark, data_dir)))])
+def test_approximate_lists_keep_their_error_bound_and_recall(run, catalog):
+    found = np.array([row[3] for row in sorted(rows_of(run(recommendations.recommend_approximate)))])
     seeds = [seed for _, seed in sorted(catalog.seed_of_id.items())]
     true = np.array([np.sort(distances(catalog.scores, catalog.scores[seed]))[:10] for seed in seeds])
     found = found.reshape(true.shape)
@@ -237,7 +238,7 @@ def test_approximate_lists_keep_their_error_bound_and_recall(spark, data_dir, ca
     assert (found <= true[:, -1:] + 1e-9).mean() >= 0.97
 
 
-def test_listener_playlists(spark, data_dir, catalog):
+def test_listener_playlists(run, catalog):
     asked = defaultdict(set)
     for _, listener, label in catalog.requests:
         asked[listener].add(label)
@@ -248,20 +249,20 @@ def test_listener_playlists(spark, data_dir, catalog):
         cluster = int(distances(catalog.centroids, taste).argmin())
         unheard = [row for row in catalog.by_distance(taste, catalog.clusters == cluster) if row[1] not in labels]
         expected += [(listener, rank, cluster, *rest) for rank, *rest in first_ten(unheard)]
-    assert_same_rows(recommendations.listener_playlists(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.listener_playlists), expected)
 
 
-def test_search_recall(spark, data_dir, catalog):
+def test_search_recall(run, catalog):
     expected = []
     for song in catalog.requested:
         seed = catalog.seed_of_label[song]
         exact, found = catalog.top_ten(seed), catalog.top_ten(seed, catalog.clusters)
         hits = sum(row[3] <= exact[-1][3] + 1e-9 for row in found)
         expected.append((song, len(exact), len(found), hits, hits / len(exact)))
-    assert_same_rows(recommendations.cluster_search_recall(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.cluster_search_recall), expected)
 
 
-def test_exposure(spark, data_dir, catalog):
+def test_exposure(run, catalog):
     label_of_request = {request_id: label for request_id, _, label in catalog.requests}
     shown = {track_id: [] for track_id in catalog.ids}
     for request_id, rank, seed_id, track_id, *_ in catalog.playlists(catalog.clusters):
@@ -276,10 +277,10 @@ def test_exposure(spark, data_dir, catalog):
         )
         for track_id, rows in shown.items()
     ]
-    assert_same_rows(recommendations.recommendation_exposure(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.recommendation_exposure), expected)
 
 
-def test_genre_agreement(spark, data_dir, catalog):
+def test_genre_agreement(run, catalog):
     leads, outcomes = defaultdict(list), defaultdict(list)
     for track_id, lead in zip(catalog.ids, catalog.leads, strict=True):
         leads[track_id] += lead
@@ -288,10 +289,10 @@ def test_genre_agreement(spark, data_dir, catalog):
         if track_id != seed_id and genres[seed_id] and genres[track_id]:
             outcomes[rank].append(bool(genres[seed_id] & genres[track_id]))
     expected = [(rank, len(shared), sum(shared), np.mean(shared)) for rank, shared in outcomes.items()]
-    assert_same_rows(recommendations.recommendation_genre_agreement(spark, data_dir), expected)
+    assert_same_rows(run(recommendations.recommendation_genre_agreement), expected)
 
 
-def test_similar_artists(spark, data_dir, catalog):
+def test_similar_artists(run, catalog):
     tracks = defaultdict(list)
     for row, artists in enumerate(catalog.credits):
         for artist in artists:
@@ -301,33 +302,33 @@ def test_similar_artists(spark, data_dir, catalog):
     for artist, position in zip(tracks, positions, strict=True):
         others = sorted(zip(distances(positions, position).round(10).tolist(), tracks, strict=True))
         expected += [(artist, *row) for row in first_ten((name, dist) for dist, name in others if name != artist)]
-    assert_same_rows(similarity.similar_artists(spark, data_dir), expected)
+    assert_same_rows(run(similarity.similar_artists), expected)
 
 
-def test_scoring_new_tracks(spark, data_dir, catalog, index_centroids):
+def test_scoring_new_tracks(run, catalog, index_centroids):
     rows, scores = catalog.scored(COMPLETE_UPDATES, "update_id", "id", SONG)
     expected = zip(*zip(*rows, strict=True), *scores.T, nearest_centroid(scores, index_centroids).tolist(), strict=True)
-    assert_same_rows(updates.score_new_tracks(spark, data_dir), expected)
+    assert_same_rows(run(updates.score_new_tracks), expected)
 
 
-def test_refreshed_index(spark, data_dir, catalog, index_centroids):
+def test_refreshed_index(run, catalog, index_centroids):
     rows, scores = catalog.scored(f"FROM ({updates.UPSERT_CATALOG_SQL}) WHERE {IS_COMPLETE}", "id", SONG, "update_id")
     expected = zip(*zip(*rows, strict=True), *scores.T, nearest_centroid(scores, index_centroids).tolist(), strict=True)
-    assert_same_rows(updates.refresh_track_index(spark, data_dir), expected)
+    assert_same_rows(run(updates.refresh_track_index), expected)
 
 
-def test_streamed_assignments(spark, data_dir, catalog):
+def test_streamed_assignments(run, catalog):
     rows, scores = catalog.scored(COMPLETE_UPDATES, "update_id", "id", SONG)
     nearest = nearest_centroid(scores, catalog.centroids)
     expected = zip(
         *zip(*rows, strict=True), nearest.tolist(), distances(scores, catalog.centroids[nearest]), strict=True
     )
-    assert_same_rows(streams.stream_score_tracks(spark, data_dir), expected)
+    assert_same_rows(run(streams.stream_score_tracks), expected)
 
 
-def test_streamed_playlists(spark, data_dir, catalog):
+def test_streamed_playlists(run, catalog):
     expected = [
         (request_id, rank, track_id, *rest)
         for request_id, rank, _, track_id, _, *rest in catalog.playlists(catalog.clusters)
     ]
-    assert_same_rows(streams.stream_recommend_requests(spark, data_dir), expected)
+    assert_same_rows(run(streams.stream_recommend_requests), expected)

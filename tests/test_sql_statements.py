@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.results import results_over
 from tonearm import queries
 
 
@@ -16,5 +17,6 @@ def stated_queries():
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, data_dir, query, statement):
+    results = results_over(spark, query, sample_dir, awkward_dir, empty_dir)
+    assert_matches_sql(results[data_dir].result(), data_dir, statement)
