@@ -49,7 +49,8 @@ def test_odd_rows(spark):
     lettered = [text for text in found if any(map(str.isalpha, text or ""))]
     assert all((found[text] == {"lang": "und", "score": 0.0}) != (text in lettered) for text in found)
     assert (found["STRÜCH"]["lang"], found[late_majority]["lang"]) == ("bb", "cc")
-    assert profiles.keep_identified(docs).count() == len(lettered) + 1
+    assert profiles.keep_identified(docs, min_score=0).count() == len(lettered) + 1
+    assert profiles.keep_identified(docs.where("text LIKE '日本語%'")).count() == 0
     assert rows_of(profiles.keep_identified(docs, ["bb"], 0.3)) == rows_of(docs.where("text = 'STRÜCH'"))
 
 

@@ -27,6 +27,9 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 2048
 
+# Unrelated vectors of 2,048 dimensions, such as those of a text in an unknown script, seldom reach this cosine.
+CHANCE_SCORE = 0.05
+
 _GAP = ord(" ")
 # A run has at most 256 texts, so a text's number and a trigram of any alphabet fit one long.
 _RUN_BYTES, _TEXT_COST = 1 << 20, 1 << 12
@@ -82,7 +85,7 @@ class LanguageProfiles:
         return identified(text)
 
     def keep_identified(
-        self, docs: DataFrame, languages: Collection[str] | None = None, min_score: float = 0.0
+        self, docs: DataFrame, languages: Collection[str] | None = None, min_score: float = CHANCE_SCORE
     ) -> DataFrame:
         """The rows of `docs`, unchanged, whose `text` is in one of `languages` with at least `min_score`.
 

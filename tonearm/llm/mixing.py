@@ -164,7 +164,7 @@ def _solve_tilts(counts: DataFrame, sources: DataFrame, settings: MixSettings) -
         state = sums.agg(*(F.sum(term.cast("decimal(38, 9)")).cast("double") for term in (taken, slope))).toDF(
             *state.columns, "words", "slope"
         )
-        state = materialize(state.hint("rebalance"), "tilts")
+        state = materialize(state, "tilts")
         if state.where(~is_met).count() == 0:
             return state.select(*fixed, "tilt")
         floor, ceiling = F.when(words < target, tilt).otherwise(low), F.when(words > target, tilt).otherwise(high)
