@@ -86,8 +86,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
     chunks = materialize(chunks, "chunks")
 
     first_place = F.min(F.struct("key", "start", "size")).alias("at")
-    counted = chunks.groupBy("digest").agg(F.count("*").alias("uses"), first_place)
-    shared = materialize(counted.where(F.col("uses") > 1).select("digest", "at.*"), "shared")
+    placed = chunks.groupBy("digest").agg(first_place, F.max("key").alias("last_key"))
+    # Repeats within one document, or of a whole row, are not worth a shuffle: their task remembers the words.
+    shared = materialize(placed.where(F.col("at.key") != F.col("last_key")).select("digest", "at.*"), "shared")
     holders = _with_verdict(texts, shared).where("may_occur").select("key", "text").distinct()
     chunk = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size"))
     chunk_ids = F.arrow_udf(splicer.encode_chunks, "binary")(chunk)
