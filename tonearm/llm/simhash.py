@@ -72,9 +72,9 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each of the `near_duplicate_groups`: that of the smallest id."""
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     firsts = first_per_group(_grouped(docs, shingle_words, max_distance), ["component_id"], order)
-    kept = firsts.select(F.struct("doc_id", "text_hash").alias("key"))
-    keyed = docs.select(F.struct("doc_id", _text_hash()).alias("key"), F.struct("*").alias("row"))
-    return first_per_group(keyed, ["key"], ["key"]).join(kept, "key", "left_semi").select("row.*")
+    id_hash, key = F.xxhash64("doc_id").alias("id_hash"), ["id_hash", "text_hash"]
+    distinct_rows = first_per_group(docs.select(id_hash, _text_hash(), F.struct("*").alias("row")), key, key)
+    return distinct_rows.join(firsts.select(id_hash, "text_hash"), key, "left_semi").select("row.*")
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS) -> DataFrame:
