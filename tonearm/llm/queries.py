@@ -33,6 +33,9 @@ SOURCE_WEIGHTS = (1, 2, 3)
 QUERY_ID_STEP = 20
 NEIGHBOUR_COUNT = 20
 
+# Token ids outweigh their text, and a batch is held both by the JVM and by the Python worker.
+BATCH_SETTING, ENCODING_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def is_held_out() -> Column:
     """Whether a document belongs to the quarter that no model learns from."""
@@ -52,8 +55,11 @@ def fit_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Each document's byte-level `token_ids`, their number, and SHA-256 digests of them and of their decoded text.
 
-    The ids are digested as little-endian unsigned 32-bit integers, and the text as UTF-8.
+    The ids are digested as little-endian unsigned 32-bit integers, and the text as UTF-8. Unless the session has
+    its own limit on the size of Arrow batches, it is given a small one.
     """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, ENCODING_BATCH_BYTES)
     path = tokenizer_file(BYTE_TOKENIZER)
     vocabulary = ByteVocabulary(path)
 
