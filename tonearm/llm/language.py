@@ -10,7 +10,7 @@ whole numbers, which makes the result independent of partitioning.
 """
 
 import hashlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
