@@ -1,13 +1,15 @@
 """Reading and writing CSV. The awkward field contents here are made up for the tests."""
 
 import csv
+import io
 import itertools
+import random
 
 import pytest
 
 from tests.support.compare import assert_same_rows
 from tonearm.schema import ARTIST_STATS
-from tonearm.sources import csv_files
+from tonearm.sources import csv_records
 from tonearm.sources.csv_files import read_csv_inferred, read_csv_text, read_csv_typed, write_csv
 from tonearm.sources.literals import small_table
 
@@ -20,12 +22,11 @@ COLUMNS = ["first", "number", "last"]
 
 
 @pytest.fixture(params=["whole files", "split files"], autouse=True)
-def file_handling(request, configure, monkeypatch):
-    """Runs each test a second time with every file of over a kilobyte taken to be outsized."""
+def file_handling(request, configure):
+    """Runs each test a second time with files cut into blocks of a kilobyte, taken a few lines at a time."""
     if request.param == "split files":
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
-        monkeypatch.setattr(csv_files, "OUTSIZED_FACTOR", 0)
         configure("spark.sql.files.maxPartitionBytes", "997")
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     return request.param
 
 
@@ -36,12 +37,46 @@ def test_round_trip_is_exact(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
-def test_files_from_other_writers(spark, tmp_path, file_handling, line_end, encoding):
+def test_files_from_other_writers(spark, tmp_path, line_end, encoding):
     with open(tmp_path / "a.csv", "w", newline="", encoding=encoding) as file:
         csv.writer(file, lineterminator=line_end).writerows([COLUMNS, *AWKWARD_ROWS])
     rows = read_csv_text(spark, str(tmp_path / "a.csv"), COLUMNS)
     assert_same_rows(rows, AWKWARD_ROWS)
-    assert any(name.endswith(".csv") for name in rows.inputFiles()) == (file_handling == "whole files")
+
+
+@pytest.mark.parametrize(("header_end", "row_end"), [("\r\n", "\n"), ("\n", "\r\n")])
+def test_line_ends_may_be_mixed(spark, tmp_path, header_end, row_end):
+    rows = [(str(number), "7") for number in range(500)]
+    (tmp_path / "a.csv").write_text(f"id,n{header_end}" + "".join(f"{a},{b}{row_end}" for a, b in rows), newline="")
+    assert_same_rows(read_csv_text(spark, str(tmp_path), ["id", "n"]), rows)
+
+
+def test_random_files_read_as_the_standard_library_reads_them(spark, tmp_path):
+    draw, expected = random.Random(0), []
+    fields = ["", "a", '12"', 'a"b"', '""', '"a,b"', '"\n"', '"""\r\n,"""', '"\n\n""a"",\n"', '",\n,"']
+    for number in range(4):
+        body = "".join(",".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n"]) for _ in range(250))
+        (tmp_path / f"{number}.csv").write_text(f"first,number,last\n{body}", newline="")
+        expected += [[field or None for field in row] for row in csv.reader(io.StringIO(body, newline=""))]
+    assert_same_rows(read_csv_text(spark, str(tmp_path), COLUMNS), expected)
+
+
+@pytest.mark.parametrize("last_name", ["plain", '"quoted"', 'x' * 9000 + '"'], ids=len)
+def test_a_cut_off_quoted_field_is_an_error(spark, tmp_path, monkeypatch, last_name):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 8000)
+    (tmp_path / "cut.csv").write_text('id,name\n1,"cut off\n' + "2,album\n" * 500 + f"3,{last_name}\n")
+    with pytest.raises(Exception, match=r"cut\.csv has a quoted field that is not closed"):
+        read_csv_text(spark, str(tmp_path), ["id", "name"]).collect()
+
+
+def test_files_are_read_once_and_headers_cost_no_further_read(spark, tmp_path, file_handling):
+    (tmp_path / "a.csv").write_text("a,b\n" + '1,"x\ny"\n' * 600 + "0.5,z\n")
+    found = csv_records.read_records(spark, str(tmp_path))
+    assert not any(name.endswith(".csv") for rows in found for name in rows.inputFiles())
+    assert found.headers.count() == 1 and all("/blocks-" in name for name in found.headers.inputFiles())
+    inferred = read_csv_inferred(spark, str(tmp_path))
+    assert inferred.dtypes == [("a", "double"), ("b", "string")]
+    assert sum("/lines-" in name for name in inferred.inputFiles()) == (5 if file_handling == "split files" else 1)
 
 
 def test_a_stray_quote_swallows_no_rows(spark, tmp_path):
@@ -71,6 +106,12 @@ def test_typed_reading_is_lenient(spark, tmp_path):
     assert_same_rows(read_csv_typed(spark, str(tmp_path), ARTIST_STATS), [("Ana ", 3, None), (None, None, 10.0)])
 
 
+def test_large_counts_stay_exact(spark, tmp_path):
+    counts = [2**53 + 1, 2**63 - 1]
+    (tmp_path / "a.csv").write_text("count,popularity,artists\n" + "".join(f"{count},,\n" for count in counts))
+    assert_same_rows(read_csv_typed(spark, str(tmp_path), ARTIST_STATS).select("count"), zip(counts))
+
+
 def test_inferred_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a,b,c\n1,0.5,"x,""y"""\n')
     assert read_csv_inferred(spark, str(tmp_path)).collect() == [(1, 0.5, 'x,"y"')]

@@ -27,6 +27,16 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(_WHOLE_LINE)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """True if the last field starts with a quote that the line does not close. Stray quotes elsewhere are text."""
+    return line.rlike(rf'^(?:(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{_QUOTED_CONTENT}\z')
+
+
+def closes_its_quotes(record: Column) -> Column:
+    """True if every field that starts with a quote ends with the quote that closes it."""
+    return F.concat(record, F.lit(",")).rlike(rf'^(?:(?:"{_QUOTED_CONTENT}"|(?!")[^,]*+),)*+\z')
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a well-quoted line, unquoted; null for any other line."""
     contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA), 1)

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +47,15 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     catalog_path = stages.run("catalog", track_files, lambda path: clean_catalog(spark, tracks_csv, path))
 
     paths = {name: csv_path(input_dir, name) for name in PROVIDER_TABLES}
-    supplied = {name: read_csv_typed(spark, paths[name], schema) for name, schema in PROVIDER_TABLES.items()}
     all_files = (track_files, fingerprint(spark, *paths.values()))
-    reports = _reports(read_catalog(spark, catalog_path), **supplied)
+    read_once = cache(lambda name: read_csv_typed(spark, paths[name], PROVIDER_TABLES[name]))
+    locks = {name: Lock() for name in PROVIDER_TABLES}
+
+    def supplied(name: str) -> DataFrame:
+        with locks[name]:
+            return read_once(name)
+
+    reports = _reports(read_catalog(spark, catalog_path), supplied)
 
     def write_report(name: str) -> str:
         return stages.run(name, all_files, lambda path: save_table(reports[name](), path))
@@ -67,18 +75,17 @@ def read_overview(spark: SparkSession, output_dir: str) -> DataFrame:
     return overview
 
 
-def _reports(
-    tracks: DataFrame, year_stats: DataFrame, artist_stats: DataFrame, artist_genres: DataFrame
-) -> dict[str, Callable[[], DataFrame]]:
+def _reports(tracks: DataFrame, supplied: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """A provider's table is read only when a report that is still to be written asks for it."""
     return {
         "describe_numeric": lambda: describe_numeric(tracks, FEATURES),
-        "distinct_years": lambda: trends.distinct_years(tracks, year_stats),
+        "distinct_years": lambda: trends.distinct_years(tracks, supplied("year_stats")),
         "tracks_per_year": lambda: trends.tracks_per_year(tracks),
         "tracks_per_decade": lambda: trends.tracks_per_decade(tracks),
-        "duration_trend": lambda: trends.duration_trend(year_stats),
-        "feature_trends": lambda: trends.feature_trends(year_stats),
-        "top_artists": lambda: artists.top_artists(artist_stats),
-        "top_artist_genres": lambda: genres.top_artist_genres(artist_stats, artist_genres),
-        "top_genres": lambda: genres.top_genre_lists(artist_genres),
-        "top_genres_after_first": lambda: genres.top_genre_lists_after_leader(artist_genres),
+        "duration_trend": lambda: trends.duration_trend(supplied("year_stats")),
+        "feature_trends": lambda: trends.feature_trends(supplied("year_stats")),
+        "top_artists": lambda: artists.top_artists(supplied("artist_stats")),
+        "top_artist_genres": lambda: genres.top_artist_genres(supplied("artist_stats"), supplied("artist_genres")),
+        "top_genres": lambda: genres.top_genre_lists(supplied("artist_genres")),
+        "top_genres_after_first": lambda: genres.top_genre_lists_after_leader(supplied("artist_genres")),
     }

@@ -1,39 +1,24 @@
 """Headed CSV files, in the usual dialect: fields may be quoted, and inner quotes are doubled."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType, StructField, StructType
 
-from tonearm.functions.csv_fields import split_fields, without_return
-from tonearm.operators.casting import type_columns
+from tonearm.functions.csv_fields import split_fields, type_name, type_width
+from tonearm.functions.numbers import DIGITS_PATTERN, parse_number, quoted
 from tonearm.schema import require_columns
-from tonearm.sources import csv_records
-from tonearm.sources.literals import empty_table
+from tonearm.sources.csv_records import CsvRecords, read_records
 
 # Spark's default escape is the backslash, which splits a field like "Suite ""Sol"", Pt. 1" in two.
 _RECORD_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 DIALECT = {"header": "true", **_RECORD_DIALECT}
 
-# A file is outsized if it exceeds both this size and this multiple of one core's share of all files.
-WHOLE_FILE_BYTES = 256 << 20
-OUTSIZED_FACTOR = 2
+# Each distinct header adds a branch to the plan; more than this many are refused.
+MAX_HEADERS = 256
 
-
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    line_end: str
-
-
-class _CsvFile(NamedTuple):
-    path: str
-    size: int
-    is_splittable: bool
-    layout: _Layout
+_INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 
 
 def csv_path(csv_dir: str, name: str) -> str:
@@ -41,45 +26,31 @@ def csv_path(csv_dir: str, name: str) -> str:
     return f"{csv_dir}/{name}.csv"
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns as text, bound by each file's own header. Empty fields are null.
 
-    Files may order their columns differently and have further ones; a file that lacks one is an error.
-    A file that one task would take too long over is split, at the cost of a shuffle. If no field holds
-    a line break, switch `multi_line` off and every file is split for free.
+    Files may order their columns differently and have further ones. A file that lacks one, or leaves a quoted
+    field unclosed, is named in an error. Files of every size are read the same way, and large ones are split.
     """
-    files = _describe_files(spark, path, columns)
-    fair_share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
-    whole_file_bytes = max(WHOLE_FILE_BYTES, OUTSIZED_FACTOR * fair_share)
-    whole, outsized = defaultdict(list), defaultdict(list)
-    for file in files:
-        is_outsized = multi_line and file.is_splittable and file.size > whole_file_bytes
-        (outsized if is_outsized else whole)[file.layout].append(file.path)
-
-    scans = [empty_table(spark, _text_schema(columns, columns))]
-    for layout, file_paths in outsized.items():
-        records, left_out = csv_records.split_into_records(spark, path, file_paths)
-        fields = F.from_csv("record", _text_schema(layout.header, columns).toDDL(), _RECORD_DIALECT)
-        scans.append(records.select(F.inline(F.array(fields))))
-        whole[layout] += left_out
-    for layout, file_paths in whole.items():
-        # Left to detect the line end, Spark would also rewrite it inside quoted fields.
-        reader = spark.read.options(**DIALECT, multiLine=multi_line, lineSep=layout.line_end)
-        scan = reader.schema(_text_schema(layout.header, columns)).csv(path)
-        if len(file_paths) < len(files):
-            scan = scan.where(F.col("_metadata.file_path").isin(file_paths))
-        scans.append(scan)
-    return reduce(DataFrame.union, (scan.select(*columns) for scan in scans))
-
-
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    found = read_records(spark, path)
+    return _bind(found.records, _headers(found, columns), columns)
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like `read_csv_text`, with the numeric columns of `schema` parsed; junk becomes null."""
-    return type_columns(read_csv_text(spark, path, schema.names, multi_line), schema)
+    return read_csv_text(spark, path, schema.names).select(*map(_typed, schema))
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Files of one unknown layout, with types that Spark infers at the cost of an extra pass."""
-    return spark.read.options(**DIALECT, multiLine=multi_line, inferSchema=True, enforceSchema=False).csv(path)
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Files with the columns of the first, each as the narrowest of bigint, double and string that holds it."""
+    found = read_records(spark, path)
+    columns = list(dict.fromkeys(next(iter(_headers(found, []).values()), [])))
+    if not columns:
+        raise ValueError(f"{path} holds no header to infer a schema from")
+    texts = _bind(found.records, _headers(found, columns), columns)
+    fields = [F.col(quoted(name)) for name in columns]
+    types = texts.agg(*(type_name(F.max(F.when(field.isNotNull(), type_width(field)))) for field in fields)).first()
+    return texts.select(*(_typed(StructField(name, _INFERRED_TYPES[kind])) for name, kind in zip(columns, types)))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -87,35 +58,38 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
-def _describe_files(spark: SparkSession, path: str, columns: Sequence[str]) -> list[_CsvFile]:
-    """Every non-empty file below `path`, checked for `columns`. One row per file is collected."""
-    telltale = max(columns, key=len)
-    file = ["file_path", "file_size", "is_splittable"]
-    lines = csv_records.read_lines(spark, path).where(f"block = 0 AND NOT {csv_records.IS_BLANK}")
-    # Only lines that could be a header keep their text, so the rest of a file folds into one row.
-    folded = lines.withColumns(
-        {"line": F.when(F.col("value").contains(telltale), F.col("value")), "position": F.monotonically_increasing_id()}
-    )
-    firsts = folded.groupBy(*file, "line").agg(F.min("position").alias("position"))
-    line = F.min_by("line", "position")
-    headers = firsts.groupBy(*file).agg(split_fields(without_return(line)), line.endswith("\r"))
-
-    described = []
-    for file_path, size, is_splittable, header, has_return in sorted(headers.collect()):
-        if header is None:
-            raise ValueError(f"{file_path} does not start with a header that names the column {telltale}")
-        require_columns(header, columns, file_path)
-        layout = _Layout(tuple(header), "\r\n" if has_return else "\n")
-        described.append(_CsvFile(file_path, size, is_splittable, layout))
-    return described
-
-
-def _text_schema(header: Sequence[str], columns: Sequence[str]) -> StructType:
-    """One text field per header field. Names that would shadow another are replaced by their position."""
-    folded = [name.lower() for name in header]
-    wanted = {header.index(name) for name in columns}
-    names = [
-        name if position in wanted or folded.count(name.lower()) == 1 else f"_c{position}"
-        for position, name in enumerate(header)
-    ]
-    return StructType([StructField(name, StringType()) for name in names])
+def _headers(found: CsvRecords, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The names in each distinct header line, checked for `columns`, in the order of the files."""
+    distinct = found.headers.groupBy("header").agg(F.min("file_path"), split_fields(F.col("header")))
+    listed = sorted(distinct.take(MAX_HEADERS + 1), key=lambda row: row[1])
+    if len(listed) > MAX_HEADERS:
+        raise ValueError(f"{listed[0][1]} and the files beside it have more than {MAX_HEADERS} different headers")
+    for _, file_path, names in listed:
+        require_columns(names or [], columns, file_path)
+    return {header: names or [] for header, _, names in listed}
+
+
+def _bind(records: DataFrame, headers: dict[str, list[str]], columns: Sequence[str]) -> DataFrame:
+    width = max(map(len, headers.values()), default=1)
+    fields = F.from_csv("record", ", ".join(f"_{position} string" for position in range(width)), _RECORD_DIALECT)
+
+    def bound(name: str) -> Column:
+        positions = {header: names.index(name) for header, names in headers.items()}
+        field = F.col(f"_{(usual := min(positions.values(), default=0))}")
+        for header, position in positions.items():
+            if position != usual:
+                field = F.when(F.col("header") == header, F.col(f"_{position}")).otherwise(field)
+        return field.alias(name)
+
+    return records.select("header", F.inline(F.array(fields))).select(*map(bound, columns))
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col(quoted(field.name))
+    if isinstance(field.dataType, StringType):
+        return text
+    number = parse_number(field.name, field.dataType)
+    if isinstance(field.dataType, IntegralType):
+        # Plain digits skip the way through a double, which would round them beyond 53 bits.
+        number = F.when(text.rlike(DIGITS_PATTERN), text.try_cast(field.dataType)).otherwise(number)
+    return number.alias(field.name)

@@ -1,67 +1,139 @@
-"""Reading one very large CSV file with many tasks, although its fields may hold line breaks.
+"""Finding where the records of CSV files end, with many tasks per file, although fields may hold line breaks.
 
-Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it
-is inside a quoted field. The number of quotes before a line tells, and that is a prefix sum.
+Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is
+inside a quoted field. Here each task follows both possibilities through its block of lines, and a table with
+one row per block then settles which was true. The files are read once, and only the lines of records that
+span several are shuffled. Splitting a record into fields is left to Spark.
+
+A quote opens a field only at the field's start. Outside quotes, both LF and CRLF end a record.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonearm.functions.csv_fields import is_well_quoted, without_return
+from tonearm.functions.csv_fields import closes_its_quotes, ends_inside_quotes, without_return
 from tonearm.sources.scratch import materialize
 
-IS_BLANK = r"value IN ('', '\r')"
+MAX_RECORD_BYTES = 64 << 20
 
+# In place of the line on which a record starts: the line is a whole record, or it starts in an earlier block.
+_WHOLE, _EARLIER = -2, -1
+_ENTRIES = {"outside": _WHOLE, "inside": _EARLIER}
+_TRACED = "file_path string, block long, value string, is_blank boolean, line long, first_line string, " + ", ".join(
+    f"start_{entry} long, open_{entry} boolean" for entry in _ENTRIES
+)
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's `value`, with its file and the `block` of the file that it starts in."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        "_metadata.file_block_length < _metadata.file_size AS is_splittable",
-        "_metadata.file_block_start AS block",
-        "value",
-    )
 
+class CsvRecords(NamedTuple):
+    """`headers` has the `file_path` and `header` line of each file, and `records` the `header` of each `record`."""
+
+    headers: DataFrame
+    records: DataFrame
 
-def split_into_records(spark: SparkSession, path: str, file_paths: list[str]) -> tuple[DataFrame, list[str]]:
-    """The `record` texts of the given files below `path`, without headers, and the files that were left out.
 
-    A file is left out if its quoting is broken, since counting quotes then says nothing about it.
-    """
-    counted = _count_flips(read_lines(spark, path).where(F.col("file_path").isin(file_paths)))
-    broken = _files_with_stray_quotes(counted)
-    return _whole_records(counted.where(~F.col("file_path").isin(broken))), broken
+def read_records(spark: SparkSession, path: str) -> CsvRecords:
+    """The records of the files at `path`, without blank lines. A quote that is never closed is an error."""
+    lines = materialize(_read_lines(spark, path).mapInArrow(_trace_quotes, _TRACED), "lines")
+    blocks = materialize(_settle_blocks(lines), "blocks")
+    start = F.when(F.col("starts_inside"), F.col("start_inside")).otherwise(F.col("start_outside"))
+    body = lines.join(blocks, ["file_path", "block"]).where(F.struct("block", "line") > F.col("header_at"))
+    whole = body.where((start == _WHOLE) & ~F.col("is_blank")).select("header", "value")
+    records = whole.union(_join_lines(body.withColumn("start", start).where(F.col("start") != _WHOLE)))
+    return CsvRecords(
+        headers=blocks.where(F.col("block") == F.col("header_at.block")).select("file_path", "header"),
+        records=records.select("header", without_return("value").alias("record")),
+    )
 
 
-def _count_flips(lines: DataFrame) -> DataFrame:
-    """Add how many lines of the file, `before` and `through` each one, open or close a quoted field."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    marked = lines.withColumns({"flips": quotes % 2, "position": F.monotonically_increasing_id()})
-    earlier_flips = F.sum("block_flips").over(Window.partitionBy("file_path").orderBy("block")) - F.col("block_flips")
-    blocks = marked.groupBy("file_path", "block").agg(F.sum("flips").alias("block_flips"))
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    value = F.col("value")
+    return spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block"),
+        value,
+        value.isin("", "\r").alias("is_blank"),
+        (value.contains('"') & ends_inside_quotes(value)).alias("opens"),
+        (~value.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), value))).alias("stays_open"),
+    )
 
-    so_far = Window.partitionBy("file_path", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    through = F.col("earlier_flips") + F.sum("flips").over(so_far)
-    up_to_header = (F.col("block") == 0) & (F.count_if(~F.expr(IS_BLANK)).over(so_far) <= 1)
-    counted = marked.join(blocks.withColumn("earlier_flips", earlier_flips), ["file_path", "block"]).withColumns(
-        {"before": through - F.col("flips"), "through": through, "up_to_header": up_to_header}
+
+def _trace_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For either way of entering a block: where each line's record starts, and whether a quote is open after it."""
+    block = None
+    for lines in (piece for batch in batches for piece in _by_block(batch)):
+        if (lines["file_path"][0], lines["block"][0]) != block:
+            block, count, has_text, open_at = (lines["file_path"][0], lines["block"][0]), 0, False, dict(_ENTRIES)
+        opens, stays_open, is_blank = (np.array(lines[name]) for name in ("opens", "stays_open", "is_blank"))
+        numbers = count + np.arange(len(lines))
+        is_first = ~is_blank & (np.cumsum(~is_blank) == 1) & (not has_text)
+        traced = {name: lines[name] for name in ("file_path", "block", "value", "is_blank")}
+        traced |= {"line": numbers, "first_line": lines["value"].take(pa.array(numbers - count, mask=~is_first))}
+        for entry, start in open_at.items():
+            after = _open_after(opens, stays_open, start != _WHOLE)
+            before = np.append(start != _WHOLE, after[:-1])
+            starts = np.where(before | after, np.maximum.accumulate(np.where(before, start, numbers)), _WHOLE)
+            traced |= {f"start_{entry}": starts, f"open_{entry}": after}
+            open_at[entry] = starts[-1] if after[-1] else _WHOLE
+        count, has_text = count + len(lines), has_text or is_first.any()
+        yield pa.record_batch(traced)
+
+
+def _by_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_path", "block")))
+    borders = [0, *(np.flatnonzero(np.array(changes)) + 1), len(batch)]
+    return (batch[start:stop] for start, stop in zip(borders, borders[1:], strict=False))
+
+
+def _open_after(opens: np.ndarray, stays_open: np.ndarray, is_open: bool) -> np.ndarray:
+    """A line keeps the state, flips it, or ends alike either way; so only flips since the last such line count."""
+    flips = np.cumsum(opens & ~stays_open)
+    settled = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
+    return (flips + np.where(settled < 0, is_open, (opens - flips)[settled])) % 2 == 1
+
+
+def _settle_blocks(lines: DataFrame) -> DataFrame:
+    """For each block: its file's header, whether it starts inside a quote, and where that record started."""
+    last_line = F.struct(*(f"{name}_{entry}" for entry in _ENTRIES for name in ("start", "open")))
+    blocks = lines.groupBy("file_path", "block").agg(
+        F.max_by(last_line, "line").alias("last"),
+        F.min(F.when(F.col("first_line").isNotNull(), F.struct("block", "line", "first_line"))).alias("first"),
+    )
+    file = Window.partitionBy("file_path")
+    in_order, opens, stays_open = file.orderBy("block"), F.col("last.open_outside"), F.col("last.open_inside")
+    blocks = blocks.withColumn("flips", F.count_if(opens & ~stays_open).over(in_order))
+    settled = F.last(F.when(opens == stays_open, opens.cast("int") - F.col("flips")), True).over(in_order)
+    blocks = blocks.withColumn("ends_inside", (F.col("flips") + F.coalesce(settled, F.lit(0))) % 2 == 1)
+    blocks = blocks.withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_order))
+
+    start = F.when(F.col("starts_inside"), F.col("last.start_inside")).otherwise(F.col("last.start_outside"))
+    started = F.max(F.when(start >= 0, F.struct("block", start.alias("start"))))
+    header, is_unclosed = F.min("first").over(file), F.col("ends_inside") & F.lead("block").over(in_order).isNull()
+    return blocks.select(
+        "file_path",
+        "block",
+        F.when(is_unclosed, _unclosed_quote()).otherwise(F.col("starts_inside")).alias("starts_inside"),
+        started.over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
+        F.struct(header["block"].alias("block"), header["line"].alias("line")).alias("header_at"),
+        without_return(header["first_line"]).alias("header"),
     )
-    body = counted.where("NOT up_to_header").select("file_path", "block", "position", "value", "before", "through")
-    return materialize(body, "lines")
 
 
-def _files_with_stray_quotes(counted: DataFrame) -> list[str]:
-    closed_off = F.expr("""concat(if(before % 2 = 1, '"', ''), value, if(through % 2 = 1, '"', ''))""")
-    broken = counted.where(~is_well_quoted(without_return(closed_off)))
-    return [row.file_path for row in broken.select("file_path").distinct().collect()]
+def _join_lines(pieces: DataFrame) -> DataFrame:
+    """The records that span lines. One that is endless or badly quoted stems from a field that was cut off."""
+    origin = F.when(F.col("start") == _EARLIER, F.col("carried")).otherwise(F.struct("block", "start"))
+    size = F.sum(F.octet_length("value") + 1).over(Window.partitionBy("file_path", "origin"))
+    piece = F.when(size > MAX_RECORD_BYTES, _unclosed_quote()).otherwise(F.struct("block", "line", "value"))
+    by_record = pieces.withColumn("origin", origin).withColumn("piece", piece).groupBy("file_path", "origin", "header")
+    joined = by_record.agg(F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n").alias("value"))
+    is_whole = closes_its_quotes(without_return("value"))
+    return joined.select("header", F.when(is_whole, F.col("value")).otherwise(_unclosed_quote()))
 
 
-def _whole_records(counted: DataFrame) -> DataFrame:
-    """Lines that are a record by themselves, and the others joined with those of the same record."""
-    stands_alone = F.expr("before = through AND before % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "value")))["value"]
-    by_record = counted.where(~stands_alone).groupBy("file_path", F.expr("before DIV 2"))
-    joined = by_record.agg(F.array_join(in_order, "\n").alias("value"))
-    records = counted.where(stands_alone & ~F.expr(IS_BLANK)).select("value").union(joined.select("value"))
-    return records.select(without_return("value").alias("record"))
+def _unclosed_quote() -> Column:
+    return F.raise_error(F.concat("file_path", F.lit(" has a quoted field that is not closed")))
