@@ -9,11 +9,14 @@ from tests.support.brute_force import lloyd
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.datasets import awkward_tables, frame, request, track, write_tables
 from tests.support.results import results_over
+from tonearm.functions.numbers import exact_long
 from tonearm.operators import kmeans, matrices
+from tonearm.operators.kmeans_start import seeded_start
 from tonearm.operators.pca import Projection, column_moments, scale_columns
 from tonearm.operators.silhouette import silhouette_by_cluster
 from tonearm.plans import features
 from tonearm.plans.cleaning import prepare_raw_tracks
+from tonearm.plans.clusters import sum_of_squares
 from tonearm.plans.model import DEFAULT_MODEL, REPEATABLE_MODEL, TrackModel, fit_projection, fit_track_model
 from tonearm.plans.similarity import assign_to_centroids
 from tonearm.queries import clusters, recommendations, similarity, streams, updates
@@ -41,9 +44,25 @@ def test_moments_survive_huge_means_and_many_partitions(spark, monkeypatch, two_
     assert moments.covariance == pytest.approx(np.cov(values.T), rel=1e-6)
 
 
-def test_a_variance_that_overflows_is_named(spark):
-    with pytest.raises(OverflowError, match="variance of y"):
-        column_moments(points(spark, [(0, 1e300), (1, -1e300)]).coalesce(1), ["x", "y"])
+def test_values_too_large_to_square_are_scaled_and_clustered(spark):
+    moments = column_moments(points(spark, [(0, 1e300), (1, -1e300)]), ["x", "y"])
+    assert moments.deviations == pytest.approx(np.sqrt(2) * np.array([0.5, 1e300]))
+    assert moments.correlation == pytest.approx(np.array([[1, -1], [-1, 1]]))
+    tracks = prepared(spark, [track("loud", tempo="1e200"), *(track(f"t{number}") for number in range(9))])
+    assert fit_track_model(tracks, replace(DEFAULT_MODEL, clusters=2)).place(tracks).where("dist < 99").count() == 10
+
+
+def test_pair_counts_beyond_a_bigint_are_exact_or_an_error(spark):
+    pairs = small_table(spark, [(10**10,), (3,)], "n long").agg(sum_of_squares("n").alias("pairs"))
+    assert pairs.first().pairs == 10**20 + 9
+    with pytest.raises(Exception, match="pairs does not fit a bigint"):
+        pairs.select(exact_long("pairs")).collect()
+
+
+def test_the_seeded_start_picks_rows_and_finds_a_lone_outlier(spark):
+    values = np.vstack([np.random.default_rng(0).normal(size=(30_000, 2)), [[1e4, 1e4]]])
+    start = seeded_start(points(spark, values.tolist()), ["x", "y"], ["x", "y"], k=4, seed=1)
+    assert len(start) == 4 and {(1e4, 1e4)} < set(map(tuple, start)) < set(map(tuple, values))
 
 
 def test_known_components(spark):

@@ -43,6 +43,12 @@ def parse_number(name: str, data_type: DataType, is_plain: str | None = None) ->
     raise TypeError(f"cannot parse column {name!r} as {data_type.simpleString()}")
 
 
+def exact_long(name: str) -> Column:
+    """A whole decimal column as a bigint. A value that does not fit is an error, whatever the session's mode."""
+    message = F.concat(F.lit(f"{name} does not fit a bigint: "), F.col(name).cast("string"))
+    return F.when(F.abs(name) > _LONG_MAX, F.raise_error(message)).otherwise(F.col(name).cast("bigint"))
+
+
 def all_plain(names: Sequence[str]) -> Column:
     """True where the text columns use no character that could lead Spark's cast to take junk for a number."""
     return F.concat_ws("|", *names).rlike(_PLAIN_FIELDS)

@@ -37,11 +37,11 @@ class Clustering(NamedTuple):
     sizes: np.ndarray
 
 
-def fit(points: DataFrame, starts: Sequence[np.ndarray], iterations: int, min_gain: float = 0.0) -> list[Clustering]:
+def fit(points: DataFrame, starts: Sequence[np.ndarray], iterations: int, tolerance: float = 0.0) -> list[Clustering]:
     """Run Lloyd's algorithm from each start; all of them share the same passes over `points`.
 
     Rows go to their nearest centroid, ties to the lowest number, and a centroid without rows stays put.
-    The passes end early once moving the centroids lowers the cost by no more than the share `min_gain`.
+    The passes end early once no centroid moves further than `tolerance`.
     """
     fits, centroids = list(starts), np.vstack(starts)
     _check_size(centroids)
@@ -53,8 +53,8 @@ def fit(points: DataFrame, starts: Sequence[np.ndarray], iterations: int, min_ga
             sums = reduce_batches(blocks, partial(_block_sums, fits), zero)
             previous, centroids = centroids, moved(centroids, sums)
             fits = np.split(centroids, borders)
-            counts, costs = sums[:, 0], sums[:, 1]
-            if counts @ np.square(centroids - previous).sum(axis=1) <= min_gain * costs.sum():
+            counts = sums[:, 0]
+            if lengths(centroids - previous).max(initial=0) <= tolerance:
                 break
     return list(map(Clustering, fits, np.split(counts.astype(np.int64), borders)))
 
@@ -66,7 +66,7 @@ def assign(rows: DataFrame, vector: Column, centroids: np.ndarray, cluster: str)
     @F.arrow_udf("struct<cluster: int, dist: double>")
     def nearest_centroid(vectors: pa.Array) -> pa.Array:
         points = as_matrix(vectors)
-        nearest = _nearest(points, centroids)
+        nearest = nearest_centroids(points, centroids)
         columns = [nearest.astype(np.int32), lengths(points - centroids[nearest])]
         return pa.StructArray.from_arrays(columns, names=["cluster", "dist"])
 
@@ -93,12 +93,12 @@ def measure(points: DataFrame, fits: Sequence[np.ndarray]) -> DataFrame:
     return partials.groupBy("fit", "cluster").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"))
 
 
-def cluster_sums(points: np.ndarray, centroids: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+def cluster_sums(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """One row per centroid: the count of its points, their cost, and their summed offsets from it."""
-    nearest = _nearest(points, centroids)
+    nearest = nearest_centroids(points, centroids)
     offsets = points.T - centroids.T.take(nearest, axis=1)
     terms = [np.ones(len(points)), np.square(offsets).sum(axis=0), *offsets]
-    return np.column_stack([np.bincount(nearest, term * weights, len(centroids)) for term in terms])
+    return np.column_stack([np.bincount(nearest, term, len(centroids)) for term in terms])
 
 
 def moved(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -117,7 +117,7 @@ def _block_sums(fits: Sequence[np.ndarray], batch: pa.RecordBatch) -> np.ndarray
     return sum(np.vstack([cluster_sums(matrix, centroids) for centroids in fits]) for matrix in matrices)
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+def nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Each point's nearest centroid. A matrix product decides the clear cases, exact distances the rest."""
     centre = centroids.mean(axis=0)
     centred = centroids - centre

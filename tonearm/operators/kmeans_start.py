@@ -1,81 +1,84 @@
 """Two ways to start k-means, neither of which depends on row order or partitioning."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.hashes import hash_fraction
-from tonearm.functions.vectors import euclidean_distance
-from tonearm.operators.kmeans import cluster_sums, moved
-from tonearm.operators.layout import evaluate_once
-from tonearm.operators.matrices import as_matrix, lengths
-from tonearm.operators.pca import Moments
+from tonearm.operators.kmeans import nearest_centroids
+from tonearm.operators.matrices import block_matrices, cached_blocks, lengths, reduce_batches
 from tonearm.operators.ranking import Order, first_per_group
 
-CORESET_POINTS_PER_CLUSTER = 100
-MAX_CORESET_POINTS = 250_000
+# Each pass of the seeded start draws this many candidates per cluster.
+OVERSAMPLING = 4
+DRAWING_PASSES = 3
 
-_CORESET_ITERATIONS = 20
 _SEEDING_TRIALS = 6
 _MD5_VALUES = 1 << 128
 
 
-def digest_start(rows: DataFrame, moments: Moments, key: str, order: Order, k: int) -> np.ndarray:
+def digest_start(rows: DataFrame, names: Sequence[str], count: int, key: str, order: Order, k: int) -> np.ndarray:
     """The points of the `k` keys with the lowest MD5 digests, in that order; of each key its first row.
 
-    `moments` are those of the coordinate columns.
+    `names` are the coordinate columns, and `count` is the number of rows.
     """
     digested = rows.withColumn("_digest", F.md5(key))
     # Digests are spread evenly, so a low ceiling spares the shuffle nearly all rows. It rises until it suffices.
-    ceiling = 4 * k * _MD5_VALUES // max(moments.count, 1)
+    ceiling = 4 * k * _MD5_VALUES // max(count, 1)
     while True:
         lowest = digested.where(F.col("_digest") <= f"{min(ceiling, _MD5_VALUES - 1):032x}")
         firsts = first_per_group(lowest, [key], order).orderBy("_digest", key).limit(k)
-        points = firsts.select(*moments.names).collect()
+        points = firsts.select(*names).collect()
         if len(points) == k or ceiling >= _MD5_VALUES:
-            return np.array(points, dtype=np.float64).reshape(-1, len(moments.names))
+            return np.array(points, dtype=np.float64).reshape(-1, len(names))
         ceiling *= 64
 
 
-def seeded_start(rows: DataFrame, moments: Moments, identity: Sequence[str], k: int, seed: int) -> np.ndarray:
-    """Up to `k` centroids fitted on a small weighted draw, so good that few full passes remain to be made.
+def seeded_start(rows: DataFrame, names: Sequence[str], identity: Sequence[str], k: int, seed: int) -> np.ndarray:
+    """Up to `k` of the points, by the k-means|| of Bahmani et al. (VLDB 2012).
 
-    `moments` are those of the coordinate columns. Rows are drawn by a hash of their `identity` columns,
-    which must determine the coordinates and, unlike computed values, be free of rounding noise.
+    Each pass scores every row by its squared distance from the candidates so far and draws more in proportion.
+    A last pass weighs the candidates by their rows, and k-means++ picks among them. Draws are hashes of the
+    `identity` columns, which must determine the coordinates `names` and be free of rounding noise.
     """
-    points, weights = _coreset(rows, moments, identity, min(CORESET_POINTS_PER_CLUSTER * k, MAX_CORESET_POINTS), seed)
-    if not len(points):
-        return points
-    centroids = _spread_out(points, weights, k, np.random.default_rng(seed))
-    for _ in range(_CORESET_ITERATIONS):
-        centroids = moved(centroids, cluster_sums(points, centroids, weights))
-    return centroids
-
-
-def _coreset(
-    rows: DataFrame, moments: Moments, identity: Sequence[str], size: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Between `size` and four times as many distinct points, or all there are, with their weights.
-
-    This is the lightweight coreset of Bachem, Lucic and Krause (KDD 2018), which favours outliers.
-    """
-    points = rows.select(hash_fraction(F.lit(seed), *identity).alias("ticket"), F.array(*moments.names).alias("point"))
-    ticketed = evaluate_once(points).withColumn("mean", F.lit(moments.means.tolist()))
-    variance = float(np.trace(moments.covariance)) or 1.0
-    importance = 1 + euclidean_distance("point", "mean", len(moments.names)) ** 2 / variance
-    rate = size / max(moments.count, 1)
-    while True:
-        winners = ticketed.withColumn("chance", F.least(F.lit(1.0), importance * rate)).where("ticket < chance")
-        drawn = winners.groupBy("ticket", "point", "chance").count().orderBy("ticket").limit(4 * size).toArrow()
-        if drawn.num_rows >= size or rate >= 1:
-            break
-        # Copies of a row share one ticket, so a table of many copies needs a higher rate.
-        rate *= 2 * size / max(drawn.num_rows, 1)
-    if not drawn.num_rows:
-        return np.empty((0, len(moments.names))), np.empty(0)
-    return np.asfortranarray(as_matrix(drawn["point"])), drawn["count"].to_numpy() / drawn["chance"].to_numpy()
+    tickets = [hash_fraction(F.lit(seed), F.lit(n), *identity).alias(f"_ticket{n}") for n in range(DRAWING_PASSES)]
+    candidates, nothing = np.empty((0, len(names))), np.full((OVERSAMPLING * k, 1 + len(names)), np.inf)
+    with cached_blocks(rows.select(*tickets, *names)) as blocks:
+        for number in range(DRAWING_PASSES):
+            drawn = reduce_batches(blocks, partial(_draw, candidates, number, nothing), nothing, _earliest)
+            candidates = np.vstack([candidates, drawn[np.isfinite(drawn[:, 0]), 1:]])
+        if not len(candidates):
+            return candidates
+        weights = reduce_batches(blocks, partial(_count_nearest, candidates), np.zeros(len(candidates)))
+    return _spread_out(candidates, weights, k, np.random.default_rng(seed))
+
+
+def _draw(candidates: np.ndarray, number: int, nothing: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Weighted drawing as a race: a point arrives after an exponential time with its weight as the rate."""
+    arrivals = []
+    for matrix in block_matrices(batch, DRAWING_PASSES + candidates.shape[1]):
+        points, rates = matrix[:, DRAWING_PASSES:], np.ones(len(matrix))
+        if len(candidates):
+            rates = np.square(lengths(points - candidates[nearest_centroids(points, candidates)]))
+        racing = rates > 0
+        arrivals.append(np.column_stack([-np.log1p(-matrix[racing, number]) / rates[racing], points[racing]]))
+    return reduce(_earliest, arrivals, nothing)
+
+
+def _earliest(kept: np.ndarray, arrivals: np.ndarray) -> np.ndarray:
+    """The first distinct rows of both by their time, as many as `kept` has; missing ones are infinite."""
+    both = np.vstack([kept, arrivals])
+    _, firsts = np.unique(both[:, 0], return_index=True)
+    return np.vstack([both[firsts[: len(kept)]], np.full_like(kept, np.inf)])[: len(kept)]
+
+
+def _count_nearest(candidates: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    points = (matrix[:, DRAWING_PASSES:] for matrix in block_matrices(batch, DRAWING_PASSES + candidates.shape[1]))
+    return sum(np.bincount(nearest_centroids(block, candidates), minlength=len(candidates)) for block in points)
 
 
 def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

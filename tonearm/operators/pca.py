@@ -5,7 +5,6 @@ MLlib's scaler and PCA take four passes for the same figures and leave the signs
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,33 +23,42 @@ _SIGN_TIE = 1e-12
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means and sample covariances of numeric columns. Under two rows, covariances are 0."""
+    """Row count, means and sample covariances of numeric columns. Under two rows, covariances are 0.
+
+    The covariances are those of the columns divided by their `units`, which are 1 unless squares would overflow.
+    """
 
     names: tuple[str, ...]
     count: int
     means: np.ndarray
     covariance: np.ndarray
+    units: np.ndarray
 
     @property
     def deviations(self) -> np.ndarray:
         """Sample standard deviations; exactly 0 for a constant column."""
-        return np.sqrt(np.diag(self.covariance).clip(min=0))
+        return np.sqrt(np.diag(self.covariance).clip(min=0)) * self.units
 
     @property
     def correlation(self) -> np.ndarray:
         """Covariances of the scaled columns; 0 wherever a column is constant."""
-        scale = _inverse(self.deviations)
+        scale = _inverse(self.deviations / self.units)
         return (self.covariance * np.outer(scale, scale)).clip(-1, 1)
 
 
 def column_moments(rows: DataFrame, names: Sequence[str]) -> Moments:
-    """The moments of columns that hold finite numbers only."""
-    nothing = np.zeros((len(names) + 2, len(names)))
-    summary = reduce_batches(rows.select(*names), _summarize, nothing, _merge_summaries)
-    if overflowed := list(compress(names, ~np.isfinite(np.diag(summary[2:])))):
-        raise OverflowError(f"the variance of {', '.join(overflowed)} is too large for a double")
+    """The moments of columns that hold finite numbers only. Values too large to square cost two more passes."""
+    nothing, units = np.zeros((len(names) + 2, len(names))), np.ones(len(names))
+    with np.errstate(over="ignore", invalid="ignore"):
+        summary = reduce_batches(rows.select(*names), _summarize, nothing, _merge_summaries)
+    if not np.isfinite(summary).all():
+        # Dividing by a power of two is exact.
+        largest = rows.agg(*(F.max(F.abs(F.col(name).cast("double"))) for name in names)).first()
+        units = np.ldexp(0.5, np.frexp(largest)[1])
+        shrunk = [(F.col(name) / unit).alias(name) for name, unit in zip(names, units.tolist(), strict=True)]
+        summary = reduce_batches(rows.select(*shrunk), _summarize, nothing, _merge_summaries)
     count = int(summary[0, 0])
-    return Moments(tuple(names), count, summary[1], summary[2:] / max(count - 1, 1))
+    return Moments(tuple(names), count, summary[1] * units, summary[2:] / max(count - 1, 1), units)
 
 
 def scale_columns(rows: DataFrame, moments: Moments) -> DataFrame:
@@ -112,11 +120,6 @@ class Projection:
         """Nothing but the scores of `rows`."""
         return self.transform(rows).select(self.score_names)
 
-    def score_moments(self, moments: Moments) -> Moments:
-        """The moments of the scores, given those of the features."""
-        covariance = self._weights @ moments.covariance @ self._weights.T
-        return Moments(tuple(self.score_names), moments.count, self._weights @ moments.means, covariance)
-
     @property
     def _weights(self) -> np.ndarray:
         return self.loadings * _inverse(self.deviations)

@@ -35,7 +35,7 @@ def cluster_count_sweep(prepared: DataFrame, counts: Sequence[int] = SWEPT_CLUST
         F.count_if(F.col("n") > 0).cast("int").alias("clusters"),
         F.max("n").alias("largest"),
         F.sum("cost").alias("cost"),
-        _sum_of_squares("n").alias("candidate_pairs"),
+        sum_of_squares("n").alias("candidate_pairs"),
     )
 
 
@@ -65,7 +65,7 @@ def map_density(scored: DataFrame, cell_width: float = 0.25) -> DataFrame:
     return scored.groupBy(cell_x.alias("cell_x"), cell_y.alias("cell_y")).agg(F.count("*").alias("n"))
 
 
-def _sum_of_squares(name: str) -> Column:
-    """Null, not a failure, once billions of tracks take the sum beyond 64 bits."""
+def sum_of_squares(name: str) -> Column:
+    """An exact decimal, since billions of tracks take the sum beyond 64 bits."""
     wide = F.col(name).cast("decimal(18, 0)")
-    return F.sum(wide * wide).try_cast("bigint")
+    return F.sum(wide * wide)

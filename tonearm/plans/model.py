@@ -15,15 +15,15 @@ from tonearm.operators.pca import Moments, Projection, column_moments
 from tonearm.plans.features import VARIANCE_THRESHOLD, shares_within
 from tonearm.schema import CLUSTER, FEATURES, TRACK_ORDER, require_columns
 
-# A seeded fit has settled once a pass lowers its cost by less than this share.
-SETTLED_GAIN = 1e-3
+# A seeded fit has settled once a pass moves no centroid further than this.
+SETTLED_MOVE = 1e-4
 
 
 class Start(StrEnum):
     """How k-means begins. Neither way depends on row order or file layout."""
 
     SEEDED = "seeded"
-    """k-means++ under a random seed, stopping once it has settled: tighter clusters in fewer passes."""
+    """k-means|| under a random seed, stopping early only if the centroids have settled."""
 
     FIXED = "fixed"
     """From the tracks with the lowest id digests, with every iteration run: any tool can repeat it."""
@@ -100,16 +100,15 @@ def fit_track_model(prepared: DataFrame, settings: ModelSettings = DEFAULT_MODEL
 
 def fit_track_models(prepared: DataFrame, settings: ModelSettings, cluster_counts: Sequence[int]) -> list[TrackModel]:
     """One model for each cluster count. They share their projection and their passes over the tracks."""
-    feature_moments = column_moments(prepared, settings.features)
-    projection = _projection(feature_moments, settings.components)
-    scored, moments = projection.transform(prepared), projection.score_moments(feature_moments)
+    projection = _projection(column_moments(prepared, settings.features), settings.components)
+    scored, names = projection.transform(prepared), projection.score_names
     if settings.start == Start.SEEDED:
-        starts = [seeded_start(scored, moments, FEATURES, k, settings.seed) for k in cluster_counts]
-        min_gain = SETTLED_GAIN
+        starts = [seeded_start(scored, names, FEATURES, k, settings.seed) for k in cluster_counts]
+        tolerance = SETTLED_MOVE
     else:
-        longest = digest_start(scored, moments, "id", TRACK_ORDER, max(cluster_counts))
-        starts, min_gain = [longest[:k] for k in cluster_counts], 0.0
-    fits = kmeans.fit(scored.select(*moments.names), starts, settings.iterations, min_gain)
+        longest = digest_start(scored, names, projection.fitted_rows, "id", TRACK_ORDER, max(cluster_counts))
+        starts, tolerance = [longest[:k] for k in cluster_counts], 0.0
+    fits = kmeans.fit(scored.select(*names), starts, settings.iterations, tolerance)
     return [TrackModel(projection, fit.centroids, fit.sizes) for fit in fits]
 
 

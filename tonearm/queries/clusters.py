@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonearm.functions.numbers import exact_long
 from tonearm.jobs.index import load_index
 from tonearm.plans import clusters
 from tonearm.plans.genres import top_genres_by
@@ -40,7 +41,8 @@ def reproducible_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and cluster sizes of repeatable fits with 10, 25, 50 and 100 clusters."""
-    return clusters.cluster_count_sweep(model_input(spark, data_dir))
+    sweep = clusters.cluster_count_sweep(model_input(spark, data_dir))
+    return sweep.withColumn("candidate_pairs", exact_long("candidate_pairs"))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
