@@ -85,6 +85,14 @@ def test_refused_credentials_stop_the_job():
         PacedCaller(lambda _: Answer(401), FAST).record("a")
 
 
+def test_a_lone_refusal_is_an_answer_but_a_run_of_them_stops_the_job():
+    caller = PacedCaller(lambda track_id: Answer(403 if track_id == "barred" else 200), FAST)
+    assert all(caller.record(track_id)["is_final"] for track_id in ["barred", "open"] * 30)
+    with pytest.raises(PermissionError, match="403"):
+        for _ in range(provider.MAX_FORBIDDEN_IN_A_ROW):
+            caller.record("barred")
+
+
 def test_http_calls(monkeypatch):
     busy, response, sent = Message(), io.BytesIO(b"{}"), []
     busy["Retry-After"], response.status = "3", 200

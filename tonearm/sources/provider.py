@@ -18,6 +18,9 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 
 from tonearm.schema import TRACK_DOCUMENTS
 
+# A lone 403 is the answer about one track; this many in a row are taken for refused credentials.
+MAX_FORBIDDEN_IN_A_ROW = 20
+
 ANSWERS = StructType(
     [
         StructField("id", StringType()),
@@ -101,6 +104,7 @@ class PacedCaller:
 
     def __init__(self, provider: Provider, limit: RateLimit):
         self._provider, self._limit = provider, limit
+        self._forbidden_in_a_row = 0
         self._interval = limit.workers / limit.calls_per_second
         # Waiting before the first call keeps the spacing to the task that ran before this one.
         self._next_call = time.monotonic() + self._interval
@@ -111,7 +115,8 @@ class PacedCaller:
             time.sleep(max(0.0, self._next_call - time.monotonic()))
             self._next_call = time.monotonic() + self._interval
             answer = self._provider(track_id)
-            if answer.status in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
+            self._forbidden_in_a_row = self._forbidden_in_a_row + 1 if answer.status == HTTPStatus.FORBIDDEN else 0
+            if answer.status == HTTPStatus.UNAUTHORIZED or self._forbidden_in_a_row >= MAX_FORBIDDEN_IN_A_ROW:
                 raise PermissionError(f"the provider refused the credentials with status {answer.status}")
             if answer.is_final:
                 break
