@@ -48,6 +48,8 @@ def without_broadcasts(configure: Callable[[str, str], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A catalogue of about nine thousand tracks."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,10 +1,15 @@
 """The command line, from a CSV export to a recommendation."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.datasets import csv_file, document, request, track, update, write_tables
+from tonearm import cli
 from tonearm.cli import TOKEN_VARIABLE, main
+from tonearm.jobs import documents as document_jobs
 from tonearm.jobs.catalog import LiveCatalog
+from tonearm.jobs.index import load_index
+from tonearm.sources.provider import Answer
 from tonearm.streaming.requests import read_playlists
 
 
@@ -36,6 +41,30 @@ def test_a_session_at_the_command_line(spark, folder, capsys):
     assert read_playlists(spark, f"{folder}/served").count() == 9
 
 
+def test_updates_and_fetched_answers_reach_later_commands(spark, folder, capsys, monkeypatch):
+    catalog, live, index, answers = (f"{folder}/{name}" for name in ("catalog", "live", "index", "answers"))
+    main(["clean", f"{folder}/tracks_raw.csv", catalog])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 9
+    main(["upsert", f"{folder}/track_updates.parquet", catalog, live])
+    main(["index", f"{live}/tracks", index, "--clusters", "1"])
+    assert load_index(spark, index).tracks().count() == 9
+    for _ in range(2):
+        main(["export", live, f"{folder}/export"])
+        assert pq.read_table(capsys.readouterr().out.strip()).shape == (10, 19)
+
+    # The token and the service are made up for the test.
+    monkeypatch.setenv(TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(cli, "HttpProvider", lambda *_: lambda key: Answer(200, f'{{"id":"{key}","name":"Got {key}"}}'))
+    monkeypatch.setattr(document_jobs, "SECONDS_PER_WAVE", 0.005)
+    main(["fetch", live, f"{folder}/track_documents.parquet", answers, "https://tracks.example", "--rate", "1000"])
+    main(["save-metadata", f"{folder}/track_documents.parquet", f"{folder}/saved"])
+    main(["recommend", index, "Ana - Song a", "--documents", f"{folder}/saved,{answers}"])
+    shown = capsys.readouterr().out
+    assert all(title in shown for title in ("Got a", "Got h", "Twin Title"))
+    main(["lookup", f"{folder}/saved", "twin"])
+    assert "Twin Title" in capsys.readouterr().out
+
+
 def test_named_queries(folder, capsys):
     main(["query", "metadata_scan", folder])
     assert "Twin Title" in capsys.readouterr().out

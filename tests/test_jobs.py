@@ -23,6 +23,7 @@ from tonearm.plans.model import ModelSettings
 from tonearm.plans.recommendations import recommend
 from tonearm.queries import artists, genres, track_files, trends, updates
 from tonearm.queries.sql_views import CLEANED_FIELDS
+from tonearm.sources import commits
 from tonearm.sources.csv_files import csv_path, write_csv
 from tonearm.sources.parquet import load_table, read_table, save_table
 
@@ -174,7 +175,9 @@ def test_malformed_lines_are_saved_unchanged(spark, tmp_path):
     assert rows_of(quarantine) == [(3, "a.csv", ' cut,"off ')]
 
 
-def test_each_file_is_loaded_once(spark, awkward_dir, tmp_path, without_broadcasts):
+@pytest.mark.parametrize("folders_per_merge", [commits.FOLDERS_PER_MERGE, 2])
+def test_each_file_is_loaded_once(spark, awkward_dir, tmp_path, without_broadcasts, monkeypatch, folders_per_merge):
+    monkeypatch.setattr(commits, "FOLDERS_PER_MERGE", folders_per_merge)
     lines, loader = read_table(spark, awkward_dir, "track_lines"), FileLoader(spark, str(tmp_path))
     loader.load(lines.where(F.col("file_name") == "short.csv"))
     with stopped_before_marking("load"):

@@ -230,7 +230,16 @@ def test_lists_of_all_tracks(run, catalog, index_clusters):
 
 
 def test_approximate_lists_keep_their_error_bound_and_recall(run, catalog):
-    found = np.array([row[3] for row in sorted(rows_of(run(recommendations.recommend_approximate)))])
+    lists, rows_of_id = sorted(rows_of(run(recommendations.recommend_approximate))), defaultdict(list)
+    for row, track_id in enumerate(catalog.ids):
+        rows_of_id[track_id].append(row)
+    for seed_id, _, track_id, dist in lists:
+        of_that_id = distances(catalog.scores[rows_of_id[track_id]], catalog.scores[catalog.seed_of_id[seed_id]])
+        assert np.abs(of_that_id - dist).min() < 1e-9
+    listings = Counter((seed_id, track_id) for seed_id, _, track_id, _ in lists)
+    assert all(count <= len(rows_of_id[track_id]) for (_, track_id), count in listings.items())
+
+    found = np.array([row[3] for row in lists])
     seeds = [seed for _, seed in sorted(catalog.seed_of_id.items())]
     true = np.array([np.sort(distances(catalog.scores, catalog.scores[seed]))[:10] for seed in seeds])
     found = found.reshape(true.shape)
@@ -281,13 +290,17 @@ def test_exposure(run, catalog):
 
 
 def test_genre_agreement(run, catalog):
-    leads, outcomes = defaultdict(list), defaultdict(list)
-    for track_id, lead in zip(catalog.ids, catalog.leads, strict=True):
-        leads[track_id] += lead
-    genres = {track_id: catalog.genres_of_artist[min(names, default=None)] for track_id, names in leads.items()}
-    for _, rank, seed_id, track_id, *_ in catalog.requested_lists(catalog.clusters):
-        if track_id != seed_id and genres[seed_id] and genres[track_id]:
-            outcomes[rank].append(bool(genres[seed_id] & genres[track_id]))
+    leads, outcomes = ["".join(lead) for lead in catalog.leads], defaultdict(list)
+    order = sorted(range(len(leads)), key=lambda row: (catalog.ids[row], *catalog.features[row], leads[row]))
+    seeds = {catalog.labels[row]: row for row in reversed(order)}
+    for seed in map(seeds.get, catalog.requested):
+        rows = np.flatnonzero(catalog.clusters == catalog.clusters[seed])
+        found = zip(distances(catalog.scores[rows], catalog.scores[seed]), rows, strict=True)
+        listed = first_ten(sorted((dist, catalog.ids[row], catalog.labels[row], leads[row]) for dist, row in found))
+        for rank, _, track_id, _, lead in listed:
+            own, other = catalog.genres_of_artist[leads[seed]], catalog.genres_of_artist[lead]
+            if track_id != catalog.ids[seed] and own and other:
+                outcomes[rank].append(bool(own & other))
     expected = [(rank, len(shared), sum(shared), np.mean(shared)) for rank, shared in outcomes.items()]
     assert_same_rows(run(recommendations.recommendation_genre_agreement), expected)
 
@@ -317,6 +330,22 @@ def test_refreshed_index(run, catalog, index_centroids):
     assert_same_rows(run(updates.refresh_track_index), expected)
 
 
+def test_refitted_index(run, catalog, index_centroids):
+    live = f"FROM ({updates.UPSERT_CATALOG_SQL}) WHERE {IS_COMPLETE}"
+    rows, earlier_scores = catalog.scored(live, "id", SONG, "update_id", *FEATURES)
+    values = np.array([row[3:] for row in rows], dtype=float)
+    axes = np.linalg.svd(np.corrcoef(values.T))[2][:6]
+    scores = values / values.std(axis=0, ddof=1) @ np.array([a * np.sign(a[np.abs(a).argmax()]) for a in axes]).T
+    previous = nearest_centroid(earlier_scores, index_centroids).tolist()
+    refitted = run(updates.refit_track_index)
+    expected = [(*row[:3], *score, cluster) for row, score, cluster in zip(rows, scores, previous, strict=True)]
+    assert_same_rows(refitted.drop("cluster_pca"), expected)
+
+    placed = np.array([row[3:10] for row in rows_of(refitted)])
+    means = np.array([placed[placed[:, 6] == number, :6].mean(axis=0) for number in range(50)])
+    assert (nearest_centroid(placed[:, :6], means) == placed[:, 6]).mean() >= 0.97
+
+
 def test_streamed_assignments(run, catalog):
     rows, scores = catalog.scored(COMPLETE_UPDATES, "update_id", "id", SONG)
     nearest = nearest_centroid(scores, catalog.centroids)

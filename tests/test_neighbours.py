@@ -10,6 +10,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tonearm.operators.neighbours import AnyCandidate, NeighbourIndex, NotBarred, OtherKinds, cells, index, parts
 from tonearm.operators.neighbours.scan import NO_ROW, CellScan, Precision, Screen
 from tonearm.sources.literals import small_table
+from tonearm.sources.scratch import materialize
 
 K = 5
 CELL_ROWS = 40
@@ -53,6 +54,21 @@ def test_whole_table(spark, dimensions):
     assert_same_rows(search(spark, candidates, seeds), brute_force(candidates, seeds))
 
 
+@pytest.mark.parametrize("count", [300, 1200])
+def test_scratch_rows_grow_linearly_where_no_cell_can_be_ruled_out(spark, monkeypatch, count):
+    written = []
+
+    def recording(rows, name):
+        written.append(materialize(rows, name))
+        return written[-1]
+
+    monkeypatch.setattr(index, "materialize", recording)
+    vectors = np.random.default_rng(0).normal(size=(count, 64)).tolist()
+    rows = [(f"n{number}", "k", 0, vector) for number, vector in enumerate(vectors)]
+    assert_same_rows(search(spark, rows, rows), brute_force(rows, rows))
+    assert sum(table.count() for table in written) <= 4 * count
+
+
 def test_within_groups(spark):
     candidates, seeds = scattered(1200), [*scattered(600, seed=1), ("alone", "k", 9, [0.0] * 3)]
     expected = brute_force(candidates, seeds, lambda _, seed, candidate: seed[2] == candidate[2])

@@ -53,8 +53,7 @@ def test_large_tables_are_salted_instead_of_broadcast(spark, awkward_dir, withou
 
 def test_one_recommendation_searches_one_cluster_in_the_jvm(saved_index):
     plan = plan_of(recommend(saved_index, "Ana - Hit"))
-    assert "dynamicpruning" in plan
-    assert "EqualTo(artists_song,Ana - Hit)" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*cluster_pca#\d+ = \d+", plan)
     assert not re.search("Python|hashpartitioning", plan)
 
 

@@ -5,6 +5,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import document, frame, request, track
 from tonearm.plans.cleaning import prepare_raw_tracks
+from tonearm.plans.evaluation import genre_agreement
 from tonearm.plans.metadata import current_metadata, parse_documents
 from tonearm.plans.recommendations import count_documented, playlist, recommend
 from tonearm.plans.seeds import label_suggestions
@@ -58,6 +59,15 @@ def test_tracks_without_a_cover_keep_their_place(spark, index):
     assert rows_of(count_documented(tracks)) == [("Ana - One", 4, 2)]
 
 
+def test_genres_are_those_of_the_listed_row_not_of_its_id(spark, index):
+    credited = index.selectExpr("*", """concat("['", substring_index(artists_song, ' - ', 1), "']") AS artist_list""")
+    same_id_elsewhere = credited.where("id = 'e'").replace({"e": "c", "['Di']": "['Ana']"})
+    genres = frame(spark, "artist_genres", [{"artists": name, "genres": f"['{name} pop']"} for name in ("Ana", "Cy")])
+    requests = frame(spark, "song_requests", [request(1, "Ana - One")])
+    agreement = genre_agreement(credited.union(same_id_elsewhere), requests, genres)
+    assert_same_rows(agreement, [(1, 1, 1, 1.0), (3, 1, 0, 0.0)])
+
+
 def test_misspelt_labels_get_a_suggestion(spark):
     tracks = [
         track("a", name="Café"), track("b", name="CAFÉ"), track("c", name="Ночь"), track("d", name="Gone", key="")

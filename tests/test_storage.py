@@ -1,7 +1,9 @@
 """Saved tables, scratch space and scans."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,8 +14,8 @@ from pyspark.sql.types import LongType, StringType
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.stops import stopped_before_marking
 from tonearm.schema import schema_of
-from tonearm.sources import files, parquet, tables
-from tonearm.sources.commits import CommitLog
+from tonearm.sources import commits, files, parquet, tables
+from tonearm.sources.commits import CommitLog, GrowingLog
 from tonearm.sources.literals import small_table
 from tonearm.sources.scratch import materialize, scratch_scope, shared_folder
 from tonearm.sources.tables import AppendTable, MergeTable, TotalsTable
@@ -86,6 +88,41 @@ def test_a_replayed_batch_counts_once(spark, tmp_path):
     assert_same_rows(totals.read(), [("a", 4), ("batch-0", -1), ("batch-1", -1)])
 
 
+def test_any_saved_table_is_loaded_whole_and_an_unknown_one_is_refused(spark, table, tmp_path):
+    table.merge(small_table(spark, [("a", "new", 1)], VERSIONED))
+    assert_same_rows(parquet.load_table(spark, str(tmp_path)), [("a", "new", 1), *BASE[2:]])
+    with CommitLog(spark, f"{tmp_path}/other").commit("something") as folder:
+        spark.range(1).write.parquet(folder)
+    with pytest.raises(ValueError, match="no table of a known kind"):
+        parquet.load_table(spark, f"{tmp_path}/other")
+
+
+def test_appended_batches_are_merged_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "FOLDERS_PER_MERGE", 2)
+    appended = AppendTable(spark, str(tmp_path), COUNTS)
+    for number in range(5):
+        appended.append(small_table(spark, [("a", number)], COUNTS), f"batch-{number}")
+    assert_same_rows(parquet.load_table(spark, str(tmp_path)), [("a", number) for number in range(5)])
+    assert len(appended.superseded_folders()) == 3
+
+
+def test_reading_after_a_thousand_commits_makes_no_call_per_commit(spark, tmp_path, monkeypatch):
+    log, held = GrowingLog(spark, str(tmp_path)), {}
+    with monkeypatch.context() as quickly:
+        quickly.setattr(files, "write_text", lambda _, path, text: Path(path).write_text(text))
+        quickly.setattr(files, "read_text", lambda _, path: Path(path).read_text())
+        quickly.setattr(files, "exists", lambda _, path: Path(path).exists())
+        quickly.setattr(files, "names_last_first", lambda *_: iter(sorted(os.listdir(tmp_path), reverse=True)))
+        for number in range(1000):
+            with log.extend(f"batch-{number}") as (folder, absorbed):
+                Path(folder).mkdir()
+                held[folder] = [number, *(batch for commit in absorbed for batch in held[commit.path])]
+    monkeypatch.setattr(files, "hadoop_path", calls := Mock(wraps=files.hadoop_path))
+    live = log.live()
+    assert calls.call_count < 6 and len(live) < 32
+    assert sorted(batch for commit in live for batch in held[commit.path]) == list(range(1000))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

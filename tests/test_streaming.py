@@ -9,6 +9,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.datasets import awkward_tables, update, write_rows
 from tests.support.stops import stopped_before_marking
 from tonearm.jobs.catalog import LiveCatalog
+from tonearm.jobs.documents import metadata_cache
 from tonearm.jobs.index import load_index
 from tonearm.plans.recommendations import request_playlists, track_search
 from tonearm.plans.updates import score_updates
@@ -106,7 +107,7 @@ def test_assigning(spark, awkward_dir, index_dir, folder, run_roughly):
 
 def test_metadata_cache(spark, awkward_dir, folder, run_roughly):
     run_roughly("track_documents", lambda stream: documents.start_metadata_cache(stream, folder), stop_before="changes")
-    cached = documents.metadata_cache(spark, folder).read().drop("fetched_at")
+    cached = metadata_cache(spark, folder).read().drop("fetched_at")
     assert_matches_sql(cached, awkward_dir, streams.STREAM_METADATA_CACHE_SQL)
 
 

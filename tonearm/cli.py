@@ -8,19 +8,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm import queries
-from tonearm.jobs.catalog import LiveCatalog, clean_catalog, read_catalog, validate_catalog
-from tonearm.jobs.documents import fetch_missing_documents
-from tonearm.jobs.index import build_index, load_index, precompute_recommendations
+from tonearm.jobs.catalog import LiveCatalog, clean_catalog, export_catalog, read_catalog, validate_catalog
+from tonearm.jobs.documents import fetch_missing_documents, lookup_metadata, read_metadata, scan_documents
+from tonearm.jobs.index import build_index, load_index, precompute_recommendations, refit_index
 from tonearm.jobs.playlists import run_playlists
 from tonearm.jobs.reports import run_reports
 from tonearm.jobs.track_files import FileLoader
 from tonearm.plans import recommendations
 from tonearm.plans.cleaning import prepare_tracks
-from tonearm.plans.metadata import current_metadata, parse_documents
 from tonearm.plans.model import DEFAULT_MODEL, ModelSettings, Start
-from tonearm.schema import SONG_REQUESTS, TRACK_COLUMNS, TRACK_DOCUMENTS, TRACK_UPDATES
+from tonearm.schema import CLUSTER, SONG_REQUESTS, TRACK_COLUMNS, TRACK_DOCUMENTS, TRACK_UPDATES
 from tonearm.session import get_session
 from tonearm.sources.csv_files import read_csv_text
+from tonearm.sources.parquet import current_folder, load_table
 from tonearm.sources.provider import HttpProvider, RateLimit
 from tonearm.streaming.documents import start_metadata_cache
 from tonearm.streaming.requests import start_coverage, start_playlists
@@ -40,8 +40,15 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 @_command
 def clean(spark: SparkSession, tracks_csv: str, catalog: str) -> None:
-    """Type and tidy the raw track CSV and save it as the catalogue."""
+    """Type and tidy the raw track CSV and save it as the catalogue. Prints the folder that holds the rows."""
     clean_catalog(spark, tracks_csv, catalog)
+    print(current_folder(spark, catalog))
+
+
+@_command
+def export(spark: SparkSession, catalog: str, target: str) -> None:
+    """Write a catalogue, updates included, as one plain Parquet folder below the target, and print its path."""
+    print(export_catalog(spark, catalog, target))
 
 
 @_command
@@ -75,10 +82,10 @@ def index(
 
 @_command
 def recommend(spark: SparkSession, index_dir: str, song: str, length: int = 10, documents: str = "") -> None:
-    """Show the tracks nearest to "<artists> - <title>", with titles and covers if documents are given."""
+    """Show the tracks nearest to "<artists> - <title>", with titles and covers from the comma-separated documents."""
     tracks = load_index(spark, index_dir).tracks()
     if documents:
-        _show(recommendations.playlist(tracks, _metadata(spark, documents), song, length), length)
+        _show(recommendations.playlist(tracks, read_metadata(spark, *documents.split(",")), song, length), length)
     else:
         _show(recommendations.recommend(tracks, song, length), length)
 
@@ -87,12 +94,14 @@ def recommend(spark: SparkSession, index_dir: str, song: str, length: int = 10,
 def precompute(spark: SparkSession, index_dir: str, output: str) -> None:
     """Save the recommendations of every track."""
     precompute_recommendations(load_index(spark, index_dir).tracks(), output)
+    print(current_folder(spark, output))
 
 
 @_command
 def playlists(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Go from the track CSV, the requests and the documents to a saved playlist for every request."""
     run_playlists(spark, input_dir, input_dir, output_dir)
+    print(current_folder(spark, f"{output_dir}/playlists"))
 
 
 @_command
@@ -113,6 +122,25 @@ def refresh(spark: SparkSession, updates: str, index_dir: str) -> None:
     load_index(spark, index_dir).refresh(spark.read.parquet(updates))
 
 
+@_command
+def refit(spark: SparkSession, catalog: str, index_dir: str) -> None:
+    """Fit the default model anew on the updated catalogue, switch the index over, and show where tracks moved."""
+    moves = refit_index(spark, catalog, index_dir).groupBy("previous_cluster", CLUSTER).count()
+    _show(moves.orderBy("count", ascending=False))
+
+
+@_command
+def save_metadata(spark: SparkSession, documents: str, folder: str) -> None:
+    """Parse raw documents or fetched answers once, and save one title and cover address per track."""
+    scan_documents(load_table(spark, documents), folder)
+
+
+@_command
+def lookup(spark: SparkSession, metadata: str, track_id: str) -> None:
+    """Show a track's title and cover address from saved metadata."""
+    lookup_metadata(spark, metadata, track_id).show(truncate=False)
+
+
 @_command
 def fetch(spark: SparkSession, catalog: str, documents: str, answers: str, url: str, rate: float = 10.0) -> None:
     """Fetch missing documents at `rate` calls a second, with the token in TONEARM_PROVIDER_TOKEN."""
@@ -160,7 +188,7 @@ def stream_playlists(
 ) -> None:
     """Answer arriving requests with playlists."""
     stream = read_stream(spark, requests, SONG_REQUESTS)
-    start_playlists(stream, index_dir, _metadata(spark, documents), folder, every).awaitTermination()
+    start_playlists(stream, index_dir, read_metadata(spark, *documents.split(",")), folder, every).awaitTermination()
 
 
 @_command
@@ -216,9 +244,5 @@ def _live_catalog(spark: SparkSession, catalog: str, folder: str) -> LiveCatalog
     return live
 
 
-def _metadata(spark: SparkSession, documents: str) -> DataFrame:
-    return current_metadata(parse_documents(spark.read.parquet(documents)))
-
-
 def _show(rows: DataFrame, count: int = SHOWN_ROWS) -> None:
     rows.show(count, truncate=60)

@@ -1,25 +1,63 @@
-"""Screening saved track documents, and fetching the ones that are missing."""
+"""Saving and looking up what track documents say, and fetching the ones that are missing."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.operators.ranking import RANK, rank_all
 from tonearm.plans.metadata import current_metadata, parse_documents
-from tonearm.schema import ACCEPTED, QUARANTINED, STATUS
-from tonearm.sources.parquet import save_table
+from tonearm.schema import ACCEPTED, DOCUMENT_VERSION, QUARANTINED, STATUS, TRACK_METADATA
+from tonearm.sources import files
+from tonearm.sources.literals import small_table
+from tonearm.sources.lookups import narrowed_to
+from tonearm.sources.parquet import load_table, save_table
 from tonearm.sources.provider import ANSWERS, Provider, RateLimit, fetch_answers
 from tonearm.sources.scratch import materialize
-from tonearm.sources.tables import AppendTable
+from tonearm.sources.tables import AppendTable, MergeTable
 
 # A stop costs at most about this much calling time.
 SECONDS_PER_WAVE = 600
 
 
-def scan_documents(documents: DataFrame, output_path: str) -> DataFrame:
-    """Parse the documents once, quarantining the unusable ones, and give the current metadata per track."""
+def metadata_cache(spark: SparkSession, folder: str) -> MergeTable:
+    """The saved metadata in `folder`: one row per track, from its most recently fetched document."""
+    return MergeTable(spark, f"{folder}/metadata", TRACK_METADATA, "id", DOCUMENT_VERSION, lookup="id")
+
+
+def scan_documents(documents: DataFrame, folder: str) -> DataFrame:
+    """Parse the documents once, quarantining the unusable ones; save and give the current metadata per track."""
     status = F.when(F.col("id").isNotNull(), ACCEPTED).otherwise(QUARANTINED)
-    saved = save_table(parse_documents(documents).withColumn(STATUS, status), output_path, partition_by=[STATUS])
-    return current_metadata(saved.where(F.col(STATUS) == ACCEPTED))
+    saved = save_table(parse_documents(documents).withColumn(STATUS, status), folder, partition_by=[STATUS])
+    cache = metadata_cache(documents.sparkSession, folder)
+    cache.replace(current_metadata(saved.where(F.col(STATUS) == ACCEPTED)))
+    return cache.read()
+
+
+def read_metadata(spark: SparkSession, *paths: str) -> DataFrame:
+    """The current metadata per track over all of `paths`.
+
+    Each is a folder that `scan_documents` or the metadata stream saved, or else a table of raw documents or
+    fetched answers, which then has to be parsed as a whole.
+    """
+
+    def read(path: str) -> DataFrame:
+        rows = load_table(spark, f"{path}/metadata" if files.exists(spark, f"{path}/metadata") else path)
+        return current_metadata(parse_documents(rows)) if "payload" in rows.columns else rows
+
+    together = reduce(DataFrame.unionByName, map(read, paths))
+    return current_metadata(together) if len(paths) > 1 else together
+
+
+def lookup_metadata(spark: SparkSession, folder: str, ids: DataFrame | str) -> DataFrame:
+    """For one track id, or each distinct `id` of a table: `has_document`, `fetch_id`, `title` and `cover_url`.
+
+    An unknown id has no document. Null and empty ids give no row.
+    """
+    asked = small_table(spark, [(ids,)], "id string") if isinstance(ids, str) else ids
+    wanted = asked.select("id").where(F.col("id") != "").distinct()
+    found = wanted.join(narrowed_to(read_metadata(spark, folder), wanted, "id"), "id", "left")
+    return found.select("id", F.col("fetch_id").isNotNull().alias("has_document"), "fetch_id", "title", "cover_url")
 
 
 def fetch_missing_documents(

@@ -17,7 +17,7 @@ from tonearm.sources import files
 from tonearm.sources.commits import CommitLog
 from tonearm.sources.parquet import save_table
 from tonearm.sources.scratch import scratch_scope
-from tonearm.sources.tables import MergeTable
+from tonearm.sources.tables import ServedTable
 
 MODEL_FILE = "model.json"
 MIN_ROWS_PER_WRITER = 8192
@@ -25,14 +25,14 @@ MIN_ROWS_PER_WRITER = 8192
 
 @dataclass(frozen=True)
 class SavedIndex:
-    """A model and the tracks placed by it, stored in one folder per cluster."""
+    """A model and the tracks placed by it, stored in one folder per cluster and in the order of their labels."""
 
     model: TrackModel
-    table: MergeTable
+    table: ServedTable
 
     def tracks(self) -> DataFrame:
         """The searchable tracks: id, label, features, scores, cluster and the update that they stem from."""
-        return self.table.read().dropna(subset=[CLUSTER])
+        return self.table.read_placed()
 
     def refresh(self, updates: DataFrame) -> None:
         """Merge raw updates under the unchanged model. A track whose latest version is incomplete leaves."""
@@ -67,6 +67,21 @@ def build_index(
     return load_index(spark, index_dir)
 
 
+def refit_index(
+    spark: SparkSession, catalog_path: str, index_dir: str, settings: ModelSettings = DEFAULT_MODEL
+) -> DataFrame:
+    """Replace the index in `index_dir` by one fitted anew on the whole catalogue, updates included.
+
+    Gives the new index's tracks, each with its `previous_cluster` under the model that was replaced.
+    """
+    earlier = load_index(spark, index_dir).model
+    tracks = build_index(spark, catalog_path, index_dir, settings).tracks()
+    if not earlier.projection.is_defined:
+        return tracks.withColumn("previous_cluster", F.lit(None).cast("int"))
+    placed = earlier.place(tracks.select(F.struct("*").alias("track"), *FEATURES))
+    return placed.select("track.*", F.col(CLUSTER).alias("previous_cluster"))
+
+
 def load_index(spark: SparkSession, index_dir: str) -> SavedIndex:
     """The index that was last built in `index_dir`."""
     folder = _newest_folder(spark, index_dir)
@@ -94,7 +109,7 @@ def _newest_folder(spark: SparkSession, path: str) -> str:
     return newest.path
 
 
-def _index_table(spark: SparkSession, folder: str, model: TrackModel) -> MergeTable:
+def _index_table(spark: SparkSession, folder: str, model: TrackModel) -> ServedTable:
     fields = [
         TRACKS["id"],
         StructField(LABEL, StringType()),
@@ -103,4 +118,4 @@ def _index_table(spark: SparkSession, folder: str, model: TrackModel) -> MergeTa
         *UPDATE_STAMP,
         StructField(CLUSTER, IntegerType()),
     ]
-    return MergeTable(spark, f"{folder}/tracks", StructType(fields), "id", UPDATE_VERSION, partition_by=[CLUSTER])
+    return ServedTable(spark, f"{folder}/tracks", StructType(fields), "id", UPDATE_VERSION, [CLUSTER], lookup=LABEL)

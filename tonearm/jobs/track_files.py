@@ -1,5 +1,6 @@
 """Parsing and loading track CSV files that arrive as a table of lines."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tonearm.operators.layout import evaluate_once
 from tonearm.plans.cleaning import clean_tracks
 from tonearm.plans.track_files import load_record, parse_lines
 from tonearm.schema import ACCEPTED, LINE_SOURCE, LOAD_RECORD, QUARANTINED, SKIPPED, STATUS, TRACK_LINES, TRACKS
-from tonearm.sources.commits import CommitLog
+from tonearm.sources.commits import GrowingLog
 from tonearm.sources.parquet import save_table
 
 
@@ -39,7 +40,7 @@ class FileLoader:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._log = CommitLog(spark, folder)
+        self._log = GrowingLog(spark, folder)
 
     def load(self, lines: DataFrame) -> None:
         """Load the files in `lines` that are not on record. A file must come with all its lines."""
@@ -47,8 +48,9 @@ class FileLoader:
         if new_lines.isEmpty():
             return
         cleaned = clean_tracks(evaluate_once(parse_lines(new_lines)))
-        with self._log.commit("load") as folder:
-            cleaned.write.partitionBy(STATUS).parquet(f"{folder}/lines")
+        with self._log.extend("load") as (folder, absorbed):
+            earlier = (self._log.read([commit], cleaned.schema, "lines") for commit in absorbed)
+            reduce(DataFrame.unionByName, earlier, cleaned).write.partitionBy(STATUS).parquet(f"{folder}/lines")
             written = lines.sparkSession.read.schema(cleaned.schema).parquet(f"{folder}/lines")
             load_record(written).write.parquet(f"{folder}/record")
 
@@ -64,5 +66,9 @@ class FileLoader:
         """One row per loaded file, with what became of its lines."""
         return self._read("record", LOAD_RECORD)
 
+    def superseded_folders(self) -> list[str]:
+        """Folders whose rows have been copied into a later one."""
+        return self._log.superseded_folders()
+
     def _read(self, part: str, schema: StructType) -> DataFrame:
-        return self._log.read(self._log.newest_first(), schema, part)
+        return self._log.read(self._log.live(), schema, part)

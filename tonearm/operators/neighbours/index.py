@@ -31,6 +31,7 @@ from tonearm.operators.neighbours.rules import AnyCandidate, ScreenMaker
 from tonearm.operators.neighbours.scan import NO_ROW, CellScan, Precision
 from tonearm.operators.ranking import RANK
 from tonearm.sources.literals import empty_table
+from tonearm.sources.lookups import narrowed_to
 from tonearm.sources.scratch import materialize
 
 MIN_CELL_ROWS = 8192
@@ -100,7 +101,7 @@ class NeighbourIndex:
         precision = Precision(tie_tolerance, slack)
         seed = [name for name in seeds.columns if name != VECTOR]
         home = {CELL: self._cells.home_cell(), _SHARD: F.lit(0), _RADIUS: F.lit(math.inf)}
-        visits = seeds.withColumn(GROUP, self._group).withColumns(home)
+        visits = materialize(seeds.withColumn(GROUP, self._group).withColumns(home), "visits")
         if not self._cells.has_cuts and self._shards is None:
             return _found_rows(self._visit(visits, seed, seed, precision), seed)
 
@@ -134,14 +135,15 @@ class NeighbourIndex:
         """One row per visit, with its `keep` columns and the array of what it found in its block."""
         neighbour = StructType([self._candidates.schema[name] for name in self._columns]).add("dist", DoubleType())
         schema = StructType([visits.schema[name] for name in keep]).add(_FOUND, ArrayType(neighbour)).toNullable()
-        visits = materialize(visits, "visits")
+        # Visits can outnumber the seeds by far, so they are worked out again after counting instead of written.
         visited = count_parts(visits, _BLOCK_KEY, self._task_rows, at_least=1)
         if visited is None:
             return empty_table(visits.sparkSession, schema)
 
         prepared = self._rule.prepare(visits, self._candidates, _BLOCK_KEY)
         sliced = prepared.join(visited, _BLOCK_KEY).withColumn(_SLICE, one_part(seed)).drop(PARTS)
-        copied = self._candidates.join(visited, _BLOCK_KEY).withColumn(_SLICE, every_part()).drop(PARTS)
+        copied = narrowed_to(self._candidates, visited, GROUP).join(visited, _BLOCK_KEY)
+        copied = copied.withColumn(_SLICE, every_part()).drop(PARTS)
         if self._partitions:
             sliced, copied = (side.repartition(self._partitions, *_TASK_KEY) for side in (sliced, copied))
         search = _block_search(to_arrow_schema(schema), self._columns, self._k, precision, self._rule.screen_maker())

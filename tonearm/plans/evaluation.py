@@ -8,7 +8,8 @@ from tonearm.operators.joins import lookup_join
 from tonearm.operators.profiling import value_counts
 from tonearm.operators.ranking import RANK
 from tonearm.plans.genres import artist_genre_pairs
-from tonearm.plans.seeds import SEED_ID, SEED_LABEL, request_counts
+from tonearm.plans.recommendations import track_search
+from tonearm.plans.seeds import SEED_ID, SEED_LABEL, request_counts, requested_seeds
 from tonearm.schema import ARTIST_LIST, LABEL
 from tonearm.sources.scratch import materialize
 
@@ -25,14 +26,14 @@ def search_recall(exact: DataFrame, found: DataFrame) -> DataFrame:
     return counted.withColumn("recall", F.col("hits") / F.col("wanted"))
 
 
-def genre_agreement(prepared: DataFrame, lists: DataFrame, artist_genres: DataFrame) -> DataFrame:
+def genre_agreement(index: DataFrame, requests: DataFrame, artist_genres: DataFrame) -> DataFrame:
     """Per rank, how often the lead artists of a recommended track and of its seed share a genre.
 
     The model never sees genres, so this tests it against independent evidence. A row is `compared` if it
-    is not the seed and both leads, the first names in the artist lists of `prepared`, have a genre.
+    is not the seed and both leads, the first names in the two rows' own artist lists, have a genre.
     """
     pairs = materialize(artist_genre_pairs(artist_genres), "pairs")
-    couples = materialize(_lead_couples(prepared, lists, pairs), "couples")
+    couples = materialize(_lead_couples(index, requests, pairs), "couples")
     # Only the artist with fewer genres is expanded, so one who has hundreds costs no more than the other.
     genres = lookup_join(couples, pairs.withColumnRenamed("artist", "narrow"), "narrow")
     shared = lookup_join(genres, pairs.withColumnRenamed("artist", "broad"), ["broad", "genre"], "left_semi")
@@ -55,16 +56,14 @@ def exposure(prepared: DataFrame, lists: DataFrame, requests: DataFrame) -> Data
     return prepared.select("id").distinct().join(shown, "id", "left").fillna(0, ["requests", "labels"])
 
 
-def _lead_couples(prepared: DataFrame, lists: DataFrame, pairs: DataFrame) -> DataFrame:
+def _lead_couples(index: DataFrame, requests: DataFrame, pairs: DataFrame) -> DataFrame:
     """The `count` of list rows per rank and couple of lead artists, of whom `narrow` has the fewer genres."""
-    first_name = F.get(list_elements(F.col(ARTIST_LIST)), 0)
-    names = materialize(prepared.groupBy("id").agg(F.min(first_name).alias("artist")), "leads")
-    with_genres = lookup_join(names, value_counts(pairs, "artist"), "artist")
-    leads = with_genres.select("id", F.struct("n", "artist").alias("lead"))
-
-    others = lists.where(F.col("id") != F.col(SEED_ID))
-    ends = materialize(others.select(SEED_LABEL, RANK, F.explode(F.array(SEED_ID, "id")).alias("id")), "ends")
-    rows = lookup_join(ends, leads, "id").groupBy(SEED_LABEL, RANK).agg(
-        F.min("lead")["artist"].alias("narrow"), F.max("lead")["artist"].alias("broad"), F.count("*").alias("leads")
-    )
-    return rows.where(F.col("leads") == 2).groupBy(RANK, "narrow", "broad").count()
+    lead = F.coalesce(F.get(list_elements(F.col(ARTIST_LIST)), 0), F.lit(""))
+    seeds = requested_seeds(index.withColumn("seed_lead", lead), requests, "seed_lead")
+    lists = track_search(index.withColumn("lead", lead), columns=["id", LABEL, "lead"]).search(seeds)
+    couples = lists.where(F.col("id") != F.col(SEED_ID)).groupBy(RANK, "seed_lead", "lead").count()
+    for end in ("seed_lead", "lead"):
+        breadths = value_counts(pairs, "artist").select("artist", F.struct("n", "artist")).toDF(end, f"{end}_breadth")
+        couples = lookup_join(materialize(couples, "couples"), breadths, end)
+    narrow, broad = (pick("seed_lead_breadth", "lead_breadth")["artist"] for pick in (F.least, F.greatest))
+    return couples.groupBy(RANK, narrow.alias("narrow"), broad.alias("broad")).agg(F.sum("count").alias("count"))

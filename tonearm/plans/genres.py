@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import empty_to_null, list_elements
 from tonearm.operators.joins import lookup_join
 from tonearm.operators.profiling import value_counts
-from tonearm.operators.ranking import RANK, rank_all, rank_slice, top_n, top_n_per_group
+from tonearm.operators.ranking import RANK, rank_slice, top_n, top_n_per_group
 from tonearm.plans.artists import per_credited_artist, supplied_counts, top_artists
 from tonearm.schema import ARTIST_LIST, SUMMARY_MEASURES
 from tonearm.sources.scratch import materialize
@@ -47,8 +47,8 @@ def top_single_genres(artist_genres: DataFrame, n: int = 10) -> DataFrame:
 def genres_of_top_artists(artist_stats: DataFrame, artist_genres: DataFrame, n: int = 10) -> DataFrame:
     """All genres of the `n` leading artists, ranked by how many of them share each."""
     pairs = artist_genre_pairs(top_artist_genres(artist_stats, artist_genres, n))
-    ranked = rank_all(value_counts(pairs, "genre"), _most_frequent_first("genre"))
-    return ranked.withColumn(RANK, F.col(RANK).cast("int"))
+    rank = F.row_number().over(Window.orderBy(*_most_frequent_first("genre"))) - 1
+    return value_counts(pairs, "genre").select(rank.alias(RANK), "genre", "n")
 
 
 def leading_artists_per_genre(

@@ -22,6 +22,7 @@ from tonearm.plans.model import TrackModel
 from tonearm.plans.seeds import SEED_ID, SEED_LABEL, as_seeds, distinct_requests, requested_seeds, track_seeds
 from tonearm.schema import CLUSTER, LABEL, TRACK_ORDER
 from tonearm.sources.literals import small_table
+from tonearm.sources.lookups import narrowed_to
 from tonearm.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -38,8 +39,11 @@ def cluster_candidates(index: DataFrame, song: str | None, by: str = LABEL) -> D
     `song` is a label, or a track id with `by="id"`. Of a saved index, only that cluster is searched.
     """
     seed = as_seeds(index.where(F.col(by) == F.lit(song)).orderBy(*TRACK_ORDER).limit(1))
-    scores = score_names(index)
-    members = index.select("id", LABEL, CLUSTER, F.array(*scores).alias("scores")).join(F.broadcast(seed), CLUSTER)
+    # As a value, the seed's cluster prunes the changes of a refreshed index as well as its base.
+    found, scores = seed.collect(), score_names(index)
+    cluster = index.where(F.col(CLUSTER).isin([row[CLUSTER] for row in found]))
+    seed = F.broadcast(small_table(index.sparkSession, found, seed.schema))
+    members = cluster.select("id", LABEL, CLUSTER, F.array(*scores).alias("scores")).join(seed, CLUSTER)
     dist = euclidean_distance("scores", VECTOR, len(scores))
     return members.select(SEED_LABEL, SEED_ID, LABEL, "id", dist.alias("dist"), CLUSTER)
 
@@ -58,7 +62,7 @@ def playlist(index: DataFrame, metadata: DataFrame, label: str | None, k: int =
     """One song's recommendations in order, each with `has_document`, its `title` and its `cover_url`."""
     nearest = recommend(index, label, k)
     tracks = nearest.collect()
-    # As a list of at most k values, the ids are pushed down into the scan of the metadata.
+    # As a list of at most k values, the ids are pushed down into the scan of saved metadata.
     listed = metadata.where(F.col("id").isin([track.id for track in tracks])).limit(k)
     return with_covers(small_table(index.sparkSession, tracks, nearest.schema), listed).orderBy(RANK).limit(k)
 
@@ -112,8 +116,9 @@ def recommend_approximate(scored: DataFrame, k: int = LIST_LENGTH, slack: float
 
 def request_playlists(index: DataFrame, search: NeighbourIndex, metadata: DataFrame, requests: DataFrame) -> DataFrame:
     """A playlist with titles and covers for every distinct request. Each label is searched only once."""
-    lists = materialize(search.search(requested_seeds(index, requests)).select(_LIST_COLUMNS), "lists")
-    playlists = materialize(with_covers(lists, metadata), "playlists")
+    seeds = requested_seeds(narrowed_to(index, requests, LABEL), requests)
+    lists = materialize(search.search(seeds).select(_LIST_COLUMNS), "lists")
+    playlists = materialize(with_covers(lists, narrowed_to(metadata, lists, "id")), "playlists")
     answered = lookup_join(distinct_requests(requests).withColumnRenamed(LABEL, SEED_LABEL), playlists, SEED_LABEL)
     return answered.select("request_id", RANK, SEED_ID, "id", LABEL, "dist", "title", "cover_url")
 

@@ -84,17 +84,17 @@ def hourly_coverage(requests: DataFrame, labels: DataFrame) -> DataFrame:
     return totals.withColumn("unresolved", F.col("requests") - F.col("resolved"))
 
 
-def as_seeds(tracks: DataFrame) -> DataFrame:
+def as_seeds(tracks: DataFrame, *also: str) -> DataFrame:
     """Scored tracks in the shape that searches start from, with their cluster if they have one."""
     cluster = [CLUSTER] if CLUSTER in tracks.columns else []
-    scores = F.array(*score_names(tracks))
-    return tracks.select(F.col(LABEL).alias(SEED_LABEL), F.col("id").alias(SEED_ID), *cluster, scores.alias(VECTOR))
+    scores = F.array(*score_names(tracks)).alias(VECTOR)
+    return tracks.select(F.col(LABEL).alias(SEED_LABEL), F.col("id").alias(SEED_ID), *cluster, scores, *also)
 
 
-def requested_seeds(scored: DataFrame, requests: DataFrame) -> DataFrame:
-    """The seed of every distinct requested label that has one."""
+def requested_seeds(scored: DataFrame, requests: DataFrame, *also: str) -> DataFrame:
+    """The seed of every distinct requested label that has one. The columns `also` are kept, and break last ties."""
     matches = lookup_join(scored, requested_labels(requests), LABEL, "left_semi")
-    return as_seeds(first_per_group(matches, [LABEL], TRACK_ORDER))
+    return as_seeds(first_per_group(matches, [LABEL], [*TRACK_ORDER, *also]), *also)
 
 
 def track_seeds(scored: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonearm.jobs.catalog import LiveCatalog
+from tonearm.jobs.documents import scan_documents
 from tonearm.jobs.index import build_index, save_model
 from tonearm.plans.cleaning import clean_tracks, prepare_raw_tracks, with_artist_list
 from tonearm.plans.metadata import current_metadata, parse_documents
@@ -68,6 +70,22 @@ def built_index_dir(spark: SparkSession, data_dir: str, settings: ModelSettings
     return f"{folder}/index"
 
 
+def saved_metadata_dir(spark: SparkSession, data_dir: str) -> str:
+    """Save the metadata of all documents in scratch space, and give its folder."""
+    folder = scratch_path(spark, "documents")
+    scan_documents(read_spread(spark, data_dir, "track_documents"), folder)
+    return folder
+
+
+def updated_catalog_dir(spark: SparkSession, data_dir: str) -> str:
+    """Save the cleaned catalogue in scratch space, merge all updates into it, and give its folder."""
+    folder = scratch_path(spark, "catalog")
+    catalog = LiveCatalog(spark, folder)
+    catalog.start_from(cleaned_tracks(spark, data_dir))
+    catalog.apply(read_table(spark, data_dir, "track_updates"))
+    return folder
+
+
 def track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current title and cover address of every track that has a usable document."""
     return current_metadata(parse_documents(read_spread(spark, data_dir, "track_documents")))

@@ -2,25 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.jobs.documents import scan_documents
+from tonearm.jobs.documents import lookup_metadata, read_metadata
 from tonearm.plans import metadata
 from tonearm.plans.cleaning import clean_tracks
 from tonearm.plans.seeds import track_cards
-from tonearm.queries.inputs import prepared_tracks, track_metadata
+from tonearm.queries.inputs import prepared_tracks, saved_metadata_dir, track_metadata
 from tonearm.queries.sql_views import CLEANED, METADATA, PREPARED
-from tonearm.sources.parquet import read_spread, read_table
-from tonearm.sources.scratch import scratch_path
+from tonearm.sources.parquet import read_table
 
 
 def metadata_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One title and cover address per documented track. Unusable documents go to a quarantine."""
-    documents = read_spread(spark, data_dir, "track_documents")
-    return scan_documents(documents, scratch_path(spark, "documents")).drop("fetched_at")
+    return read_metadata(spark, saved_metadata_dir(spark, data_dir)).drop("fetched_at")
 
 
 METADATA_SCAN_SQL = f"WITH {METADATA} SELECT id, fetch_id, title, cover_url FROM metadata"
 
 
+def lookup_track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and cover address of every updated track id, looked up in the saved metadata."""
+    return lookup_metadata(spark, saved_metadata_dir(spark, data_dir), read_table(spark, data_dir, "track_updates"))
+
+
+LOOKUP_TRACK_METADATA_SQL = f"""
+WITH {METADATA}
+SELECT id, fetch_id IS NOT NULL AS has_document, fetch_id, title, cover_url
+FROM (SELECT DISTINCT id FROM track_updates WHERE id <> '') LEFT JOIN metadata USING (id)
+"""
+
+
 def catalog_with_covers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track of the catalogue, with its document's title and cover address if it has one."""
     tracks = clean_tracks(read_table(spark, data_dir, "tracks_raw")).select("id", "name", "artists")

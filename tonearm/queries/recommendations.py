@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonearm.jobs.documents import read_metadata
 from tonearm.jobs.index import load_index, precompute_recommendations
 from tonearm.plans import evaluation, recommendations, seeds
 from tonearm.plans.model import DEFAULT_MODEL, REPEATABLE_MODEL, fit_track_model
 from tonearm.queries.inputs import (
     built_index_dir,
     model_input,
-    placed_tracks,
     prepared_tracks,
+    saved_metadata_dir,
     scored_tracks,
     track_index,
-    track_metadata,
 )
 from tonearm.queries.sql_views import PREPARED
 from tonearm.schema import ARTIST_LIST
@@ -50,8 +50,7 @@ def cluster_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tracks nearest to the most requested song within its cluster, served from a saved index."""
-    index = load_index(spark, built_index_dir(spark, data_dir)).tracks()
-    return recommendations.recommend(index, seeds.most_requested_label(index, _requests(spark, data_dir)))
+    return recommendations.recommend(*_index_and_favourite(spark, data_dir))
 
 
 def recommend_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +120,7 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_genre_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rank, how often the repeatable lists of the requested songs keep to a genre of the song's lead artist."""
     index = track_index(spark, data_dir, REPEATABLE_MODEL, ARTIST_LIST)
-    lists = recommendations.recommend_requested(index, _requests(spark, data_dir))
-    return evaluation.genre_agreement(index, lists, read_table(spark, data_dir, "artist_genres"))
+    return evaluation.genre_agreement(index, _requests(spark, data_dir), read_table(spark, data_dir, "artist_genres"))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +128,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index_and_favourite(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str | None]:
-    index = placed_tracks(spark, data_dir, DEFAULT_MODEL)
+    index = load_index(spark, built_index_dir(spark, data_dir)).tracks()
     return index, seeds.most_requested_label(index, _requests(spark, data_dir))
 
 
 def _favourite_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     index, label = _index_and_favourite(spark, data_dir)
-    return recommendations.playlist(index, track_metadata(spark, data_dir), label)
+    return recommendations.playlist(index, read_metadata(spark, saved_metadata_dir(spark, data_dir)), label)

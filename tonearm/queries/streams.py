@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.jobs.catalog import LiveCatalog
+from tonearm.jobs.documents import metadata_cache
 from tonearm.jobs.index import load_model
 from tonearm.plans.model import REPEATABLE_MODEL
 from tonearm.queries import metadata as metadata_queries
@@ -72,7 +73,7 @@ def stream_metadata_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_stream(spark, table_path(data_dir, "track_documents"), TRACK_DOCUMENTS)
     folder = scratch_path(spark, "stream")
     documents.start_metadata_cache(stream, folder).awaitTermination()
-    return documents.metadata_cache(spark, folder).read().drop("fetched_at")
+    return metadata_cache(spark, folder).read().drop("fetched_at")
 
 
 STREAM_METADATA_CACHE_SQL = metadata_queries.METADATA_SCAN_SQL

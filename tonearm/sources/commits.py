@@ -5,7 +5,8 @@ unmarked folder, which is ignored, and whatever was committed before stays reada
 or removed, so this also holds on object stores. One writer at a time is assumed.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,6 +17,10 @@ from tonearm.sources import files
 from tonearm.sources.literals import empty_table
 
 MARKER = "_COMMITTED"
+NOTE = "_NOTE.json"
+
+# A growing table rewrites this many of its folders as one, once they have been rewritten equally often.
+FOLDERS_PER_MERGE = 16
 
 _DIGITS = 9
 
@@ -37,25 +42,31 @@ class CommitLog:
     path: str
 
     @contextmanager
-    def commit(self, tag: str) -> Iterator[str]:
-        """Give the block a new folder to write, and publish it if the block finishes."""
+    def commit(self, tag: str, note: Mapping | None = None) -> Iterator[str]:
+        """Give the block a new folder to write, and publish it, with a `note` for readers, if the block finishes."""
         last = next(self._names_last_first(), None)
         number = int(last.partition("-")[0]) + 1 if last else 0
         folder = f"{self.path}/{number:0{_DIGITS}d}-{tag}"
         yield folder
+        if note:
+            files.write_text(self.spark, f"{folder}/{NOTE}", json.dumps(note))
         files.write_text(self.spark, f"{folder}/{MARKER}", "")
 
     def newest_first(self) -> Iterator[Commit]:
         """The complete folders, checked only as far back as the caller reads."""
         for name in self._names_last_first():
             if files.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
-                number, _, tag = name.partition("-")
-                yield Commit(f"{self.path}/{name}", int(number), tag)
+                yield self._commit_named(name)
 
     def newest(self) -> Commit | None:
         """The last complete folder, if there is one."""
         return next(self.newest_first(), None)
 
+    def note_of(self, commit: Commit | None) -> dict:
+        """What the writer of `commit` noted, if anything."""
+        has_note = commit is not None and files.exists(self.spark, f"{commit.path}/{NOTE}")
+        return json.loads(files.read_text(self.spark, f"{commit.path}/{NOTE}")) if has_note else {}
+
     def older_than(self, commit: Commit) -> list[str]:
         """Paths of all folders before `commit`, complete or not."""
         return [path for name in self._names_last_first() if (path := f"{self.path}/{name}") < commit.path]
@@ -66,5 +77,39 @@ class CommitLog:
         written = [path for path in paths if not part or files.exists(self.spark, path)]
         return self.spark.read.schema(schema).parquet(*written) if written else empty_table(self.spark, schema)
 
+    def _commit_named(self, name: str) -> Commit:
+        number, _, tag = name.partition("-")
+        return Commit(f"{self.path}/{name}", int(number), tag)
+
     def _names_last_first(self) -> Iterator[str]:
         return files.names_last_first(self.spark, self.path, "[0-9]" * _DIGITS + "-*")
+
+
+class GrowingLog(CommitLog):
+    """Commits whose rows add up. The newest names the others that count, which are logarithmically few."""
+
+    @contextmanager
+    def extend(self, tag: str, note: Mapping | None = None) -> Iterator[tuple[str, list[Commit]]]:
+        """Like `commit`, but the block must also copy the rows of the given earlier commits into its folder."""
+        kept, absorbed, level = self._levels(), [], 0
+        while len(peers := [name for name in kept if kept[name] == level]) >= FOLDERS_PER_MERGE - 1:
+            kept, absorbed, level = {name: at for name, at in kept.items() if at > level}, absorbed + peers, level + 1
+        with self.commit(tag, {**(note or {}), "level": level, "earlier": kept}) as folder:
+            yield folder, list(map(self._commit_named, absorbed))
+
+    def live(self) -> list[Commit]:
+        """The commits that together hold every row once."""
+        return list(map(self._commit_named, self._levels()))
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no new reader needs. They are never removed here; hand them to a retention job."""
+        live = self.live()
+        newest = max(live, key=lambda commit: commit.number, default=None)
+        return sorted(set(self.older_than(newest)) - {commit.path for commit in live}) if newest else []
+
+    def _levels(self) -> dict[str, int]:
+        """How often the rows of each live folder have been rewritten. Without a note, every commit is live."""
+        newest = self.newest()
+        if "level" not in (note := self.note_of(newest)):
+            return {commit.path.rpartition("/")[2]: 0 for commit in self.newest_first()}
+        return note["earlier"] | {newest.path.rpartition("/")[2]: note["level"]}

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tonearm.operators.layout import estimated_bytes
 from tonearm.sources.commits import CommitLog
 from tonearm.sources.files import hadoop_path, java_class
+from tonearm.sources.tables import open_table
 
 # Below this size one task is quicker than a shuffle.
 SPREAD_FROM_BYTES = 1 << 20
 _MAX_FOOTERS_READ = 16
+_WHOLE_TABLE = "table"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,15 +47,25 @@ def save_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
 
     The rows go into a new sub-folder, so the earlier version stays readable until this one is complete.
     """
-    with CommitLog(rows.sparkSession, path).commit("table") as folder:
+    with CommitLog(rows.sparkSession, path).commit(_WHOLE_TABLE) as folder:
         rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan what `save_table` last wrote to `path`, or a plain Parquet table that lies there."""
+    """The whole current content of a saved table, be it replaced, merged or appended to, or of plain Parquet."""
     newest = CommitLog(spark, path).newest()
-    return spark.read.parquet(newest.path if newest else path)
+    if newest is None or newest.tag == _WHOLE_TABLE:
+        return spark.read.parquet(newest.path if newest else path)
+    return open_table(spark, path).read()
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The plain Parquet folder that `save_table` last wrote below `path`, which any tool can open."""
+    newest = CommitLog(spark, path).newest()
+    if newest is None or newest.tag != _WHOLE_TABLE:
+        raise ValueError(f"no single folder holds the rows of {path}")
+    return newest.path
 
 
 def _row_groups(spark: SparkSession, file_uri: str) -> int:

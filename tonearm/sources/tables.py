@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from tonearm.operators.ranking import latest_per_key
 from tonearm.sources import files
-from tonearm.sources.commits import Commit, CommitLog
+from tonearm.sources.commits import Commit, CommitLog, GrowingLog
+from tonearm.sources.lookups import narrowed_to, write_for_lookup
+from tonearm.sources.scratch import materialize
 
 BASE = "base"
 CHANGES = "changes"
@@ -25,8 +27,12 @@ class MergeTable:
     A merge writes only the arriving rows, and reading lays them over the base, so a small update never
     rewrites a large table. Merging rows twice, or in any order, gives the same result. Base rows without
     a version may repeat a key or lack one; the first update of that key replaces all of them.
+    Each file is laid out for lookups by the key, or by the column `lookup`. If that is given, an unpartitioned
+    base is also cut into ranges of it, so that a value lies in one file.
     """
 
+    KIND = "merged"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -35,9 +41,13 @@ class MergeTable:
         key: str,
         version: Sequence[str],
         partition_by: Sequence[str] = (),
+        lookup: str | None = None,
     ):
         self._log = CommitLog(spark, path)
         self._schema, self._key, self._version, self._partition_by = schema, key, version, partition_by
+        self._lookup, self._is_ranged = lookup or key, lookup is not None
+        settings = {"key": key, "version": version, "partition_by": partition_by, "lookup": lookup}
+        self._note = _note(self.KIND, schema, **settings)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -53,13 +63,15 @@ class MergeTable:
         if self._partition_by:
             # Rebalancing gathers each partition into few files, yet splits one that is very large.
             filled = filled.hint("rebalance", *self._partition_by, *split_by)
-        with self._log.commit(BASE) as folder:
-            filled.select(self._schema.names).write.partitionBy(*self._partition_by).parquet(folder)
+        elif self._is_ranged:
+            filled = filled.repartitionByRange(self._lookup)
+        with self._log.commit(BASE, self._note) as folder:
+            write_for_lookup(filled.select(self._schema.names), folder, self._lookup, self._partition_by)
 
     def merge(self, rows: DataFrame) -> None:
         """Take in versions of non-null keys, and compact once they add up to a good share of the table."""
-        with self._log.commit(CHANGES) as folder:
-            latest_per_key(rows.select(self._schema.names), self._key, self._version).write.parquet(folder)
+        with self._log.commit(CHANGES, self._note) as folder:
+            self._write_changes(rows.select(self._schema.names), folder)
         if self._log.newest().number % COMPACTION_CHECK_INTERVAL == 0 and self._is_worth_compacting():
             self.compact()
 
@@ -83,16 +95,19 @@ class MergeTable:
         return untouched.unionByName(winners).select(self._schema.names)
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
-        """The latest row of each key that occurs in `rows`. While those are few, no other row is shuffled."""
+        """The latest row of each key that occurs in `rows`. While those are few, little else is read."""
         base, changes = (self._log.read(commits, self._schema) for commits in self._current())
-        wanted = base.unionByName(changes).join(rows.select(self._key), self._key, "left_semi")
-        return latest_per_key(wanted, self._key, self._version)
+        versions = narrowed_to(base.unionByName(changes), rows, self._key)
+        return latest_per_key(versions.join(rows.select(self._key), self._key, "left_semi"), self._key, self._version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. They are never removed here; hand them to a retention job."""
         base, _ = self._current()
         return self._log.older_than(base[0]) if base else []
 
+    def _write_changes(self, rows: DataFrame, folder: str) -> None:
+        write_for_lookup(latest_per_key(rows, self._key, self._version), folder, self._lookup)
+
     def _current(self) -> tuple[list[Commit], list[Commit]]:
         """The newest base, if there is one, and the changes since."""
         changes = []
@@ -110,26 +125,80 @@ class MergeTable:
         return sum(files.size_in_bytes(self._log.spark, commit.path) for commit in commits)
 
 
+class ServedTable(MergeTable):
+    """A `MergeTable` that is read far more often than it is merged into, and so does its work when merging.
+
+    Each merge writes the winning versions of all keys changed since the base, and where the base rows lie that
+    they displace. Both are laid out like the base, so a filter on a partition or on `lookup` prunes all three.
+    """
+
+    KIND = "served"
+
+    def read(self) -> DataFrame:
+        return self._overlaid([self._key])
+
+    def read_placed(self) -> DataFrame:
+        """The rows that have a partition and a `lookup` value, in the form that such filters prune best."""
+        return self._overlaid(self._place).dropna(subset=self._place)
+
+    @property
+    def _place(self) -> list[str]:
+        return list(dict.fromkeys([self._key, self._lookup, *self._partition_by]))
+
+    def _overlaid(self, on: list[str]) -> DataFrame:
+        base_commits, change_commits = self._current()
+        rows = self._log.read(base_commits, self._schema)
+        if change_commits:
+            displaced, winners = (self._log.read(change_commits, self._schema, part) for part in ("displaced", "won"))
+            rows = rows.join(displaced.select(on), on, "left_anti").unionByName(winners)
+        return rows.select(self._schema.names)
+
+    def _write_changes(self, rows: DataFrame, folder: str) -> None:
+        base_commits, change_commits = self._current()
+        arrived = materialize(rows.unionByName(self._log.read(change_commits, self._schema, "won")), "arrived")
+        touched = self._log.read(base_commits, self._schema).join(arrived.select(self._key), self._key, "left_semi")
+        touched = materialize(touched, "touched")
+        winners = latest_per_key(arrived.unionByName(touched), self._key, self._version)
+        for part, content in {"won": winners, "displaced": touched.select(self._place).distinct()}.items():
+            gathered = content.hint("rebalance", *self._partition_by)
+            write_for_lookup(gathered, f"{folder}/{part}", self._lookup, self._partition_by)
+
+    def _current(self) -> tuple[list[Commit], list[Commit]]:
+        base, changes = super()._current()
+        return base, changes[:1]
+
+    def _is_worth_compacting(self) -> bool:
+        return len(super()._current()[1]) >= MAX_CHANGE_SETS or super()._is_worth_compacting()
+
+
 class AppendTable:
     """A table that grows by named batches. A batch that is offered again after a restart is ignored."""
 
+    KIND = "appended"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._log, self._schema = CommitLog(spark, path), schema
+        self._log, self._schema = GrowingLog(spark, path), schema
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add `rows`, unless `batch` names the last batch that was added."""
         if not _is_newest(self._log, batch):
-            with self._log.commit(batch) as folder:
-                rows.select(self._schema.names).write.parquet(folder)
+            with self._log.extend(batch, _note(self.KIND, self._schema)) as (folder, absorbed):
+                rows.select(self._schema.names).union(self._log.read(absorbed, self._schema)).write.parquet(folder)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self._log.read(self._log.newest_first(), self._schema)
+        return self._log.read(self._log.live(), self._schema)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders whose rows have been copied into a later one."""
+        return self._log.superseded_folders()
 
 
 class TotalsTable:
     """Running sums per key, for keys that are few enough to rewrite with every batch."""
 
+    KIND = "totals"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self._log, self._schema, self._keys = CommitLog(spark, path), schema, keys
 
@@ -138,7 +207,7 @@ class TotalsTable:
         if not _is_newest(self._log, batch):
             sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self._keys]
             totals = self.read().unionByName(increments).groupBy(*self._keys).agg(*sums)
-            with self._log.commit(batch) as folder:
+            with self._log.commit(batch, _note(self.KIND, self._schema, keys=self._keys)) as folder:
                 totals.write.parquet(folder)
 
     def read(self) -> DataFrame:
@@ -146,6 +215,20 @@ class TotalsTable:
         return self._log.read(islice(self._log.newest_first(), 1), self._schema)
 
 
+def open_table(spark: SparkSession, path: str) -> MergeTable | AppendTable | TotalsTable:
+    """The table at `path`, as the class that wrote its last commit."""
+    log = CommitLog(spark, path)
+    note = log.note_of(log.newest())
+    for table in (MergeTable, ServedTable, AppendTable, TotalsTable):
+        if note.get("kind") == table.KIND:
+            return table(spark, path, StructType.fromJson(note["schema"]), **note["settings"])
+    raise ValueError(f"{path} holds no table of a known kind; read it through the job that wrote it")
+
+
+def _note(kind: str, schema: StructType, **settings: object) -> dict:
+    return {"kind": kind, "schema": schema.jsonValue(), "settings": settings}
+
+
 def _is_newest(log: CommitLog, tag: str) -> bool:
     newest = log.newest()
     return newest is not None and newest.tag == tag

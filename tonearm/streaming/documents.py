@@ -1,19 +1,13 @@
 """A cache of titles and covers, fed by the stream of fetched documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tonearm.jobs.documents import metadata_cache
 from tonearm.plans.metadata import parse_documents, usable_documents
-from tonearm.schema import DOCUMENT_VERSION, TRACK_METADATA
-from tonearm.sources.tables import MergeTable
 from tonearm.streaming.runner import start_merging
 
 
-def metadata_cache(spark: SparkSession, folder: str) -> MergeTable:
-    """The cache in `folder`: one row per track, from its most recently fetched document."""
-    return MergeTable(spark, f"{folder}/metadata", TRACK_METADATA, "id", DOCUMENT_VERSION)
-
-
 def start_metadata_cache(documents: DataFrame, folder: str, poll_interval: str | None = None) -> StreamingQuery:
     """Merge arriving documents into the cache. Unusable ones are passed over."""
     cache = metadata_cache(documents.sparkSession, folder)

@@ -8,7 +8,7 @@ from tonearm.jobs.index import load_index
 from tonearm.plans.recommendations import request_playlists, track_search
 from tonearm.plans.seeds import hourly_coverage
 from tonearm.schema import LABEL, schema_of
-from tonearm.sources.scratch import materialize
+from tonearm.sources.lookups import materialize_for_lookup, narrowed_to
 from tonearm.sources.tables import AppendTable, TotalsTable
 from tonearm.streaming.runner import first_deliveries, start_batches
 
@@ -32,7 +32,7 @@ def start_playlists(
     spark = requests.sparkSession
     index = load_index(spark, index_dir).tracks()
     search = track_search(index)
-    covers = materialize(metadata, "metadata")
+    covers = materialize_for_lookup(metadata, "id")
     playlists = _playlists(spark, folder)
 
     def answer_batch(batch: DataFrame, name: str) -> None:
@@ -51,11 +51,11 @@ def start_coverage(
     requests: DataFrame, prepared: DataFrame, folder: str, poll_interval: str | None = None
 ) -> StreamingQuery:
     """Count, per hour, the distinct requests and those that name a prepared track. No hour ever closes."""
-    labels = materialize(prepared.select(LABEL).distinct(), "labels")
+    labels = materialize_for_lookup(prepared.select(LABEL).distinct(), LABEL)
     coverage = _coverage(requests.sparkSession, folder)
 
     def count_batch(batch: DataFrame, name: str) -> None:
-        coverage.add(hourly_coverage(batch, labels), name)
+        coverage.add(hourly_coverage(batch, narrowed_to(labels, batch, LABEL)), name)
 
     fresh = first_deliveries(requests.select("request_id", "requested_at", LABEL), "request_id")
     return start_batches(fresh, count_batch, folder, poll_interval)
