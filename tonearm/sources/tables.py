@@ -165,6 +165,8 @@ class ServedTable(MergeTable):
 
     def _current(self) -> tuple[list[Commit], list[Commit]]:
         base, changes = super()._current()
+        if changes and self._log.note_of(changes[0]).get("kind") != self.KIND:
+            raise ValueError(f"{changes[0].path} holds changes in another layout; build the table anew")
         return base, changes[:1]
 
     def _is_worth_compacting(self) -> bool:
