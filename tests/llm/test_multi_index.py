@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from tests.llm.support import sample_rows, table
 from tests.support.compare import assert_same_rows, rows_of
+from tonearm.llm import multi_index
 from tonearm.llm.multi_index import Codebooks, MultiIndex
 from tonearm.llm.queries import nearest_embeddings
+from tonearm.sources.scratch import materialize
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -54,6 +56,29 @@ def test_a_crowded_cell_is_shared_out_without_changing_the_result(spark, without
     assert_same_rows(index.search(queries, 20, 200, task_rows=30), rows_of(index.search(queries, 20, 200)))
 
 
+@pytest.mark.parametrize("count", [400, 1600])
+def test_scratch_rows_grow_linearly_where_every_shard_is_visited(spark, monkeypatch, count):
+    vectors, written = np.random.default_rng(3).normal(size=(count, 16)), []
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    index = MultiIndex.build(rows)
+
+    def recording(rows, name):
+        written.append(materialize(rows, name))
+        return written[-1]
+
+    monkeypatch.setattr(multi_index, "materialize", recording)
+    assert recall_of(index.search(rows.where("vec_id % 20 = 0"), 20, candidates=count, task_rows=40), vectors) == 1
+    assert sum(scratch.count() for scratch in written) <= count // 20 + count // 40
+
+
+def test_a_horizon_stands_for_the_cells_walked_up_to_it():
+    random = np.random.default_rng(4)
+    codebooks, query = Codebooks(random.normal(size=(6, 2)), random.normal(size=(4, 3))), random.normal(size=5)
+    walk, distances = list(codebooks.traverse(query)), np.add.outer(*codebooks.half_distances(query)).ravel()
+    for steps, cell in enumerate(walk, 1):
+        assert sorted(codebooks.cells_within(query, distances[cell] + 1e-12)) == sorted(walk[:steps])
+
+
 def test_cells_are_walked_by_summed_distance():
     random = np.random.default_rng(2)
     codebooks, query = Codebooks(random.normal(size=(5, 2)), random.normal(size=(7, 3))), random.normal(size=5)

@@ -2,7 +2,8 @@
 
 The two halves of every vector are quantised by separate codebooks, and the pair of centroids names its cell. A
 query walks the cells in the order of their summed half distances, with a heap, until they hold enough entries.
-Those entries are then reranked by their exact inner product.
+Those entries are then reranked by their exact inner product. The distance at which a walk stopped, its horizon,
+stands for all the cells that it passed, so a query is stored once and travels without a list of cells.
 
 The distance of a half to a centroid is their negated inner product. Up to a constant, that is half the mean
 squared distance to the centroid's vectors after padding them all to one norm, so it also suits unequal norms.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonearm.llm.arrays import Ragged, offsets_of, ranges, runs_within, starts_run
+from tonearm.llm.arrays import Ragged, offsets_of, ranges, starts_run
 from tonearm.llm.vectors import common_width, paired_products, takes_part
 from tonearm.operators.joins import lookup_join
 from tonearm.operators.matrices import as_matrix
@@ -38,6 +39,7 @@ TASK_COMPONENTS = 1 << 20
 
 _SCORED = "query_id long, vec_id long, score double, cell int"
 _LLOYD_ROUNDS = 12
+_ROUNDING = 1e-12
 _SCORES_AT_ONCE = 1 << 22
 _SEED = 7
 
@@ -61,10 +63,22 @@ class Codebooks:
         front, back = np.split(vectors, [self.front.shape[1]], axis=1)
         return (_nearest(front, self.front) * len(self.back) + _nearest(back, self.back)).astype(np.int32)
 
+    def half_distances(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distances to the front and to the back centroids, of one query or of each row of a matrix."""
+        middle = self.front.shape[1]
+        return -(queries[..., :middle] @ self.front.T), -(queries[..., middle:] @ self.back.T)
+
+    def cells_within(self, query: np.ndarray, horizon: float) -> np.ndarray:
+        """The cells whose summed distance is at most `horizon`, found without looking at the others."""
+        to_front, to_back = self.half_distances(query)
+        columns = np.argsort(to_back)
+        counts = np.searchsorted(to_back[columns], horizon - to_front, "right")
+        rows = np.repeat(np.arange(len(counts)), counts)
+        return rows * len(columns) + columns[ranges(np.zeros_like(counts), counts)]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by ascending summed distance. The heap holds only the frontier of the pairs seen so far."""
-        front, back = np.split(query, [self.front.shape[1]])
-        to_front, to_back = -(self.front @ front), -(self.back @ back)
+        to_front, to_back = self.half_distances(query)
         rows, columns = np.argsort(to_front, kind="stable"), np.argsort(to_back, kind="stable")
         row_distances, column_distances = to_front[rows].tolist(), to_back[columns].tolist()
         row_cells, column_cells = (rows * len(columns)).tolist(), columns.tolist()
@@ -132,18 +146,20 @@ class MultiIndex:
         task_rows = task_rows or max(1, TASK_COMPONENTS // self.codebooks.width)
         router = _Router(self.codebooks, offsets_of(self.cell_sizes), task_rows, candidates)
 
-        queries = self._usable(queries)
-        visit_schema = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, shard long, cells array<int>"
-        dealt = queries.repartition(max(queries.sparkSession.sparkContext.defaultParallelism, router.shards), "vec_id")
-        visits = materialize(dealt.mapInArrow(router.visits, visit_schema), "visits")
+        tasks = max(queries.sparkSession.sparkContext.defaultParallelism, router.shards)
+        dealt = self._usable(queries).repartition(tasks, "vec_id")
+        walked = materialize(dealt.withColumn("horizon", F.arrow_udf(router.horizons, "double")("embedding")), "walks")
+        # Visits can outnumber the queries by far, so they are worked out again after counting instead of written.
+        in_reach = F.arrow_udf(router.shards_within, "array<long>")("embedding", "horizon")
+        visits = walked.repartition(tasks, "vec_id").withColumn("shard", F.explode(in_reach))
         loads = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("blocks")), "loads")
 
         shard = F.arrow_udf(router.shards_of, "long")("cell", F.xxhash64("vec_id"))
         entries = lookup_join(self.entries.withColumn("shard", shard), loads, "shard")
         entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
         visits = lookup_join(visits, loads, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-        tasks = visits.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
-        scored = tasks.applyInArrow(lambda visiting, held: _rerank(visiting, held, k), _SCORED)
+        meetings = visits.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
+        scored = meetings.applyInArrow(lambda visiting, held: _rerank(visiting, held, k, router.codebooks), _SCORED)
         return _best(scored.drop("cell"), k).select("query_id", "rank", "vec_id", "score")
 
     def calibrate(
@@ -195,42 +211,44 @@ class _Router:
         starts, stops = self.cell_offsets[cells.to_numpy()], self.cell_offsets[cells.to_numpy() + 1]
         return pa.array((starts + id_hashes.to_numpy() % (stops - starts)) // self.shard_rows)
 
-    def visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each query and each shard that it visits, with the cells to rerank there."""
-        sizes = np.diff(self.cell_offsets).tolist()
-        for batch in batches:
-            cost = min(self.candidates, len(sizes)) + min(self.candidates, self.shards) * self.codebooks.width
-            for run in runs_within(np.full(len(batch), cost), _SCORES_AT_ONCE):
-                routes = [self._route(query, sizes) for query in as_matrix(batch["embedding"][run])]
-                queries = batch[run].take(np.repeat(np.arange(len(routes)), [len(shards) for shards, _ in routes]))
-                visiting = queries.append_column("shard", pa.array(np.concatenate([shards for shards, _ in routes])))
-                yield visiting.append_column("cells", pa.concat_arrays([cells for _, cells in routes]))
-
-    def _route(self, query: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, pa.Array]:
-        walked, seen = [], 0
-        for cell in self.codebooks.traverse(query):
-            if sizes[cell]:
-                walked.append(cell)
+    def horizons(self, embeddings: pa.Array) -> pa.Array:
+        """For each query, the summed distance of the cell with which it has seen enough entries.
+
+        It is rounded up generously, so that the cell lies within it in whatever order the products are added.
+        """
+        books, sizes, horizons = self.codebooks, np.diff(self.cell_offsets).tolist(), []
+        largest = max(np.abs(half).max(initial=0) for half in (books.front, books.back))
+        for query in as_matrix(embeddings):
+            seen = 0
+            for cell in books.traverse(query):
                 seen += sizes[cell]
                 if seen >= self.candidates:
                     break
-        cells = np.sort(np.array(walked, np.int32))
-        firsts = self.cell_offsets[cells] // self.shard_rows
-        spans = (self.cell_offsets[cells + 1] - 1) // self.shard_rows - firsts + 1
-        shards = ranges(firsts, spans)
-        starts = np.flatnonzero(starts_run(shards))
-        return shards[starts], Ragged(np.repeat(cells, spans), np.append(starts, len(shards))).to_lists()
-
-
-def _rerank(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` best among the entries of its `cells`, or among all entries if it has no such column."""
+            (to_front, to_back), (row, column) = books.half_distances(query), divmod(cell, len(books.back))
+            horizons.append(to_front[row] + to_back[column] + _ROUNDING * largest * np.abs(query).sum())
+        return pa.array(horizons, pa.float64())
+
+    def shards_within(self, embeddings: pa.Array, horizons: pa.Array) -> pa.Array:
+        """For each query, the shards that hold an entry of a cell within its horizon."""
+        visited = []
+        for query, horizon in zip(as_matrix(embeddings), horizons.to_numpy(), strict=True):
+            cells = self.codebooks.cells_within(query, horizon)
+            starts, stops = self.cell_offsets[cells], self.cell_offsets[cells + 1]
+            firsts = starts // self.shard_rows
+            spans = np.where(stops > starts, (stops - 1) // self.shard_rows - firsts + 1, 0)
+            visited.append(np.unique(ranges(firsts, spans)))
+        return Ragged(np.concatenate(visited), offsets_of(list(map(len, visited)))).to_lists()
+
+
+def _rerank(queries: pa.Table, entries: pa.Table, k: int, codebooks: Codebooks | None = None) -> pa.Table:
+    """Each query's `k` best among the entries within its `horizon`, or without `codebooks` among all entries."""
     found = [pa.record_batch({"query_id": np.zeros(0, np.int64), "entry": np.zeros(0, np.int64), "score": np.zeros(0)})]
     entries = entries.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
     if len(queries) and len(entries):
         entries = entries.filter(_copy_numbers(as_matrix(entries["embedding"])) <= k)
         vectors, ids, cells = as_matrix(entries["embedding"]), entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-        for block in queries.combine_chunks().to_batches(max(1, _SCORES_AT_ONCE // len(entries))):
-            found.append(_best_entries(block, vectors, ids, cells, k))
+        for block in queries.combine_chunks().to_batches(max(1, _SCORES_AT_ONCE // max(len(ids), MAX_CENTROIDS))):
+            found.append(_best_entries(block, vectors, ids, cells, k, codebooks))
     best = pa.Table.from_batches(found)
     chosen = entries.select(["vec_id", "cell"]).take(best["entry"])
     return pa.table(
@@ -239,18 +257,18 @@ def _rerank(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
 
 
 def _best_entries(
-    block: pa.RecordBatch, vectors: np.ndarray, ids: np.ndarray, cells: np.ndarray, k: int
+    block: pa.RecordBatch, vectors: np.ndarray, ids: np.ndarray, cells: np.ndarray, k: int, codebooks: Codebooks | None
 ) -> pa.RecordBatch:
     queries, query_ids = as_matrix(block["embedding"]), block["vec_id"].to_numpy()
-    if "cells" in block.schema.names:
-        scores = _scores_in_cells(queries, Ragged.of_lists(block["cells"]), vectors, cells)
+    if codebooks:
+        scores = _scores_within(queries, block["horizon"].to_numpy(), vectors, cells, codebooks)
     else:
         scores = queries @ vectors.T
     scores[query_ids[:, None] == ids] = -np.inf
 
     # Matrix products round by position, so whatever comes within rounding of the k-th is scored again.
     kth = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-    rounding = 1e-12 * np.linalg.norm(queries, axis=1) * np.abs(vectors).max()
+    rounding = _ROUNDING * np.linalg.norm(queries, axis=1) * np.abs(vectors).max()
     ones, others = np.nonzero((scores >= (kth - rounding)[:, None]) & (scores > -np.inf))
     exact = paired_products(queries, ones, vectors, others)
     order = np.lexsort((ids[others], -exact, ones))
@@ -258,16 +276,17 @@ def _best_entries(
     return pa.record_batch({"query_id": query_ids[ones[best]], "entry": others[best], "score": exact[best]})
 
 
-def _scores_in_cells(queries: np.ndarray, wanted: Ragged, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Inner products of each query with the entries of the cells that it wants, and minus infinity elsewhere."""
+def _scores_within(
+    queries: np.ndarray, horizons: np.ndarray, vectors: np.ndarray, cells: np.ndarray, codebooks: Codebooks
+) -> np.ndarray:
+    """Inner products of each query with the entries of the cells within its horizon, and minus infinity elsewhere."""
     scores = np.full((len(queries), len(vectors)), -np.inf)
-    order = np.argsort(wanted.values, kind="stable")
-    visitors = np.repeat(np.arange(len(queries)), wanted.sizes)[order]
-    firsts = np.flatnonzero(starts_run(wanted.values[order]))
-    visited = wanted.values[order][firsts]
-    starts, stops = np.searchsorted(cells, visited), np.searchsorted(cells, visited, "right")
-    for rows, start, stop in zip(np.split(visitors, firsts[1:]), starts, stops, strict=True):
-        scores[rows, start:stop] = queries[rows] @ vectors[start:stop].T
+    to_front, to_back = codebooks.half_distances(queries)
+    starts = np.flatnonzero(starts_run(cells))
+    rows, columns = np.divmod(cells[starts], len(codebooks.back))
+    is_visited = to_front.T[rows] + to_back.T[columns] <= horizons
+    for visitors, start, stop in zip(map(np.flatnonzero, is_visited), starts, [*starts[1:], len(cells)], strict=True):
+        scores[visitors, start:stop] = queries[visitors] @ vectors[start:stop].T
     return scores
 
 
