@@ -4,9 +4,11 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.support import ODD_TEXTS, prose, sample_rows, table
 from tests.support.compare import rows_of
+from tonearm.llm import language
 from tonearm.llm.language import LanguageProfiles, letter_vector, text_vectors
 from tonearm.llm.queries import document_languages
 
@@ -27,7 +29,9 @@ def plain_vector(text: str | None, dimensions: int) -> np.ndarray:
     return total
 
 
-def test_vectors_bundle_bound_trigrams():
+@pytest.mark.parametrize("piece_length", [7, 1000, 1 << 20])
+def test_vectors_bundle_bound_trigrams(monkeypatch, piece_length):
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", piece_length)
     texts = [*ODD_TEXTS, prose(Random(0), 3000, list("abcdefghijklmnopq"))]
     assert np.array_equal(text_vectors(pa.array(texts), 64), [plain_vector(text, 64) for text in texts])
 

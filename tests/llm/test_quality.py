@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, prose, sample_rows, table
 from tests.support.compare import rows_of
+from tonearm.llm import quality
 from tonearm.llm.quality import Ftrl, QualityModel, QualitySettings, hashed_ngrams
 from tonearm.llm.queries import document_quality
 
@@ -44,8 +45,11 @@ def test_weights_minimise_the_regularised_sum_of_past_gradients():
         assert learner.weights()[0] == pytest.approx(grid[objective.argmin()], abs=1e-4)
 
 
-def test_features_have_unit_length_and_do_not_depend_on_neighbours():
-    texts, settings = [*ODD_TEXTS, "a b", "b b a", "a"], QualitySettings(longest_ngram=3)
+@pytest.mark.parametrize("piece_bytes", [1, 9, 1 << 20])
+def test_features_have_unit_length_and_depend_on_neither_neighbours_nor_pieces(monkeypatch, piece_bytes):
+    monkeypatch.setattr(quality, "_RUN_BYTES", piece_bytes)
+    stutter = prose(Random(0), 200, ["a", "B"])
+    texts, settings = [*ODD_TEXTS, "a b", "b b a", "a", stutter], QualitySettings(longest_ngram=3)
     rows, columns, values = hashed_ngrams(pa.array(texts), settings)
     for row, text in enumerate(texts):
         alone = hashed_ngrams(pa.array([text], pa.string()), settings)

@@ -7,15 +7,16 @@ import xxhash
 
 from tests.llm.support import ODD_TEXTS, prose, sample_rows, smallest_reachable, table
 from tests.support.compare import assert_same_rows, rows_of
+from tonearm.llm import simhash
 from tonearm.llm.queries import simhash_duplicates
 from tonearm.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, probe_masks
 
 DOCS = "doc_id long, text string"
 
 
-def plain_fingerprint(text: str | None) -> int:
+def plain_fingerprint(text: str | None, length: int = 3) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    shingles = [" ".join(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))]
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
@@ -47,6 +48,14 @@ def test_odd_rows(spark):
     assert_same_rows(near_duplicate_groups(docs), expected + extra)
 
 
+@pytest.mark.parametrize(("piece_bytes", "length"), [(1, 1), (1, 3), (9, 5)])
+def test_cutting_a_text_into_pieces_loses_no_shingle(spark, monkeypatch, piece_bytes, length):
+    monkeypatch.setattr(simhash, "_PIECE_BYTES", piece_bytes)
+    texts = [*ODD_TEXTS, *(prose(Random(words), words) for words in range(12))]
+    found = table(spark, enumerate(texts), DOCS).select("doc_id", simhash.simhash("text", length))
+    assert_same_rows(found, [(doc_id, signed(plain_fingerprint(text, length))) for doc_id, text in enumerate(texts)])
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c"), (1, "A b  c"), (1, "A b  c"), (None, "a b c"), (5, None), (6, ""), (7, "d")]
     docs = table(spark, rows, DOCS)

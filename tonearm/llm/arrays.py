@@ -1,5 +1,6 @@
 """Ragged data inside tasks: many texts or id lists as one flat NumPy array with offsets."""
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -7,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_SPACE = re.compile(rb"\s")
+
 
 class Ragged(NamedTuple):
     """Item `i` is `values[offsets[i]:offsets[i + 1]]`. The offsets run from 0 to `len(values)`."""
@@ -74,6 +77,15 @@ def text_runs(texts: pa.Array, budget: int, row_cost: int = 16) -> Iterator[slic
     return runs_within(pc.fill_null(pc.binary_length(texts), 0).to_numpy() + row_cost, budget)
 
 
+def cut_between_words(text: bytes, budget: int) -> Iterator[bytes]:
+    """The whole text in pieces that end at the first ASCII white space after `budget` bytes."""
+    start = 0
+    while start < len(text):
+        stop = space.end() if (space := _SPACE.search(text, start + budget)) else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and how often each occurs. Sorts `keys` in place."""
     keys.sort()
@@ -81,6 +93,17 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[firsts], np.diff(firsts, append=len(keys))
 
 
+def tally_portions(portions: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The `tally` of all portions together, holding only one of them and the distinct keys at a time."""
+    keys, counts = tally(next(portions, np.zeros(0, np.int64)))
+    for more_keys, more_counts in map(tally, portions):
+        keys, counts = np.concatenate([keys, more_keys]), np.concatenate([counts, more_counts])
+        order = np.argsort(keys, kind="stable")
+        firsts = np.flatnonzero(starts_run(keys[order]))
+        keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    return keys, counts
+
+
 def starts_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     changes = np.ones(len(values), bool)

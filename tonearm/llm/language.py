@@ -10,8 +10,9 @@ whole numbers, which makes the result independent of partitioning.
 """
 
 import hashlib
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.llm.arrays import starts_run, tally, text_runs
+from tonearm.llm.arrays import offsets_of, starts_run, tally_portions, text_runs
 from tonearm.operators.matrices import reduce_batches
 
 UNDETERMINED = "und"
@@ -33,6 +34,7 @@ CHANCE_SCORE = 0.05
 _GAP = ord(" ")
 # A run has at most 256 texts, so a text's number and a trigram of any alphabet fit one long.
 _RUN_BYTES, _TEXT_COST = 1 << 20, 1 << 12
+_CHARACTERS_AT_ONCE = 1 << 20
 _TRIGRAMS_AT_ONCE = 1024
 
 
@@ -75,7 +77,7 @@ class LanguageProfiles:
         """A struct of `lang` and `score`, the cosine of the whole text with that language, but at least 0.
 
         Ties go to the first language. A null text, a text without a letter, and any text if no language was
-        learned, give `und` with the score 0.
+        learned, give `und` with the score 0. A very long text is counted whole, piece by piece.
         """
 
         @F.arrow_udf("lang string, score double")
@@ -131,22 +133,29 @@ class _Trigrams(NamedTuple):
 
 
 def _count_trigrams(texts: pa.Array) -> _Trigrams:
-    padded = [f" {text or ''} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    present = np.flatnonzero(np.bincount(points))
+    strings = [text or "" for text in texts.to_pylist()]
+    joined, offsets = " ".join(["", *strings, " "]), offsets_of([len(text) + 1 for text in strings])
+
+    def pieces() -> Iterator[tuple[int, np.ndarray]]:
+        """Where the centres of a piece's trigrams start, and its code points, with one more on either side."""
+        for start in range(0, offsets[-1], _CHARACTERS_AT_ONCE):
+            yield start, np.frombuffer(joined[start : start + _CHARACTERS_AT_ONCE + 2].encode("utf-32-le"), "<u4")
+
+    present = np.unique(np.concatenate([np.flatnonzero(np.bincount(points)) for _, points in pieces()]))
     folded = [ord(letter.lower()[0]) if letter.isalpha() else _GAP for letter in map(chr, present.tolist())]
     # No letter sorts before the gap, so its digit is 0.
     alphabet, digit_of_present = np.unique(folded, return_inverse=True)
-    digit_of = np.zeros(present[-1] + 1, np.int32)
+    digit_of = np.zeros(present[-1] + 1, np.int64)
     digit_of[present] = digit_of_present
-    digits = digit_of[points]
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in padded])
-
-    kept = (digits > 0) | starts_run(digits)
-    digits, owners = digits[kept].astype(np.int64), owners[kept]
-    # Trigrams are centred on a letter, so none reaches across a gap into another word or text.
-    codes = (digits[:-2] * len(alphabet) + digits[1:-1]) * len(alphabet) + digits[2:]
-    keys, counts = tally((codes * len(texts) + owners[1:-1])[digits[1:-1] > 0])
+
+    def keys_of(start: int, points: np.ndarray) -> np.ndarray:
+        digits = digit_of[points]
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(start, start + _CHARACTERS_AT_ONCE)))
+        # Trigrams are centred on a letter, so none reaches across a gap into another word or text.
+        codes = (digits[:-2] * len(alphabet) + digits[1:-1]) * len(alphabet) + digits[2:]
+        return (codes * len(texts) + owners)[digits[1:-1] > 0]
+
+    keys, counts = tally_portions(starmap(keys_of, pieces()))
     return _Trigrams(list(map(chr, alphabet.tolist())), *np.divmod(keys, len(texts)), np.frexp(counts)[1])
 
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.llm.arrays import Ragged, tally, text_runs
+from tonearm.llm.arrays import Ragged, cut_between_words, tally_portions, text_runs
 from tonearm.operators.ranking import first_per_group
 from tonearm.sources.scratch import materialize
 
@@ -109,7 +109,8 @@ class QualityModel:
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from the whole text.
 
-        A null or wordless text is scored by the bias alone. A model that saw no example gives 0.5.
+        A null or wordless text is scored by the bias alone, and a very long one is counted piece by piece. A
+        model that saw no example gives 0.5.
         """
         settings, known_columns, known_weights = self.settings, self.columns, self.weights
 
@@ -130,7 +131,24 @@ class QualityModel:
 
 
 def hashed_ngrams(texts: pa.Array, settings: QualitySettings) -> Features:
-    """The feature vectors of a few texts."""
+    """The feature vectors of a few texts, or of one of any length."""
+    portions = _keys_by_piece(texts[0], settings) if len(texts) == 1 else iter([_ngram_keys(texts, settings)])
+    distinct, counts = tally_portions(portions)
+    rows, columns = distinct >> settings.feature_bits, distinct & ((1 << settings.feature_bits) - 1)
+    return Features(rows, columns, np.sqrt(counts / np.bincount(rows, counts)[rows]))
+
+
+def _keys_by_piece(text: pa.Scalar, settings: QualitySettings) -> Iterator[np.ndarray]:
+    """The keys of one text. Each piece is read behind the last words before it, on which its first keys depend."""
+    context: list[bytes] = []
+    for piece in cut_between_words(text.cast(pa.large_binary()).as_py() or b"", _RUN_BYTES):
+        words = b" ".join([*context, piece])
+        yield _ngram_keys(pa.array([words], pa.binary()).view(pa.string()), settings, len(context))
+        context = words.rsplit(None, settings.longest_ngram)[-settings.longest_ngram :]
+
+
+def _ngram_keys(texts: pa.Array, settings: QualitySettings, context_words: int = 0) -> np.ndarray:
+    """The row and column, in one number, of each n-gram that ends after the first `context_words` words."""
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     is_word = pc.not_equal(split.flatten(), "")
     rows = pc.list_parent_indices(split).filter(is_word).to_numpy()
@@ -147,10 +165,8 @@ def hashed_ngrams(texts: pa.Array, settings: QualitySettings) -> Features:
             count = max(0, len(tokens) - reach)
             grams = (grams[:count] ^ (grams[:count] >> np.uint64(32)) ^ tokens[reach:]) * _MULTIPLIER
             columns = (grams >> np.uint64(64 - settings.feature_bits)).view(np.int64)
-            keys.append((row_keys[:count] | columns)[rows[:count] == rows[reach:]])
-    distinct, counts = tally(np.concatenate(keys))
-    rows, columns = distinct >> settings.feature_bits, distinct & ((1 << settings.feature_bits) - 1)
-    return Features(rows, columns, np.sqrt(counts / np.bincount(rows, counts)[rows]))
+            keys.append((row_keys[:count] | columns)[rows[:count] == rows[reach:]][max(0, context_words - reach) :])
+    return np.concatenate(keys)
 
 
 def _shapes(words: Ragged) -> np.ndarray:

@@ -10,7 +10,7 @@ among the few fingerprints that agree on a probe. No pair within the distance is
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import combinations, repeat
 
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.llm.arrays import ranges, runs_within, starts_run, tally
+from tonearm.llm.arrays import cut_between_words, ranges, runs_within, starts_run, tally
 from tonearm.llm.components import LINKS, Forest, with_component_id
 from tonearm.llm.tiles import tile_pairs
 from tonearm.operators.joins import lookup_join
@@ -33,7 +33,7 @@ HASH_SEED = 42
 TILE_ROWS = 8192
 
 _BYTES = 8
-_VOTES_AT_ONCE = 1 << 16
+_PIECE_BYTES = 1 << 18
 _TALLIED_AT_ONCE = 1 << 20
 
 
@@ -42,8 +42,11 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     A to Z are lower-cased and words are separated by ASCII white space. Every run of `shingle_words` words
     votes with its XXH64, repeats included; a shorter text is one shingle. A bit is set if more than half of
-    the votes have it. A null text, or one without words, has the fingerprint 0.
+    the votes have it. A null text, or one without words, has the fingerprint 0. A very long text votes whole,
+    piece by piece.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -127,16 +130,23 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    if not words:
-        return 0
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    votes = sum(
-        np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8)).reshape(-1, 64).sum(0, np.uint32)
-        for start in range(0, len(hashes), _VOTES_AT_ONCE)
-    )
-    return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingle_portions(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint32)
+        voters += len(hashes)
+    return int(np.packbits(votes > voters // 2).view("<i8")[0])
+
+
+def _shingle_portions(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """Every shingle once, a piece of the text at a time. Each piece takes over the last words before it."""
+    words, count = [], 0
+    for piece in cut_between_words(text, _PIECE_BYTES):
+        more = piece.lower().split()
+        words, count = words[max(0, len(words) - shingle_words + 1) :] + more, count + len(more)
+        yield zip(*(words[skip:] for skip in range(shingle_words)), strict=False)
+    if 0 < count < shingle_words:
+        yield [words]
 
 
 def _link_bucket(table: pa.Table, across: bool, max_distance: int) -> pa.Table:
