@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -6,12 +7,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.support import ODD_TEXTS, prose, sample_rows, table
 from tests.support.compare import assert_same_rows, rows_of
 from tonearm.llm.arrays import Ragged
-from tonearm.llm.chunked_bpe import ByteVocabulary, chunk_borders, decode_ids, encode_documents
+from tonearm.llm.chunked_bpe import ByteVocabulary, chunk_borders, decode_ids, encode_documents, with_shared_chunks
 from tonearm.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from tonearm.llm.word_encoder import WordEncoder, tokenizer_file
 
@@ -78,6 +80,15 @@ def test_spliced_ids_are_those_of_the_whole_text(spark, without_broadcasts, path
     assert_same_rows(encoded.withColumn("decoded", decode_ids("token_ids", path)), expected)
 
 
+def test_a_flood_of_equal_rows_reuses_each_chunk_once_and_in_many_tasks(spark, configure, without_broadcasts):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    passage = prose(Random(0), 200)
+    docs = spark.range(0, 800, 1, 16).select(F.least("id", F.lit(1)).alias("doc_id"), F.lit(passage).alias("text"))
+    rows = with_shared_chunks(docs, lambda chunk: chunk, 64).withColumn("task", F.spark_partition_id()).collect()
+    assert [b"".join(chunk.ids for chunk in row.reused) for row in rows] == [passage.encode()] * 800
+    assert max(Counter(row.task for row in rows).values()) <= 800 / 2
+
+
 def test_decoding_ids_that_spell_no_valid_text(spark, path, tokenizer):
     random = Random(0)
     lists = [[], [50256, 99_999, 13], *(random.choices(range(90, 260), k=8) for _ in range(300))]

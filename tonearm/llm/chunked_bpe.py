@@ -7,7 +7,7 @@ agrees with the tokens on both sides. The ids are exactly those of encoding the
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -74,16 +74,27 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
     No special token is added, but one that a text spells out is encoded as such. A null or empty text has no
     ids. Null ids and repeated rows or ids are kept as they are, other columns are ignored, and no rows give no
     rows. `chunk_bytes`, roughly the mean size of a chunk, changes the work and never the result.
+    """
+    splicer = _Splicer(WordEncoder(tokenizer_path), ByteVocabulary(tokenizer_path))
+    rows = with_shared_chunks(docs, F.arrow_udf(splicer.encode_chunks, "binary"), chunk_bytes)
+    return rows.select("doc_id", F.arrow_udf(splicer.encode_texts, "array<int>")("text", "reused").alias("token_ids"))
+
+
+def with_shared_chunks(docs: DataFrame, encode: Callable[[Column], Column], chunk_bytes: int) -> DataFrame:
+    """Each row's `doc_id` and `text`, and as `reused` the `start` and `ids` of the chunks that it shares, if any.
+
+    `encode` turns the bytes of a chunk into its `ids`, and is applied once per distinct chunk.
 
     Only texts that may hold a shared chunk are shuffled. That is judged by a filter of fixed size, which lets
     through more and more once tens of millions of documents share a chunk.
     """
-    splicer = _Splicer(WordEncoder(tokenizer_path), ByteVocabulary(tokenizer_path))
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), encodable("text").alias("text"))
     chunks = texts.select("key", "text").mapInArrow(
         partial(_list_chunks, chunk_bytes=chunk_bytes), "key long, start int, size int, digest long"
     )
-    chunks = materialize(chunks, "chunks")
+    # The input partition splits a flood of equal rows. A row that is read in another one the second time merely
+    # encodes all its chunks itself.
+    chunks = materialize(chunks.withColumn("origin", F.spark_partition_id()), "chunks")
 
     first_place = F.min(F.struct("key", "start", "size")).alias("at")
     placed = chunks.groupBy("digest").agg(first_place, F.max("key").alias("last_key"))
@@ -91,15 +102,14 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
     shared = materialize(placed.where(F.col("at.key") != F.col("last_key")).select("digest", "at.*"), "shared")
     holders = _with_verdict(texts, shared).where("may_occur").select("key", "text").distinct()
     chunk = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size"))
-    chunk_ids = F.arrow_udf(splicer.encode_chunks, "binary")(chunk)
-    encoded = materialize(holders.join(shared, "key").select("digest", chunk_ids.alias("ids")), "encoded")
+    encoded = materialize(holders.join(shared, "key").select("digest", encode(chunk).alias("ids")), "encoded")
 
-    uses = lookup_join(chunks, encoded, "digest").select("key", F.struct("start", "ids").alias("use"))
-    reused = uses.groupBy("key").agg(F.sort_array(F.collect_list("use")).alias("reused"))
+    uses = lookup_join(chunks, encoded, "digest").groupBy("key", "origin")
+    reused = uses.agg(F.sort_array(F.collect_set(F.struct("start", "ids"))).alias("reused"))
     judged = _with_verdict(texts, lookup_join(chunks, shared.select("digest"), "digest", "left_semi"))
-    sharing = judged.where("may_occur").join(reused, "key", "left")
-    rows = sharing.unionByName(judged.where(~F.col("may_occur")), allowMissingColumns=True)
-    return rows.select("doc_id", F.arrow_udf(splicer.encode_texts, "array<int>")("text", "reused").alias("token_ids"))
+    sharing = judged.where("may_occur").withColumn("origin", F.spark_partition_id())
+    served = sharing.join(reused, ["key", "origin"], "left").select("doc_id", "text", "reused")
+    return served.unionByName(judged.where(~F.col("may_occur")).select("doc_id", "text"), allowMissingColumns=True)
 
 
 def decode_ids(token_ids: Column | str, tokenizer_path: str) -> Column:
