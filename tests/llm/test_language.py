@@ -58,6 +58,15 @@ def test_odd_rows(spark):
     assert rows_of(profiles.keep_identified(docs, ["bb"], 0.3)) == rows_of(docs.where("text = 'STRÜCH'"))
 
 
+def test_bytes_that_are_not_utf8_part_words(spark):
+    # Deliberately corrupted text, made up for this test.
+    broken = table(spark, [(b"kalo\xffmi", "aa"), (b"\xc3", "bb")], "text binary, lang string")
+    docs = broken.withColumn("text", broken.text.cast("string"))
+    profiles = LanguageProfiles.fit(docs)
+    assert np.array_equal(profiles.prototypes, [plain_vector("kalo mi", language.DIMENSIONS)])
+    assert rows_of(docs.select(profiles.identify("text")["lang"])) == [("aa",), ("und",)]
+
+
 def test_ties_go_to_the_first_language_however_rows_are_partitioned(spark):
     docs = table(spark, [("same words", "zz"), ("same words", "yy"), *TRAINING], DOCS)
     profiles = LanguageProfiles.fit(docs)

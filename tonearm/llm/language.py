@@ -53,7 +53,7 @@ class LanguageProfiles:
         """
         if dimensions < 8 or dimensions % 8:
             raise ValueError("dimensions must be a positive multiple of 8")
-        labelled = docs.select("text", "lang").where(F.col("lang").isNotNull())
+        labelled = docs.select(F.make_valid_utf8("text").alias("text"), "lang").where(F.col("lang").isNotNull())
         languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -77,14 +77,15 @@ class LanguageProfiles:
         """A struct of `lang` and `score`, the cosine of the whole text with that language, but at least 0.
 
         Ties go to the first language. A null text, a text without a letter, and any text if no language was
-        learned, give `und` with the score 0. A very long text is counted whole, piece by piece.
+        learned, give `und` with the score 0. A very long text is counted whole, piece by piece. Bytes that are
+        not UTF-8 are no letters.
         """
 
         @F.arrow_udf("lang string, score double")
         def identified(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._identify(texts[run]) for run in text_runs(texts, _RUN_BYTES, _TEXT_COST)])
 
-        return identified(text)
+        return identified(F.make_valid_utf8(text))
 
     def keep_identified(
         self, docs: DataFrame, languages: Collection[str] | None = None, min_score: float = CHANCE_SCORE
