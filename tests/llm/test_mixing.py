@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, sample_rows, table
 from tests.support.compare import plan_of, rows_of
-from tonearm.llm.mixing import WORD, MixSettings, mix_documents, named_weights, plan_mix, repeating_weights
+from tonearm.llm.mixing import WORD, MixSettings, mix_documents, named_weights, plan_mix, repeating_weights, word_count
 from tonearm.llm.queries import source_mix
 
 DOCS = "doc_id long, text string, source string"
@@ -41,6 +41,14 @@ def assert_balanced(plan: list, docs: list[tuple]) -> None:
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
 
+def test_words_are_counted_between_ascii_white_space(spark):
+    random = Random(0)
+    texts = [*ODD_TEXTS, " " * 1_000_000, "é " * 1_000_000]
+    texts += ["".join(random.choices(" \t\n\v\f\r\x1c\x85\xa0\x00w🙂", k=random.randrange(9))) for _ in range(500)]
+    counted = table(spark, zip(texts), "text string").select(word_count("text"))
+    assert rows_of(counted) == [(len((text or "").encode().split()),) for text in texts]
+
+
 def test_query_meets_its_targets_without_python(spark, sample_dir):
     mix = source_mix(spark, sample_dir)
     assert "Python" not in plan_of(mix) and "Arrow" not in plan_of(mix)

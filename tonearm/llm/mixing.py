@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tonearm.operators.joins import lookup_join
 from tonearm.sources.scratch import materialize
 
+WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_NEWTON_STEPS = 100
 
@@ -94,12 +95,21 @@ def mix_documents(docs: DataFrame, weights: Weights, settings: MixSettings | Non
     return rounded.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
+def word_count(text: Column | str) -> Column:
+    """The number of words between ASCII white space; 0 for null.
+
+    Each word is shrunk to one letter, since `regexp_count` would hold an object for every word of a long text.
+    """
+    letters = F.regexp_replace(text, rf"{WORD}\s*", "w")
+    return F.coalesce(F.octet_length(F.ltrim(letters, F.lit(WHITE_SPACE))), F.lit(0)).cast("long")
+
+
 def _measures(settings: MixSettings) -> list[Column]:
     """The source in a struct, so that null joins like any value; the size; and a repeatable draw from (0, 1)."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), 12)
     return [
         F.struct("source").alias("group"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        word_count("text").alias("size"),
         ((bits + 0.5) / 2.0**52).alias("draw"),
     ]
 
