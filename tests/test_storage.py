@@ -78,6 +78,18 @@ def test_a_hot_key_of_the_base_is_split_when_changes_are_laid_over_it(spark, tab
     assert "skew=true" in plan_of(content)
 
 
+def test_compaction_shares_a_huge_partition_out_among_writers(spark, table, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(40_000).selectExpr("string(id) AS key", "if(id < 99, 'small', 'huge') AS part", "id % 8 AS lot")
+    table.replace(rows, split_by=["lot"])
+    table.merge(small_table(spark, [("0", None, 1)], VERSIONED))
+    table.compact()
+    written = table.read().groupBy("part").agg(F.count("*")).collect()
+    assert dict(written) == {None: 1, "small": 98, "huge": 39_901}
+    folders = [Path(file).parent.name for file in table.read().inputFiles()]
+    assert folders.count("part=small") == 1 and folders.count("part=huge") > 1
+
+
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     appended, totals = AppendTable(spark, f"{tmp_path}/a", COUNTS), TotalsTable(spark, f"{tmp_path}/t", COUNTS, ["key"])
     assert appended.read().isEmpty() and totals.read().isEmpty()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from tonearm.jobs.catalog import read_catalog
+from tonearm.operators.layout import rows_per_writer
 from tonearm.plans.cleaning import prepare_tracks
 from tonearm.plans.model import DEFAULT_MODEL, ModelSettings, TrackModel, fit_track_model
 from tonearm.plans.recommendations import recommend_all_tracks
@@ -20,7 +21,6 @@ from tonearm.sources.scratch import scratch_scope
 from tonearm.sources.tables import ServedTable
 
 MODEL_FILE = "model.json"
-MIN_ROWS_PER_WRITER = 8192
 
 
 @dataclass(frozen=True)
@@ -97,8 +97,7 @@ def precompute_recommendations(index: DataFrame, path: str) -> DataFrame:
 
 def _writer_number(spark: SparkSession, model: TrackModel) -> Column:
     """Shares each cluster out among writers in proportion to its size, so that a huge one holds nothing up."""
-    fair_share = model.projection.fitted_rows / (2 * spark.sparkContext.defaultParallelism)
-    writers = 1 + model.cluster_sizes // max(fair_share, MIN_ROWS_PER_WRITER)
+    writers = 1 + model.cluster_sizes // rows_per_writer(spark, model.projection.fitted_rows)
     return F.spark_partition_id() % F.get(F.lit(writers.astype(np.int32)), CLUSTER)
 
 

@@ -1,9 +1,12 @@
 """Asking and steering the optimizer. Nothing here changes a result."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_SKETCH_TASKS = 1 << 15
+MIN_ROWS_PER_WRITER = 8192
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,6 +25,20 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCH_TASKS)
 
 
+def rows_per_writer(spark: SparkSession, row_count: int) -> float:
+    """The share of a table that one task should write, so that every core gets about two."""
+    return max(MIN_ROWS_PER_WRITER, row_count / (2 * spark.sparkContext.defaultParallelism))
+
+
+def writer_number(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """Shares each partition of `rows` out among writers in proportion to its size, which is counted here."""
+    partition, share = F.xxhash64(*partition_by), rows_per_writer(rows.sparkSession, rows.count())
+    # No more than two partitions per core can exceed the share.
+    large = rows.groupBy(partition).count().where(F.col("count") > share).collect()
+    writers = [F.when(partition == value, 1 + int(size // share)) for value, size in large]
+    return F.spark_partition_id() % F.coalesce(*writers, F.lit(1))
+
+
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed below `rows`.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonearm.operators.layout import writer_number
 from tonearm.operators.ranking import latest_per_key
 from tonearm.sources import files
 from tonearm.sources.commits import Commit, CommitLog, GrowingLog
@@ -76,8 +77,10 @@ class MergeTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all changes into a new base."""
-        self.replace(self.read())
+        """Fold all changes into a new base. A large partition is shared out among several writers."""
+        rows = self.read()
+        writer = writer_number(rows, self._partition_by) if self._partition_by else F.lit(0)
+        self.replace(rows.withColumn("_writer", writer), split_by=["_writer"])
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not affect the returned DataFrame."""
