@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.datasets import frame, minute, request
+from tests.support.traffic import measured_traffic
 from tonearm.functions.hashes import hash_fraction
 from tonearm.jobs.documents import lookup_metadata, metadata_cache, read_metadata
 from tonearm.jobs.index import build_index
 from tonearm.plans.model import ModelSettings
 from tonearm.plans.recommendations import playlist, request_playlists, track_search
-from tonearm.schema import FEATURES, TEXT_COLUMNS, TRACKS
+from tonearm.schema import CLUSTER, FEATURES, LABEL, TEXT_COLUMNS, TRACKS
 from tonearm.sources import files, lookups
 from tonearm.sources.literals import small_table
 
@@ -67,11 +68,16 @@ def test_one_request_before_and_after_a_refresh(spark, tracks, metadata_dir, tmp
             index.refresh(updates)
         served, metadata = index.tracks(), read_metadata(spark, metadata_dir)
         search, batch = track_search(served), frame(spark, "song_requests", [request(1, label)])
-        with reads_under(0.1, f"{tmp_path}/index", metadata_dir):
+        with reads_under(0.1, f"{tmp_path}/index", metadata_dir), measured_traffic(spark, tmp_path) as alone:
             titles = rows_of(playlist(served, metadata, label).select("rank", "title"))
-        with reads_under(0.15, f"{tmp_path}/index", metadata_dir):
+        with reads_under(0.15, f"{tmp_path}/index", metadata_dir), measured_traffic(spark, tmp_path) as batched:
             assert_same_rows(request_playlists(served, search, metadata, batch).select("rank", "title"), titles)
         assert len(titles) == 10 and titles[0] == (0, seed_id)
+        # Only the seed's cluster moves: once to meet its changes, if it has any, and once to meet a batch's seeds.
+        cluster_rows = served.where(F.col(CLUSTER) == served.where(F.col(LABEL) == label).first()[CLUSTER]).count()
+        for traffic, moves in ((alone, is_refreshed), (batched, is_refreshed + 1)):
+            assert cluster_rows <= traffic.rows_read < TRACK_COUNT / 10
+            assert traffic.rows_shuffled < (moves + 0.5) * cluster_rows
 
 
 def test_looking_up_one_key(spark, tracks, metadata_dir, reads_under):
