@@ -12,6 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.support import ODD_TEXTS, prose, sample_rows, table
 from tests.support.compare import assert_same_rows, rows_of
+from tonearm.llm import chunked_bpe
 from tonearm.llm.arrays import Ragged
 from tonearm.llm.chunked_bpe import ByteVocabulary, chunk_borders, decode_ids, encode_documents, with_shared_chunks
 from tonearm.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
@@ -57,6 +58,20 @@ def test_a_tokenizer_that_cutting_would_change_gets_whole_texts(path, tmp_path):
     assert ids_by_words(WordEncoder(str(tmp_path / "spaced.json")), ["one, two."]) == [plain_ids(spaced, "one, two.")]
 
 
+@pytest.mark.parametrize("word_bytes", [5, 400])
+def test_an_encoder_keeps_little_however_many_words_it_has_seen(path, tokenizer, word_bytes):
+    encoder, random = WordEncoder(path, chunked_bpe.REMEMBERED_WORDS), np.random.default_rng(0)
+    before = pa.total_allocated_bytes()
+    for _ in range(6):
+        # Random letters, made up for the test so that hardly a word repeats.
+        letters = random.integers(ord("a"), ord("z") + 1, 500_000, np.uint8)
+        letters[::word_bytes] = ord(" ")
+        text = letters.tobytes().decode()
+        ids = ids_by_words(encoder, [text])
+        assert pa.total_allocated_bytes() - before < 6_000_000
+    assert ids == [plain_ids(tokenizer, text)]
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     def chunks_of(text: str) -> set[bytes]:
         texts = Ragged.of_texts(pa.array([text]))

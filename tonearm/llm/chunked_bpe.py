@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.llm.arrays import Ragged, cut_out, offsets_of, runs_within, text_runs
-from tonearm.llm.word_encoder import RUN_BYTES, WordEncoder, encodable
+from tonearm.llm.word_encoder import WordEncoder, encodable
 from tonearm.operators.joins import lookup_join
 from tonearm.sources.scratch import materialize
 
@@ -27,6 +27,10 @@ CHUNK_BYTES = 512
 # The filter on document keys has this many words of 64 bits, whatever the size of the corpus.
 FILTER_WORDS = 1 << 19
 
+# With the new words of a run this stays below 2**18, where Arrow's hash table grows from 8 to 32 MB.
+REMEMBERED_WORDS = 3 << 16
+_RUN_BYTES = 1 << 20
+
 _HASH_WINDOW = 16
 _HASH_BASE = 0x01000193
 _HASHED_AT_ONCE = 1 << 18
@@ -75,7 +79,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
     ids. Null ids and repeated rows or ids are kept as they are, other columns are ignored, and no rows give no
     rows. `chunk_bytes`, roughly the mean size of a chunk, changes the work and never the result.
     """
-    splicer = _Splicer(WordEncoder(tokenizer_path), ByteVocabulary(tokenizer_path))
+    splicer = _Splicer(WordEncoder(tokenizer_path, REMEMBERED_WORDS), ByteVocabulary(tokenizer_path))
     rows = with_shared_chunks(docs, F.arrow_udf(splicer.encode_chunks, "binary"), chunk_bytes)
     return rows.select("doc_id", F.arrow_udf(splicer.encode_texts, "array<int>")("text", "reused").alias("token_ids"))
 
@@ -172,13 +176,16 @@ class _Splicer:
         self._encoder, self._vocabulary = encoder, vocabulary
 
     def encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        runs = text_runs(chunks, RUN_BYTES)
+        runs = text_runs(chunks, _RUN_BYTES)
         packed = [self._encoder.encode(Ragged.of_texts(chunks[run])).to_binary() for run in runs]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(packed).cast(pa.binary())
 
     def encode_texts(self, texts: pa.Array, reused: pa.Array) -> pa.Array:
-        runs = text_runs(texts, RUN_BYTES)
-        return pa.concat_arrays([self._splice(Ragged.of_texts(texts[run]), reused[run]).to_lists() for run in runs])
+        runs = text_runs(texts, _RUN_BYTES)
+        id_lists = [self._splice(Ragged.of_texts(texts[run]), reused[run]).to_lists() for run in runs]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(id_lists)
 
     def _splice(self, texts: Ragged, reused: pa.Array) -> Ragged:
         starts, stops, reused_ids = self._verified(texts, reused)

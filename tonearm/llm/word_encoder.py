@@ -6,17 +6,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tonearm.llm.arrays import Ragged, offsets_of
+from tonearm.llm.arrays import Ragged, offsets_of, text_runs
 
 # Texts are encoded in runs of this many bytes.
 RUN_BYTES = 6 << 20
 REMEMBERED_WORDS = 1 << 20
+# Longer words, such as whole sentences of scripts without spaces, hardly ever come again.
+REMEMBERED_WORD_BYTES = 24
 
-_WORDS_AT_ONCE = 512
+# The library needs some hundred bytes for each byte that it is given.
+_BYTES_AT_ONCE = 1 << 14
 _PROBE = " It's  3.14,\tA.b; x \n y\xa0 z\r\n\r\n  é \N{COMBINING ACUTE ACCENT} ΟΔΟΣ 'll of a  日 語!? a-b 1 23  "
 
 
@@ -35,15 +39,16 @@ class WordEncoder:
 
     Most tokenizers let no token cross the start of a word or of the punctuation after it, so texts can be cut
     there. Whether this one does is tried on an awkward text; if not, texts are encoded whole. The file is read
-    where the encoder is made, and travels to the tasks with it.
+    where the encoder is made, and travels to the tasks with it. Fewer `remembered_words` save memory and cost time.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._words = self._ids = pa.array([], pa.large_binary())
+        self._capacity = remembered_words
 
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._ends_word = np.zeros(256, bool)
@@ -68,18 +73,24 @@ class WordEncoder:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each of the UTF-8 `texts`."""
-        if len(self._words) > REMEMBERED_WORDS or self._words.nbytes > 32 * REMEMBERED_WORDS:
-            # The words that came first are, by and large, the frequent ones.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
         borders, known = self.borders(texts), len(self._words)
         numbered = pa.concat_arrays([self._words, Ragged(texts.values, borders).to_binary()]).dictionary_encode()
         self._words = numbered.dictionary
-        portions = (self._words[at : at + _WORDS_AT_ONCE] for at in range(known, len(self._words), _WORDS_AT_ONCE))
+        fresh = self._words[known:]
+        portions = (fresh[run] for run in text_runs(fresh, _BYTES_AT_ONCE))
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, portions)])
         packed = Ragged.of_texts(self._ids.take(numbered.indices[known:]))
         offsets = packed.offsets[np.searchsorted(borders, texts.offsets)] // self.id_type.itemsize
+        self._forget_rare_words()
         return Ragged(packed.values.view(self.id_type), offsets)
 
+    def _forget_rare_words(self) -> None:
+        kept = np.flatnonzero(pc.binary_length(self._words).to_numpy() <= REMEMBERED_WORD_BYTES)
+        # The words that came first are, by and large, the frequent ones.
+        kept = kept[: 3 * self._capacity // 4] if len(kept) > self._capacity else kept
+        if len(kept) < len(self._words):
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
