@@ -114,6 +114,22 @@ def test_no_task_grows_with_a_hot_spot(spark):
     assert search(spark, scattered(3000), scattered(3000), rule=SizeCheck()).count() == 3000 * K
 
 
+def test_long_lists_are_shared_out_among_more_tasks(spark):
+    length, seed_count = 250, 12_000
+
+    def check_finds(visits, candidates):
+        if visits.num_rows * length > 1_200_000:
+            raise AssertionError(f"{visits.num_rows * length} finds in one task")
+
+    class FindsCheck(AnyCandidate):
+        def screen_maker(self):
+            return check_finds
+
+    points = spark.range(seed_count).selectExpr("id", "array(double(id)) AS vector")
+    neighbours = NeighbourIndex(points.where("id < 300"), ["id"], 1, length, rule=FindsCheck())
+    assert neighbours.search(points.withColumnRenamed("id", "seed")).count() == seed_count * length
+
+
 def test_near_ties_go_by_name(spark):
     ring = [(f"n{number:03}", [np.cos(number), np.sin(number)]) for number in range(300)]
     neighbours = NeighbourIndex(

@@ -35,11 +35,15 @@ from tonearm.sources.lookups import narrowed_to
 from tonearm.sources.scratch import materialize
 
 MIN_CELL_ROWS = 8192
-MAX_CELL_ROWS = 200_000
+MAX_CELL_ROWS = 150_000
 MAX_CELL_VALUES = 1 << 23
 CELLS_PER_CORE = 2
 MAX_PARTITIONS = 1 << 16
 
+# A task holds its candidates, its visits and all their finds at once, and the finds weigh most.
+MAX_TASK_ROWS = 200_000
+MAX_TASK_FINDS = 1 << 20
+
 # Only the largest groups are cut, which bounds what is collected. Further large groups are sharded.
 MAX_CUT_GROUPS = 4096
 
@@ -80,7 +84,8 @@ class NeighbourIndex:
         cores = candidates.sparkSession.sparkContext.defaultParallelism
         fair_share = sum(sizes.values()) // (CELLS_PER_CORE * cores)
         cell_rows = cell_rows or max(MIN_CELL_ROWS, min(fair_share, MAX_CELL_ROWS, MAX_CELL_VALUES // dimensions))
-        self._task_rows = 2 * cell_rows
+        self._task_rows = max(cell_rows, min(2 * cell_rows, MAX_TASK_ROWS))
+        self._task_visits = max(1, min(self._task_rows, MAX_TASK_FINDS // k))
 
         oversized = {group: size for group, size in sizes.items() if size > self._task_rows}
         self._cells = CellMap.fit(grouped, oversized, cell_rows)
@@ -136,7 +141,7 @@ class NeighbourIndex:
         neighbour = StructType([self._candidates.schema[name] for name in self._columns]).add("dist", DoubleType())
         schema = StructType([visits.schema[name] for name in keep]).add(_FOUND, ArrayType(neighbour)).toNullable()
         # Visits can outnumber the seeds by far, so they are worked out again after counting instead of written.
-        visited = count_parts(visits, _BLOCK_KEY, self._task_rows, at_least=1)
+        visited = count_parts(visits, _BLOCK_KEY, self._task_visits, at_least=1)
         if visited is None:
             return empty_table(visits.sparkSession, schema)
 
