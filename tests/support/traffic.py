@@ -16,6 +16,8 @@ from tonearm.sources.files import java_class
 class Traffic:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+    bytes_written: int = 0
 
 
 @contextmanager
@@ -39,3 +41,5 @@ def measured_traffic(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
         if metrics := event.get("Task Metrics"):
             traffic.rows_read += metrics["Input Metrics"]["Records Read"]
             traffic.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            traffic.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            traffic.bytes_written += metrics["Output Metrics"]["Bytes Written"]

@@ -141,6 +141,15 @@ def test_near_ties_go_by_name(spark):
     assert sorted(rows_of(found.select("rank", "name"))) == [(rank, f"n{rank:03}") for rank in range(K)]
 
 
+def test_slack_leaves_no_list_short(spark):
+    vectors = np.random.default_rng(0).normal(size=(4000, 6))
+    points = small_table(spark, enumerate(vectors.tolist()), "id int, vector array<double>")
+    found = NeighbourIndex(points, ["id"], 6, K, cell_rows=1500).search(points.toDF("seed", "vector"), slack=0.5)
+    dists = np.array([row.dist for row in sorted(found.collect())]).reshape(len(vectors), K)
+    true = np.array([np.sort(distances(vectors, vector))[:K] for vector in vectors])
+    assert (dists <= 1.5 * true).all() and (dists <= true[:, -1:] + 1e-9).mean() > 0.95
+
+
 def test_without_candidates(spark):
     assert search(spark, [], scattered(5)).isEmpty()
 

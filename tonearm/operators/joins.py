@@ -1,13 +1,18 @@
-"""An equi-join that stays balanced when a few keys hold much of one side."""
+"""An equi-join that stays balanced when a few keys hold much of one side, and a filter to go before shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.layout import fits_broadcast
+from tonearm.sources.scratch import materialize
 
 HOT_KEY_SHARE = 0.01
 SALTS_PER_CORE = 4
 
+# A key filter has at most this many words of 64 bits, whatever the number of keys.
+FILTER_WORDS = 1 << 19
+MAY_MATCH = "_may_match"
+
 _SALT = "_salt"
 
 
@@ -32,3 +37,24 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str
     salted = rows.withColumn(_SALT, F.spark_partition_id() % copies)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def with_key_filter(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> DataFrame:
+    """Add `MAY_MATCH`: true wherever `key_hash` occurs in the one column of `hashes`, and for few other rows.
+
+    Nothing of `rows` is shuffled. The filter lets more and more through once there are tens of millions of keys.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 12), F.lit(FILTER_WORDS)).alias("_word")
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+        first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return first.bitwiseOR(second)
+
+    wanted = F.col(hashes.columns[0])
+    bitmap = materialize(hashes.groupBy(word(wanted)).agg(F.bit_or(bits(wanted)).alias("_bits")), "filter")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bits(key_hash)) == bits(key_hash)
+    joined = rows.select("*", word(key_hash)).join(F.broadcast(bitmap), "_word", "left")
+    return joined.select(*rows.columns, may_match.alias(MAY_MATCH))

@@ -64,7 +64,8 @@ class CellMap:
                 cells[rows] = tree.locate(points[rows])
             return pa.array(cells)
 
-        return home_cell(GROUP, VECTOR)
+        # If it could be null, a join on it would test that first, in a second Python worker.
+        return F.coalesce(home_cell(GROUP, VECTOR), F.lit(0))
 
     def cells_within(self, radius: Column) -> Column:
         """The array of cells that come within `radius` of each row's vector, its own included."""

@@ -1,9 +1,13 @@
 """The k-nearest-neighbour join.
 
-Candidates are cut into compact cells of bounded size, and a search has two passes:
+Candidates are cut into compact cells of bounded size, and a search has three passes:
 
 1. Every seed visits its home cell. The k-th distance found there bounds its true k-th distance.
-2. Every seed visits the other cells that reach within that bound, and the finds are merged.
+2. Every seed visits the other cells that reach within that bound, and what it finds is sent home.
+3. The home cell is searched again and merges those finds into its own.
+
+Searching it twice spares writing and shuffling whole lists, which outweigh the vectors several times.
+A group that fits one task needs the last pass only.
 
 The result is exact. In few dimensions a seed visits a handful of cells however large the table is, so
 work and shuffle grow linearly. In many dimensions little can be ruled out, and the join becomes a
@@ -16,19 +20,19 @@ block, meaning one shard of a cell, with too many visitors is copied, and each c
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from tonearm.operators.matrices import as_matrix
+from tonearm.operators.neighbours.blocks import FOUND, RADIUS, BlockFunction, BlockSearch
 from tonearm.operators.neighbours.cells import CELL, GROUP, VECTOR, CellMap
 from tonearm.operators.neighbours.parts import PARTS, count_parts, every_part, one_part, with_parts
-from tonearm.operators.neighbours.rules import AnyCandidate, ScreenMaker
-from tonearm.operators.neighbours.scan import NO_ROW, CellScan, Precision
+from tonearm.operators.neighbours.rules import AnyCandidate
+from tonearm.operators.neighbours.scan import Precision
 from tonearm.operators.ranking import RANK
 from tonearm.sources.literals import empty_table
 from tonearm.sources.lookups import narrowed_to
@@ -47,7 +51,7 @@ MAX_TASK_FINDS = 1 << 20
 # Only the largest groups are cut, which bounds what is collected. Further large groups are sharded.
 MAX_CUT_GROUPS = 4096
 
-_SHARD, _SLICE, _RADIUS, _FOUND = "_shard", "_slice", "_radius", "_found"
+_SHARD, _SLICE, _HOME, _IS_SEED = "_shard", "_slice", "_home", "_is_seed"
 _CELL_KEY = [GROUP, CELL]
 _BLOCK_KEY = [GROUP, CELL, _SHARD]
 _TASK_KEY = [GROUP, CELL, _SHARD, _SLICE]
@@ -104,19 +108,35 @@ class NeighbourIndex:
         times the true one at its rank.
         """
         precision = Precision(tie_tolerance, slack)
+        search = BlockSearch(self._columns, self._k, precision, self._rule.screen_maker(), self._rule.once_per())
         seed = [name for name in seeds.columns if name != VECTOR]
-        home = {CELL: self._cells.home_cell(), _SHARD: F.lit(0), _RADIUS: F.lit(math.inf)}
+        home = {CELL: self._cells.home_cell(), _SHARD: F.lit(0), RADIUS: F.lit(math.inf)}
         visits = materialize(seeds.withColumn(GROUP, self._group).withColumns(home), "visits")
-        if not self._cells.has_cuts and self._shards is None:
-            return _found_rows(self._visit(visits, seed, seed, precision), seed)
-
-        at_home = materialize(self._visit(visits, seed, [*seed, *_CELL_KEY, VECTOR], precision), "finds")
-        elsewhere = self._visit(self._further_visits(at_home, precision), seed, seed, precision)
-        pooled = at_home.select(elsewhere.columns).union(elsewhere).where(F.array_size(_FOUND) > 0)
-        return self._best(_found_rows(pooled.repartition(*seed), seed).drop(RANK), seed, tie_tolerance)
+        is_split = self._cells.has_cuts or self._shards is not None
+        if is_split:
+            visits = self._bounded(visits, seed, search)
+
+        # Further visits can outnumber the seeds by far, so they are worked out again after counting, not written.
+        further = self._further_visits(visits, precision) if is_split else visits.withColumn(_HOME, F.lit(0)).limit(0)
+        # The last two passes slice each block alike, and so share one shuffle of the candidates.
+        load = F.greatest(F.count(_HOME), F.count_if(F.isnull(_HOME)))
+        all_visits = visits.unionByName(further, allowMissingColumns=True)
+        visited = count_parts(all_visits, _BLOCK_KEY, self._task_visits, at_least=1, load=load)
+        schema = self._list_schema(visits, seed)
+        if visited is None:
+            return _found_rows(empty_table(seeds.sparkSession, schema), seed)
+
+        # With slack, a search that started from the radius would skip some of the finds that gave it.
+        arrivals = self._rule.prepare(visits.withColumn(RADIUS, home[RADIUS]), self._candidates, _BLOCK_KEY)
+        if is_split:
+            sent_home = self._finds_elsewhere(further, visited, seed, search)
+            pooled = self._dealt(arrivals.unionByName(sent_home, allowMissingColumns=True), visited, seed)
+            dealt = self._with_best_finds(pooled, seed, tie_tolerance)
+        else:
+            dealt = self._dealt(arrivals, visited, seed)
+        return _found_rows(self._visit(dealt, visited, self._columns, search.lists, schema), seed)
 
     def _relieve_crowded_cells(self) -> None:
-        self._candidates = materialize(self._candidates, "candidates")
         crowded = count_parts(self._candidates, _CELL_KEY, self._task_rows, at_least=2)
         if crowded is None:
             return
@@ -127,66 +147,83 @@ class NeighbourIndex:
         sharded = with_parts(thinned, self._shards).withColumn(_SHARD, one_part([VECTOR, *self._columns]))
         self._candidates = others.unionByName(sharded.drop(PARTS))
 
-    def _further_visits(self, at_home: DataFrame, precision: Precision) -> DataFrame:
-        """A visit for each block, other than the one already seen, that could improve a seed's list."""
-        last_dist = F.get(F.col(_FOUND)["dist"], self._k - 1) + precision.tie_tolerance
-        bounded = at_home.withColumn(_RADIUS, F.coalesce(last_dist, F.lit(math.inf))).drop(_FOUND)
-        in_reach = self._cells.cells_within(F.col(_RADIUS) / (1 + precision.slack))
-        cells = bounded.withColumnRenamed(CELL, "_home").withColumn(CELL, F.explode(in_reach))
+    def _bounded(self, visits: DataFrame, seed: Sequence[str], search: BlockSearch) -> DataFrame:
+        """The home visits, with the radius that their block gives them if their group has further blocks."""
+        is_split = F.col(GROUP).isin(list(self._cells.trees)) | (F.col(PARTS) > 1)
+        split, whole = (with_parts(visits, self._shards).where(side).drop(PARTS) for side in (is_split, ~is_split))
+        visited = count_parts(split, _BLOCK_KEY, self._task_rows, at_least=1)
+        if visited is None:
+            return visits
+        if search.make_screen is None and search.precision == Precision():
+            # Here the k-th distance depends on the vectors alone.
+            search = replace(search, columns=[])
+        dealt = self._dealt(self._rule.prepare(split, self._candidates, _BLOCK_KEY), visited, seed)
+        bounded = self._visit(dealt, visited, search.columns, search.radii, visits.schema.toNullable())
+        return materialize(bounded, "bounds").unionByName(whole)
+
+    def _further_visits(self, visits: DataFrame, precision: Precision) -> DataFrame:
+        """A visit for each block, other than the seed's home, that could improve its list."""
+        in_reach = self._cells.cells_within(F.col(RADIUS) / (1 + precision.slack))
+        cells = visits.withColumnRenamed(CELL, _HOME).withColumn(CELL, F.explode(in_reach))
         blocks = with_parts(cells, self._shards).withColumn(_SHARD, every_part())
-        return blocks.where((F.col(CELL) != F.col("_home")) | (F.col(_SHARD) > 0)).drop("_home", PARTS)
+        return blocks.where((F.col(CELL) != F.col(_HOME)) | (F.col(_SHARD) > 0)).drop(PARTS)
 
-    def _visit(self, visits: DataFrame, seed: Sequence[str], keep: Sequence[str], precision: Precision) -> DataFrame:
-        """One row per visit, with its `keep` columns and the array of what it found in its block."""
-        neighbour = StructType([self._candidates.schema[name] for name in self._columns]).add("dist", DoubleType())
-        schema = StructType([visits.schema[name] for name in keep]).add(_FOUND, ArrayType(neighbour)).toNullable()
-        # Visits can outnumber the seeds by far, so they are worked out again after counting instead of written.
-        visited = count_parts(visits, _BLOCK_KEY, self._task_visits, at_least=1)
-        if visited is None:
-            return empty_table(visits.sparkSession, schema)
-
-        prepared = self._rule.prepare(visits, self._candidates, _BLOCK_KEY)
-        sliced = prepared.join(visited, _BLOCK_KEY).withColumn(_SLICE, one_part(seed)).drop(PARTS)
-        copied = narrowed_to(self._candidates, visited, GROUP).join(visited, _BLOCK_KEY)
-        copied = copied.withColumn(_SLICE, every_part()).drop(PARTS)
-        if self._partitions:
-            sliced, copied = (side.repartition(self._partitions, *_TASK_KEY) for side in (sliced, copied))
-        search = _block_search(to_arrow_schema(schema), self._columns, self._k, precision, self._rule.screen_maker())
-        return sliced.groupBy(*_TASK_KEY).cogroup(copied.groupBy(*_TASK_KEY)).applyInArrow(search, schema)
-
-    def _best(self, found: DataFrame, seed: Sequence[str], tie_tolerance: float) -> DataFrame:
-        """Rank each seed's finds, which are at most `k` for every block that it visited."""
-        pooled = self._rule.reconcile(found, seed, ["dist", *self._columns])
-        per_seed, nearness = Window.partitionBy(*seed), F.col("dist")
+    def _finds_elsewhere(
+        self, further: DataFrame, visited: DataFrame, seed: Sequence[str], search: BlockSearch
+    ) -> DataFrame:
+        """The array of finds of each further visit that has any, addressed to the seed's home block."""
+        dealt = self._dealt(self._rule.prepare(further, self._candidates, _BLOCK_KEY), visited, seed)
+        schema = self._list_schema(further, [*seed, GROUP, _HOME])
+        found = self._visit(dealt, visited, self._columns, search.lists, schema).where(F.array_size(FOUND) > 0)
+        return found.withColumnRenamed(_HOME, CELL).withColumn(_SHARD, F.lit(0))
+
+    def _with_best_finds(self, pooled: DataFrame, seed: Sequence[str], tie_tolerance: float) -> DataFrame:
+        """Of home visits pooled with finds from elsewhere, the visits, each with its best `k` of those finds.
+
+        Every window starts with the task's key, so the rows stay where they were dealt.
+        """
+        rows = pooled.withColumn(_IS_SEED, F.isnull(FOUND)).select("*", F.inline_outer(FOUND)).drop(FOUND)
+        owner = [*_TASK_KEY, *seed]
+        rows = self._rule.reconcile(rows, [*owner, _IS_SEED], ["dist", *self._columns])
+        per_seed, nearness = Window.partitionBy(*owner, _IS_SEED), F.col("dist")
         if tie_tolerance:
             by_dist = per_seed.orderBy("dist")
             nearness = F.count_if(nearness > F.lag("dist").over(by_dist) + tie_tolerance).over(by_dist)
-        rank = F.row_number().over(per_seed.orderBy("_nearness", *self._columns)) - 1
-        ranked = pooled.withColumn("_nearness", nearness).select(*seed, rank.alias(RANK), *self._columns, "dist")
-        return ranked.where(F.col(RANK) < self._k)
+        place = F.row_number().over(per_seed.orderBy("_nearness", *self._columns))
+        ranked = rows.withColumn("_nearness", nearness).withColumn("_place", place)
+        best = F.when(~F.col(_IS_SEED) & (F.col("_place") <= self._k), F.struct(*self._columns, "dist"))
+        gathered = ranked.withColumn(FOUND, F.collect_list(best).over(Window.partitionBy(*owner)))
+        return gathered.where(_IS_SEED).select(pooled.columns)
+
+    def _list_schema(self, visits: DataFrame, keep: Sequence[str]) -> StructType:
+        neighbour = StructType([self._candidates.schema[name] for name in self._columns]).add("dist", DoubleType())
+        return StructType([visits.schema[name] for name in keep]).add(FOUND, ArrayType(neighbour)).toNullable()
+
+    def _dealt(self, visits: DataFrame, visited: DataFrame, seed: Sequence[str]) -> DataFrame:
+        return self._by_task(_in_blocks(visits, visited).withColumn(_SLICE, one_part(seed)).drop(PARTS))
+
+    def _by_task(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._partitions, *_TASK_KEY) if self._partitions else rows
+
+    def _visit(
+        self,
+        dealt: DataFrame,
+        visited: DataFrame,
+        columns: Sequence[str],
+        make_function: Callable[[pa.Schema], BlockFunction],
+        schema: StructType,
+    ) -> DataFrame:
+        """Run a function on each slice of visits and on the vectors and `columns` of its block's candidates."""
+        blocks = narrowed_to(self._candidates.select(*_BLOCK_KEY, VECTOR, *columns), visited, GROUP)
+        copied = self._by_task(_in_blocks(blocks, visited).withColumn(_SLICE, every_part()).drop(PARTS))
+        tasks = dealt.groupBy(*_TASK_KEY).cogroup(copied.groupBy(*_TASK_KEY))
+        return tasks.applyInArrow(make_function(to_arrow_schema(schema)), schema)
+
+
+def _in_blocks(rows: DataFrame, visited: DataFrame) -> DataFrame:
+    # The key comes from a fresh copy of `visited`. Constants of `rows` would be folded into it and cost a shuffle.
+    return visited.toDF(*visited.columns).join(rows, _BLOCK_KEY)
 
 
 def _found_rows(visited: DataFrame, seed: Sequence[str]) -> DataFrame:
-    return visited.select(*seed, F.posexplode(_FOUND).alias(RANK, _FOUND)).select(*seed, RANK, f"{_FOUND}.*")
-
-
-def _block_search(
-    schema: pa.Schema, columns: list[str], k: int, precision: Precision, make_screen: ScreenMaker | None
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The function that a task runs on the visits and the candidates of one block."""
-
-    def search_block(visits: pa.Table, candidates: pa.Table) -> pa.Table:
-        found = pa.nulls(visits.num_rows, schema.field(_FOUND).type)
-        if visits.num_rows and candidates.num_rows:
-            candidates = candidates.sort_by([(name, "ascending") for name in columns])
-            screen = make_screen(visits, candidates) if make_screen else None
-            scan = CellScan(as_matrix(candidates[VECTOR]), k, precision, screen)
-            rows, dists = scan.search(as_matrix(visits[VECTOR]), visits[_RADIUS].to_numpy())
-            filled = rows != NO_ROW
-            neighbours = candidates.select(columns).take(rows[filled]).append_column("dist", [dists[filled]])
-            offsets = np.concatenate([[0], filled.sum(axis=1).cumsum()])
-            fields = [column.combine_chunks() for column in neighbours.columns]
-            found = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, neighbours.column_names))
-        return pa.table([*visits.select(schema.names[:-1]).columns, found], schema=schema)
-
-    return search_block
+    return visited.select(*seed, F.posexplode(FOUND).alias(RANK, FOUND)).select(*seed, RANK, f"{FOUND}.*")

@@ -12,12 +12,16 @@ PARTS = "_parts"
 MAX_BROADCAST_KEYS = 1 << 19
 
 
-def count_parts(rows: DataFrame, key: Sequence[str], task_rows: int, at_least: int) -> DataFrame | None:
+def count_parts(
+    rows: DataFrame, key: Sequence[str], task_rows: int, at_least: int, load: Column | None = None
+) -> DataFrame | None:
     """Into how many parts of `task_rows` each key falls, for keys with `at_least` so many; None if none has.
 
     The result is marked for broadcast if it is seen to be small, and is a scratch table otherwise.
+    `load` is an aggregate to go by in place of the number of rows.
     """
-    counts = rows.groupBy(*key).agg(F.ceil(F.count("*") / task_rows).cast("int").alias(PARTS))
+    load = F.count("*") if load is None else load
+    counts = rows.groupBy(*key).agg(F.ceil(load / task_rows).cast("int").alias(PARTS))
     wanted = counts.where(F.col(PARTS) >= at_least)
     listed = wanted.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if listed.num_rows > MAX_BROADCAST_KEYS:

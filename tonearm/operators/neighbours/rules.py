@@ -42,6 +42,10 @@ class AnyCandidate:
         """Apply what the rule says about a whole list, once the finds of several blocks are pooled."""
         return found
 
+    def once_per(self) -> str | None:
+        """The column, if any, of which `reconcile` lets a list hold each value only once."""
+        return None
+
 
 @dataclass(frozen=True)
 class OtherKinds(AnyCandidate):
@@ -66,6 +70,9 @@ class OtherKinds(AnyCandidate):
     def reconcile(self, found: DataFrame, seed: Sequence[str], order: Sequence[str]) -> DataFrame:
         return first_per_group(found, [*seed, self.kind], order)
 
+    def once_per(self) -> str:
+        return self.kind
+
     def _screen(self, visits: pa.Table, candidates: pa.Table) -> Screen:
         kinds, seed_kinds = _codes(candidates[self.kind], visits[self.seed_kind])
         identities, seed_identities = _codes(candidates[self.identity], visits[self.seed_identity])

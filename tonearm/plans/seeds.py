@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.text import loose_spelling
 from tonearm.functions.vectors import euclidean_distance
-from tonearm.operators.joins import lookup_join
+from tonearm.operators.joins import MAY_MATCH, lookup_join, with_key_filter
 from tonearm.operators.neighbours import VECTOR
 from tonearm.operators.pca import score_names
 from tonearm.operators.ranking import first_per_group
@@ -98,8 +98,12 @@ def requested_seeds(scored: DataFrame, requests: DataFrame, *also: str) -> DataF
 
 
 def track_seeds(scored: DataFrame) -> DataFrame:
-    """One seed for every distinct track id."""
-    return as_seeds(first_per_group(scored, ["id"], TRACK_ORDER)).drop(SEED_LABEL)
+    """One seed for every distinct track id. Only the rows of ids that may repeat are shuffled."""
+    id_hash = F.xxhash64("id")
+    repeated = scored.groupBy(id_hash.alias("hash")).count().where(F.col("count") > 1).select("hash")
+    marked = with_key_filter(scored, id_hash, repeated)
+    firsts = first_per_group(marked.where(MAY_MATCH), ["id"], TRACK_ORDER)
+    return as_seeds(firsts.unionByName(marked.where(~F.col(MAY_MATCH)))).drop(SEED_LABEL)
 
 
 def ambiguous_labels(scored: DataFrame) -> DataFrame:
