@@ -46,3 +46,11 @@ def test_only_repeated_ids_are_shuffled_to_choose_seeds(spark, scored, tmp_path)
     with measured_traffic(spark, tmp_path) as traffic:
         assert_same_rows(seeds.track_seeds(scored.union(repeats)), seeds.as_seeds(scored).drop("seed_label").collect())
     assert traffic.bytes_shuffled < 80 * TRACK_COUNT
+
+
+def test_tracks_that_nobody_asked_for_are_not_shuffled_to_find_seeds(spark, scored, tmp_path, without_broadcasts):
+    asked = scored.where("id < '1'")
+    requests = asked.select(LABEL).union(spark.createDataFrame([(None,), ("unknown",)], f"{LABEL} string"))
+    with measured_traffic(spark, tmp_path) as traffic:
+        assert_same_rows(seeds.requested_seeds(scored, requests), seeds.as_seeds(asked).collect())
+    assert traffic.rows_shuffled < TRACK_COUNT * 0.75

@@ -58,3 +58,11 @@ def with_key_filter(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> Dat
     may_match = F.zeroifnull("_bits").bitwiseAND(bits(key_hash)) == bits(key_hash)
     joined = rows.select("*", word(key_hash)).join(F.broadcast(bitmap), "_word", "left")
     return joined.select(*rows.columns, may_match.alias(MAY_MATCH))
+
+
+def likely_partners(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """`rows`, ahead of a shuffled join with `table`, less most of those that have no partner there."""
+    if fits_broadcast(rows):
+        return rows
+    key_hash = F.xxhash64(F.col(on).cast(rows.schema[on].dataType))
+    return with_key_filter(rows, key_hash, table.select(key_hash.alias("hash"))).where(MAY_MATCH).drop(MAY_MATCH)

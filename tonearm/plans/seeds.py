@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.text import loose_spelling
 from tonearm.functions.vectors import euclidean_distance
-from tonearm.operators.joins import MAY_MATCH, lookup_join, with_key_filter
+from tonearm.operators.joins import MAY_MATCH, likely_partners, lookup_join, with_key_filter
+from tonearm.operators.layout import fits_broadcast
 from tonearm.operators.neighbours import VECTOR
 from tonearm.operators.pca import score_names
 from tonearm.operators.ranking import first_per_group
@@ -93,7 +94,9 @@ def as_seeds(tracks: DataFrame, *also: str) -> DataFrame:
 
 def requested_seeds(scored: DataFrame, requests: DataFrame, *also: str) -> DataFrame:
     """The seed of every distinct requested label that has one. The columns `also` are kept, and break last ties."""
-    matches = lookup_join(scored, requested_labels(requests), LABEL, "left_semi")
+    labels = requested_labels(requests)
+    tracks = scored if fits_broadcast(labels) else likely_partners(scored, requests, LABEL)
+    matches = lookup_join(tracks, labels, LABEL, "left_semi")
     return as_seeds(first_per_group(matches, [LABEL], [*TRACK_ORDER, *also]), *also)
 
 
