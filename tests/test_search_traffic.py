@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.traffic import measured_traffic
 from tonearm.functions.hashes import hash_fraction
+from tonearm.jobs.index import build_index
 from tonearm.operators.neighbours import NeighbourIndex
 from tonearm.plans import seeds
 from tonearm.plans.cleaning import prepare_tracks
-from tonearm.plans.model import fit_projection
+from tonearm.plans.model import ModelSettings, fit_projection
 from tonearm.schema import FEATURES, LABEL, TEXT_COLUMNS, TRACKS
 from tonearm.sources.scratch import materialize
 
@@ -54,3 +55,15 @@ def test_tracks_that_nobody_asked_for_are_not_shuffled_to_find_seeds(spark, scor
     with measured_traffic(spark, tmp_path) as traffic:
         assert_same_rows(seeds.requested_seeds(scored, requests), seeds.as_seeds(asked).collect())
     assert traffic.rows_shuffled < TRACK_COUNT * 0.75
+
+
+def test_saving_an_index_shuffles_no_scores(spark, tracks, tmp_path):
+    tracks.write.parquet(f"{tmp_path}/catalog")
+    shuffled = []
+    for components in (1, 15):
+        settings = ModelSettings(components=components, clusters=2, iterations=1)
+        with measured_traffic(spark, tmp_path) as traffic:
+            index = build_index(spark, f"{tmp_path}/catalog", f"{tmp_path}/index", settings)
+        shuffled.append(traffic.bytes_shuffled)
+        assert index.tracks().dropna(subset=list(index.model.projection.score_names)).count() == TRACK_COUNT
+    assert shuffled[1] < 1.1 * shuffled[0]

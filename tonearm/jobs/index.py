@@ -63,7 +63,8 @@ def build_index(
     with CommitLog(spark, index_dir).commit("fit") as folder:
         save_model(spark, model, f"{folder}/model")
         placed = model.place(prepared).withColumn("writer", _writer_number(spark, model))
-        _index_table(spark, folder, model).replace(placed, split_by=["writer"])
+        unscored = placed.drop(*model.projection.score_names)
+        _index_table(spark, folder, model).replace(unscored, split_by=["writer"], derive=model.projection.transform)
     return load_index(spark, index_dir)
 
 
