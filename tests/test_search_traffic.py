@@ -11,7 +11,9 @@ from tonearm.operators.neighbours import NeighbourIndex
 from tonearm.plans import seeds
 from tonearm.plans.cleaning import prepare_tracks
 from tonearm.plans.model import ModelSettings, fit_projection
+from tonearm.plans.recommendations import request_playlists, track_search
 from tonearm.schema import FEATURES, LABEL, TEXT_COLUMNS, TRACKS
+from tonearm.sources import lookups
 from tonearm.sources.scratch import materialize
 
 TRACK_COUNT = 10_000
@@ -67,3 +69,15 @@ def test_saving_an_index_shuffles_no_scores(spark, tracks, tmp_path):
         shuffled.append(traffic.bytes_shuffled)
         assert index.tracks().dropna(subset=list(index.model.projection.score_names)).count() == TRACK_COUNT
     assert shuffled[1] < 1.1 * shuffled[0]
+
+
+def test_a_large_batch_shuffles_only_the_covers_that_it_lists(spark, scored, tmp_path, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", 2)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 4)
+    texts = [F.md5(F.col("id").cast("string")).alias(name) for name in ("id", "title", "cover_url")]
+    metadata = spark.range(20 * TRACK_COUNT).select(*texts)
+    requests = scored.where("id < '04'").select(F.xxhash64("id").alias("request_id"), LABEL)
+    with measured_traffic(spark, tmp_path) as traffic:
+        rows = request_playlists(scored, track_search(scored, within=None), metadata, requests).collect()
+    assert len(rows) == 10 * requests.count() and all(row.title == row.id for row in rows)
+    assert traffic.rows_shuffled < 5 * TRACK_COUNT

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.hashes import set_digest
 from tonearm.functions.vectors import euclidean_distance, mean_vector
 from tonearm.operators import kmeans
-from tonearm.operators.joins import lookup_join
+from tonearm.operators.joins import likely_partners, lookup_join
 from tonearm.operators.neighbours import VECTOR, AnyCandidate, NeighbourIndex, NotBarred, OtherKinds
 from tonearm.operators.pca import score_names
 from tonearm.operators.ranking import RANK, first_per_group, top_n
@@ -118,7 +118,11 @@ def request_playlists(index: DataFrame, search: NeighbourIndex, metadata: DataFr
     """A playlist with titles and covers for every distinct request. Each label is searched only once."""
     seeds = requested_seeds(narrowed_to(index, requests, LABEL), requests)
     lists = materialize(search.search(seeds).select(_LIST_COLUMNS), "lists")
-    playlists = materialize(with_covers(lists, narrowed_to(metadata, lists, "id")), "playlists")
+    covers = narrowed_to(metadata, lists, "id")
+    if covers is metadata:
+        # There were too many ids to send them to every task as they are.
+        covers = likely_partners(metadata, lists, "id")
+    playlists = materialize(with_covers(lists, covers), "playlists")
     answered = lookup_join(distinct_requests(requests).withColumnRenamed(LABEL, SEED_LABEL), playlists, SEED_LABEL)
     return answered.select("request_id", RANK, SEED_ID, "id", LABEL, "dist", "title", "cover_url")
 
