@@ -10,7 +10,6 @@ from tests.support.brute_force import Catalog, nearest_centroid
 from tests.support.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 from tests.support.datasets import awkward_tables, csv_file, document, file_lines, frame, track, update
 from tests.support.stops import stopped_before_marking
-from tonearm.jobs import index as index_job
 from tonearm.jobs.catalog import LiveCatalog, clean_catalog, read_catalog, validate_catalog
 from tonearm.jobs.documents import scan_documents
 from tonearm.jobs.index import build_index, load_index
@@ -18,6 +17,7 @@ from tonearm.jobs.playlists import run_playlists
 from tonearm.jobs.reports import OVERVIEW_REPORTS, PROVIDER_TABLES, read_overview, run_reports
 from tonearm.jobs.stages import Stages, fingerprint
 from tonearm.jobs.track_files import FileLoader, parse_track_files
+from tonearm.operators import layout
 from tonearm.plans.cleaning import clean_tracks
 from tonearm.plans.model import ModelSettings
 from tonearm.plans.recommendations import recommend
@@ -159,7 +159,7 @@ def test_index_life_cycle(spark, tmp_path):
 
 
 def test_a_huge_cluster_is_written_by_several_tasks(spark, tmp_path, monkeypatch, configure):
-    monkeypatch.setattr(index_job, "MIN_ROWS_PER_WRITER", 1)
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_WRITER", 1)
     configure("spark.sql.adaptive.enabled", "false")
     raw = frame(spark, "tracks_raw", [track("a"), track("b"), *[track("hit")] * 2000])
     save_table(clean_tracks(raw).repartition(8), f"{tmp_path}/catalog")
